@@ -1,0 +1,35 @@
+"""Arithmetic on the small arrays that hold one group's figures."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of ``term`` over an array's elements."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def eliminate(matrix: Column, pivots: int, tolerance: Column) -> Column:
+    """Gauss-Jordan elimination of the first ``pivots`` columns of a positive semi-definite matrix.
+
+    On the cross products of regressors followed by a response, this leaves the least-squares
+    coefficients in the last column and the residual sum of squares in its corner. The result is
+    null if a pivot isn't above ``tolerance``, which means that the fit isn't unique.
+    """
+
+    def step(rows: Column, k: Column) -> Column:
+        def cleared(row: Column, i: Column) -> Column:
+            scaled_pivot_row = F.transform(rows[k], lambda entry: entry / rows[k][k])
+            reduced = F.zip_with(row, scaled_pivot_row, lambda entry, pivot_entry: entry - row[k] * pivot_entry)
+            return F.when(i == k, scaled_pivot_row).otherwise(reduced)
+
+        return F.when(rows[k][k] > tolerance, F.transform(rows, cleared))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(pivots - 1)), matrix, step)
