@@ -25,26 +25,30 @@ def usable(readings: DataFrame) -> DataFrame:
     return readings.where(is_usable())
 
 
-def resolve_copies(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per sensor and time, with the number of ``copies`` and whether they are ``conflicting``.
+def resolve_copies(readings: DataFrame) -> DataFrame:
+    """The winning row for each sensor and time, with the number of ``copies`` and whether they are ``conflicting``.
 
-    The copy that arrived last wins, then the warmest, then the most humid. As an aggregate this
-    combines copies before the shuffle, so no task receives all copies of a much repeated row.
-    Columns that are the same for all of a sensor's rows can be named in ``carry`` to keep them.
+    As an aggregate this combines copies before the shuffle, so no task receives all copies of a
+    much repeated row.
     """
     differ = (F.min(TEMPERATURE) != F.max(TEMPERATURE)) | (F.min(HUMIDITY) != F.max(HUMIDITY))
-    resolved = readings.groupBy(SENSOR, TIME, *carry).agg(
-        F.max(F.struct(INGESTED, TEMPERATURE, HUMIDITY)).alias("winner"),
-        F.count("*").alias("copies"),
-        differ.alias("conflicting"),
-    )
-    winner = [f"winner.{name}" for name in (TEMPERATURE, HUMIDITY, INGESTED)]
-    return resolved.select(SENSOR, TIME, *winner, "copies", "conflicting", *carry)
-
-
-def one_per_instant(readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The winning values for each sensor and time."""
-    return resolve_copies(readings, carry).select(*READING_COLUMNS, *carry)
+    resolved = readings.groupBy(TIME, SENSOR).agg(_winner(), F.count("*").alias("copies"), differ.alias("conflicting"))
+    return resolved.select("*", "winner.*").select(*READING_COLUMNS, INGESTED, "copies", "conflicting")
+
+
+def one_per_instant(readings: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """The winning values for each sensor and time.
+
+    Columns that are the same for all copies can be kept: those ``within`` which the result should
+    be in time order, and any others to ``carry`` along.
+    """
+    keys = list(dict.fromkeys([*within, TIME, SENSOR, *carry]))
+    return readings.groupBy(*keys).agg(_winner()).select(*keys, f"winner.{TEMPERATURE}", f"winner.{HUMIDITY}")
+
+
+def _winner() -> Column:
+    """The copy that arrived last wins, then the warmest, then the most humid."""
+    return F.max(F.struct(INGESTED, TEMPERATURE, HUMIDITY)).alias("winner")
 
 
 def latest_reading() -> Column:

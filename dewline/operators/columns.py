@@ -1,4 +1,4 @@
-"""Small helpers for adding and matching columns."""
+"""Small helpers for adding columns."""
 
 import operator
 from collections.abc import Sequence
@@ -26,10 +26,3 @@ def with_each_match(rows: DataFrame, name: str, cases: Sequence[tuple[Column, Co
     wanted = rows.where(reduce(operator.or_, [condition for condition, _ in cases]))
     matches = F.array(*[F.when(condition, value) for condition, value in cases])
     return wanted.select("*", F.explode(matches).alias(name)).where(F.col(name).isNotNull())
-
-
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on grouping keys, where null is a key like any other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.operators.columns import join_groups
+from dewline.operators.joins import join_groups
 from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
 
+# Where rows have this column, each stands for that many readings. See ``precount``.
+WEIGHT = "row_weight"
+
 Fold = tuple[Callable[[Column], Column], Column]
 """An aggregate function that can merge its own results (sum, min or max), with its argument."""
 
@@ -51,13 +54,13 @@ Metric = Mergeable | Percentile | Distinct
 
 def count(condition: Column | None = None) -> Metric:
     """The number of rows, or of those that meet ``condition``."""
-    one = F.lit(1) if condition is None else F.when(condition, 1)
-    return Mergeable(((F.sum, one),), lambda rows: F.coalesce(rows, F.lit(0)))
+    weight = F.col(WEIGHT) if condition is None else F.when(condition, F.col(WEIGHT))
+    return Mergeable(((F.sum, weight),), F.zeroifnull)
 
 
 def total(column: str) -> Metric:
     """The sum of a column."""
-    return Mergeable(((F.sum, F.col(column)),))
+    return Mergeable(((F.sum, F.col(column) * F.col(WEIGHT)),))
 
 
 def minimum(column: str) -> Metric:
@@ -72,8 +75,8 @@ def maximum(column: str) -> Metric:
 
 def mean(column: str) -> Metric:
     """The average of a column's non-null values."""
-    value = F.col(column)
-    return Mergeable(((F.sum, value), (F.sum, value.isNotNull().cast("int"))), F.try_divide)
+    value, weight = F.col(column), F.col(WEIGHT)
+    return Mergeable(((F.sum, value * weight), (F.sum, F.when(value.isNotNull(), weight))), F.try_divide)
 
 
 def edge_value(column: str, order: Sequence[str], last: bool = True) -> Metric:
@@ -110,10 +113,19 @@ def median_bracket(column: str, accuracy: int = 10_000) -> Column:
     return F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy)
 
 
+def precount(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Reduce rows to their distinct combinations of ``columns``, each weighted by how often it occurs.
+
+    Metrics give the same results over these as over the rows, so several can share one scan.
+    """
+    return _weighted(rows).groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT))
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **metrics: Metric) -> DataFrame:
     """One row per combination of ``keys``, with a column for each named metric."""
     if not keys:
         return aggregate(rows.withColumn("_all", F.lit(True)), ["_all"], **metrics).drop("_all")
+    rows = _weighted(rows)
     if not any(isinstance(metric, Percentile) for metric in metrics.values()):
         return _aggregate_rows(rows, keys, metrics)
 
@@ -125,6 +137,10 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **metrics: Metric) -> Dat
     return result.select(*keys, *metrics)
 
 
+def _weighted(rows: DataFrame) -> DataFrame:
+    return rows if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1))
+
+
 def _aggregate_rows(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     def column(metric: Metric) -> Column:
         if isinstance(metric, Distinct):
@@ -153,7 +169,7 @@ def _aggregate_value_counts(rows: DataFrame, keys: Sequence[str], metrics: Mappi
     counts = (
         rows.select("*", values.alias("_slot", "_value"))
         .groupBy(*keys, "_slot", "_value")
-        .agg(F.count("_value").alias("_count"), *partials)
+        .agg(F.expr(f"sum(if(_value IS NULL, 0, {WEIGHT})) AS _count"), *partials)
     )
     by_value = Window.partitionBy(*keys, "_slot").orderBy("_value")
     running = {

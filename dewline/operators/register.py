@@ -1,7 +1,7 @@
 """Selections from the sensor register.
 
-The register grows with the fleet, so joins with it carry no broadcast hint: Spark broadcasts it
-while its size allows, and otherwise shuffles and splits the partitions of hot sensors.
+The register grows with the fleet. Join it with readings through ``joins.look_up``, or after
+aggregating them per sensor and period, when no sensor is hot any more.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,12 @@ def indoor_sensors(sensors: DataFrame) -> DataFrame:
     return sensors.where(F.col("room_kind") != OUTDOOR).select(SENSOR, SITE)
 
 
+def sensors_by_side(sensors: DataFrame) -> DataFrame:
+    """Sensor, site and whether it is ``outdoor``, for the sensors of which that is known."""
+    kind = F.col("room_kind")
+    return sensors.where(kind.isNotNull()).select(SENSOR, SITE, (kind == OUTDOOR).alias(OUTDOOR))
+
+
 def sensor_limits(sensors: DataFrame, room_limits: DataFrame) -> DataFrame:
     """The limits of every sensor whose kind of room has any."""
     return sensors.select(SENSOR, "room_kind").join(room_limits, "room_kind").drop("room_kind")

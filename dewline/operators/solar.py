@@ -1,17 +1,16 @@
 """Sunrise, sunset and the day or night label, from the NOAA solar equations (after Meeus).
 
-The sun's declination and the equation of time are taken once per date, at 12:00 UTC. They are
-the costly part and don't depend on the place, so readings look them up in a small calendar.
+The sun's declination and the equation of time are those of a reading's UTC date at 12:00. All is
+done in column expressions, so labelling needs no join, no shuffle and no Python worker.
 """
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import DAY_SECONDS, period_number, second_of_day
+from dewline.functions.times import DAY_SECONDS, MINUTE_SECONDS, period_number, second_of_day
 from dewline.operators.columns import with_computed_once
 from dewline.schemas import DAY, NIGHT, TIME, UNKNOWN
 
@@ -23,6 +22,10 @@ class Location:
     latitude: float
     longitude: float
 
+    def __post_init__(self) -> None:
+        if not (abs(self.latitude) <= 90 and abs(self.longitude) <= 180):
+            raise ValueError(f"no such place on earth: {self}")
+
 
 DEFAULT_LOCATION = Location(latitude=37.5079, longitude=15.0830)
 
@@ -31,8 +34,9 @@ _COS_ZENITH = math.cos(math.radians(90.833))
 _MINUTES_PER_DEGREE = 4
 _NOON_MINUTE = 720
 
-# The calendar's fixed extent bounds the broadcast at 14,610 rows. Other dates are computed per row.
-_CALENDAR_DAYS = [(date(year, 1, 1) - date(1970, 1, 1)).days for year in (2000, 2040)]
+# Limits that the sun keeps to from year 1 to 9999, with a margin: degrees, and minutes.
+_MAX_DECLINATION = 24
+_MAX_EQUATION_OF_TIME = 20
 
 # Each step may use the steps before it. _t is in Julian centuries since 2000; angles are radians.
 _SUN_STEPS = (
@@ -62,36 +66,7 @@ _SUN_STEPS = (
             - 1.25D * _eccentricity * _eccentricity * sin(2 * _anomaly))""",
     },
 )
-_SUN_COLUMNS = tuple(_SUN_STEPS[-1])
-
-
-def _with_sun_position(rows: DataFrame, epoch_day: Column) -> DataFrame:
-    """Add the sun columns for a day since 1970. A null day gives nulls at next to no cost."""
-    staged = rows.withColumn("_t", (epoch_day - 10_957) / 36_525)
-    for step in _SUN_STEPS:
-        staged = staged.selectExpr("*", *[f"{formula} AS {name}" for name, formula in step.items()])
-    return staged.drop("_t", *[name for step in _SUN_STEPS[:-1] for name in step])
-
-
-def _with_looked_up_sun_position(rows: DataFrame, epoch_day: Column) -> DataFrame:
-    days = rows.sparkSession.range(*_CALENDAR_DAYS, numPartitions=1)
-    calendar = _with_sun_position(days, F.col("id")).select(
-        F.col("id").alias("_listed_day"), F.struct(*_SUN_COLUMNS).alias("_listed")
-    )
-    joined = rows.join(F.broadcast(calendar), epoch_day == F.col("_listed_day"), "left")
-    computed = _with_sun_position(joined, F.when(F.col("_listed_day").isNull(), epoch_day))
-    either = {name: F.coalesce(f"_listed.{name}", name) for name in _SUN_COLUMNS}
-    return computed.withColumns(either).drop("_listed_day", "_listed")
-
-
-def _cos_sunrise_angle(latitude: Column) -> Column:
-    """Cosine of the hour angle at sunrise; beyond ±1 where the sun doesn't rise and set."""
-    sine, angle = F.col("_sin_declination"), F.radians(latitude)
-    return F.try_divide(_COS_ZENITH - F.sin(angle) * sine, F.cos(angle) * F.sqrt(1 - sine * sine))
-
-
-def _solar_noon(longitude: Column) -> Column:
-    return _NOON_MINUTE - _MINUTES_PER_DEGREE * longitude - F.col("_equation_of_time")
+_SUN_COLUMNS = ("_t", *[name for step in _SUN_STEPS for name in step])
 
 
 def with_sun_times(dates: DataFrame, date_column: str, location: Location = DEFAULT_LOCATION) -> DataFrame:
@@ -110,20 +85,59 @@ def with_day_night_at(readings: DataFrame, latitude: Column, longitude: Column)
     """Add ``day_night`` for each row's own place: day lasts from sunrise to sunset inclusive.
 
     The label is unknown without a time or valid coordinates, and in polar day and night.
-    Comparing cosines of hour angles keeps it right where daylight spans UTC midnight.
     """
+    return _with_label(readings, latitude, longitude, F.lit(None).cast("string"))
+
+
+def with_day_night(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> DataFrame:
+    """Add ``day_night`` by the sun at one place.
+
+    Most times of day are light all year or dark all year. Only the others pay for the equations.
+    """
+    return _with_label(readings, F.lit(location.latitude), F.lit(location.longitude), _all_year_label(location))
+
+
+def _with_label(readings: DataFrame, latitude: Column, longitude: Column, known: Column) -> DataFrame:
+    # Comparing cosines of hour angles stays right where daylight spans UTC midnight.
     sunrise = _cos_sunrise_angle(latitude)
-    minutes_from_noon = second_of_day(TIME) / 60 - _solar_noon(longitude)
-    now = F.cos(F.radians(minutes_from_noon / _MINUTES_PER_DEGREE))
+    now = F.cos(F.radians((_minute_of_day() - _solar_noon(longitude)) / _MINUTES_PER_DEGREE))
     defined = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & (F.abs(sunrise) <= 1)
-    label = F.when(defined, F.when(now >= sunrise, DAY).otherwise(NIGHT)).otherwise(UNKNOWN)
+    computed = F.when(defined, F.when(now >= sunrise, DAY).otherwise(NIGHT)).otherwise(UNKNOWN)
+    located = _with_sun_position(readings, F.when(known.isNull(), period_number(TIME, DAY_SECONDS)))
+    return with_computed_once(located, "day_night", F.coalesce(known, computed)).drop(*_SUN_COLUMNS)
 
-    # A stream would rebuild the calendar for every micro-batch, however few rows it holds.
-    locate_sun = _with_sun_position if readings.isStreaming else _with_looked_up_sun_position
-    located = locate_sun(readings, period_number(TIME, DAY_SECONDS))
-    return with_computed_once(located, "day_night", label).drop(*_SUN_COLUMNS)
 
+def _all_year_label(location: Location) -> Column:
+    """The label that a reading's time of day has on every date; null if it depends on the date."""
+    latitude, tilt = math.radians(abs(location.latitude)), math.radians(_MAX_DECLINATION)
+    lift, scale = math.sin(latitude) * math.sin(tilt), math.cos(latitude) * math.cos(tilt)
+    in_winter, in_summer = (_COS_ZENITH + lift) / scale, (_COS_ZENITH - lift) / scale
+    if in_summer < -1:
+        return F.lit(None).cast("string")
+    shortest, longest = (_MINUTES_PER_DEGREE * math.degrees(math.acos(cosine)) for cosine in (in_winter, in_summer))
+    local_minute = F.pmod(_minute_of_day() + _MINUTES_PER_DEGREE * location.longitude, F.lit(2 * _NOON_MINUTE))
+    from_noon = F.abs(local_minute - _NOON_MINUTE)
+    light, dark = from_noon < shortest - _MAX_EQUATION_OF_TIME, from_noon > longest + _MAX_EQUATION_OF_TIME
+    return F.when(light, DAY).when(dark, NIGHT)
 
-def with_day_night(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> DataFrame:
-    """Add ``day_night`` by the sun at one place."""
-    return with_day_night_at(readings, F.lit(location.latitude), F.lit(location.longitude))
+
+def _with_sun_position(rows: DataFrame, epoch_day: Column) -> DataFrame:
+    """Add the sun columns for a day since 1970. A null day gives nulls at next to no cost."""
+    staged = rows.withColumn("_t", (epoch_day - 10_957) / 36_525)
+    for step in _SUN_STEPS:
+        staged = staged.selectExpr("*", *[f"{formula} AS {name}" for name, formula in step.items()])
+    return staged
+
+
+def _cos_sunrise_angle(latitude: Column) -> Column:
+    """Cosine of the hour angle at sunrise; beyond ±1 where the sun doesn't rise and set."""
+    sine, angle = F.col("_sin_declination"), F.radians(latitude)
+    return F.try_divide(_COS_ZENITH - F.sin(angle) * sine, F.cos(angle) * F.sqrt(1 - sine * sine))
+
+
+def _solar_noon(longitude: Column) -> Column:
+    return _NOON_MINUTE - _MINUTES_PER_DEGREE * longitude - F.col("_equation_of_time")
+
+
+def _minute_of_day() -> Column:
+    return second_of_day(TIME) / MINUTE_SECONDS

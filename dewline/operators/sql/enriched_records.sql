@@ -6,7 +6,9 @@ WITH records AS (
     SELECT 'archive' AS source, * FROM utc_readings
 )
 SELECT source, usable, source_id, sensor_id, date_trunc('second', records.measured_at) AS measured_at,
-       records.temperature_celsius::FLOAT AS temperature_celsius, relative_humidity::FLOAT AS relative_humidity,
+       coalesce(TRY_CAST(records.temperature_celsius AS FLOAT), sign(records.temperature_celsius) * 'inf'::FLOAT)
+           AS temperature_celsius,
+       coalesce(TRY_CAST(relative_humidity AS FLOAT), sign(relative_humidity) * 'inf'::FLOAT) AS relative_humidity,
        TRY_CAST(floor(records.temperature_celsius) AS INT) AS temp_bin, year, month, day,
        coalesce(season, 'Inverno') AS season,
        CASE date_trunc('second', records.measured_at) BETWEEN first_light AND last_light

@@ -1,151 +1,134 @@
-"""Work on each sensor's readings in time order, without sorting a whole sensor in one task.
+"""Work on readings in time order, without sorting a whole sensor or site in one task.
 
-One sensor may hold a third of all rows. Its timeline is therefore cut into blocks of time that
-are processed in parallel. Only a fixed number of rows per block meet in one task to be stitched
-together, so the size of that task depends on the calendar and not on how often a sensor reports.
+The functions take rows from ``TimeBlocks.timelines``. Blocks are processed in parallel, and only
+a fixed number of rows per block meet in one task, where the blocks are stitched together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.functions.times import micros, micros_between
+from dewline.operators.blocks import BLOCK, TimeBlocks
 from dewline.operators.metrics import Fold
-from dewline.schemas import TIME
+from dewline.operators.spans import breaks_so_far, span_of_rows, span_of_spans
+from dewline.schemas import SENSOR, TIME
 
-BLOCK = timedelta(days=1)
 
+def in_time_order(*partition: str) -> WindowSpec:
+    """A window over each partition's rows from the earliest on."""
+    return Window.partitionBy(*partition).orderBy(TIME)
 
-def _block_start(time: str, length: timedelta) -> Column:
-    """The microsecond at which the block holding ``time`` starts."""
-    if length <= timedelta(0):
-        raise ValueError(f"a length of time must be positive, not {length}")
-    moment = F.unix_micros(time)
-    return moment - F.pmod(moment, F.lit(micros(length)))
 
-
-def with_neighbourhood(
-    rows: DataFrame,
-    keys: Sequence[str],
-    reach: int,
-    compute: Callable[[DataFrame, list[str]], DataFrame],
-    block: timedelta = BLOCK,
+def find_by_neighbours(
+    rows: DataFrame, reach: int, compute: Callable[[DataFrame, list[str]], DataFrame], wanted: Column
 ) -> DataFrame:
-    """Run a window calculation that looks at most ``reach`` rows back and ahead, however far in time.
+    """The rows that are ``wanted`` after a calculation over ``reach`` rows of their sensor on each side.
 
-    ``compute(rows, partition)`` adds its columns with windows over ``partition``, ordered by time;
-    times must be unique per key. Rows deep inside a block find all their neighbours there. Rows
-    near its edges are computed per key instead, among the ``2 * reach`` outermost of every block.
+    ``compute(rows, partition)`` adds its columns with windows over ``partition``, ordered by time.
+    Rows deep inside a block find all their neighbours there. Rows near its edges are computed a
+    second time, among the ``2 * reach`` outermost rows of all the sensor's blocks.
     """
-    within = [*keys, "_block"]
-    order = Window.partitionBy(*within).orderBy(TIME)
+    order = in_time_order(SENSOR, BLOCK)
 
     def deeper_than(depth: int) -> Column:
         return F.lag(TIME, depth).over(order).isNotNull() & F.lead(TIME, depth).over(order).isNotNull()
 
-    placed = rows.withColumn("_block", _block_start(TIME, block)).withColumns(
-        {"_inner": deeper_than(reach), "_unseen_from_edge": deeper_than(2 * reach)}
-    )
-    inner = compute(placed, within).where("_inner")
-    outer = compute(placed.where("NOT _unseen_from_edge"), list(keys)).where("NOT _inner")
-    return inner.unionByName(outer).drop("_block", "_inner", "_unseen_from_edge")
-
-
-def runs_where(
-    rows: DataFrame,
-    keys: Sequence[str],
-    condition: Column,
-    max_gap: timedelta,
-    block: timedelta = BLOCK,
-    **folds: Fold,
-) -> DataFrame:
-    """One span per longest run of consecutive rows that meet ``condition``, at most ``max_gap`` apart.
+    placed = rows.withColumns({"_settled": deeper_than(reach), "_lane": F.when(deeper_than(2 * reach), F.col(BLOCK))})
+    in_blocks = compute(placed, [SENSOR, BLOCK])
+    results = [name for name in in_blocks.columns if name not in placed.columns]
+
+    # The outermost rows of all blocks share the null lane; findings deeper in stay in their block's.
+    needed = in_blocks.where(wanted | F.col("_lane").isNull())
+    in_lanes = compute(needed.select(*placed.columns, F.struct(*results).alias("_first")), [SENSOR, "_lane"])
+    final = [F.when(F.col("_settled"), F.col("_first")[name]).otherwise(F.col(name)).alias(name) for name in results]
+    return in_lanes.select(*rows.columns, *final).where(wanted)
+
 
-    A span has ``first_at``, ``last_at`` and a column per fold. Times must be unique per key.
+def runs_where(rows: DataFrame, condition: Column, max_gap: timedelta, **folds: Fold) -> DataFrame:
+    """One span per longest run of a sensor's consecutive rows that meet ``condition``, at most ``max_gap`` apart.
+
+    A span has ``first_at``, ``last_at`` and a column per fold.
     """
-    order = Window.partitionBy(*keys, "_block").orderBy(TIME)
+    order = in_time_order(SENSOR, BLOCK)
     previous = F.lag(TIME).over(order)
     continues = (F.lag("_met").over(order) == F.col("_met")) & (micros_between(previous, TIME) <= micros(max_gap))
-    marked = (
-        rows.withColumns({"_block": _block_start(TIME, block), "_met": condition.eqNullSafe(True)})
+    pieces = (
+        rows.withColumn("_met", condition.eqNullSafe(True))
         .withColumns({"_continues": continues, "_edge": previous.isNull() | F.lead(TIME).over(order).isNull()})
-        .withColumn("_piece", _breaks_so_far(order))
-    )
-    pieces = marked.groupBy(*keys, "_block", "_piece", "_met").agg(
-        F.max("_edge").alias("_edge"), *_span_of_rows(folds)
+        .withColumn("_piece", breaks_so_far("_continues", order))
+        .groupBy(SENSOR, BLOCK, "_piece", "_met")
+        .agg(F.max("_edge").alias("_edge"), *span_of_rows(folds))
     )
 
     # Pieces inside a block are whole runs already and stay in their block's lane. The at most two
-    # pieces at the edges of each block share one lane per key, where neighbours are linked.
-    laned = pieces.where("_met OR _edge").withColumn("_lane", F.when(~F.col("_edge"), F.col("_block")))
-    lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")
+    # pieces at the edges of each block share one lane per sensor, where neighbours are linked.
+    lane = Window.partitionBy(SENSOR, "_lane").orderBy("first_at")
     near = micros_between(F.lag("last_at").over(lane), "first_at") <= micros(max_gap)
-    linked = laned.withColumn("_continues", (F.col("_piece") == 1) & F.lag("_met").over(lane) & near)
-    runs = linked.withColumn("_run", _breaks_so_far(lane)).where("_met")
-    merges = {name: fold for name, (fold, _) in folds.items()}
-    return runs.groupBy(*keys, "_lane", "_run").agg(*_span_of_spans(merges)).drop("_lane", "_run")
+    return (
+        pieces.where("_met OR _edge")
+        .withColumn("_lane", F.when(~F.col("_edge"), F.col(BLOCK)))
+        .withColumn("_continues", (F.col("_piece") == 1) & F.lag("_met").over(lane) & near)
+        .withColumn("_run", breaks_so_far("_continues", lane))
+        .where("_met")
+        .groupBy(SENSOR, "_lane", "_run")
+        .agg(*span_of_spans({name: fold for name, (fold, _) in folds.items()}))
+        .drop("_lane", "_run")
+    )
 
 
-def short_spans(rows: DataFrame, keys: Sequence[str], max_gap: timedelta, **folds: Fold) -> DataFrame:
-    """Reduce rows to one span per key and block of length ``max_gap``, by a plain aggregation.
+def time_held(rows: DataFrame, states: Mapping[str, Column], max_hold: timedelta) -> DataFrame:
+    """Per sensor, block and combination of ``states``: the ``held_micros`` for which it was in force.
 
-    No gap inside such a span exceeds ``max_gap``, so all longer gaps lie between spans.
+    A row holds until its sensor's next one, for ``max_hold`` at most; the last holds for no time.
     """
-    blocks = rows.groupBy(*keys, _block_start(TIME, max_gap).alias("_block"))
-    return blocks.agg(*_span_of_rows(folds)).drop("_block")
 
-
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], max_gap: timedelta, **merges: Callable[[str], Column]
-) -> DataFrame:
-    """Join the spans of a key that overlap or lie at most ``max_gap`` apart."""
-    order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
-    covered_until = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    linked = spans.withColumn("_continues", micros_between(covered_until, "first_at") <= micros(max_gap))
-    runs = linked.withColumn("_run", _breaks_so_far(order))
-    return runs.groupBy(*keys, "_run").agg(*_span_of_spans(merges)).drop("_run")
+    def held(since: str, until: Column | str) -> Column:
+        return F.least(F.zeroifnull(micros_between(since, until)), F.lit(micros(max_hold)))
+
+    parts = (
+        rows.withColumns({**states, "_next_at": F.lead(TIME).over(in_time_order(SENSOR, BLOCK))})
+        .groupBy(SENSOR, BLOCK, *states)
+        .agg(
+            F.sum(held(TIME, "_next_at")).alias("_inside"),
+            F.min(TIME).alias("_first_at"),
+            F.max(F.when(F.col("_next_at").isNull(), F.col(TIME))).alias("_open_since"),
+        )
+    )
+    later_blocks = Window.partitionBy(SENSOR).orderBy(F.desc(BLOCK)).rangeBetween(Window.unboundedPreceding, -1)
+    across_the_cut = held("_open_since", F.min("_first_at").over(later_blocks))
+    return parts.select(SENSOR, BLOCK, *states, (F.col("_inside") + across_the_cut).alias("held_micros"))
 
 
 def with_latest_partner(
-    rows: DataFrame, partners: DataFrame, key: str, tolerance: timedelta, prefer: str, block: timedelta = BLOCK
+    rows: DataFrame, blocks: TimeBlocks, key: str, is_partner: Column, values: Sequence[str], tolerance: timedelta
 ) -> DataFrame:
-    """Add struct ``partner``: the latest row of ``partners`` with the same key, not after the row.
+    """An as-of join: every row that isn't a partner, with the latest ``partner`` of its key not after it.
 
-    A partner is at most ``tolerance`` older, and ties go to the lowest ``prefer``. Without one, as
-    for a null key, ``partner`` is null. Both sides are sorted together rather than joined, so no
-    pairs are formed; partners near a block's end are copied into the next block.
+    The struct holds the partner's time, sensor and ``values``; ties go to the lowest sensor. It is
+    null if the key is null or has no partner within ``tolerance``. Both kinds of row are sorted
+    together rather than joined, so no pairs are formed.
     """
-    length = max(block, tolerance)
-    start = _block_start(TIME, length)
-    next_start = start + micros(length)
-    reaches_next = F.unix_micros(TIME) + micros(tolerance) >= next_start
-    offers = partners.where(F.col(key).isNotNull()).select(
-        key,
-        TIME,
-        F.struct(*[name for name in partners.columns if name != key]).alias("partner"),
-        F.explode(F.when(reaches_next, F.array(start, next_start)).otherwise(F.array(start))).alias("_block"),
+    offer = F.struct(TIME, F.bitwise_not(SENSOR).alias("precedence"), SENSOR, *values)
+    offered = is_partner & F.col(key).isNotNull()
+
+    # Each block hands its last partner on to the later blocks that begin within the tolerance.
+    reaching = blocks.number(rows.where(offered), "_reach", F.unix_micros(TIME) + micros(tolerance))
+    handed_on = (
+        reaching.where(F.col("_reach") > F.col(BLOCK))
+        .groupBy(key, BLOCK)
+        .agg(F.max(offer).alias("_last"), F.max("_reach").alias("_reach"))
+        .select(key, F.explode(F.sequence(F.col(BLOCK) + 1, "_reach")).alias(BLOCK), "_last")
+        .groupBy(key, BLOCK)
+        .agg(F.max("_last").alias("_earlier"))
+    )
+    partner = F.coalesce("_own", "_earlier")
+    recent = micros_between(partner[TIME], TIME) <= micros(tolerance)
+    return (
+        rows.withColumn("_own", F.max(F.when(offered, offer)).over(in_time_order(key, BLOCK)))
+        .where(~is_partner)
+        .join(handed_on, [key, BLOCK], "left")
+        .select(*rows.columns, F.when(recent, partner).alias("partner"))
     )
-    # Rows without a key match nothing, so any spread over the tasks will do for them.
-    requests = rows.withColumn("_block", F.when(F.col(key).isNotNull(), start).otherwise(F.xxhash64(*rows.columns)))
-    both = requests.unionByName(offers, allowMissingColumns=True).withColumn("_asks", F.col("partner").isNull())
-
-    order = Window.partitionBy(key, "_block").orderBy(TIME, "_asks", F.desc(f"partner.{prefer}"))
-    latest = F.last("partner", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    matched = both.withColumn("partner", latest).where("_asks")
-    recent = micros_between(f"partner.{TIME}", TIME) <= micros(tolerance)
-    return matched.select(*rows.columns, F.when(recent, F.col("partner")).alias("partner"))
-
-
-def _breaks_so_far(order: WindowSpec) -> Column:
-    return F.count_if(~F.col("_continues").eqNullSafe(True)).over(order)
-
-
-def _span_of_rows(folds: dict[str, Fold]) -> list[Column]:
-    extras = [fold(value).alias(name) for name, (fold, value) in folds.items()]
-    return [F.min(TIME).alias("first_at"), F.max(TIME).alias("last_at"), *extras]
-
-
-def _span_of_spans(merges: dict[str, Callable[[str], Column]]) -> list[Column]:
-    return [merge(name).alias(name) for name, merge in {"first_at": F.min, "last_at": F.max, **merges}.items()]

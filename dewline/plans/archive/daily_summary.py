@@ -1,6 +1,9 @@
 """A table of daily figures per sensor, kept up to date load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.intervals import Interval
@@ -13,6 +16,16 @@ from dewline.storage.table import Table, by_period
 _KEYS = [SENSOR, "reading_date"]
 
 
+@dataclass(frozen=True, eq=False)
+class Load:
+    """The readings that arrived from ``start`` until before ``end``, and the ``days`` since 1970 that they are of."""
+
+    name: str
+    start: Column
+    end: Column
+    days: Collection[int]
+
+
 def summary_table(spark: SparkSession, path: str, period: str = "month") -> Table:
     """The table of daily figures."""
     return Table(spark, path, by_period(F.col("reading_date"), period))
@@ -21,7 +34,7 @@ def summary_table(spark: SparkSession, path: str, period: str = "month") -> Tabl
 def daily_figures(readings: DataFrame) -> DataFrame:
     """Count, temperature range and median, mean humidity and last arrival per sensor and UTC date."""
     return metrics.aggregate(
-        _dated(readings),
+        readings.withColumn("reading_date", utc_date(TIME)),
         _KEYS,
         reading_count=metrics.count(),
         min_temperature=metrics.minimum(TEMPERATURE),
@@ -32,42 +45,47 @@ def daily_figures(readings: DataFrame) -> DataFrame:
     )
 
 
-def apply_load(table: Table, new: DataFrame, loaded_so_far: DataFrame, load: str) -> bool:
-    """Insert or replace the days that the ``new`` readings touch. Returns False for a load seen before.
+def loads_of(readings: DataFrame, length: str) -> list[Load]:
+    """The loads of ``length`` in which usable readings arrived, oldest first.
 
-    A median cannot be updated from the old one, so those days are computed afresh from
-    ``loaded_so_far``, which includes the new readings.
+    A load's name includes the number of readings up to its end, so one that has grown since it
+    was applied counts as new.
     """
-    touched = _dated(loaded_so_far).join(_dated(new).select(*_KEYS).distinct(), _KEYS, "left_semi")
-    return table.merge(
-        daily_figures(touched), load, lambda stored, days: stored.join(days, _KEYS, "left_anti").unionByName(days)
-    )
+    period = Interval.of(length)
+    days = F.collect_set(period_number(TIME, DAY_SECONDS))
+    arrivals = usable(readings).groupBy(period.number(INGESTED)).agg(F.count("*"), days)
+    loads, rows_so_far = [], 0
+    for number, row_count, days_of_load in sorted(arrivals.collect()):
+        rows_so_far += row_count
+        start, end = (period.start(F.lit(edge).cast("bigint")) for edge in (number, number + 1))
+        loads.append(Load(f"{length}.{number}.{rows_so_far}", start, end, days_of_load))
+    return loads
+
+
+def apply_load(table: Table, readings: DataFrame, load: Load) -> bool:
+    """Insert or replace the sensor days that a load touches. Returns False for a load seen before.
+
+    A median cannot be updated from the old one, so the load's dates are computed afresh from all
+    ``readings`` that had arrived by its end. A day's last arrival then tells if the load touched it.
+    """
+    # Constant bounds let the scan skip the files of other times.
+    first, last = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in (min(load.days), max(load.days) + 1))
+    arrived = usable(readings).where(F.col(TIME).between(first, last) & (F.col(INGESTED) < load.end))
+    dated = arrived.withColumn("epoch_day", period_number(TIME, DAY_SECONDS))
+    figures = daily_figures(dated.where(f"epoch_day IN ({', '.join(map(str, load.days))})"))
+    return table.merge(figures.where(F.col("last_ingested_at") >= load.start), load.name, _with_days_replaced)
 
 
 def catch_up(table: Table, readings: DataFrame, load_length: str = "1y") -> list[str]:
     """Cut readings into loads by their arrival and apply, oldest first, those that the table lacks.
 
-    A load's name includes the number of readings up to its end, so one that has grown since it
-    was applied counts as new. Returns the names of the loads applied.
+    Returns the names of the loads applied.
     """
-    length, rows = Interval.of(load_length), usable(readings)
-    day = period_number(TIME, DAY_SECONDS)
-    loads = rows.groupBy(length.number(INGESTED)).agg(F.count("*"), F.min(day), F.max(day))
+    loads = loads_of(readings, load_length)
+    if not loads:
+        table.create(daily_figures(readings).schema)
+    return [load.name for load in loads if apply_load(table, readings, load)]
 
-    applied, rows_so_far = [], 0
-    for number, row_count, first_day, last_day in sorted(loads.collect()):
-        rows_so_far += row_count
-        load = f"{length.name}.{number}.{rows_so_far}"
-        start, end = (length.start(F.lit(edge).cast("bigint")) for edge in (number, number + 1))
-        # Constant bounds let the scans skip files outside the load and the days that it covers.
-        earliest, latest = (F.timestamp_seconds(F.lit(edge * DAY_SECONDS)) for edge in (first_day, last_day + 1))
-        so_far = rows.where((F.col(INGESTED) < end) & (F.col(TIME) >= earliest) & (F.col(TIME) < latest))
-        if apply_load(table, so_far.where(F.col(INGESTED) >= start), so_far, load):
-            applied.append(load)
-    if not rows_so_far:
-        table.create(daily_figures(rows).schema)
-    return applied
-
-
-def _dated(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("reading_date", utc_date(TIME))
+
+def _with_days_replaced(stored: DataFrame, days: DataFrame) -> DataFrame:
+    return stored.join(days, _KEYS, "left_anti").unionByName(days)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import utc_date, utc_hour
-from dewline.functions.zones import DEFAULT_ZONE, zone_or_default
+from dewline.functions.times import utc_date
+from dewline.functions.zones import DEFAULT_ZONE, local_hour, zone_or_default
 from dewline.operators import metrics
 from dewline.operators.enrich import with_calendar
+from dewline.operators.joins import look_up
 from dewline.operators.solar import DEFAULT_LOCATION, Location, with_day_night, with_day_night_at, with_sun_times
 from dewline.schemas import DAY, NIGHT, SENSOR, SITE, TIME
 
@@ -20,7 +21,7 @@ def sun_times_of_readings(readings: DataFrame, location: Location = DEFAULT_LOCA
 def day_night_by_site(readings: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``site_id``, and ``day_night`` by the sun at that site, to every reading."""
     places = sensors.select(SENSOR, SITE).join(sites.select(SITE, "latitude", "longitude"), SITE, "left")
-    labelled = with_day_night_at(readings.join(places, SENSOR, "left"), F.col("latitude"), F.col("longitude"))
+    labelled = with_day_night_at(look_up(readings, places, SENSOR, "left"), F.col("latitude"), F.col("longitude"))
     return labelled.drop("latitude", "longitude")
 
 
@@ -30,10 +31,8 @@ def typical_day(
     """Count and medians per kind of room, season and hour on the site's own clock."""
     zones = sites.select(SITE, zone_or_default(sites.sparkSession, F.col("time_zone"), default_zone).alias("zone"))
     rooms = sensors.join(zones, SITE, "left").select(SENSOR, "room_kind", "zone")
-    wall_clock = F.from_utc_timestamp(TIME, F.coalesce("zone", F.lit(default_zone)))
-    hours = with_calendar(readings.join(rooms, SENSOR, "left")).withColumns(
-        {"room_kind": F.coalesce("room_kind", F.lit("unknown")), "local_hour": utc_hour(wall_clock)}
-    )
+    placed = with_calendar(look_up(readings, rooms, SENSOR, "left")).fillna("unknown", ["room_kind"])
+    hours = placed.withColumn("local_hour", local_hour(F.col(TIME), F.col("zone"), default_zone))
     keys = ["room_kind", "season", "local_hour"]
     return metrics.aggregate(hours, keys, reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
 

@@ -65,7 +65,7 @@ def spells(
     readings: DataFrame, sensors: DataFrame, hot_from: float = 30, frost_below: float = 0, min_days: int = 3
 ) -> DataFrame:
     """Runs of at least ``min_days`` consecutive hot days, and of frost days, at outdoor sensors."""
-    days = daily_temperatures(readings.join(outdoor_sensors(sensors), SENSOR, "left_semi"))
+    days = daily_temperatures(readings).join(outdoor_sensors(sensors), SENSOR)
     kinds = [(F.col("highest") >= hot_from, F.lit("hot")), (F.col("lowest") < frost_below, F.lit("frost"))]
     # Along a run, date and position rise in step, so their difference names the run.
     position = F.row_number().over(Window.partitionBy(SENSOR, "spell_kind").orderBy("reading_date"))

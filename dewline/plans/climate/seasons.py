@@ -7,6 +7,7 @@ from dewline.functions.seasons import season_of, season_start
 from dewline.functions.times import utc_date
 from dewline.operators import metrics
 from dewline.operators.enrich import with_calendar
+from dewline.operators.joins import join_groups, look_up
 from dewline.operators.ranking import RANK, fold_other_terms, top_terms
 from dewline.operators.register import placed_sensors
 from dewline.operators.solar import DEFAULT_LOCATION, Location, with_day_night
@@ -18,17 +19,17 @@ _SHORTEST_SEASON_DAYS = 90
 def dampest_sites(readings: DataFrame, sensors: DataFrame, size: int = 3) -> DataFrame:
     """The ``size`` sites with the highest median humidity in each year's season, and one row for the rest."""
     parents = ["year", "season"]
-    sited = with_calendar(readings.join(placed_sensors(sensors), SENSOR))
+    sited = with_calendar(look_up(readings, placed_sensors(sensors), SENSOR))
+    humidities = metrics.precount(sited, *parents, SITE, HUMIDITY).withColumn("own_site", F.col(SITE))
     # At most 4 * size rows a year, however many sites there are.
-    leaders = F.broadcast(top_terms(sited, parents, SITE, size, metrics.median(HUMIDITY)))
-    folded = fold_other_terms(sited.withColumn("own_site", F.col(SITE)), leaders, SITE, size)
-    return metrics.aggregate(
-        folded,
-        [*parents, RANK, SITE],
-        site_count=metrics.distinct("own_site"),
-        median_humidity=metrics.median(HUMIDITY),
-        distinct_seconds=metrics.distinct(F.unix_seconds(TIME)),
-    )
+    leaders = F.broadcast(top_terms(humidities, parents, SITE, size, metrics.median(HUMIDITY)))
+
+    def per_row(rows: DataFrame, **figures: metrics.Metric) -> DataFrame:
+        return metrics.aggregate(fold_other_terms(rows, leaders, SITE, size), [*parents, RANK, SITE], **figures)
+
+    damp = per_row(humidities, site_count=metrics.distinct("own_site"), median_humidity=metrics.median(HUMIDITY))
+    seconds = per_row(sited, distinct_seconds=metrics.distinct(F.unix_seconds(TIME)))
+    return join_groups(damp, seconds, [*parents, RANK, SITE])
 
 
 def correlation(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> DataFrame:

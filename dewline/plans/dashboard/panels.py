@@ -75,7 +75,8 @@ def season_counts(readings: DataFrame, size: int = 3) -> DataFrame:
     folded = with_rank(counts, ["temp_bin"], "season", "reading_count").withColumns(
         {"season": F.when(F.col(RANK) <= size, F.col("season")).otherwise(OTHER), RANK: F.least(RANK, F.lit(size + 1))}
     )
-    return folded.groupBy("temp_bin", "season").agg(F.sum("reading_count").alias("reading_count"), F.min(RANK).alias(RANK))
+    totals = F.sum("reading_count").alias("reading_count")
+    return folded.groupBy("temp_bin", "season").agg(totals, F.min(RANK).alias(RANK))
 
 
 def season_shares(readings: DataFrame, size: int = 3) -> DataFrame:

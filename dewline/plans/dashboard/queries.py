@@ -91,7 +91,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the example dashboard export."""
-    return import_dashboard(EXAMPLE_EXPORT.read_text(encoding="utf-8")).run(_stored(spark, data_dir))
+    return import_dashboard(EXAMPLE_EXPORT.read_text(encoding="utf-8")).run(_labelled(spark, data_dir))
 
 
 def last_ranges_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Refreshing all panels from the stored readings under one shared filter."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -9,46 +9,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from dewline.functions.times import utc_text
+from dewline.functions.times import midnight, utc_date, utc_text
 from dewline.operators.cleaning import usable
 from dewline.operators.filters import ReadingFilter
+from dewline.operators.metrics import precount
 from dewline.plans.dashboard import panels
+from dewline.schemas import TIME
+from dewline.session import materialise
 from dewline.storage.table import Table
 
-# Each panel, with the number of leading columns that make up its key.
-PANELS = {
-    "panel_trend": (panels.trend, 2),
-    "panel_latest": (panels.latest, 1),
-    "panel_day_night": (panels.day_night, 2),
-    "panel_treemap": (panels.treemap, 2),
-    "panel_heatmap": (panels.heatmap, 2),
-    "panel_season_counts": (panels.season_counts, 2),
-    "panel_season_shares": (panels.season_shares, 2),
-    "panel_year_max": (panels.year_max, 2),
-    "panel_year_median": (panels.year_median, 2),
-    "panel_year_min": (panels.year_min, 2),
+PANELS_OF_READINGS = {
+    "panel_trend": panels.trend,
+    "panel_latest": panels.latest,
+    "panel_treemap": panels.treemap,
+    "panel_heatmap": panels.heatmap,
+}
+PANELS_OF_DAILY_BINS = {
+    "panel_day_night": panels.day_night,
+    "panel_season_counts": panels.season_counts,
+    "panel_season_shares": panels.season_shares,
+    "panel_year_max": panels.year_max,
+    "panel_year_median": panels.year_median,
+    "panel_year_min": panels.year_min,
 }
 
 
 def refresh(stored: DataFrame, folder: str, selection: ReadingFilter = ReadingFilter()) -> dict[str, Table]:
     """Write every panel to a table of its own under ``folder``, replacing the previous refresh.
 
-    The panels run side by side. Each reads only the months and the few columns that it needs,
-    which is cheaper than caching years of readings for all of them.
+    The panels run side by side. Six share one scan that counts the readings per date and bin. The
+    others read just the few columns that they need, which is cheaper than caching years of readings.
     """
     spark = stored.sparkSession
     shown = selection.apply(usable(stored))
-    tables = {name: Table(spark, f"{folder}/{name}") for name in PANELS}
 
-    def write(name: str) -> None:
-        panel, _ = PANELS[name]
-        tables[name].replace(panel(shown))
+    def write(name: str, panel: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[str, Table]:
+        table = Table(spark, f"{folder}/{name}")
+        table.replace(panel(rows))
+        return name, table
+
+    with ThreadPoolExecutor(len(PANELS_OF_READINGS) + len(PANELS_OF_DAILY_BINS)) as pool:
+
+        def start(group: Mapping[str, Callable[[DataFrame], DataFrame]], rows: DataFrame) -> list:
+            return [pool.submit(inheritable_thread_target(spark)(write), *panel, rows) for panel in group.items()]
 
-    with ThreadPoolExecutor(len(PANELS)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in PANELS]
-    for finished in writes:
-        finished.result()
-    return tables
+        writes = start(PANELS_OF_READINGS, shown)
+        bins = precount(shown, midnight(utc_date(TIME)).alias(TIME), "year", "season", "day_night", "temp_bin")
+        writes += start(PANELS_OF_DAILY_BINS, materialise(bins, "daily-bins"))
+    return dict(finished.result() for finished in writes)
 
 
 def stacked(tables: Mapping[str, Table]) -> DataFrame:
@@ -57,7 +65,7 @@ def stacked(tables: Mapping[str, Table]) -> DataFrame:
 
 
 def _stack(name: str, panel: DataFrame) -> DataFrame:
-    _, key_count = PANELS[name]
+    key_count = 1 if name == "panel_latest" else 2
     fields = panel.schema.fields
     bucket, series, *_ = *map(_as_text, fields[:key_count]), F.lit("")
     numbers = [field.name for field in fields[key_count:] if isinstance(field.dataType, NumericType)]

@@ -229,8 +229,8 @@ def _filter_condition(clause: Mapping) -> Column:
             return _compared(name, operator.eq, value["query"] if isinstance(value, Mapping) else value)
         case {"range": limits}:
             ((name, ends),) = limits.items()
-            checks = [_compared(name, _COMPARISONS[end], ends[end]) for end in _COMPARISONS if ends.get(end) is not None]
-            return reduce(operator.and_, checks, F.lit(True))
+            given = [end for end in _COMPARISONS if ends.get(end) is not None]
+            return reduce(operator.and_, [_compared(name, _COMPARISONS[end], ends[end]) for end in given], F.lit(True))
     raise UnsupportedDashboard(f"unsupported filter: {sorted(clause)}")
 
 

@@ -1,7 +1,9 @@
 """Views of chosen time ranges and seasons, with bucket widths that fit what is shown."""
 
+import operator
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +35,13 @@ def ranges_summary(
 ) -> DataFrame:
     """Count, temperature range and medians of each relative range, all from one scan."""
     end = resolve_anchor(readings, anchor)
+    # Readings are counted once, by the ranges that they lie in. Only the counts are copied into each.
+    inside = [in_range(name, end) for name in ranges]
+    membership = sum(condition.cast("bigint") * 2**bit for bit, condition in enumerate(inside)).alias("membership")
+    counts = metrics.precount(readings.where(reduce(operator.or_, inside)), membership, TEMPERATURE, HUMIDITY)
+    names = F.filter(F.lit(list(ranges)), lambda _, bit: F.getbit("membership", bit) == 1)
     summary = metrics.aggregate(
-        with_each_match(readings, "range_name", [(in_range(name, end), F.lit(name)) for name in ranges]),
+        counts.withColumn("range_name", F.explode_outer(names)),
         ["range_name"],
         reading_count=metrics.count(),
         min_temperature=metrics.minimum(TEMPERATURE),
@@ -78,18 +85,20 @@ def auto_trend(
 ) -> DataFrame:
     """The median trend of each range, at the width that shows its readings in about ``target`` buckets."""
     end = resolve_anchor(readings, anchor)
-    inside = {name: F.lit(True) if name == ALL else in_range(name, end) for name in ranges}
-    times = [F.when(condition, F.col(TIME)) for condition in inside.values()]
+    times = [F.col(TIME) if name == ALL else F.when(in_range(name, end), F.col(TIME)) for name in ranges]
     spans = readings.agg(*[micros_between(F.min(time), F.max(time)) for time in times]).first()
-
-    cases = []
-    for (name, condition), span in zip(inside.items(), spans):
-        width = Interval.fitting(span or 0, target)
-        bucket = {"range_name": F.lit(name), "bucket_start": width.floor(TIME), "bucket_width": F.lit(width.name)}
-        cases.append((condition, F.struct(*[value.alias(key) for key, value in bucket.items()])))
-    bucketed = with_each_match(readings, "bucket", cases).select("bucket.*", TEMPERATURE, HUMIDITY)
-    keys = ["range_name", "bucket_start", "bucket_width"]
-    return metrics.aggregate(bucketed, keys, reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
+    widths = [Interval.fitting(span or 0, target) for span in spans]
+
+    numbers = F.posexplode(F.array(*[width.number(time) for width, time in zip(widths, times)]))
+    bucketed = readings.select("*", numbers.alias("range", "bucket")).where("bucket IS NOT NULL")
+    trend = metrics.aggregate(bucketed, ["range", "bucket"], reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
+    starts = [F.when(F.col("range") == no, width.start(F.col("bucket"))) for no, width in enumerate(widths)]
+    return trend.select(
+        F.get(F.lit(list(ranges)), "range").alias("range_name"),
+        F.coalesce(*starts).alias("bucket_start"),
+        F.get(F.lit([width.name for width in widths]), "range").alias("bucket_width"),
+        *trend.columns[2:],
+    )
 
 
 def auto_histograms(readings: DataFrame, target: int = TARGET_BUCKETS) -> DataFrame:

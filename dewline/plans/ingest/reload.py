@@ -41,7 +41,8 @@ def outcomes(archive: Table, load: str) -> DataFrame:
 
 
 def _merge(archive: Table, readings: DataFrame, load: str) -> bool:
-    return archive.merge(readings.withColumns({"load": F.lit(load), "outcome": F.lit("inserted")}), load, _upsert)
+    loaded = readings.select(*READING_COLUMNS, F.lit(load).alias("load"), F.lit("inserted").alias("outcome"))
+    return archive.merge(loaded, load, _upsert)
 
 
 def _upsert(stored: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def cycles_and_trend(
     year or hours of the day, or don't determine a unique fit.
     """
     days = F.col("days")
-    yearly, daily = 2 * math.pi * days / _YEAR_DAYS, 2 * math.pi * days
-    terms = [F.lit(1.0), days / _YEAR_DAYS, F.sin(yearly), F.cos(yearly), F.sin(daily), F.cos(daily), F.col(TEMPERATURE)]
+    years = days / _YEAR_DAYS
+    yearly, daily = 2 * math.pi * years, 2 * math.pi * days
+    terms = [F.lit(1.0), years, F.sin(yearly), F.cos(yearly), F.sin(daily), F.cos(daily), F.col(TEMPERATURE)]
     design = readings.withColumn("days", micros_between(instant(origin), TIME) / (DAY_SECONDS * SECOND_MICROS)).select(
         SENSOR,
         TIME,

@@ -44,7 +44,7 @@ def cluster_days(
         model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.05).fit(features)
         centres, means = _settle(days, [c.tolist() for c in model.clusterCenters()], clusters, unsettled_share)
 
-    centres_table.replace(days.sparkSession.range(1).select(F.posexplode(_constant(means)).alias("cluster_no", "shape")))
+    centres_table.replace(days.sparkSession.tvf.posexplode(_constant(means)).toDF("cluster_no", "shape"))
     distance = _distance(F.get(_constant(means), "cluster_no"))
     return _assigned(days, centres, "cluster_no").withColumn("distance", distance).drop("shape")
 

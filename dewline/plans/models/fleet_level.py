@@ -26,8 +26,9 @@ def monthly_levels(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     Offsets average zero within each group of sensors that shared months link, which makes the
     levels unique.
     """
-    monthly = readings.groupBy(SENSOR, F.unix_date(utc_month(TIME)).alias("month")).agg(F.avg(TEMPERATURE).alias("cell"))
-    cells = materialise(monthly.join(outdoor_sensors(sensors), SENSOR, "left_semi"), "monthly-cells")
+    month = F.unix_date(utc_month(TIME)).alias("month")
+    monthly = readings.groupBy(SENSOR, month).agg(F.avg(TEMPERATURE).alias("cell"))
+    cells = materialise(monthly.join(outdoor_sensors(sensors).select(SENSOR), SENSOR), "monthly-cells")
     months = cells.agg(F.sort_array(F.collect_set("month"))).first()[0]
     if len(months) > _MAX_MONTHS:
         raise ValueError(f"the readings fall in {len(months)} different months; remove those with broken clocks")

@@ -80,9 +80,9 @@ def _site_days(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     recent = Window.partitionBy(SENSOR).orderBy("reading_date").rowsBetween(1 - _USUAL_DAYS, 0)
     departures = {f"unusual_{name}": F.col(name) - F.avg(name).over(recent) for name in figures}
     sensor_days = (
-        readings.join(placed_sensors(outdoor_sensors(sensors)), SENSOR)
-        .groupBy(SITE, SENSOR, utc_date(TIME).alias("reading_date"))
+        readings.groupBy(SENSOR, utc_date(TIME).alias("reading_date"))
         .agg(F.count("*").alias("weight"), *[figure.alias(name) for name, figure in figures.items()])
+        .join(placed_sensors(outdoor_sensors(sensors)), SENSOR)
         .withColumns(departures)
     )
     signals = [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in (*figures, *departures)]

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from dewline.functions.intervals import Interval
 from dewline.functions.times import SECOND_MICROS, micros, micros_between
 from dewline.operators import metrics
-from dewline.operators.cleaning import one_per_instant
+from dewline.operators.blocks import TimeBlocks
 from dewline.operators.series import fill_linear
-from dewline.operators.timelines import short_spans, with_neighbourhood
+from dewline.operators.spans import short_spans
+from dewline.operators.timelines import find_by_neighbours, in_time_order
 from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, TEMPERATURE, TIME
 
+FLAGS = ("bad_humidity", "spike", "frozen")
+
 
 def suspects(
     readings: DataFrame,
@@ -28,21 +31,24 @@ def suspects(
     """
 
     def with_flags(rows: DataFrame, partition: list[str]) -> DataFrame:
-        order = Window.partitionBy(*partition).orderBy(TIME)
-        rises = [F.round(F.col(TEMPERATURE) - shift(TEMPERATURE).over(order), 2) for shift in (F.lag, F.lead)]
-        near = [F.abs(micros_between(TIME, shift(TIME).over(order))) <= micros(spike_window) for shift in (F.lag, F.lead)]
-        stands_out = (F.least(*rises) > spike_degrees) | (F.greatest(*rises) < -spike_degrees)
+        order, neighbours = in_time_order(*partition), (F.lag, F.lead)
+        rises = [F.col(TEMPERATURE) - other(TEMPERATURE).over(order) for other in neighbours]
+        near = [F.abs(micros_between(TIME, other(TIME).over(order))) <= micros(spike_window) for other in neighbours]
         same = [F.col(name).eqNullSafe(F.lag(name).over(order)) for name in (TEMPERATURE, HUMIDITY)]
-        marks = {"spike": (near[0] & near[1] & stands_out).eqNullSafe(True), "changed": ~(same[0] & same[1])}
+        beyond_both = F.when(near[0] & near[1], F.greatest(F.least(*rises), -F.greatest(*rises)))
+        # Rounding is slow, so it is spared the readings that are nowhere near a spike.
+        spike = (F.col("beyond_both") > spike_degrees - 1) & (F.round("beyond_both", 2) > spike_degrees)
+        frozen = F.count("*").over(Window.partitionBy(*partition, "run")) >= frozen_count
         return (
-            rows.withColumns(marks)
+            rows.withColumns({"beyond_both": beyond_both, "changed": ~(same[0] & same[1])})
             .withColumn("run", F.count_if("changed").over(order))
-            .withColumn("frozen", F.count("*").over(Window.partitionBy(*partition, "run")) >= frozen_count)
+            .select(*rows.columns, spike.eqNullSafe(True).alias("spike"), frozen.alias("frozen"))
         )
 
-    flagged = with_neighbourhood(one_per_instant(readings), [SENSOR], max(1, frozen_count - 1), with_flags)
-    impossible = ((F.col(HUMIDITY) <= 0) | (F.col(HUMIDITY) > 100)).alias("bad_humidity")
-    return flagged.select(*READING_COLUMNS, impossible, "spike", "frozen").where("bad_humidity OR spike OR frozen")
+    impossible = (F.col(HUMIDITY) <= 0) | (F.col(HUMIDITY) > 100)
+    timelines = TimeBlocks.balancing(readings).timelines(readings).withColumn("bad_humidity", impossible)
+    found = find_by_neighbours(timelines, max(1, frozen_count - 1), with_flags, F.expr(" OR ".join(FLAGS)))
+    return found.select(*READING_COLUMNS, *FLAGS)
 
 
 def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=6)) -> DataFrame:

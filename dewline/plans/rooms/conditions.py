@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import SECOND_MICROS, micros, micros_between, utc_month
-from dewline.operators.cleaning import one_per_instant
+from dewline.operators.blocks import TimeBlocks
+from dewline.operators.joins import look_up
 from dewline.operators.register import BREACHES, indoor_sensors, is_breach, sensor_limits
-from dewline.operators.timelines import runs_where, with_neighbourhood
+from dewline.operators.timelines import runs_where, time_held
 from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
 
 
@@ -20,10 +21,9 @@ def humid_episodes(
     min_duration: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Stretches of at least ``min_duration`` in which every reading of a room is ``above`` a humidity."""
-    indoor = one_per_instant(readings.join(indoor_sensors(sensors), SENSOR, "left_semi"))
+    indoor = look_up(readings, indoor_sensors(sensors), SENSOR, "left_semi")
     runs = runs_where(
-        indoor,
-        [SENSOR],
+        TimeBlocks.balancing(readings).timelines(indoor),
         F.col(HUMIDITY) > above,
         max_gap,
         reading_count=(F.sum, F.lit(1)),
@@ -47,21 +47,14 @@ def time_outside_limits(
 
     A reading holds until the sensor's next one, for ``max_hold`` at most; the last holds for no time.
     """
-
-    def with_next_time(rows: DataFrame, partition: list[str]) -> DataFrame:
-        return rows.withColumn("next_at", F.lead(TIME).over(Window.partitionBy(*partition).orderBy(TIME)))
-
-    held = F.least(F.coalesce(micros_between(TIME, "next_at"), F.lit(0)), F.lit(micros(max_hold)))
+    timelines = TimeBlocks.balancing(readings).timelines(readings)
+    states = {"month_start": utc_month(TIME), **{kind: is_breach(kind) for kind in BREACHES}}
+    held = time_held(look_up(timelines, sensor_limits(sensors, room_limits), SENSOR), states, max_hold)
 
     def seconds(condition: Column) -> Column:
-        return F.sum(F.when(condition, held).otherwise(0)) / SECOND_MICROS
+        return F.sum(F.when(condition, F.col("held_micros")).otherwise(0)) / SECOND_MICROS
 
-    return (
-        with_neighbourhood(one_per_instant(readings), [SENSOR], 1, with_next_time)
-        .join(sensor_limits(sensors, room_limits), SENSOR)
-        .groupBy(SENSOR, utc_month(TIME).alias("month_start"))
-        .agg(
-            seconds(F.lit(True)).alias("covered_seconds"),
-            *[seconds(is_breach(kind)).alias(f"{kind}_seconds") for kind in BREACHES],
-        )
+    return held.groupBy(SENSOR, "month_start").agg(
+        seconds(F.lit(True)).alias("covered_seconds"),
+        *[seconds(F.col(kind)).alias(f"{kind}_seconds") for kind in BREACHES],
     )

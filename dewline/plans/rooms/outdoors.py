@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import HOUR_SECONDS, period_number
-from dewline.operators.cleaning import one_per_instant
-from dewline.operators.register import indoor_sensors, outdoor_sensors, placed_sensors
+from dewline.operators.blocks import TimeBlocks
+from dewline.operators.joins import look_up
+from dewline.operators.register import sensors_by_side
 from dewline.operators.timelines import with_latest_partner
-from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
+from dewline.schemas import HUMIDITY, OUTDOOR, SENSOR, SITE, TEMPERATURE, TIME
 
 _FLAT_DEVIATION = 0.001
 
 
 def differences(readings: DataFrame, sensors: DataFrame, tolerance: timedelta = timedelta(hours=2)) -> DataFrame:
     """Every indoor reading minus the latest outdoor reading of its site, if that is recent enough."""
-
-    def readings_of(register: DataFrame) -> DataFrame:
-        return one_per_instant(readings.join(register, SENSOR), carry=[SITE])
-
-    indoor, outdoor = readings_of(indoor_sensors(sensors)), readings_of(outdoor_sensors(sensors))
+    blocks = TimeBlocks.balancing(readings)
+    timelines = blocks.timelines(look_up(readings, sensors_by_side(sensors), SENSOR), SITE, carry=[OUTDOOR])
     partner = F.col("partner")
-    return with_latest_partner(indoor, outdoor, SITE, tolerance, prefer=SENSOR).select(
+    return with_latest_partner(timelines, blocks, SITE, F.col(OUTDOOR), [TEMPERATURE, HUMIDITY], tolerance).select(
         SENSOR,
         TIME,
         partner[SENSOR].alias("outdoor_sensor_id"),
@@ -64,20 +62,21 @@ def _lagged_hours(readings: DataFrame, sensors: DataFrame, max_lag_hours: int) -
     """
     block_hours = max(24, max_lag_hours)
     hour = F.col("hour")
-
-    def hourly(register: DataFrame, keys: list[str], name: str) -> DataFrame:
-        rows = readings.join(placed_sensors(register), SENSOR)
-        return rows.groupBy(*keys, period_number(TIME, HOUR_SECONDS).alias("hour")).agg(F.avg(TEMPERATURE).alias(name))
-
     blocks_reached = F.sequence(F.floor(hour / block_hours), F.floor((hour + max_lag_hours) / block_hours))
+    sited = look_up(readings, sensors_by_side(sensors).where(F.col(SITE).isNotNull()), SENSOR)
+    timed = sited.withColumn("hour", period_number(TIME, HOUR_SECONDS))
     outdoor = (
-        hourly(outdoor_sensors(sensors), [SITE], "outside")
+        timed.where(OUTDOOR)
+        .groupBy(SITE, "hour")
+        .agg(F.avg(TEMPERATURE).alias("outside"))
         .withColumn("block", F.explode(blocks_reached))
         .groupBy(SITE, "block")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "outside"))).alias("outside_by_hour"))
     )
     return (
-        hourly(indoor_sensors(sensors), [SENSOR, SITE], "inside")
+        timed.where(~F.col(OUTDOOR))
+        .groupBy(SENSOR, SITE, "hour")
+        .agg(F.avg(TEMPERATURE).alias("inside"))
         .withColumn("block", F.floor(hour / block_hours))
         .join(outdoor, [SITE, "block"])
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))

@@ -1,5 +1,6 @@
 """A folder of archive tables, each stored as ``<name>.parquet``."""
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,12 @@ from pyspark.sql import functions as F
 
 from dewline.operators.cleaning import usable
 from dewline.operators.encode import API, HUB
-from dewline.schemas import ARCHIVE_SCHEMAS, INGESTED
+from dewline.schemas import ARCHIVE_SCHEMAS
 from dewline.session import work_folder
 from dewline.storage.files import Files
 
 REPLAY_BATCHES = 3
 
-_ARRIVAL_COLUMNS = {"readings": INGESTED, "topic_messages": "message_id"}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -43,24 +42,30 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archive table as a stream of about ``batches`` micro-batches, to rebuild a live view from.
+    """An archive table as a stream of ``batches`` micro-batches, to rebuild a live view from.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into files in
-    the shared folder, in the order in which its rows once arrived.
+    A stream takes whole files. A table with enough of them is streamed where it lies; one with
+    fewer is first cut, without a shuffle, into a file per batch and core in the shared folder.
     """
-    table = load(spark, data_dir, name)
-    path, file_count = table_path(data_dir, name), len(table.inputFiles())
+    table, path = load(spark, data_dir, name), table_path(data_dir, name)
+    file_count = len(table.inputFiles())
     if file_count < batches:
         path = work_folder(spark, f"replay-{name}")
-        files_per_batch = max(1, spark.sparkContext.defaultParallelism // batches)
-        table.repartitionByRange(batches * files_per_batch, _ARRIVAL_COLUMNS[name]).write.parquet(path)
-        file_count = _date_in_name_order(Files(spark, path), path)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, file_count // batches))
-    return reader.parquet(path)
+        file_count = _write_in_order(table, path, rows_per_file(table, batches))
+    files_per_batch = math.ceil(file_count / batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def rows_per_file(rows: DataFrame, batches: int) -> int:
+    """The file size at which each of ``batches`` gives every core a file."""
+    return max(1, math.ceil(rows.count() / (batches * rows.sparkSession.sparkContext.defaultParallelism)))
 
 
-def _date_in_name_order(files: Files, folder: str) -> int:
-    """Make a stream, which goes by modification time, read a folder's files in order. Returns their number."""
+def _write_in_order(rows: DataFrame, folder: str, file_size: int) -> int:
+    """Write a new folder of Parquet files that a stream reads in the rows' order. Returns their number."""
+    rows.write.option("maxRecordsPerFile", file_size).parquet(folder)
+    # Streams go by modification time.
+    files = Files(rows.sparkSession, folder)
     parts = files.glob(f"{folder}/part-*")
     first_second = int(time.time()) - len(parts)
     for position, part in enumerate(parts):

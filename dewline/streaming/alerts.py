@@ -4,18 +4,24 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dewline.functions.times import micros, micros_between, utc_date
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
+from dewline.operators.joins import look_up
 from dewline.operators.register import BREACHES, is_breach, sensor_limits
-from dewline.operators.timelines import merge_spans, short_spans
+from dewline.operators.spans import merge_spans, short_spans
 from dewline.schemas import READING_COLUMNS, SENSOR, TIME
 from dewline.storage.table import Table, by_period
 from dewline.streaming.runner import Batch, StreamSettings, for_each_batch
 from dewline.streaming.views import LiveView
 
 DEFAULT_MAX_GAP = timedelta(minutes=100)
+ALERT_COLUMNS = (
+    "sensor_id bigint, alert_kind string, first_at timestamp, last_at timestamp, "
+    "breach_count bigint, worst_value double"
+)
 
 _KEYS = [SENSOR, "alert_kind"]
 
@@ -26,7 +32,7 @@ def breaches(readings: DataFrame, limits: DataFrame) -> DataFrame:
         (is_breach(kind), F.struct(F.lit(kind).alias("alert_kind"), F.col(measure).alias("value")))
         for kind, (measure, _, _) in BREACHES.items()
     ]
-    return with_each_match(readings.join(limits, SENSOR), "breach", cases).select(SENSOR, TIME, "breach.*")
+    return with_each_match(look_up(readings, limits, SENSOR), "breach", cases).select(SENSOR, TIME, "breach.*")
 
 
 def _worst(value: Column | str) -> Column:
@@ -67,6 +73,5 @@ def limit_alerts(
     def upsert(batch: Batch) -> None:
         table.merge(spans_of(batch.rows), batch.load, lambda stored, new: joined(stored.unionByName(new)), within_reach)
 
-    rows = usable(readings).select(*READING_COLUMNS)
-    table.create(spans_of(rows).schema)
-    return LiveView(for_each_batch(rows, upsert, stream), table)
+    table.create(StructType.fromDDL(ALERT_COLUMNS))
+    return LiveView(for_each_batch(usable(readings).select(*READING_COLUMNS), upsert, stream), table)

@@ -12,7 +12,7 @@ from dewline.functions.text import to_instant
 from dewline.operators.decode import decode_messages, with_message_texts
 from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
 from dewline.session import work_folder
-from dewline.sources.archive import REPLAY_BATCHES, load, replay, table_path
+from dewline.sources.archive import REPLAY_BATCHES, load, replay, rows_per_file, table_path
 from dewline.sources.feeds import CAPTURE, HistoryFeed, PollFeed
 from dewline.sources.topic import BULK_SEGMENT_SIZE, DEFAULT_BATCH_LIMIT, FolderTopic
 from dewline.storage.enriched import RECORD_ID, EnrichedTable
@@ -25,7 +25,6 @@ from dewline.streaming.end_to_end import run_all_stages
 from dewline.streaming.runner import StreamSettings, run
 
 _MESSAGE_COLUMNS = ("message_key", "message_value")
-_SEGMENTS_PER_BATCH = 3
 
 
 def _polls(data_dir: str, name: str) -> PollFeed:
@@ -48,11 +47,9 @@ def _collected(spark: SparkSession, feeds: Feeds) -> DataFrame:
 def _restored_topic(spark: SparkSession, data_dir: str, path: str, smallest_limit: int) -> tuple[FolderTopic, int]:
     """A topic with the archived messages, and a batch limit that clears them in a few batches."""
     messages = load(spark, data_dir, "topic_messages")
-    wanted = max(smallest_limit, math.ceil(messages.count() / REPLAY_BATCHES))
-    segments = max(_SEGMENTS_PER_BATCH, math.ceil(wanted / BULK_SEGMENT_SIZE))
-    topic = FolderTopic(path, math.ceil(wanted / segments))
-    topic.restore(messages)
-    return topic, topic.segment_size * min(segments, wanted)
+    topic = FolderTopic(path, min(BULK_SEGMENT_SIZE, rows_per_file(messages, REPLAY_BATCHES)))
+    segments_per_batch = math.ceil(topic.restore(messages) / REPLAY_BATCHES)
+    return topic, max(smallest_limit, segments_per_batch * topic.segment_size)
 
 
 def _view_target(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:

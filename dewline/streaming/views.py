@@ -200,7 +200,8 @@ def unique_readings(messages: DataFrame, path: str, stream: StreamSettings, peri
 
     def append_unseen(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as rows:
-            seen = table.read(table.partitions_of(rows))
+            # A small batch is broadcast for the first join, so the stored rows are never shuffled.
+            seen = table.read(table.partitions_of(rows)).join(rows, list(READING_COLUMNS), "left_semi")
             table.append(rows.join(seen, list(READING_COLUMNS), "left_anti"), batch.load)
 
     return LiveView(for_each_batch(readings, append_unseen, stream), table)
