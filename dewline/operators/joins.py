@@ -14,15 +14,16 @@ _PARTS = 1_000
 _FIELD_BYTES = 8
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner", size: int | None = None) -> DataFrame:
     """Join many ``rows`` with flat ``entries`` that are unique by ``key``, such as the sensor register.
 
-    The entries are measured first. While they fit ``MAX_BROADCAST_BYTES`` they are broadcast and
-    the rows stay where they are. Beyond that both sides are shuffled, with hot keys salted.
+    The entries are measured first, unless their ``size`` is known from ``size_in_bytes``. While
+    they fit ``MAX_BROADCAST_BYTES`` they are broadcast and the rows stay where they are. Beyond
+    that both sides are shuffled, with hot keys salted.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError(f"a lookup is an inner, left or left_semi join, not {how!r}")
-    if size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
+    if (size_in_bytes(entries) if size is None else size) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(entries), key, how)
     return _salted_join(rows, entries, key, how)
 

@@ -62,10 +62,9 @@ def rebin(table: EnrichedTable, bin_size: int) -> None:
     is first moved back into the bin that was computed from the original.
     """
     checked_bin_size(bin_size)
-    seen, old_size = table.commits(), table.bin_size()
+    old_size = table.bin_size()
     if bin_size == old_size:
         return
     old_bin = F.col("temp_bin").cast("double")
     temperature = clamp(F.col(TEMPERATURE).cast("double"), old_bin, old_bin + (old_size - 1))
-    new_bin = F.when(old_bin.isNotNull(), whole_bin(temperature, bin_size))
-    table.replace(table.read().withColumn("temp_bin", new_bin), after=seen, bin_size=bin_size)
+    table.rewrite({"temp_bin": F.when(old_bin.isNotNull(), whole_bin(temperature, bin_size))}, bin_size=bin_size)

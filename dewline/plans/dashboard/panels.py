@@ -25,8 +25,9 @@ def trend(readings: DataFrame, width: str = "1h", fill_gaps: bool = True) -> Dat
     if fill_gaps:
         series = fill_linear(series, ["day_night"], "bucket_start", list(metrics.BOTH_MEDIANS), interval)
     dampness = metrics.aggregate(readings, ["day_night"], dampness=metrics.median(HUMIDITY))
-    ranks = with_rank(dampness, [], "day_night", "dampness").drop("dampness")
     # There are three labels at most.
+    in_order = dampness.agg(F.sort_array(F.collect_list(F.struct(-F.col("dampness"), "day_night"))).alias("labels"))
+    ranks = in_order.select(F.posexplode("labels.day_night").alias(RANK, "day_night")).withColumn(RANK, F.col(RANK) + 1)
     return series.join(F.broadcast(ranks), "day_night").select(*series.columns, RANK)
 
 

@@ -32,26 +32,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The folder that all executors share, made ready for ``DataFrame.checkpoint``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share.
 
     A cluster has to name it in ``spark.checkpoint.dir``. Only a local session, whose one
     machine is the whole cluster, falls back to a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="dewline-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dewline-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, for the tables and stream progress of one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

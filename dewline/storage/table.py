@@ -1,60 +1,52 @@
 """Output tables: Parquet folders whose writes appear completely or not at all, and only once.
 
-Spark writes each change into a hidden folder, which is then renamed to
-``commit=<number>-<kind>-<load>``. The names alone tell which loads are done and which folders
-are current, so a job that stops anywhere can simply be run again. Like streaming checkpoints,
-this needs a file system with atomic renames, and one writer per table at a time.
+Spark's own append can double rows when a job is run again, and its overwrite loses them when a job
+stops midway. So each write goes into a hidden folder, which is then renamed to
+``commit=<number>-<kind>-<load>``. Like streaming checkpoints, this needs a file system with atomic
+renames, and one writing job per table at a time.
 """
 
-import re
 import time
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dewline.session import cached
+from dewline.storage.commits import (
+    APPEND,
+    MERGE,
+    REPLACE,
+    Commit,
+    Part,
+    checked_load_name,
+    current_parts,
+    since_last_replace,
+    superseded,
+)
 from dewline.storage.files import Files
 
-APPEND, MERGE, REPLACE = "append", "merge", "replace"
+PERIODS = ("day", "month", "year")
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = ""
+_ONLY_PARTITION = "partition=all"
 
 
 class ConcurrentWriteError(OSError):
-    """Another writer changed the table while a rewrite was being prepared."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished write."""
-
-    number: int
-    kind: str
-    load: str
-
-    @classmethod
-    def from_folder(cls, folder: str) -> "Commit":
-        number, kind, load = folder.removeprefix("commit=").split("-", 2)
-        return cls(int(number), kind, load)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:010d}-{self.kind}-{self.load}"
+    """Another job changed the table while a rewrite was being prepared."""
 
 
 def by_period(date: Column, period: str = "month") -> dict[str, Column]:
-    """A partitioning by ``year``, ``month`` or ``day``. Finer periods make each merge rewrite less."""
-    digits_dropped = {"year": 4, "month": 2, "day": 0}
-    if period not in digits_dropped:
-        raise ValueError(f"period must be one of {list(digits_dropped)}, not {period!r}")
+    """A partitioning by ``day``, ``month`` or ``year``. Finer periods make each merge rewrite less."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
     digits = F.year(date).cast("bigint") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-    return {f"period_{period}": F.floor(digits / 10 ** digits_dropped[period])}
+    return {f"period_{period}": F.floor(digits / 100 ** PERIODS.index(period))}
 
 
 class Table:
@@ -64,9 +56,8 @@ class Table:
         partition_by: folder levels, as names with the whole-number expressions that give their
             values. Names that aren't columns of the table stay hidden from readers.
         file_format: the Spark format of the data files.
-        retention: how long readers may go on using folders that this object has written and
-            then superseded, before it removes them. Those of earlier runs are never removed;
-            ``superseded_folders`` lists them.
+        retention: how long readers may go on using superseded folders that this object has
+            written, before it removes them. It never removes others; see ``superseded_folders``.
     """
 
     def __init__(
@@ -80,7 +71,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark, self.path)
-        self._partition_by = dict(partition_by or {})
+        self._levels = dict(partition_by or {})
         self._format = file_format
         self._retention = retention
         self._schema: StructType | None = None
@@ -88,51 +79,59 @@ class Table:
         self._doomed: list[str] = []
         self._last_sweep = time.monotonic()
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "Table":
+        """Any Parquet table that a job has written, for reading and compacting."""
+        levels = Table(spark, path)._description()["partition_by"]
+        return Table(spark, path, {name: F.col(name) for name in levels})
+
     def create(self, schema: StructType, **properties: object) -> None:
         """Create the table if it is missing; refuse an existing one with another layout."""
         if self._schema is None:
-            layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(self._partition_by)}
-            self._adopt(self.files.write_json_once(f"{self.path}/_table.json", {**layout, "properties": properties}))
-        if self._schema.simpleString() != schema.simpleString():
-            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {schema.simpleString()}")
+            layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(self._levels)}
+            self.files.write_json_once(f"{self.path}/_table.json", {**layout, "properties": properties})
+        if self.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
 
     @property
     def schema(self) -> StructType:
         if self._schema is None:
-            self._adopt(self._description())
+            description = self._description()
+            if description["partition_by"] != list(self._levels):
+                raise ValueError(f"{self.path} is partitioned by {description['partition_by']}")
+            self._schema = StructType.fromJson(description["schema"])
         return self._schema
 
     def properties(self) -> dict:
-        """The properties given to the latest ``replace`` that had any, or else to ``create``."""
+        """The properties given to ``create``, as updated by any ``rewrite``."""
         changed = self.files.glob(f"{self.path}/commit=*-{REPLACE}-*/_properties.json")
         return self.files.read_json(changed[-1]) if changed else self._description()["properties"]
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
+        """The finished writes, oldest first."""
         return [Commit.from_folder(path.rpartition("/")[2]) for path in self.files.glob(f"{self.path}/commit=*")]
 
-    def has_load(self, load: str | None) -> bool:
+    def has_load(self, load: str) -> bool:
         """Whether a write of that name has finished."""
-        return load is not None and any(commit.load == load for commit in self.commits())
+        return checked_load_name(load) in {commit.load for commit in self.commits()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in ``partitions`` as named by ``partitions_of``."""
-        commits = self.commits()
-        since_replace = commits[max((i for i, c in enumerate(commits) if c.kind == REPLACE), default=0) :]
-        if partitions is None and all(commit.kind != MERGE for commit in since_replace):
-            return self._scan([commit.folder for commit in since_replace])
-        current, _ = self._split_folders(commits)
-        return self._scan([f for f in current if partitions is None or f.partition("/")[2] in partitions])
+        commits = since_last_replace(self.commits())
+        if partitions is None and all(commit.kind != MERGE for commit in commits[1:]):
+            return self._scan(commits)
+        parts = current_parts(commits, self._parts())
+        return self._scan(part for part in parts if partitions is None or part.partition in partitions)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one named write brought."""
-        return self._scan([commit.folder for commit in self.commits() if commit.load == load])
+        return self._scan(commit for commit in self.commits() if commit.load == load)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
-        if not self._partition_by:
-            return {_WHOLE_TABLE}
-        found = rows.select(*[value.alias(name) for name, value in self._partition_by.items()]).distinct().collect()
+        if not self._levels:
+            return {_ONLY_PARTITION}
+        found = rows.withColumns(self._levels).select(*self._levels).distinct().collect()
         return {
             "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
             for row in found
@@ -143,13 +142,23 @@ class Table:
         self.create(rows.schema)
         if self.has_load(load):
             return False
-        self._commit(rows, APPEND, load)
+        with self._draft(self._gathered(rows.withColumns(self._levels))) as draft:
+            self._publish(draft, APPEND, load)
         return True
 
-    def replace(self, rows: DataFrame, after: list[Commit] | None = None, **properties: object) -> None:
-        """Make ``rows`` the whole content. If they derive from the table, pass the commits they saw."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
         self.create(rows.schema)
-        self._commit(rows, REPLACE, "all", after=after, properties=properties)
+        with self._draft(self._gathered(rows.withColumns(self._levels))) as draft:
+            self._publish(draft, REPLACE, "all")
+
+    def rewrite(self, columns: Mapping[str, Column], **properties: object) -> None:
+        """Give ``columns`` new values in every row, file by file, and update ``properties`` along with them."""
+        seen, changed = self.commits(), self.read().withColumns(dict(columns))
+        self.create(changed.schema)
+        with self._draft(changed.withColumns(self._levels)) as draft:
+            self.files.write_json_once(f"{draft}/_properties.json", {**self.properties(), **properties})
+            self._publish(draft, REPLACE, "rewrite", after=seen)
 
     def merge(
         self,
@@ -166,26 +175,42 @@ class Table:
         """
         self.create(changes.schema)
         seen = self.commits()
-        if any(commit.load == load for commit in seen):
+        if self.has_load(load):
             return False
-        if not seen:
-            self._commit(combine(self._scan([]), changes), MERGE, load, after=seen)
-        elif not self._partition_by:
-            self._commit(combine(self.read(), changes), MERGE, load, after=seen)
-        else:
+
+        def write(stored: DataFrame, covering: Collection[str] | None = None) -> None:
+            with self._draft(self._gathered(combine(stored, changes).withColumns(self._levels))) as draft:
+                if covering is not None:
+                    self._cover(draft, covering)
+                self._publish(draft, MERGE, load, after=seen)
+
+        if seen and self._levels:
             with cached(changes):
                 touched = self.partitions_of(changes.unionByName(also_affected(changes)) if also_affected else changes)
-                self._commit(combine(self.read(touched), changes), MERGE, load, after=seen, covering=touched)
+                write(self.read(touched), covering=touched)
+        else:
+            write(self.read())
         return True
 
-    def compact(self) -> None:
-        """Rewrite the many small commits of a stream as one. Finished loads stay on record."""
+    def compact(self, min_parts: int = 2) -> int:
+        """Rewrite each partition that at least ``min_parts`` writes have added to. Returns their number.
+
+        A stream may go on appending meanwhile: other writes take even numbers, and this one slips
+        in right after the last write that it has read.
+        """
         seen = self.commits()
-        self.replace(self.read(), after=seen)
+        parts = current_parts(seen, self._parts())
+        crowded = {name for name, count in Counter(part.partition for part in parts).items() if count >= min_parts}
+        if not crowded or seen[-1].number % 2:
+            return 0
+        rows = self._scan((part for part in parts if part.partition in crowded), with_levels=True)
+        with self._draft(self._gathered(rows) if self._levels else rows) as draft:
+            self.files.rename(draft, f"{self.path}/{Commit(seen[-1].number + 1, MERGE, 'compaction').folder}")
+        return len(crowded)
 
     def superseded_folders(self) -> list[str]:
-        """Folders whose data files no new reader needs. The ``commit=`` folders themselves must stay."""
-        return [f"{self.path}/{folder}" for folder in self._split_folders(self.commits())[1]]
+        """Folders that no new reader or writer needs. They can be deleted once older readers are done."""
+        return [f"{self.path}/{folder}" for folder in superseded(self.commits(), self._parts())]
 
     def _description(self) -> dict:
         description = self.files.read_json(f"{self.path}/_table.json")
@@ -193,94 +218,63 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return description
 
-    def _adopt(self, description: dict) -> None:
-        if description["partition_by"] != list(self._partition_by):
-            raise ValueError(f"{self.path} is partitioned by {description['partition_by']}")
-        self._schema = StructType.fromJson(description["schema"])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, places: Iterable[Commit | Part], with_levels: bool = False) -> DataFrame:
+        paths = [f"{self.path}/{place.folder}" for place in places]
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self._format).schema(self.schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*self.schema.names)
-
-    def _partition_folders(self, commit_pattern: str) -> list[str]:
-        levels = [commit_pattern, *[f"{name}=*" for name in self._partition_by]]
-        return ["/".join(path.split("/")[-len(levels) :]) for path in self.files.glob("/".join([self.path, *levels]))]
-
-    def _split_folders(self, commits: list[Commit]) -> tuple[list[str], list[str]]:
-        """The current and the superseded partition folders of ``commits``, relative to the table."""
-        known = {commit.folder: commit for commit in commits}
-        base = max((commit.number for commit in commits if commit.kind == REPLACE), default=0)
-        current, superseded, rewritten = [], [], set()
-        for folder in reversed(self._partition_folders("commit=*")):
-            name, _, partition = folder.partition("/")
-            if commit := known.get(name):
-                (superseded if commit.number < base or partition in rewritten else current).append(folder)
-                if commit.kind == MERGE:
-                    rewritten.add(partition)
-        return current, superseded
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        kind: str,
-        load: str,
-        after: list[Commit] | None = None,
-        covering: Collection[str] | None = None,
-        properties: Mapping[str, object] | None = None,
-    ) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"a load's name may hold letters, digits and _.- only: {load!r}")
-        draft_name = f"_draft-{uuid.uuid4().hex}"
-        draft = f"{self.path}/{draft_name}"
+        hidden = [StructField(name, LongType()) for name in self._levels if name not in self.schema.names]
+        schema = StructType(self.schema.fields + hidden) if with_levels else self.schema
+        return self.spark.read.load(paths, self._format, schema, basePath=self.path).select(*schema.names)
+
+    def _partitions_in(self, folder_pattern: str) -> list[tuple[str, str]]:
+        """The name of each matching folder with each of its partitions."""
+        levels = [f"{name}=*" for name in self._levels] or [_ONLY_PARTITION]
+        found = [path.split("/")[-1 - len(levels) :] for path in self.files.glob("/".join([folder_pattern, *levels]))]
+        return [(folder, "/".join(partition)) for folder, *partition in found]
+
+    def _parts(self) -> list[Part]:
+        return [Part(Commit.from_folder(folder), name) for folder, name in self._partitions_in(f"{self.path}/commit=*")]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Unlike a repartition, a rebalance splits a large one again."""
+        return rows.hint("rebalance", *self._levels) if self._levels else rows
+
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[str]:
+        """Write rows into a new hidden folder, which is removed again if the write or the block fails."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         try:
-            self._write(rows, draft)
-            if covering is not None:
-                self._cover(draft_name, covering)
-            if properties:
-                self.files.write_json_once(f"{draft}/_properties.json", properties)
-            commits = self.commits()
-            if after is not None and commits != after:
-                raise ConcurrentWriteError(f"{self.path} was changed during the rewrite; run it again")
-            commit = Commit(commits[-1].number + 1 if commits else 1, kind, load)
-            self.files.rename(draft, f"{self.path}/{commit.folder}")
+            columns = dict.fromkeys([*self.schema.names, *self._levels])
+            writer = rows.select(*columns).write.format(self._format).partitionBy(list(self._levels))
+            writer.save(draft if self._levels else f"{draft}/{_ONLY_PARTITION}")
+            yield draft
         except Exception:
             self.files.remove(draft)
             raise
-        self._own_commits.add(commit.folder)
-        self._sweep()
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        laid_out = rows.select(*self.schema.names)
-        if self._partition_by:
-            # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-            laid_out = laid_out.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
-        laid_out.write.format(self._format).partitionBy(list(self._partition_by)).save(folder)
 
-    def _cover(self, draft_name: str, partitions: Collection[str]) -> None:
+    def _cover(self, draft: str, partitions: Collection[str]) -> None:
         """Make a merge supersede exactly ``partitions``, including those that it has left empty."""
-        written = {folder.partition("/")[2] for folder in self._partition_folders(draft_name)}
+        written = {partition for _, partition in self._partitions_in(draft)}
         if strays := written - set(partitions):
             raise ValueError(f"a merge moved rows into partitions that it had not read: {sorted(strays)}")
         for partition in set(partitions) - written:
-            self.files.make_folder(f"{self.path}/{draft_name}/{partition}")
+            self.files.make_folder(f"{draft}/{partition}")
+
+    def _publish(self, draft: str, kind: str, load: str, after: list[Commit] | None = None) -> None:
+        last = self.commits()[-1:]
+        if after is not None and last != after[-1:]:
+            raise ConcurrentWriteError(f"{self.path} was changed during the rewrite; run it again")
+        commit = Commit(last[0].number // 2 * 2 + 2 if last else 0, kind, load)
+        self.files.rename(draft, f"{self.path}/{commit.folder}")
+        self._own_commits.add(commit.folder)
+        if time.monotonic() - self._last_sweep >= self._retention.total_seconds():
+            self._sweep()
 
     def _sweep(self) -> None:
-        """Remove the data files of own writes that were already superseded at the previous sweep."""
-        if time.monotonic() - self._last_sweep < self._retention.total_seconds():
-            return
+        """Remove this object's own writes that were already superseded at the previous sweep."""
         for folder in self._doomed:
-            whole = f"{self.path}/{folder}"
-            for path in [whole] if self._partition_by else self.files.glob(f"{whole}/part-*"):
-                self.files.remove(path)
+            self.files.remove(f"{self.path}/{folder}")
         self._own_commits -= set(self._doomed)
-        superseded = self._split_folders(self.commits())[1]
-        self._doomed = [folder for folder in superseded if folder.partition("/")[0] in self._own_commits]
+        unneeded = superseded(self.commits(), self._parts())
+        self._doomed = [folder for folder in unneeded if folder.partition("/")[0] in self._own_commits]
         self._last_sweep = time.monotonic()
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any Parquet table that a job has written, whatever its partitioning."""
-    levels = Table(spark, path)._description()["partition_by"]
-    return Table(spark, path, {name: F.col(name) for name in levels}).read()

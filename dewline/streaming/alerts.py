@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dewline.functions.times import micros, micros_between, utc_date
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
-from dewline.operators.joins import look_up
+from dewline.operators.joins import look_up, size_in_bytes
 from dewline.operators.register import BREACHES, is_breach, sensor_limits
 from dewline.operators.spans import merge_spans, short_spans
 from dewline.schemas import READING_COLUMNS, SENSOR, TIME
@@ -26,13 +26,13 @@ ALERT_COLUMNS = (
 _KEYS = [SENSOR, "alert_kind"]
 
 
-def breaches(readings: DataFrame, limits: DataFrame) -> DataFrame:
+def breaches(readings_with_limits: DataFrame) -> DataFrame:
     """One row per reading and limit that it breaks, with the ``alert_kind`` and the offending ``value``."""
     cases = [
         (is_breach(kind), F.struct(F.lit(kind).alias("alert_kind"), F.col(measure).alias("value")))
         for kind, (measure, _, _) in BREACHES.items()
     ]
-    return with_each_match(look_up(readings, limits, SENSOR), "breach", cases).select(SENSOR, TIME, "breach.*")
+    return with_each_match(readings_with_limits, "breach", cases).select(SENSOR, TIME, "breach.*")
 
 
 def _worst(value: Column | str) -> Column:
@@ -56,6 +56,7 @@ def limit_alerts(
     their last breach, and only periods with a touched alert are rewritten.
     """
     limits = sensor_limits(sensors, room_limits)
+    limits_size = size_in_bytes(limits)
     table = Table(readings.sparkSession, path, by_period(utc_date("last_at"), period))
 
     def joined(spans: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def limit_alerts(
 
     def spans_of(rows: DataFrame) -> DataFrame:
         folds = {"breach_count": (F.sum, F.lit(1)), "worst_value": (_worst, F.col("value"))}
-        return short_spans(breaches(rows, limits), _KEYS, max_gap, **folds)
+        return short_spans(breaches(look_up(rows, limits, SENSOR, size=limits_size)), _KEYS, max_gap, **folds)
 
     def within_reach(new: DataFrame) -> DataFrame:
         extent = new.groupBy(*_KEYS).agg(F.min("first_at").alias("new_from"), F.max("last_at").alias("new_until"))
