@@ -14,6 +14,10 @@ FINITE_LIMIT = 1e9
 # Colour bands of the gauges. Nothing covers 35 to 40.
 GAUGE_BANDS = ((0, 10), (10, 20), (20, 30), (30, 35), (40, 100))
 
+# The Magnus formula over water: its two constants, and the temperatures for which they hold.
+_MAGNUS_SLOPE, _MAGNUS_DEGREES = 17.62, 243.12
+_MAGNUS_RANGE = (-45, 60)
+
 
 def is_finite(value: Column) -> Column:
     """Whether a value can enter statistics. NaN sorts above all numbers, so it fails too."""
@@ -58,6 +62,13 @@ def gauge_band(value: Column, bands: Sequence[tuple[float, float]] = GAUGE_BANDS
     return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
+def dew_point(temperature: Column, humidity: Column) -> Column:
+    """The temperature at which the air's moisture condenses; null for implausible values."""
+    plausible = temperature.between(*_MAGNUS_RANGE) & (humidity > 0) & (humidity <= 100)
+    moisture = F.ln(humidity / 100) + _MAGNUS_SLOPE * F.try_divide(temperature, _MAGNUS_DEGREES + temperature)
+    return F.when(plausible, F.try_divide(_MAGNUS_DEGREES * moisture, _MAGNUS_SLOPE - moisture))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Move a value into a closed range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

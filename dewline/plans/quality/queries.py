@@ -17,6 +17,11 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.outages(load(spark, data_dir, "readings"))
 
 
+def outdoor_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far each outdoor sensor reads above the others at its site."""
+    return sensors.drift(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
+
+
 def hourly_linear_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's readings as a regular hourly series, with short gaps bridged."""
     return sensors.regular_hours(load_usable(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Faulty and silent sensors, and series with their short gaps bridged."""
+"""Faulty, silent and drifting sensors, and series with their short gaps bridged."""
 
 from datetime import timedelta
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.intervals import Interval
-from dewline.functions.times import SECOND_MICROS, micros, micros_between
+from dewline.functions.times import SECOND_MICROS, micros, micros_between, utc_month
 from dewline.operators import metrics
 from dewline.operators.blocks import TimeBlocks
+from dewline.operators.register import outdoor_sensors, placed_sensors
 from dewline.operators.series import fill_linear
 from dewline.operators.spans import short_spans
 from dewline.operators.timelines import find_by_neighbours, in_time_order
-from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, TEMPERATURE, TIME
+from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, SITE, TEMPERATURE, TIME
 
 FLAGS = ("bad_humidity", "spike", "frozen")
 
@@ -63,6 +64,27 @@ def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=6)) ->
     return long_gaps.withColumn("silent_seconds", F.expr(f"silence div {SECOND_MICROS}")).drop("silence")
 
 
+def drift(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per outdoor sensor and UTC month, how far its hourly means lie above those of its site's other ones.
+
+    A bias that grows from month to month calls for recalibration. The others' mean is the site's
+    total less the sensor's own part, so no pairs of sensors are formed.
+    """
+    measures = {"temperature": TEMPERATURE, "humidity": HUMIDITY}
+    site_hour = Window.partitionBy(SITE, "hour_start")
+    others = F.count("*").over(site_hour) - 1
+    gaps = {name: F.col(name) - F.try_divide(F.sum(name).over(site_hour) - F.col(name), others) for name in measures}
+    return (
+        readings.groupBy(SENSOR, Interval.of("1h").floor(TIME).alias("hour_start"))
+        .agg(*[F.avg(column).alias(name) for name, column in measures.items()])
+        .join(placed_sensors(outdoor_sensors(sensors)), SENSOR)
+        .withColumns(gaps)
+        .dropna(subset=list(gaps))
+        .groupBy(SENSOR, SITE, utc_month("hour_start").alias("month_start"))
+        .agg(F.count("*").alias("shared_hours"), *[F.avg(name).alias(f"{name}_bias") for name in gaps])
+    )
+
+
 def regular_hours(readings: DataFrame, max_missing_hours: int = 24) -> DataFrame:
     """Each sensor's hourly medians, with gaps of up to ``max_missing_hours`` bridged by straight lines."""
     hour = Interval.of("1h")

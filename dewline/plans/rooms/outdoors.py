@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import HOUR_SECONDS, period_number
+from dewline.functions.values import dew_point
 from dewline.operators.blocks import TimeBlocks
+from dewline.operators.enrich import with_calendar
 from dewline.operators.joins import look_up
 from dewline.operators.register import sensors_by_side
 from dewline.operators.timelines import with_latest_partner
 from dewline.schemas import HUMIDITY, OUTDOOR, SENSOR, SITE, TEMPERATURE, TIME
 
+DEFAULT_TOLERANCE = timedelta(hours=2)
+
 _FLAT_DEVIATION = 0.001
+# The dew point of saturated air equals its temperature only up to this rounding error.
+_ROUNDING = 1e-9
 
 
-def differences(readings: DataFrame, sensors: DataFrame, tolerance: timedelta = timedelta(hours=2)) -> DataFrame:
-    """Every indoor reading minus the latest outdoor reading of its site, if that is recent enough."""
+def with_outdoor_partner(readings: DataFrame, sensors: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Every indoor reading with the latest outdoor reading of its site as ``partner``, if that is recent enough."""
     blocks = TimeBlocks.balancing(readings)
     timelines = blocks.timelines(look_up(readings, sensors_by_side(sensors), SENSOR), SITE, carry=[OUTDOOR])
+    return with_latest_partner(timelines, blocks, SITE, F.col(OUTDOOR), [TEMPERATURE, HUMIDITY], tolerance)
+
+
+def differences(readings: DataFrame, sensors: DataFrame, tolerance: timedelta = DEFAULT_TOLERANCE) -> DataFrame:
+    """Every indoor reading minus its outdoor partner; the differences are null without one."""
     partner = F.col("partner")
-    return with_latest_partner(timelines, blocks, SITE, F.col(OUTDOOR), [TEMPERATURE, HUMIDITY], tolerance).select(
+    return with_outdoor_partner(readings, sensors, tolerance).select(
         SENSOR,
         TIME,
         partner[SENSOR].alias("outdoor_sensor_id"),
@@ -30,6 +41,34 @@ def differences(readings: DataFrame, sensors: DataFrame, tolerance: timedelta =
     )
 
 
+def airing_outlook(
+    readings: DataFrame, sensors: DataFrame, margin: float = 2, tolerance: timedelta = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Per room and season, how often airing would dry it and how often its moisture can condense.
+
+    Relative humidity cannot tell either, since it changes as air warms; dew points can.
+    ``drying_share``: the outdoor dew point is more than ``margin`` degrees below the room's.
+    ``condensation_share``: the open air, and so any badly insulated surface, is colder than the room's dew point.
+    """
+    partner, inside = F.col("partner"), F.col("inside")
+    dew_points = {
+        "inside": dew_point(F.col(TEMPERATURE), F.col(HUMIDITY)),
+        "outside": dew_point(partner[TEMPERATURE], partner[HUMIDITY]),
+    }
+    return (
+        with_calendar(with_outdoor_partner(readings, sensors, tolerance))
+        .withColumns(dew_points)
+        .dropna(subset=list(dew_points))
+        .groupBy(SENSOR, "season")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.avg(inside).alias("mean_dew_point"),
+            F.avg((inside - F.col("outside") > margin + _ROUNDING).cast("int")).alias("drying_share"),
+            F.avg((inside - partner[TEMPERATURE] > _ROUNDING).cast("int")).alias("condensation_share"),
+        )
+    )
+
+
 def insulation(readings: DataFrame, sensors: DataFrame, max_lag_hours: int = 12, min_pairs: int = 48) -> DataFrame:
     """The delay at which each room follows the outdoor temperature best, and how strongly it does.
 

@@ -25,3 +25,8 @@ def indoor_outdoor_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_insulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how strongly each room follows the outdoor temperature."""
     return outdoors.insulation(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
+
+
+def room_airing_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and season, how often airing would dry it and how often its moisture can condense."""
+    return outdoors.airing_outlook(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
