@@ -41,7 +41,8 @@ def cluster_days(
     centres, means = [], []
     if not days.isEmpty():
         features = days.select(array_to_vector("shape").alias("features"))
-        model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.05).fit(features)
+        # The default solver fails where there are fewer different shapes than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.05, solver="row").fit(features)
         centres, means = _settle(days, [c.tolist() for c in model.clusterCenters()], clusters, unsettled_share)
 
     centres_table.replace(days.sparkSession.tvf.posexplode(_constant(means)).toDF("cluster_no", "shape"))

@@ -1,9 +1,9 @@
 """Repeating a failed write."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -35,5 +35,5 @@ class Retry:
             except (OSError, Py4JJavaError, PySparkException) as error:
                 summary = str(error).partition("\n\tat ")[0]
                 log.warning("write attempt %d failed, retrying in %g s: %s", attempt, self.delay_seconds, summary)
-                time.sleep(self.delay_seconds)
+                sleep(self.delay_seconds)
         return write()
