@@ -1,6 +1,7 @@
 """Building small inputs, and reading results back as plain Python values."""
 
 import itertools
+import json
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dewline.schemas import ARCHIVE_SCHEMAS
+from dewline.schemas import ARCHIVE_SCHEMAS, MESSAGE_KEY, MESSAGE_MEMBERS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -34,6 +35,12 @@ def reading(sensor: int, time: datetime | str | None, temperature=20.0, humidity
     return sensor, time, temperature, humidity, arrived or time or at("2024-01-01")
 
 
+def message(number: int, time: str | None = "2024-01-10", temperature=20.0, humidity=50.0, sensor: int = 1) -> tuple:
+    """A row of the topic_messages table."""
+    value = json.dumps(dict(zip(MESSAGE_MEMBERS, (time, temperature, humidity))))
+    return number, number % 2, sensor, at("2024-01-10"), MESSAGE_KEY, value
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
@@ -44,6 +51,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, ARCHIVE_SCHEMAS.get(schema, schema)))
 
 
+def write_file(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
 def write_archive(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a whole archive. Tables that aren't given are empty."""
     for name, schema in ARCHIVE_SCHEMAS.items():

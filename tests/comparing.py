@@ -1,5 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and looking at plans."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         same = same & (left.is_null().to_numpy() == right.is_null().to_numpy())
         wrong = np.flatnonzero(~same)[:3]
         assert not len(wrong), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
