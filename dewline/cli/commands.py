@@ -72,8 +72,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     optional("--index", f"a search index to write to instead: {options.INDEX_HELP}"),
     optional("--quarantine", "the folder of a table that keeps the skipped messages"),
     options.STREAM,
-    options.BATCH_LIMIT,
-    options.ENRICHMENT,
+    options.CONSUMER,
 )
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Enrich the topic's readings and append them to a table or search index."""
@@ -85,16 +84,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     run_until_signalled(start_consumer(spark, topic, target, stream, settings, quarantine))
 
 
-@command(
-    "run-all",
-    options.FEEDS,
-    options.TOPIC,
-    options.TABLE,
-    options.CHECKPOINT,
-    options.BATCH_LIMIT,
-    options.ENRICHMENT,
-    _RESULT,
-)
+@command("run-all", options.FEEDS, options.TOPIC, options.TABLE, options.CHECKPOINT, options.CONSUMER, _RESULT)
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Collect and consume whatever is new, then give the yearly season figures."""
     stages = options.feeds_of(args), options.topic_of(args), EnrichedTable(spark, args.table)

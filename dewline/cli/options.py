@@ -17,6 +17,7 @@ from dewline.operators.solar import DEFAULT_LOCATION, Location
 from dewline.schemas import DAY_NIGHT_LABELS, SEASONS
 from dewline.sources.feeds import HistoryFeed, PollFeed
 from dewline.sources.topic import DEFAULT_BATCH_LIMIT, DEFAULT_SEGMENT_SIZE, FolderTopic, KafkaTopic, Topic
+from dewline.storage.retry import Retry
 from dewline.storage.search_index import ElasticsearchIndex, FolderIndex
 from dewline.storage.table import PERIODS
 from dewline.streaming.collector import Feeds
@@ -77,6 +78,8 @@ ENRICHMENT = {
     **optional("--latitude", "degrees north of the place whose sun defines day", DEFAULT_LOCATION.latitude, type=float),
     **optional("--longitude", "degrees east of that place", DEFAULT_LOCATION.longitude, type=float),
 }
+RETRY = optional("--write-attempts", "how often to try a write, two seconds apart", Retry.attempts, type=int)
+CONSUMER = {**BATCH_LIMIT, **ENRICHMENT, **RETRY}
 ANCHOR = optional("--anchor", "when relative ranges end, else at the latest reading", type=datetime.fromisoformat)
 FILTER = {
     **optional("--last", "a relative time range, such as 2h, 90d, 3y or today"),
@@ -115,7 +118,7 @@ def location_of(args: Namespace) -> Location:
 
 
 def consumer_settings_of(args: Namespace) -> ConsumerSettings:
-    return ConsumerSettings(args.bin_size, args.batch_limit or None, location_of(args))
+    return ConsumerSettings(args.bin_size, args.batch_limit or None, location_of(args), Retry(args.write_attempts))
 
 
 def index_of(spark: SparkSession, args: Namespace) -> ElasticsearchIndex | FolderIndex:

@@ -48,12 +48,14 @@ class Interval:
 
     @classmethod
     def fitting(cls, span_micros: int, target: int = TARGET_BUCKETS) -> "Interval":
-        """The narrowest usual width that covers a span in ``target`` buckets, a month being 30 days."""
+        """The narrowest usual width that covers a span in ``target`` buckets."""
         widths = [cls.of(name) for name in AUTO_WIDTHS]
-        for width in widths:
-            if (width.seconds + width.months * 30 * DAY_SECONDS) * SECOND_MICROS * target >= span_micros:
-                return width
-        return widths[-1]
+        return next((width for width in widths if width.nominal_micros * target >= span_micros), widths[-1])
+
+    @property
+    def nominal_micros(self) -> int:
+        """The length, taking a month as 30 days."""
+        return (self.seconds + self.months * 30 * DAY_SECONDS) * SECOND_MICROS
 
     @property
     def _origin(self) -> int:

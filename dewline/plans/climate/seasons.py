@@ -38,8 +38,10 @@ def correlation(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> D
     It is null where either value never varies.
     """
     groups = ["season", "day_night"]
+    # Merging partial means can leave a constant with a deviation just above zero, so its range decides.
+    varies = (F.min(TEMPERATURE) < F.max(TEMPERATURE)) & (F.min(HUMIDITY) < F.max(HUMIDITY))
     spread = F.stddev_pop(TEMPERATURE) * F.stddev_pop(HUMIDITY)
-    coefficient = F.try_divide(F.covar_pop(TEMPERATURE, HUMIDITY), spread)
+    coefficient = F.when(varies, F.try_divide(F.covar_pop(TEMPERATURE, HUMIDITY), spread))
     labelled = with_calendar(with_day_night(readings, location))
     cells = labelled.cube(*groups).agg(F.count("*").alias("reading_count"), coefficient.alias("correlation"))
     return cells.fillna("all", groups)

@@ -6,102 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from dewline.functions.intervals import TARGET_BUCKETS, Interval
-from dewline.functions.times import micros_between, utc_text
-from dewline.functions.values import bar_number, fitting_bar_width, gauge_band
-from dewline.operators.columns import with_each_match
-from dewline.operators.metrics import Metric, aggregate, minimum
-from dewline.operators.ranking import OTHER, RANK, fold_other_terms, top_terms, with_share
-from dewline.operators.series import fill_linear
-from dewline.schemas import DAY_NIGHT_LABELS, SEASONS, TIME
-
-MISSING = "__missing__"
-
-# Columns with so few values that keeping this many terms needs no ranking.
-_VALUE_COUNTS = {"season": len(SEASONS), "day_night": len(DAY_NIGHT_LABELS)}
-
-
-@dataclass(frozen=True)
-class TimeBuckets:
-    """Buckets of time; without a ``width``, one that fits the data."""
-
-    width: Interval | None = None
-    column: str = TIME
-
-    def assign(self, rows: DataFrame, key: str, parents: Sequence[str]) -> DataFrame:
-        return rows.withColumn(key, self.width.floor(self.column))
-
-    def label(self, key: str) -> Column:
-        return utc_text(key)
-
-
-@dataclass(frozen=True)
-class Histogram:
-    """Bars of equal width; without a ``width``, one that gives about ``target`` bars."""
-
-    column: str
-    width: float | None = None
-    target: int = TARGET_BUCKETS
-
-    def assign(self, rows: DataFrame, key: str, parents: Sequence[str]) -> DataFrame:
-        return rows.withColumn(key, bar_number(F.col(self.column), self.width))
-
-    def label(self, key: str) -> Column:
-        edge = F.round(F.col(key) * self.width, 12)
-        return (edge.cast("bigint") if float(self.width).is_integer() else edge).cast("string")
-
-
-@dataclass(frozen=True)
-class Ranges:
-    """Named half-open ranges, which may overlap; None leaves an end open."""
-
-    column: str
-    bounds: Mapping[str, tuple[float | None, float | None]]
-
-    def assign(self, rows: DataFrame, key: str, parents: Sequence[str]) -> DataFrame:
-        value = F.col(self.column)
-        cases = [
-            ((F.lit(low).isNull() | (value >= low)) & (F.lit(high).isNull() | (value < high)), F.lit(name))
-            for name, (low, high) in self.bounds.items()
-        ]
-        return with_each_match(rows, key, cases)
-
-    def label(self, key: str) -> Column:
-        return F.col(key)
 
-
-@dataclass(frozen=True)
-class Terms:
-    """The top ``size`` values within each parent bucket, ``by`` a metric or else by the value itself.
-
-    ``other`` adds a bucket for all remaining values, and ``missing`` treats null as a value.
-    """
-
-    column: str
-    size: int
-    by: Metric | None = None
-    descending: bool = True
-    other: bool = True
-    missing: bool = False
-
-    def assign(self, rows: DataFrame, key: str, parents: Sequence[str]) -> DataFrame:
-        present = rows if self.missing else rows.where(F.col(self.column).isNotNull())
-        termed = present.withColumn(key, F.col(self.column))
-        name = F.coalesce(F.col(key).cast("string"), F.lit(MISSING))
-        if self.size >= _VALUE_COUNTS.get(self.column, float("inf")):
-            return termed.withColumn(key, name)
-        leaders = top_terms(termed, parents, key, self.size, self.by or minimum(self.column), self.descending)
-        leading = F.col(RANK) <= self.size
-        folded = fold_other_terms(termed, leaders, key, self.size).where(leading | F.lit(self.other))
-        return folded.withColumn(key, F.when(leading, name).otherwise(OTHER)).drop(RANK)
-
-    def label(self, key: str) -> Column:
-        return F.col(key)
-
-
-Bucket = TimeBuckets | Histogram | Ranges | Terms
+from dewline.functions.values import gauge_band
+from dewline.operators.metrics import Metric, aggregate
+from dewline.operators.ranking import with_share
+from dewline.operators.series import fill_linear
+from dewline.plans.dashboard.buckets import Axis, Bucket, TimeBuckets
 
 
 @dataclass(frozen=True, eq=False)
@@ -125,6 +35,14 @@ class Panel:
     share_within: Sequence[int] | None = None
     bands: Sequence[tuple[float, float]] = ()
 
+    @property
+    def key_columns(self) -> list[str]:
+        return [f"_bucket_{depth}" for depth in range(len(self.buckets))]
+
+    @property
+    def value_columns(self) -> list[str]:
+        return [f"_metric_{position}" for position in range(len(self.metrics))]
+
 
 def compute_panels(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """One row per panel, innermost bucket and metric, from usable, labelled readings.
@@ -133,54 +51,48 @@ def compute_panels(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """
     if not panels:
         raise ValueError("there are no panels to compute")
-    fitted = _with_fitting_widths(readings, panels)
-    return reduce(DataFrame.unionByName, [_compute(readings, panel, no) for no, panel in enumerate(fitted, 1)])
+    numbered = enumerate(_fitted(readings, panels), 1)
+    return reduce(DataFrame.unionByName, [_stacked(_cells(readings, panel), panel, no) for no, panel in numbered])
 
 
-def _with_fitting_widths(readings: DataFrame, panels: Sequence[Panel]) -> list[Panel]:
-    """Choose every open bucket width, from one scan for all panels."""
+def _fitted(readings: DataFrame, panels: Sequence[Panel]) -> list[Panel]:
+    """Fit every axis to the values that its panel shows, from one scan for all panels."""
 
-    def is_open(bucket: Bucket) -> bool:
-        return isinstance(bucket, (TimeBuckets, Histogram)) and bucket.width is None
+    def span(panel: Panel, axis: Axis) -> Column:
+        shown = F.when(panel.condition, F.col(axis.column))
+        return axis.span(F.min(shown), F.max(shown))
 
-    def span(panel: Panel, bucket: Bucket) -> Column:
-        shown = F.when(panel.condition, F.col(bucket.column))
-        low, high = F.min(shown), F.max(shown)
-        return micros_between(low, high) if isinstance(bucket, TimeBuckets) else high.cast("double") - low
+    wanted = [span(panel, bucket) for panel in panels for bucket in panel.buckets if isinstance(bucket, Axis)]
+    spans = iter(readings.agg(*wanted).first() if wanted else ())
 
-    def fitted(bucket: Bucket, extent: float) -> Bucket:
-        if isinstance(bucket, TimeBuckets):
-            return replace(bucket, width=Interval.fitting(extent))
-        whole = isinstance(readings.schema[bucket.column].dataType, IntegralType)
-        return replace(bucket, width=fitting_bar_width(extent, whole, bucket.target))
+    def fit(bucket: Bucket) -> Bucket:
+        if not isinstance(bucket, Axis):
+            return bucket
+        return bucket.fitted(next(spans) or 0, readings.schema[bucket.column].dataType)
 
-    wanted = [span(panel, bucket) for panel in panels for bucket in panel.buckets if is_open(bucket)]
-    spans = iter(readings.agg(*wanted).first() if wanted else ())
-    return [
-        replace(panel, buckets=[fitted(b, next(spans) or 0) if is_open(b) else b for b in panel.buckets])
-        for panel in panels
-    ]
-
-
-def _compute(readings: DataFrame, panel: Panel, number: int) -> DataFrame:
-    keys = [f"_bucket_{depth}" for depth in range(len(panel.buckets))]
-    values = [f"_metric_{position}" for position in range(len(panel.metrics))]
-
-    rows = readings.where(panel.condition)
-    for depth, bucket in enumerate(panel.buckets):
-        rows = bucket.assign(rows, keys[depth], keys[:depth])
-    cells = aggregate(rows, keys, **dict(zip(values, panel.metrics.values())))
-    cells = cells.withColumns({name: F.col(name).cast("double") for name in values})
-
-    time_axes = [(key, bucket) for key, bucket in zip(keys, panel.buckets) if isinstance(bucket, TimeBuckets)]
-    if panel.fill_gaps and time_axes:
-        axis, bucket = time_axes[-1]
-        cells = fill_linear(cells, [key for key in keys if key != axis], axis, values, bucket.width)
-    else:
-        cells = cells.withColumn("interpolated", F.lit(False))
-
-    figures = []
-    for label, value in zip(panel.metrics, values):
+    return [replace(panel, buckets=[fit(bucket) for bucket in panel.buckets]) for panel in panels]
+
+
+def _cells(readings: DataFrame, panel: Panel) -> DataFrame:
+    """One row per innermost bucket, with the panel's key and value columns and ``interpolated``."""
+    rows, parents = readings.where(panel.condition), {}
+    for key, bucket in zip(panel.key_columns, panel.buckets):
+        rows = bucket.assign(rows, key, parents)
+        parents[key] = bucket
+    cells = aggregate(rows, panel.key_columns, **dict(zip(panel.value_columns, panel.metrics.values())))
+    cells = cells.withColumns({name: F.col(name).cast("double") for name in panel.value_columns})
+
+    time_keys = [key for key, bucket in parents.items() if isinstance(bucket, TimeBuckets)]
+    if not (panel.fill_gaps and time_keys):
+        return cells.withColumn("interpolated", F.lit(False))
+    axis = parents.pop(time_keys[-1])
+    return fill_linear(cells, list(parents), time_keys[-1], panel.value_columns, axis.width)
+
+
+def _stacked(cells: DataFrame, panel: Panel, number: int) -> DataFrame:
+    """The cells in the shape that all panels share."""
+    keys, figures = panel.key_columns, []
+    for label, value in zip(panel.metrics, panel.value_columns):
         share = F.lit(None).cast("double")
         if panel.share_within is not None:
             cells = with_share(cells, value, [keys[depth] for depth in panel.share_within], f"{value}_share")

@@ -21,7 +21,8 @@ from dewline.functions.times import instant
 from dewline.operators import metrics
 from dewline.operators.cleaning import usable
 from dewline.operators.filters import between_times, resolve_anchor
-from dewline.plans.dashboard.custom import Bucket, Histogram, Panel, Ranges, Terms, TimeBuckets, compute_panels
+from dewline.plans.dashboard.buckets import Bucket, Histogram, Ranges, Terms, TimeBuckets
+from dewline.plans.dashboard.custom import Panel, compute_panels
 from dewline.schemas import HUMIDITY, TEMPERATURE, TIME
 from dewline.storage.search_index import FIELD_OF_COLUMN
 

@@ -42,30 +42,29 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archive table as a stream of ``batches`` micro-batches, to rebuild a live view from.
+    """An archive table as a stream of ``batches`` micro-batches, to rebuild a live view from."""
+    folder, files_per_batch = in_batches(spark, data_dir, name, batches)
+    return spark.readStream.schema(ARCHIVE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def in_batches(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> tuple[str, int]:
+    """A folder with a table's rows, and how many of its files make up one of ``batches``.
 
     A stream takes whole files. A table with enough of them is streamed where it lies; one with
     fewer is first cut, without a shuffle, into a file per batch and core in the shared folder.
     """
-    table, path = load(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count < batches:
-        path = work_folder(spark, f"replay-{name}")
-        file_count = _write_in_order(table, path, rows_per_file(table, batches))
-    files_per_batch = math.ceil(file_count / batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
+    table = load(spark, data_dir, name)
+    if (file_count := len(table.inputFiles())) >= batches:
+        return table_path(data_dir, name), file_count // batches
 
-def rows_per_file(rows: DataFrame, batches: int) -> int:
-    """The file size at which each of ``batches`` gives every core a file."""
-    return max(1, math.ceil(rows.count() / (batches * rows.sparkSession.sparkContext.defaultParallelism)))
+    folder = work_folder(spark, f"replay-{name}")
+    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder, math.ceil(_date_in_name_order(Files(spark, folder), folder) / batches)
 
 
-def _write_in_order(rows: DataFrame, folder: str, file_size: int) -> int:
-    """Write a new folder of Parquet files that a stream reads in the rows' order. Returns their number."""
-    rows.write.option("maxRecordsPerFile", file_size).parquet(folder)
-    # Streams go by modification time.
-    files = Files(rows.sparkSession, folder)
+def _date_in_name_order(files: Files, folder: str) -> int:
+    """Make a stream, which goes by modification time, read a folder's files in order. Returns their number."""
     parts = files.glob(f"{folder}/part-*")
     first_second = int(time.time()) - len(parts)
     for position, part in enumerate(parts):

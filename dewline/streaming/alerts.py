@@ -69,7 +69,10 @@ def limit_alerts(
     def within_reach(new: DataFrame) -> DataFrame:
         extent = new.groupBy(*_KEYS).agg(F.min("first_at").alias("new_from"), F.max("last_at").alias("new_until"))
         distance = F.greatest(micros_between("last_at", "new_from"), micros_between("new_until", "first_at"))
-        return table.read().join(extent, _KEYS).where(distance <= micros(max_gap)).select(*new.columns)
+        # This bound reaches the scan, so a batch of fresh readings skips all old alerts.
+        earliest = new.select(F.timestamp_micros(F.unix_micros(F.min("first_at")) - micros(max_gap))).scalar()
+        recent = table.read().where(F.col("last_at") >= earliest)
+        return recent.join(extent, _KEYS).where(distance <= micros(max_gap)).select(*new.columns)
 
     def upsert(batch: Batch) -> None:
         table.merge(spans_of(batch.rows), batch.load, lambda stored, new: joined(stored.unionByName(new)), within_reach)

@@ -3,8 +3,6 @@
 Each run keeps its topic, tables and progress in a new folder under the shared checkpoint folder.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from dewline.functions.text import to_instant
 from dewline.operators.decode import decode_messages, with_message_texts
 from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
 from dewline.session import work_folder
-from dewline.sources.archive import REPLAY_BATCHES, load, replay, rows_per_file, table_path
+from dewline.sources.archive import in_batches, load, replay, table_path
 from dewline.sources.feeds import CAPTURE, HistoryFeed, PollFeed
 from dewline.sources.topic import BULK_SEGMENT_SIZE, DEFAULT_BATCH_LIMIT, FolderTopic
 from dewline.storage.enriched import RECORD_ID, EnrichedTable
@@ -44,12 +42,11 @@ def _collected(spark: SparkSession, feeds: Feeds) -> DataFrame:
     return topic.read(spark)
 
 
-def _restored_topic(spark: SparkSession, data_dir: str, path: str, smallest_limit: int) -> tuple[FolderTopic, int]:
-    """A topic with the archived messages, and a batch limit that clears them in a few batches."""
-    messages = load(spark, data_dir, "topic_messages")
-    topic = FolderTopic(path, min(BULK_SEGMENT_SIZE, rows_per_file(messages, REPLAY_BATCHES)))
-    segments_per_batch = math.ceil(topic.restore(messages) / REPLAY_BATCHES)
-    return topic, max(smallest_limit, segments_per_batch * topic.segment_size)
+def _archived_topic(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, int]:
+    """The archived messages as a topic, and a batch limit that clears this backlog in a few batches."""
+    folder, files_per_batch = in_batches(spark, data_dir, "topic_messages")
+    topic = FolderTopic.existing(spark, folder)
+    return topic, files_per_batch * topic.segment_size
 
 
 def _view_target(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:
@@ -79,16 +76,17 @@ def collect_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table after the consumer has worked through the topic."""
     folder = work_folder(spark, "consumer")
-    topic, limit = _restored_topic(spark, data_dir, f"{folder}/topic", DEFAULT_BATCH_LIMIT)
+    topic, limit = _archived_topic(spark, data_dir)
     table = EnrichedTable(spark, f"{folder}/table")
-    run(start_consumer(spark, topic, table, StreamSettings(f"{folder}/progress"), ConsumerSettings(batch_limit=limit)))
+    settings = ConsumerSettings(batch_limit=max(DEFAULT_BATCH_LIMIT, limit))
+    run(start_consumer(spark, topic, table, StreamSettings(f"{folder}/progress"), settings))
     return table.read().withColumnRenamed(RECORD_ID, "message_id")
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the enriched table after the consumer has been through the recovery drill."""
     folder = work_folder(spark, "drill")
-    topic, limit = _restored_topic(spark, data_dir, f"{folder}/topic", smallest_limit=1)
+    topic, limit = _archived_topic(spark, data_dir)
     table = EnrichedTable(spark, f"{folder}/table")
     # The drill's failure is over at once, so there is nothing to wait for before retrying.
     settings = ConsumerSettings(batch_limit=limit, retry=Retry(delay_seconds=0.1))

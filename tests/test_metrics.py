@@ -13,6 +13,7 @@ from dewline.functions.values import clamp
 from dewline.operators import metrics
 from dewline.operators.ranking import RANK, fold_other_terms, top_terms, with_share
 from dewline.operators.series import fill_linear
+from dewline.plans.climate.seasons import correlation
 from tests.building import at, frame, sorted_tuples, tuples
 
 
@@ -67,6 +68,13 @@ def test_the_rest_gets_its_own_median_rather_than_a_median_of_medians(spark):
     assert sorted_tuples(with_share(result, "size")) == [(1, "a", 9, 1, 1 / 6), (2, None, 3, 5, 5 / 6)]
 
 
+def test_a_constant_has_no_correlation_however_its_rows_are_split(spark):
+    readings = spark.range(100, numPartitions=7).selectExpr(
+        "timestamp_seconds(id * 3000) AS measured_at", "0.1D AS temperature_celsius", "id * 1D AS relative_humidity"
+    )
+    assert set(tuples(correlation(readings), "correlation")) == {(None,)}
+
+
 def series(spark, points):
     return frame(spark, points, "key int, time timestamp, value double")
 

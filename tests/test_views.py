@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from dewline.sources.archive import load, replay
+from dewline.sources.archive import in_batches, load, replay
+from dewline.sources.topic import FolderTopic
 from dewline.statements import statement
 from dewline.streaming import views
 from dewline.streaming.alerts import limit_alerts
@@ -98,6 +99,13 @@ def test_a_replay_delivers_every_row_once_in_order_and_in_several_batches(spark,
     assert sum(batches, []) == tuples(load(spark, awkward_archive, "topic_messages"), "message_id")
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "topic_messages.parquet", "topic_messages")
+    inbox.deliver([message(0), message(1)], *[[message(number)] for number in range(2, 7)])
+    assert in_batches(spark, str(tmp_path), "topic_messages") == (inbox.path, 2)
+    assert FolderTopic.existing(spark, inbox.path).segment_size == 2
+
+
 def test_windows_must_be_whole_steps(spark, target):
     with pytest.raises(ValueError, match="steps"):
         views.sliding_site_summary(frame(spark, [], "readings"), frame(spark, [], "sensors"), *target, "1h", "25m")
