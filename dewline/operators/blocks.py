@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.cleaning import one_per_instant
 from dewline.schemas import SENSOR, TIME
+from dewline.session import PARTITIONS_SETTING
 
 BLOCK = "time_block"
 
@@ -37,7 +38,7 @@ class TimeBlocks:
     @classmethod
     def balancing(cls, readings: DataFrame) -> "TimeBlocks":
         """Blocks that are each well below an average shuffle partition. Scans the times once."""
-        partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(readings.sparkSession.conf.get(PARTITIONS_SETTING))
         count = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * partitions)
         moments = readings.select(F.unix_micros(TIME).alias("moment"))
         quantiles = moments.approxQuantile("moment", [step / count for step in range(1, count)], 0.25 / count)

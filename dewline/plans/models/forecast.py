@@ -21,8 +21,8 @@ from dewline.session import materialise
 
 log = logging.getLogger(__name__)
 
-# With fewer examples than this, repeating the previous day is the safer forecast.
-_MIN_TRAINING_DAYS = 50
+# "No change" weighs as much as this many examples, and is the forecast while there are fewer.
+_PRIOR_DAYS = 50
 # Changes are clamped to this many degrees, so a spiking sensor cannot steer the fleet's model.
 _MAX_CHANGE = 10.0
 
@@ -42,8 +42,9 @@ def forecast_next_day(readings: DataFrame, test_from: date = date(2024, 1, 1)) -
     past = F.col("reading_date") < test_from
     training, held_out = examples.where(past), examples.where(~past)
 
-    if training.count() >= _MIN_TRAINING_DAYS:
-        scored = LinearRegression(labelCol="change", regParam=0.01, solver="normal").fit(training).transform(held_out)
+    if (training_days := training.count()) >= _PRIOR_DAYS:
+        ridge = LinearRegression(labelCol="change", regParam=_PRIOR_DAYS / training_days, solver="normal")
+        scored = ridge.fit(training).transform(held_out)
     else:
         scored = held_out.withColumn("prediction", F.lit(0.0))
     predicted = (F.col("previous_mean") + F.col("prediction")).alias("predicted_mean")

@@ -1,6 +1,7 @@
 """Spark session defaults and the shared folder for intermediate tables."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Results do not depend on any of these; they make the jobs faster or their output easier to use.
 SESSION_DEFAULTS = {
@@ -25,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -59,13 +63,28 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost partitions are recomputed."""
     if rows.is_cached:
         yield rows
         return
+    # Otherwise even a few rows would be kept in as many partitions as the largest shuffle has.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -23,13 +23,15 @@ from dewline.operators.enrich import DEFAULT_BIN_SIZE, with_calendar, with_temp_
 from dewline.operators.ranking import with_share
 from dewline.operators.register import placed_sensors
 from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, SITE, TEMPERATURE, TIME
-from dewline.session import cached
+from dewline.session import PARTITIONS_SETTING, cached, setting
 from dewline.storage.table import Table, by_period
 from dewline.streaming.runner import Batch, RunningTotals, StreamSettings, for_each_batch, run
 
 log = logging.getLogger(__name__)
 
 _MESSAGE_COUNTS = ("received", "accepted", "skipped", "untimed")
+# Enough for a few hundred keys whose rows are counted before the shuffle.
+_STATE_PARTITIONS = 4
 
 # How the figures of two batches combine. Means are derived from the totals.
 _FIGURE_MERGES = {
@@ -186,7 +188,10 @@ def season_distribution(
 
     table = Table(messages.sparkSession, path)
     table.create(shares(counts).schema)
-    return LiveView(for_each_batch(counts, lambda batch: table.replace(shares(batch.rows)), stream, "complete"), table)
+    # A stream keeps the partition count that it starts with, and saves every partition in every batch.
+    with setting(messages.sparkSession, PARTITIONS_SETTING, _STATE_PARTITIONS):
+        query = for_each_batch(counts, lambda batch: table.replace(shares(batch.rows)), stream, "complete")
+    return LiveView(query, table)
 
 
 def unique_readings(messages: DataFrame, path: str, stream: StreamSettings, period: str = "month") -> LiveView:

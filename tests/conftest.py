@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     """Its time zone is far from UTC and has an odd offset, since no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny queries end before the JVM's optimising compiler has paid off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
