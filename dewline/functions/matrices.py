@@ -1,21 +1,9 @@
-"""Arithmetic on the small arrays that hold one group's figures."""
-
-from collections.abc import Callable
+"""Linear algebra on a small matrix per row, held as an array of arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    """The sum of ``term`` over an array's elements."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even if ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def eliminate(matrix: Column, pivots: int, tolerance: Column) -> Column:
     """Gauss-Jordan elimination of the first ``pivots`` columns of a positive semi-definite matrix.
 

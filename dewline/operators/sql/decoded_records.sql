@@ -24,5 +24,6 @@ SELECT source, source_id, sensor_id,
            || coalesce(nullif(iso.zone, ''), 'Z') AS TIMESTAMPTZ)))) AS measured_at,
        numbers[1] AS temperature_celsius, numbers[2] AS relative_humidity,
        numbers[1] IS NOT NULL AND numbers[2] IS NOT NULL AS accepted,
-       coalesce(measured_at IS NOT NULL AND abs(numbers[1]) < 1e9 AND abs(numbers[2]) < 1e9, false) AS usable
+       abs(numbers[1]) < 1e9 AND abs(numbers[2]) < 1e9 AS finite,
+       coalesce(measured_at IS NOT NULL AND finite, false) AS usable
 FROM matched

@@ -5,7 +5,7 @@ WITH records AS (
     UNION ALL BY NAME
     SELECT 'archive' AS source, * FROM utc_readings
 )
-SELECT source, usable, source_id, sensor_id, date_trunc('second', records.measured_at) AS measured_at,
+SELECT source, finite, usable, source_id, sensor_id, date_trunc('second', records.measured_at) AS measured_at,
        coalesce(TRY_CAST(records.temperature_celsius AS FLOAT), sign(records.temperature_celsius) * 'inf'::FLOAT)
            AS temperature_celsius,
        coalesce(TRY_CAST(relative_humidity AS FLOAT), sign(relative_humidity) * 'inf'::FLOAT) AS relative_humidity,

@@ -1,2 +1,3 @@
 -- uses: enriched_records
-SELECT * EXCLUDE (source, usable, source_id) FROM enriched_records WHERE source = 'archive'
+SELECT * EXCLUDE (source, finite, usable, source_id)
+FROM enriched_records WHERE source = 'archive'

@@ -1,6 +1,6 @@
 -- The members of the exported documents; their JSON layout is left open.
--- uses: enrich_readings
-SELECT sensor_id, strftime(measured_at, '%Y-%m-%d %H:%M:%S') AS timestamp_text, * EXCLUDE (sensor_id, measured_at)
-FROM enrich_readings
-WHERE isfinite(temperature_celsius) AND abs(temperature_celsius) < 1e9
-  AND isfinite(relative_humidity) AND abs(relative_humidity) < 1e9
+-- uses: enriched_records
+SELECT sensor_id, strftime(measured_at, '%Y-%m-%d %H:%M:%S') AS timestamp_text, temperature_celsius, relative_humidity,
+       temp_bin, year, month, day, season, day_night
+FROM enriched_records
+WHERE source = 'archive' AND finite

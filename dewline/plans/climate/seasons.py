@@ -12,6 +12,7 @@ from dewline.operators.ranking import RANK, fold_other_terms, top_terms
 from dewline.operators.register import placed_sensors
 from dewline.operators.solar import DEFAULT_LOCATION, Location, with_day_night
 from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
+from dewline.session import materialise
 
 _SHORTEST_SEASON_DAYS = 90
 
@@ -20,7 +21,8 @@ def dampest_sites(readings: DataFrame, sensors: DataFrame, size: int = 3) -> Dat
     """The ``size`` sites with the highest median humidity in each year's season, and one row for the rest."""
     parents = ["year", "season"]
     sited = with_calendar(look_up(readings, placed_sensors(sensors), SENSOR))
-    humidities = metrics.precount(sited, *parents, SITE, HUMIDITY).withColumn("own_site", F.col(SITE))
+    counted = materialise(metrics.precount(sited, *parents, SITE, HUMIDITY), "site-humidities")
+    humidities = counted.withColumn("own_site", F.col(SITE))
     # At most 4 * size rows a year, however many sites there are.
     leaders = F.broadcast(top_terms(humidities, parents, SITE, size, metrics.median(HUMIDITY)))
 

@@ -1,102 +1,83 @@
 """Each sensor's normal temperature range per season, by sigma clipping.
 
 Clipping needs only a group's distinct temperatures and their counts. Where these are few, as they
-are at a sensor's usual resolution, all passes run inside one row. Larger groups are never
-gathered in one place: each of their passes is a Spark job. Both ways are exact.
+are at a sensor's usual resolution, they are gathered in one row and all passes run in its task.
+Larger groups are never gathered: each of their passes is a Spark job. Both ways are exact.
 """
 
 import itertools
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.arrays import array_sum, let
 from dewline.operators.enrich import with_calendar
 from dewline.schemas import SENSOR, TEMPERATURE
 from dewline.session import materialise
 
-_KEYS = [SENSOR, "season"]
+_KEYS = [SENSOR, "season", "group_count"]
+_RANGE = ("min_temperature", "mean_temperature", "max_temperature")
 _TOLERANCE = 1e-9
 
 
-def clipped_baseline(readings: DataFrame, sigmas: float = 3.0, max_values_in_row: int = 20_000) -> DataFrame:
-    """Discard temperatures more than ``sigmas`` deviations from the mean, again and again until none is."""
+def clipped_baseline(readings: DataFrame, sigmas: float = 3.0, max_values_in_row: int = 2_000) -> DataFrame:
+    """Discard temperatures more than ``sigmas`` deviations from the mean, again and again until none is.
+
+    ``rounds`` counts the passes that discarded any; the temperatures describe what is left.
+    """
     if sigmas < 1:
         raise ValueError("clipping at less than one deviation can discard every reading")
-    counts = with_calendar(readings).groupBy(*_KEYS, F.col(TEMPERATURE).cast("double").alias("value")).count()
-    sizes = counts.groupBy(*_KEYS).agg(
+    counts = with_calendar(readings).groupBy(SENSOR, "season", F.col(TEMPERATURE).cast("double").alias("value")).count()
+    sizes = counts.groupBy(SENSOR, "season").agg(
         F.sum("count").alias("group_count"), (F.count("*") <= max_values_in_row).alias("fits_in_row")
     )
-    cells = materialise(counts.join(sizes, _KEYS), "clipping")
-
-    kept = [_clip_in_rows(cells.where("fits_in_row"), sigmas), *_clip_in_jobs(cells.where("NOT fits_in_row"), sigmas)]
-    survivors = reduce(DataFrame.unionByName, kept)
-    return survivors.groupBy(*_KEYS, "rounds").agg(
-        F.sum("count").alias("kept_count"),
-        (F.max("group_count") - F.sum("count")).alias("removed_count"),
-        F.min("value").alias("min_temperature"),
-        _weighted_mean(F.col("value")).alias("mean_temperature"),
-        F.max("value").alias("max_temperature"),
-    )
-
-
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("count")) / F.sum("count")
+    cells = materialise(counts.join(sizes, [SENSOR, "season"]), "clipping")
 
-
-def _reach(variance: Column, sigmas: float) -> Column:
-    return sigmas * F.sqrt(variance) + _TOLERANCE
+    small, large = cells.where("fits_in_row"), cells.where("NOT fits_in_row")
+    clipped = reduce(DataFrame.unionByName, _clip_in_jobs(large, sigmas), _clip_in_rows(small, sigmas))
+    removed = (F.col("group_count") - F.col("kept_count")).alias("removed_count")
+    return clipped.select(SENSOR, "season", "rounds", "kept_count", removed, *_RANGE)
 
 
 def _clip_in_rows(cells: DataFrame, sigmas: float) -> DataFrame:
-    """The surviving cells of groups that fit in a row, with the number of ``rounds`` that removed any."""
-
-    def clipped_once(kept: Column) -> Column:
-        size = array_sum(kept, lambda cell: cell["count"])
-
-        def near(mean: Column) -> Column:
-            variance = array_sum(kept, lambda cell: cell["count"] * (cell["value"] - mean) ** 2) / size
-            return let(
-                _reach(variance, sigmas),
-                lambda reach: F.filter(kept, lambda cell: F.abs(cell["value"] - mean) <= reach),
-            )
-
-        return let(array_sum(kept, lambda cell: cell["count"] * cell["value"]) / size, near)
-
-    def state(kept: Column, size_before: Column, rounds: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"), rounds.alias("rounds"))
-
-    def advance(now: Column, _: Column) -> Column:
-        size = F.size(now["kept"])
-        return F.when(size == now["size_before"], now).otherwise(
-            state(clipped_once(now["kept"]), size, now["rounds"] + 1)
-        )
-
-    # Every pass but the last removes a cell and one cell always stays, so a step per cell is enough.
-    settled = F.aggregate("cells", state(F.col("cells"), F.lit(0), F.lit(-1)), advance)
-    return (
-        cells.groupBy(*_KEYS, "group_count")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("cells"))
-        .withColumn("settled", settled)
-        .select(*_KEYS, "group_count", "settled.rounds", F.inline("settled.kept"))
-    )
+    def clip(values: np.ndarray, counts: np.ndarray) -> tuple:
+        for passes in itertools.count():
+            mean = values @ counts / counts.sum()
+            distances = np.abs(values - mean)
+            near = distances <= sigmas * np.sqrt(distances**2 @ counts / counts.sum()) + _TOLERANCE
+            if near.all():
+                return passes, counts.sum(), values.min(), mean, values.max()
+            values, counts = values[near], counts[near]
+
+    @F.pandas_udf(", ".join(["rounds int", "kept_count bigint", *[f"{name} double" for name in _RANGE]]))
+    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, counts), columns=["rounds", "kept_count", *_RANGE])
+
+    groups = cells.groupBy(*_KEYS).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("cells"))
+    return groups.withColumn("clipped", clip_each("cells.value", "cells.count")).select(*_KEYS, "clipped.*")
+
+
+def _clip_in_jobs(cells: DataFrame, sigmas: float) -> Iterator[DataFrame]:
+    """For each pass, the results of the groups that it left unchanged."""
+    value, distance = F.col("value"), F.col("distance")
+    described = [figure(value).alias(name) for name, figure in zip(_RANGE, (F.min, _weighted_mean, F.max))]
+    reach = sigmas * F.sqrt(_weighted_mean(distance * distance)) + _TOLERANCE
+
+    for passes in itertools.count():
+        if cells.isEmpty():
+            return
+        means = cells.groupBy(*_KEYS).agg(_weighted_mean(value).alias("mean"))
+        measured = cells.join(means, _KEYS).withColumn("distance", F.abs(value - F.col("mean")))
+        limits = measured.groupBy(*_KEYS).agg(reach.alias("reach"), (F.max(distance) <= reach).alias("unchanged"))
+        near = measured.join(limits, _KEYS).where("distance <= reach")
+        kept = materialise(near.select(*_KEYS, "value", "count", "unchanged"), "clipping")
+        settled = kept.where("unchanged").groupBy(*_KEYS)
+        yield settled.agg(F.lit(passes).alias("rounds"), F.sum("count").alias("kept_count"), *described)
+        cells = kept.where("NOT unchanged").drop("unchanged")
 
 
-def _clip_in_jobs(cells: DataFrame, sigmas: float) -> list[DataFrame]:
-    """The same for groups of any size: for each pass, the cells of the groups that it left unchanged."""
-    settled = []
-    for rounds in itertools.count():
-        if cells.isEmpty():
-            return settled
-        means = cells.groupBy(*_KEYS).agg(_weighted_mean(F.col("value")).alias("mean"))
-        measured = cells.join(means, _KEYS).withColumn("distance", F.abs(F.col("value") - F.col("mean")))
-        limits = measured.groupBy(*_KEYS).agg(
-            _reach(_weighted_mean(F.col("distance") ** 2), sigmas).alias("reach"), F.max("distance").alias("farthest")
-        )
-        kept = measured.join(limits, _KEYS).where("distance <= reach")
-        judged = materialise(
-            kept.select(*_KEYS, "group_count", "value", "count", F.expr("farthest <= reach AS unchanged")), "clipping"
-        )
-        settled.append(judged.where("unchanged").drop("unchanged").withColumn("rounds", F.lit(rounds)))
-        cells = judged.where("NOT unchanged").drop("unchanged")
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("count")) / F.sum("count")

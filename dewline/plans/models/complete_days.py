@@ -1,22 +1,22 @@
 """The days on which a sensor reported in every hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.arrays import array_sum
 from dewline.functions.times import utc_date, utc_hour
 from dewline.schemas import SENSOR, TEMPERATURE, TIME
 
-HOURS = 24
+HOUR_COLUMNS = [f"hour_{hour:02}" for hour in range(24)]
 
 
 def complete_days(readings: DataFrame) -> DataFrame:
-    """Per sensor and complete UTC ``reading_date``: the 24 ``hourly`` mean temperatures and their ``day_mean``."""
-    return (
-        readings.groupBy(SENSOR, utc_date(TIME).alias("reading_date"), utc_hour(TIME).alias("hour"))
-        .agg(F.avg(TEMPERATURE).alias("mean"))
-        .groupBy(SENSOR, "reading_date")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("hourly"))
-        .where(F.size("hourly") == HOURS)
-        .withColumn("day_mean", array_sum(F.col("hourly")) / HOURS)
-    )
+    """Per sensor and complete UTC ``reading_date``: each hour's mean temperature, and their ``day_mean``."""
+    # Unlike ``pivot``, which aggregates twice, this shuffles only one row per day.
+    means = [F.expr(f"avg(if(hour = {hour}, {TEMPERATURE}, NULL)) AS {name}") for hour, name in enumerate(HOUR_COLUMNS)]
+    days = readings.withColumn("hour", utc_hour(TIME)).groupBy(SENSOR, utc_date(TIME).alias("reading_date")).agg(*means)
+    return days.dropna().withColumn("day_mean", mean_of(HOUR_COLUMNS))
+
+
+def mean_of(columns: list[str]) -> Column:
+    """The average of several columns of a row."""
+    return F.expr(" + ".join(columns)) / len(columns)

@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.arrays import eliminate
+from dewline.functions.matrices import eliminate
 from dewline.functions.times import DAY_SECONDS, SECOND_MICROS, instant, micros_between, utc_date, utc_hour
 from dewline.operators.columns import with_computed_once
 from dewline.operators.enrich import with_calendar

@@ -1,15 +1,12 @@
 """Recurring daily patterns, found by k-means on the shape of each day's temperature curve."""
 
-import json
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.arrays import array_sum
-from dewline.plans.models.complete_days import complete_days
+from dewline.operators.columns import with_computed_once
+from dewline.plans.models.complete_days import HOUR_COLUMNS, complete_days
 from dewline.schemas import SENSOR
 from dewline.session import materialise
 from dewline.storage.table import Table
@@ -29,25 +26,21 @@ def cluster_days(
     than ``unsettled_share`` of the days lie nearer to another cluster's mean. No cluster is
     empty, so there are fewer than ``clusters`` only if there are fewer different shapes.
     """
-    days = materialise(
-        complete_days(readings).select(
-            SENSOR,
-            "reading_date",
-            (F.array_max("hourly") - F.array_min("hourly")).alias("day_range"),
-            F.transform("hourly", lambda mean: mean - F.col("day_mean")).alias("shape"),
-        ),
-        "day-shapes",
-    )
+    day_range = (F.greatest(*HOUR_COLUMNS) - F.least(*HOUR_COLUMNS)).alias("day_range")
+    shape = [F.expr(f"{name} - day_mean AS {name}") for name in HOUR_COLUMNS]
+    days = materialise(complete_days(readings).select(SENSOR, "reading_date", day_range, *shape), "day-shapes")
+
     centres, means = [], []
     if not days.isEmpty():
-        features = days.select(array_to_vector("shape").alias("features"))
+        features = VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features").transform(days)
         # The default solver fails where there are fewer different shapes than clusters.
         model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.05, solver="row").fit(features)
         centres, means = _settle(days, [c.tolist() for c in model.clusterCenters()], clusters, unsettled_share)
 
-    centres_table.replace(days.sparkSession.tvf.posexplode(_constant(means)).toDF("cluster_no", "shape"))
-    distance = _distance(F.get(_constant(means), "cluster_no"))
-    return _assigned(days, centres, "cluster_no").withColumn("distance", distance).drop("shape")
+    members = _with_nearest(days, centres, "cluster_no")
+    centres_table.replace(_mean_shapes(members))
+    distance = F.get("distances", "cluster_no").alias("distance")
+    return _with_distances(members, means).select(SENSOR, "reading_date", "day_range", "cluster_no", distance)
 
 
 def _settle(days: DataFrame, centres: Centres, clusters: int, unsettled_share: float) -> tuple[Centres, Centres]:
@@ -55,35 +48,32 @@ def _settle(days: DataFrame, centres: Centres, clusters: int, unsettled_share: f
 
     Each pass lowers the squared distances, by moving the centres or adding one, so this ends.
     """
+    moved_share = F.avg((F.col("nearest") != F.col("cluster_no")).cast("int"))
+    farthest = F.max(F.struct(F.array_min("distances"), F.array(*HOUR_COLUMNS)))
     while True:
-        members = _assigned(days, centres, "cluster_no")
-        found = members.groupBy("cluster_no").agg(Summarizer.mean(array_to_vector("shape")))
-        means = [mean.toArray().tolist() for _, mean in sorted(found.collect())]
-
-        distance = _distance(F.get(_constant(means), "nearest"))
-        moved, (farthest_distance, farthest_shape) = (
-            _assigned(members, means, "nearest")
-            .agg(F.avg((F.col("nearest") != F.col("cluster_no")).cast("int")), F.max(F.struct(distance, "shape")))
-            .first()
-        )
-        if len(means) < clusters and farthest_distance > _SAME_SHAPE:
-            centres = [*means, farthest_shape]
+        members = _with_nearest(days, centres, "cluster_no")
+        means = [shape for _, shape in sorted(_mean_shapes(members).collect())]
+        moved, (distance, outlier) = _with_nearest(members, means, "nearest").agg(moved_share, farthest).first()
+        if len(means) < clusters and distance > _SAME_SHAPE:
+            centres = [*means, outlier]
         elif len(means) < len(centres) or moved > unsettled_share:
             centres = means
         else:
             return centres, means
 
 
-def _constant(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+def _mean_shapes(members: DataFrame) -> DataFrame:
+    return members.groupBy("cluster_no").agg(F.array(*map(F.avg, HOUR_COLUMNS)).alias("shape"))
 
 
-def _distance(centre: Column) -> Column:
-    return F.sqrt(array_sum(F.zip_with("shape", centre, lambda own, other: (own - other) * (own - other))))
+def _with_distances(days: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``distances`` to the centres. Sums that are written out get compiled; those over arrays don't."""
+    squares = [[f"pow({name} - {mean!r}D, 2)" for name, mean in zip(HOUR_COLUMNS, centre)] for centre in centres]
+    distances = F.array(*[F.sqrt(F.expr(" + ".join(terms))) for terms in squares]).cast("array<double>")
+    return with_computed_once(days.drop("distances"), "distances", distances)
 
 
-def _assigned(days: DataFrame, centres: Centres, name: str) -> DataFrame:
+def _with_nearest(days: DataFrame, centres: Centres, name: str) -> DataFrame:
     """Add the number of the nearest centre; of centres that are equally near but for rounding, the first."""
-    measured = days.withColumn("_distances", F.transform(_constant(centres), _distance))
-    nearest = F.transform("_distances", lambda distance: distance <= F.array_min("_distances") + _SAME_SHAPE / 2)
-    return measured.withColumn(name, (F.array_position(nearest, True) - 1).cast("int")).drop("_distances")
+    nearest = F.transform("distances", lambda distance: distance <= F.array_min("distances") + _SAME_SHAPE / 2)
+    return _with_distances(days, centres).withColumn(name, (F.array_position(nearest, True) - 1).cast("int"))

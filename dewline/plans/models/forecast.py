@@ -13,9 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.arrays import array_sum
 from dewline.functions.values import clamp
-from dewline.plans.models.complete_days import HOURS, complete_days
+from dewline.plans.models.complete_days import HOUR_COLUMNS, complete_days, mean_of
 from dewline.schemas import SENSOR
 from dewline.session import materialise
 
@@ -62,9 +61,6 @@ def _examples(readings: DataFrame) -> DataFrame:
     fortnight = order.rowsBetween(-13, 0)
     mean = F.col("day_mean")
 
-    def hours(first: int, count: int) -> Column:
-        return array_sum(F.slice("hourly", first + 1, count)) / count
-
     def unusual(name: str) -> Column:
         return F.col(name) - F.avg(name).over(fortnight)
 
@@ -79,13 +75,13 @@ def _examples(readings: DataFrame) -> DataFrame:
         F.when(follows_another, mean - F.lag(mean).over(order)).otherwise(0.0),
         F.when(follows_another, F.col("close") - F.lag("close").over(order)).otherwise(F.col("drift")),
     ]
-    close = hours(HOURS - 1, 1)
+    opening, close = F.col(HOUR_COLUMNS[0]), F.col(HOUR_COLUMNS[-1])
     pairs = (
         complete_days(readings)
-        .withColumns({"close": close, "drift": close - hours(0, 1), "evening": hours(HOURS - 6, 6) - mean})
+        .withColumns({"close": close, "drift": close - opening, "evening": mean_of(HOUR_COLUMNS[-6:]) - mean})
         .withColumns(
             {
-                "signals": F.array(*signals),
+                "signals": F.array(*map(limited, signals)),
                 "next_date": F.lead("reading_date").over(order),
                 "actual_mean": F.lead(mean).over(order),
             }
@@ -96,6 +92,6 @@ def _examples(readings: DataFrame) -> DataFrame:
         F.col("next_date").alias("reading_date"),
         "actual_mean",
         mean.alias("previous_mean"),
-        F.transform("signals", limited).alias("signals"),
+        "signals",
         limited(F.col("actual_mean") - mean).alias("change"),
     )

@@ -1,6 +1,7 @@
 """Repeating a failed write."""
 
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from time import sleep
@@ -14,12 +15,18 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
+def is_interruption(error: Exception) -> bool:
+    """Whether an error comes from the JVM interrupting a thread, as it does to stop a stream."""
+    return re.search(r"Interrupted(IO)?Exception|ClosedByInterruptException", str(error)) is not None
+
+
 @dataclass(frozen=True)
 class Retry:
     """How often, and how far apart, to attempt a write.
 
     Attempts are limited so that a lasting fault stops the job where someone notices; it then
-    resumes from its saved progress. Mistakes in a query or setting are never retried.
+    resumes from its saved progress. Mistakes in a query or setting are never retried, nor is a write
+    that was interrupted in order to stop the job.
     """
 
     attempts: int = 30
@@ -33,6 +40,8 @@ class Retry:
             except AnalysisException:
                 raise
             except (OSError, Py4JJavaError, PySparkException) as error:
+                if is_interruption(error):
+                    raise
                 summary = str(error).partition("\n\tat ")[0]
                 log.warning("write attempt %d failed, retrying in %g s: %s", attempt, self.delay_seconds, summary)
                 sleep(self.delay_seconds)

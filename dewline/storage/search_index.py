@@ -50,10 +50,10 @@ def _document_fields() -> list[Column]:
 
 
 class FolderIndex:
-    """A folder that stands in for an index: its mapping, and one JSON document per line."""
+    """A folder that stands in for an index: its mapping, and gzipped files with one JSON document per line."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._documents = Table(spark, path, file_format="text")
+        self._documents = Table(spark, path, file_format="text", compression="gzip")
 
     def prepare(self, bin_size: int) -> None:
         """Write the mapping if it is missing."""

@@ -56,6 +56,7 @@ class Table:
         partition_by: folder levels, as names with the whole-number expressions that give their
             values. Names that aren't columns of the table stay hidden from readers.
         file_format: the Spark format of the data files.
+        compression: their codec, if not the format's default.
         retention: how long readers may go on using superseded folders that this object has
             written, before it removes them. It never removes others; see ``superseded_folders``.
     """
@@ -66,6 +67,7 @@ class Table:
         path: str,
         partition_by: Mapping[str, Column] | None = None,
         file_format: str = "parquet",
+        compression: str | None = None,
         retention: timedelta = timedelta(hours=1),
     ) -> None:
         self.spark = spark
@@ -73,6 +75,7 @@ class Table:
         self.files = Files(spark, self.path)
         self._levels = dict(partition_by or {})
         self._format = file_format
+        self._write_options = {"compression": compression} if compression else {}
         self._retention = retention
         self._schema: StructType | None = None
         self._own_commits: set[str] = set()
@@ -246,7 +249,7 @@ class Table:
         try:
             columns = dict.fromkeys([*self.schema.names, *self._levels])
             writer = rows.select(*columns).write.format(self._format).partitionBy(list(self._levels))
-            writer.save(draft if self._levels else f"{draft}/{_ONLY_PARTITION}")
+            writer.save(draft if self._levels else f"{draft}/{_ONLY_PARTITION}", **self._write_options)
             yield draft
         except Exception:
             self.files.remove(draft)

@@ -20,6 +20,7 @@ from dewline.functions.values import gauge_band
 from dewline.operators.cleaning import latest_reading, usable
 from dewline.operators.decode import decode_messages, has_both_values
 from dewline.operators.enrich import DEFAULT_BIN_SIZE, with_calendar, with_temp_bin
+from dewline.operators.joins import look_up, size_in_bytes
 from dewline.operators.ranking import with_share
 from dewline.operators.register import placed_sensors
 from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, SITE, TEMPERATURE, TIME
@@ -72,7 +73,7 @@ def _fold_into(
     def upsert(batch: Batch) -> None:
         table.merge(summarise(batch.rows), batch.load, lambda stored, new: reduce(stored.unionByName(new)))
 
-    table.create(summarise(rows).schema)
+    table.create(summarise(rows.sparkSession.createDataFrame([], rows.schema)).schema)
     return LiveView(for_each_batch(rows, upsert, stream), table)
 
 
@@ -124,25 +125,21 @@ def sliding_site_summary(
     step: str = "30m",
     period: str = "month",
 ) -> LiveView:
-    """Count, extremes and means per site over windows of ``length`` that start every ``step``.
-
-    Readings are summed per sensor and step first; only these sums are joined with the register
-    and copied into their overlapping windows.
-    """
+    """Count, extremes and means per site over windows of ``length`` that start every ``step``."""
     span, stride = Interval.of(length), Interval.of(step)
     if span.months or stride.months or span.seconds % stride.seconds:
         raise ValueError(f"a window of {length} isn't a whole number of fixed steps of {step}")
-    keys = [SITE, "window_start"]
-    first_steps = F.sequence(F.col("step") - (span.seconds // stride.seconds - 1), F.col("step"))
+    window = F.window(TIME, f"{span.seconds} seconds", f"{stride.seconds} seconds")
+    keys, sites = [SITE, "window_start"], placed_sensors(sensors)
+    sites_size = size_in_bytes(sites)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        windowed = look_up(rows, sites, SENSOR, size=sites_size).withColumn("window_start", window["start"])
+        return _with_means(_figures(windowed, *keys))
 
     def reduce(rows: DataFrame) -> DataFrame:
         return _with_means(_merged(rows, keys, _FIGURE_MERGES))
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        steps = _figures(rows, SENSOR, stride.number(TIME).alias("step")).join(placed_sensors(sensors), SENSOR)
-        windows = steps.withColumn("first_step", F.explode(first_steps))
-        return reduce(windows.withColumn("window_start", stride.start(F.col("first_step"))))
-
     table = Table(readings.sparkSession, path, by_period(utc_date("window_start"), period))
     return _fold_into(table, usable(readings).select(*READING_COLUMNS), summarise, reduce, stream)
 

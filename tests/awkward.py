@@ -107,7 +107,7 @@ def _readings() -> list[tuple]:
 
     odd_values = [None, NAN, INF, -INF, 1e9, -3e12]
     rows += [reading(1, "2024-06-18T10:00", *pair) for odd in odd_values for pair in [(odd, 50.0), (20.0, odd)]]
-    rows += [reading(1, None), reading(2, None, NAN, None)]
+    rows += [reading(1, None), reading(2, None, NAN, None), reading(3, None, 999_999_999.5)]
 
     # Copies: identical, corrected later, and tied on arrival. Then a hot instant and a hot hour.
     for sensor, time, temperature, humidity, arrived in dice.sample(rows[:3_000], 150):

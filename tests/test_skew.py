@@ -89,7 +89,14 @@ def test_a_large_register_is_joined_without_sending_identical_hot_rows_to_one_ta
 
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize(
-    "name", ["site_day_night", "excess_humidity_episodes", "indoor_outdoor_difference", "stream_limit_alerts"]
+    "name",
+    [
+        "site_day_night",
+        "excess_humidity_episodes",
+        "indoor_outdoor_difference",
+        "stream_limit_alerts",
+        "stream_last_two_hours",
+    ],
 )
 def test_results_do_not_depend_on_broadcasting_the_register(spark, awkward_archive, name):
     assert_same_rows(QUERIES[name](spark, awkward_archive), run_sql(awkward_archive, statement(name)))

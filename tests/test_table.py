@@ -170,8 +170,10 @@ def test_a_failed_write_is_retried_after_two_seconds(monkeypatch):
     assert pauses == [2, 2]
 
 
-def test_lasting_faults_and_mistakes_stop_the_job():
+def test_lasting_faults_mistakes_and_interruptions_stop_the_job():
     with pytest.raises(OSError):
         Retry(attempts=2, delay_seconds=0).run(failing(OSError(), OSError()))
     with pytest.raises(AnalysisException):
         Retry(delay_seconds=0).run(failing(AnalysisException("no such column")))
+    with pytest.raises(OSError):
+        Retry(delay_seconds=0).run(failing(OSError("java.lang.InterruptedException")))
