@@ -1,7 +1,7 @@
 """Checks, bins and bands for measured values."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,3 +72,8 @@ def dew_point(temperature: Column, humidity: Column) -> Column:
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """Move a value into a closed range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def whole_numbers(numbers: Iterable[int]) -> Column:
+    """A constant array, made in one call to the JVM where ``lit`` would make one per number."""
+    return F.expr(f"array({', '.join(f'{number:d}L' for number in numbers)})").cast("array<bigint>")

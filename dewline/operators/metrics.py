@@ -1,17 +1,17 @@
-"""Grouped metrics, with exact medians that never hold a group's rows in memory.
+"""Grouped metrics, with exact medians that never bring a group's rows together.
 
 A percentile is read from running counts over the group's *distinct* values. Equal values are
-counted before the shuffle, so a group with a third of all readings shrinks to the few hundred
-values that a sensor can report, and what remains is sorted by an operator that can spill. For
-values that hardly repeat, such as delays, ``median_bracket`` shrinks the group first.
+counted before the shuffle, so a group with a third of all readings usually shrinks to the few
+hundred values that a sensor can report. In case they don't repeat, ``running_counts`` spreads them out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.operators import running_counts
 from dewline.operators.joins import join_groups
 from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
 
@@ -32,10 +32,15 @@ class Mergeable:
 
 @dataclass(frozen=True)
 class Percentile:
-    """An exact percentile of a column, interpolated between its two nearest values."""
+    """An exact percentile of a column of finite values, interpolated between the two nearest.
+
+    Say ``few_values`` where no group can have many different ones: whole degrees, or the readings
+    of a short period. That saves three shuffles of the counts and never changes the result.
+    """
 
     column: str
     fraction: float
+    few_values: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.fraction <= 1:
@@ -85,9 +90,14 @@ def edge_value(column: str, order: Sequence[str], last: bool = True) -> Metric:
     return Mergeable(((F.max if last else F.min, row),), lambda edge: edge["_edge"])
 
 
-def median(column: str) -> Metric:
+def median(column: str, few_values: bool = False) -> Metric:
     """The exact median of a column: the middle value, or the average of the middle two."""
-    return Percentile(column, 0.5)
+    return Percentile(column, 0.5, few_values)
+
+
+def both_medians(few_values: bool = False) -> dict[str, Metric]:
+    """``median_temperature`` and ``median_humidity``."""
+    return {"median_temperature": median(TEMPERATURE, few_values), "median_humidity": median(HUMIDITY, few_values)}
 
 
 def distinct(*columns: Column | str) -> Metric:
@@ -100,9 +110,6 @@ def instants() -> Metric:
     return distinct(SENSOR, F.unix_seconds(TIME))
 
 
-BOTH_MEDIANS = {"median_temperature": median(TEMPERATURE), "median_humidity": median(HUMIDITY)}
-
-
 def median_bracket(column: str, accuracy: int = 10_000) -> Column:
     """Aggregate: two values that enclose the median, with about 10 / ``accuracy`` of the rows between.
 
@@ -152,7 +159,8 @@ def _aggregate_rows(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str,
 
 def _aggregate_value_counts(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     """Count the values of each ranked column in a slot of their own; other metrics ride in slot 0."""
-    ranked = list(dict.fromkeys(m.column for m in metrics.values() if isinstance(m, Percentile)))
+    percentiles = [metric for metric in metrics.values() if isinstance(metric, Percentile)]
+    ranked = list(dict.fromkeys(percentile.column for percentile in percentiles))
     partials, results = [], []
     for name, metric in metrics.items():
         if isinstance(metric, Percentile):
@@ -171,13 +179,12 @@ def _aggregate_value_counts(rows: DataFrame, keys: Sequence[str], metrics: Mappi
         .groupBy(*keys, "_slot", "_value")
         .agg(F.expr(f"sum(if(_value IS NULL, 0, {WEIGHT})) AS _count"), *partials)
     )
-    by_value = Window.partitionBy(*keys, "_slot").orderBy("_value")
-    running = {
-        "_reached": F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, 0)),
-        "_size": F.sum("_count").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
-    # One shuffle by the keys alone serves both the window and the last aggregation.
-    return counts.repartition(*keys).withColumns(running).groupBy(*keys).agg(*results)
+    if all(percentile.few_values for percentile in percentiles):
+        # One shuffle by the keys alone serves both the window and the last aggregation.
+        running = running_counts.in_one_task(counts.repartition(*keys), [*keys, "_slot"])
+    else:
+        running = running_counts.in_ranges(counts, [*keys, "_slot"])
+    return running.groupBy(*keys).agg(*results)
 
 
 def _percentile_in_slot(slot: int, fraction: float) -> Column:

@@ -38,7 +38,7 @@ def daily_figures(readings: DataFrame) -> DataFrame:
         _KEYS,
         reading_count=metrics.count(),
         min_temperature=metrics.minimum(TEMPERATURE),
-        median_temperature=metrics.median(TEMPERATURE),
+        median_temperature=metrics.median(TEMPERATURE, few_values=True),
         max_temperature=metrics.maximum(TEMPERATURE),
         mean_humidity=metrics.mean(HUMIDITY),
         last_ingested_at=metrics.maximum(INGESTED),

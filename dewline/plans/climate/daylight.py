@@ -34,13 +34,13 @@ def typical_day(
     placed = with_calendar(look_up(readings, rooms, SENSOR, "left")).fillna("unknown", ["room_kind"])
     hours = placed.withColumn("local_hour", local_hour(F.col(TIME), F.col("zone"), default_zone))
     keys = ["room_kind", "season", "local_hour"]
-    return metrics.aggregate(hours, keys, reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
+    return metrics.aggregate(hours, keys, reading_count=metrics.count(), **metrics.both_medians())
 
 
 def day_against_night(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> DataFrame:
     """Per sensor and season, how far the medians by day lie above those by night."""
     labelled = with_calendar(with_day_night(readings, location))
-    medians = metrics.aggregate(labelled, [SENSOR, "season", "day_night"], **metrics.BOTH_MEDIANS)
+    medians = metrics.aggregate(labelled, [SENSOR, "season", "day_night"], **metrics.both_medians())
 
     def during(label: str, column: str) -> Column:
         return F.max(F.when(F.col("day_night") == label, F.col(column)))

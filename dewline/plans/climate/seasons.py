@@ -52,7 +52,7 @@ def correlation(readings: DataFrame, location: Location = DEFAULT_LOCATION) -> D
 def change_from_last_year(readings: DataFrame) -> DataFrame:
     """Each season's medians, and how they differ from the same season exactly one year earlier."""
     seasons = metrics.aggregate(
-        with_calendar(readings), ["year", "season"], reading_count=metrics.count(), **metrics.BOTH_MEDIANS
+        with_calendar(readings), ["year", "season"], reading_count=metrics.count(), **metrics.both_medians()
     )
     last_year = Window.partitionBy("season").orderBy("year").rangeBetween(-1, -1)
 

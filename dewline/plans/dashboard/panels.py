@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.intervals import Interval
-from dewline.functions.times import DAY_SECONDS, utc_date
+from dewline.functions.times import DAY_SECONDS, HOUR_SECONDS, utc_date
 from dewline.functions.values import gauge_band, whole_bin
 from dewline.operators import metrics
 from dewline.operators.cleaning import latest_reading
@@ -21,9 +21,10 @@ def trend(readings: DataFrame, width: str = "1h", fill_gaps: bool = True) -> Dat
     """Median temperature and humidity over time, by day and by night; the damper series ranks first."""
     interval = Interval.of(width)
     bucketed = readings.withColumn("bucket_start", interval.floor(TIME))
-    series = metrics.aggregate(bucketed, ["bucket_start", "day_night"], **metrics.BOTH_MEDIANS)
+    medians = metrics.both_medians(few_values=0 < interval.seconds <= HOUR_SECONDS)
+    series = metrics.aggregate(bucketed, ["bucket_start", "day_night"], **medians)
     if fill_gaps:
-        series = fill_linear(series, ["day_night"], "bucket_start", list(metrics.BOTH_MEDIANS), interval)
+        series = fill_linear(series, ["day_night"], "bucket_start", list(medians), interval)
     dampness = metrics.aggregate(readings, ["day_night"], dampness=metrics.median(HUMIDITY))
     # There are three labels at most.
     in_order = dampness.agg(F.sort_array(F.collect_list(F.struct(-F.col("dampness"), "day_night"))).alias("labels"))
@@ -49,7 +50,7 @@ def day_night(readings: DataFrame, width: str = "1d") -> DataFrame:
     start = interval.floor(TIME)
     name, bucket = ("bucket_start", start) if interval.seconds % DAY_SECONDS else ("reading_date", utc_date(start))
     bucketed = readings.withColumn(name, bucket)
-    medians = metrics.aggregate(bucketed, [name, "day_night"], median_bin=metrics.median("temp_bin"))
+    medians = metrics.aggregate(bucketed, [name, "day_night"], median_bin=metrics.median("temp_bin", few_values=True))
     return with_rank(medians, [name], "day_night", "median_bin")
 
 
@@ -92,7 +93,7 @@ def year_max(readings: DataFrame) -> DataFrame:
 
 def year_median(readings: DataFrame) -> DataFrame:
     """The median temperature bin of every season in every year."""
-    return _by_year_and_season(readings, "median_bin", metrics.median("temp_bin"))
+    return _by_year_and_season(readings, "median_bin", metrics.median("temp_bin", few_values=True))
 
 
 def year_min(readings: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def ranges_summary(
 def day_view(readings: DataFrame, day: date, width: str = "30m") -> DataFrame:
     """One UTC day in steps of ``width``: count and medians for every sensor."""
     bucketed = ReadingFilter(day=day).apply(readings).withColumn("bucket_start", Interval.of(width).floor(TIME))
-    return metrics.aggregate(bucketed, [SENSOR, "bucket_start"], reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
+    medians = metrics.both_medians(few_values=True)
+    return metrics.aggregate(bucketed, [SENSOR, "bucket_start"], reading_count=metrics.count(), **medians)
 
 
 def season_distributions(
@@ -91,7 +92,7 @@ def auto_trend(
 
     numbers = F.posexplode(F.array(*[width.number(time) for width, time in zip(widths, times)]))
     bucketed = readings.select("*", numbers.alias("range", "bucket")).where("bucket IS NOT NULL")
-    trend = metrics.aggregate(bucketed, ["range", "bucket"], reading_count=metrics.count(), **metrics.BOTH_MEDIANS)
+    trend = metrics.aggregate(bucketed, ["range", "bucket"], reading_count=metrics.count(), **metrics.both_medians())
     starts = [F.when(F.col("range") == no, width.start(F.col("bucket"))) for no, width in enumerate(widths)]
     return trend.select(
         F.get(F.lit(list(ranges)), "range").alias("range_name"),

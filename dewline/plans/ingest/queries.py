@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline.plans.ingest import parsing, reload
 from dewline.schemas import READING_COLUMNS
 from dewline.session import work_folder
-from dewline.sources.archive import load, load_polls
+from dewline.sources.archive import load, load_polls, load_raw
 from dewline.storage.table import Table
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from the topic's messages."""
-    return parsing.message_readings(load(spark, data_dir, "topic_messages")).select("message_id", *READING_COLUMNS)
+    return parsing.message_readings(load_raw(spark, data_dir, "topic_messages")).select("message_id", *READING_COLUMNS)
 
 
 def parse_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed UTC readings from history lines, marking times that a clock change makes doubtful."""
-    readings = parsing.history_readings(load(spark, data_dir, "history_lines"))
+    readings = parsing.history_readings(load_raw(spark, data_dir, "history_lines"))
     return readings.select("line_id", *READING_COLUMNS, "time_rule")
 
 
@@ -28,7 +28,7 @@ def parse_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every skipped message with its reason."""
     table = Table(spark, work_folder(spark, "quarantine"))
-    parsing.quarantine(load(spark, data_dir, "topic_messages"), table, "archive")
+    parsing.quarantine(load_raw(spark, data_dir, "topic_messages"), table, "archive")
     return table.read()
 
 
@@ -36,5 +36,5 @@ def history_reload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the history lines have been merged into it, with each reading's outcome."""
     archive = reload.keyed_archive(spark, work_folder(spark, "keyed-archive"))
     reload.merge_readings(archive, load(spark, data_dir, "readings"), "archive")
-    reload.merge_history(archive, load(spark, data_dir, "history_lines"), "history")
+    reload.merge_history(archive, load_raw(spark, data_dir, "history_lines"), "history")
     return reload.outcomes(archive, "history")

@@ -40,7 +40,7 @@ def agreement(history: DataFrame, live: DataFrame) -> DataFrame:
 
     both = side(history, True).unionByName(side(live, False))
     minutes = (
-        metrics.aggregate(both, [SENSOR, "minute", "is_history"], **metrics.BOTH_MEDIANS)
+        metrics.aggregate(both, [SENSOR, "minute", "is_history"], **metrics.both_medians(few_values=True))
         .groupBy(SENSOR, "minute")
         .agg(
             F.count("*").alias("sides"),
@@ -52,8 +52,8 @@ def agreement(history: DataFrame, live: DataFrame) -> DataFrame:
         minutes.where("sides = 2").withColumn("temperature_gap", F.abs("temperature_difference")),
         [SENSOR],
         matched_minutes=metrics.count(),
-        temperature_bias=metrics.median("temperature_difference"),
-        humidity_bias=metrics.median("humidity_difference"),
+        temperature_bias=metrics.median("temperature_difference", few_values=True),
+        humidity_bias=metrics.median("humidity_difference", few_values=True),
         max_temperature_gap=metrics.maximum("temperature_gap"),
     )
 
@@ -78,7 +78,7 @@ def arrivals(readings: DataFrame, late_after: timedelta = timedelta(hours=1)) ->
         untimed=metrics.count(lag.isNull()),
         late=metrics.count(lag > late_after.total_seconds()),
         early=metrics.count(lag < 0),
-        median_lag=metrics.median("central_lag"),
+        median_lag=metrics.median("central_lag", few_values=True),
         max_lag=metrics.maximum("lag"),
     )
     originals = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.plans.ingest.parsing import history_readings, poll_readings
 from dewline.plans.quality import feeds, sensors
-from dewline.sources.archive import load, load_polls, load_usable
+from dewline.sources.archive import load, load_polls, load_raw, load_usable
 
 
 def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def poll_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_live_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether history files and live polls agree where they overlap."""
-    history = history_readings(load(spark, data_dir, "history_lines"))
+    history = history_readings(load_raw(spark, data_dir, "history_lines"))
     return feeds.agreement(history, poll_readings(load_polls(spark, data_dir)))
 
 

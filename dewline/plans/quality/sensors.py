@@ -89,5 +89,6 @@ def regular_hours(readings: DataFrame, max_missing_hours: int = 24) -> DataFrame
     """Each sensor's hourly medians, with gaps of up to ``max_missing_hours`` bridged by straight lines."""
     hour = Interval.of("1h")
     hours = readings.withColumn("hour_start", hour.floor(TIME))
-    medians = metrics.aggregate(hours, [SENSOR, "hour_start"], **metrics.BOTH_MEDIANS)
-    return fill_linear(medians, [SENSOR], "hour_start", list(metrics.BOTH_MEDIANS), hour, max_missing_hours)
+    medians = metrics.both_medians(few_values=True)
+    observed = metrics.aggregate(hours, [SENSOR, "hour_start"], **medians)
+    return fill_linear(observed, [SENSOR], "hour_start", list(medians), hour, max_missing_hours)

@@ -22,8 +22,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has the statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A reading compresses to a few bytes, so even a small file is worth several tasks.
+    # A reading compresses to a few bytes, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams run the same plans for every batch, with more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

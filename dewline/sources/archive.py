@@ -14,6 +14,8 @@ from dewline.storage.files import Files
 
 REPLAY_BATCHES = 3
 
+_SMALL_FILE_BYTES = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -29,12 +31,28 @@ def load_usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(load(spark, data_dir, "readings"))
 
 
+def load_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of messages, lines or replies that is about to be parsed."""
+    return spread_if_small(load(spark, data_dir, name), table_path(data_dir, name))
+
+
 def load_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's cloud and hub polls together, told apart by ``source``."""
-    api, hub = (load(spark, data_dir, f"{source}_polls").withColumn("source", F.lit(source)) for source in (API, HUB))
+    api, hub = (load_raw(spark, data_dir, f"{name}_polls").withColumn("source", F.lit(name)) for name in (API, HUB))
     return api.unionByName(hub)
 
 
+def spread_if_small(records: DataFrame, path: str) -> DataFrame:
+    """Share out, by their leading id, the records of one small file, which a single task would read.
+
+    Parsing them costs far more than this shuffle. Larger inputs have splits enough and stay as they are.
+    """
+    files = Files(records.sparkSession, path)
+    if files.is_file(path) and files.size(path) < _SMALL_FILE_BYTES:
+        return records.repartition(records.sparkSession.sparkContext.defaultParallelism, records.columns[0])
+    return records
+
+
 def watchable(spark: SparkSession, path: str) -> str:
     """``path`` in a form that a file stream accepts: a single file has to be given as a pattern."""
     folder, _, name = path.rpartition("/")

@@ -23,6 +23,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in order of name, fetched in a single call however many there are."""
         found = self._system.globStatus(self._path(pattern))

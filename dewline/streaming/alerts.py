@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.functions.times import micros, micros_between, utc_date
+from dewline.functions.times import DAY_SECONDS, micros, period_number, utc_date
+from dewline.functions.values import whole_numbers
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
 from dewline.operators.joins import look_up, size_in_bytes
@@ -53,29 +54,34 @@ def limit_alerts(
 
     The table is the job's only state, so no alert is ever closed for good: a late reading extends
     the stored alerts that it touches, or joins two of them. Alerts are filed under the period of
-    their last breach, and only periods with a touched alert are rewritten.
+    their last breach, and only periods with an alert near the batch's dates are rewritten.
     """
     limits = sensor_limits(sensors, room_limits)
     limits_size = size_in_bytes(limits)
     table = Table(readings.sparkSession, path, by_period(utc_date("last_at"), period))
 
-    def joined(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, _KEYS, max_gap, breach_count=F.sum, worst_value=_worst)
-
-    def spans_of(rows: DataFrame) -> DataFrame:
-        folds = {"breach_count": (F.sum, F.lit(1)), "worst_value": (_worst, F.col("value"))}
-        return short_spans(breaches(look_up(rows, limits, SENSOR, size=limits_size)), _KEYS, max_gap, **folds)
-
-    def within_reach(new: DataFrame) -> DataFrame:
-        extent = new.groupBy(*_KEYS).agg(F.min("first_at").alias("new_from"), F.max("last_at").alias("new_until"))
-        distance = F.greatest(micros_between("last_at", "new_from"), micros_between("new_until", "first_at"))
-        # This bound reaches the scan, so a batch of fresh readings skips all old alerts.
-        earliest = new.select(F.timestamp_micros(F.unix_micros(F.min("first_at")) - micros(max_gap))).scalar()
-        recent = table.read().where(F.col("last_at") >= earliest)
-        return recent.join(extent, _KEYS).where(distance <= micros(max_gap)).select(*new.columns)
+    def joined(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_spans(stored.unionByName(new), _KEYS, max_gap, breach_count=F.sum, worst_value=_worst)
 
     def upsert(batch: Batch) -> None:
-        table.merge(spans_of(batch.rows), batch.load, lambda stored, new: joined(stored.unionByName(new)), within_reach)
+        found = breaches(look_up(batch.rows, limits, SENSOR, size=limits_size))
+        spans = short_spans(found, _KEYS, max_gap, breach_count=(F.sum, F.lit(1)), worst_value=(_worst, F.col("value")))
+        table.merge(spans, batch.load, joined, lambda new: _within_reach(table.read(), new, max_gap))
 
     table.create(StructType.fromDDL(ALERT_COLUMNS))
     return LiveView(for_each_batch(usable(readings).select(*READING_COLUMNS), upsert, stream), table)
+
+
+def _within_reach(alerts: DataFrame, spans: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The alerts that come within ``max_gap`` of a date on which one of the short ``spans`` begins or ends."""
+
+    def day(time: str, shift: timedelta = timedelta(0)) -> Column:
+        return period_number(F.timestamp_micros(F.unix_micros(time) + micros(shift)), DAY_SECONDS)
+
+    days = spans.agg(F.array_union(F.collect_set(day("first_at")), F.collect_set(day("last_at")))).first()[0]
+    if not days:
+        return alerts.limit(0)
+    # This bound reaches the scan, so a batch of fresh readings skips all old alerts.
+    recent = F.col("last_at") >= F.timestamp_micros(F.lit(micros(timedelta(days=min(days)) - max_gap)))
+    reach = F.sequence(day("first_at", -max_gap), day("last_at", max_gap))
+    return alerts.where(recent & F.arrays_overlap(reach, whole_numbers(days)))

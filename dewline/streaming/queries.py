@@ -23,6 +23,7 @@ from dewline.streaming.end_to_end import run_all_stages
 from dewline.streaming.runner import StreamSettings, run
 
 _MESSAGE_COLUMNS = ("message_key", "message_value")
+_SEGMENTS_PER_CORE = 4
 
 
 def _polls(data_dir: str, name: str) -> PollFeed:
@@ -98,7 +99,8 @@ def sources_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly season figures, from the raw feeds by way of the topic and the enriched table."""
     folder = work_folder(spark, "all-stages")
     topic, table = FolderTopic(f"{folder}/topic", BULK_SEGMENT_SIZE), EnrichedTable(spark, f"{folder}/table")
-    settings = ConsumerSettings(batch_limit=BULK_SEGMENT_SIZE * spark.sparkContext.defaultParallelism)
+    segments_per_batch = _SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = ConsumerSettings(batch_limit=segments_per_batch * topic.segment_size)
     return run_all_stages(spark, _all_feeds(data_dir), topic, table, f"{folder}/progress", settings)
 
 

@@ -17,11 +17,11 @@ from dewline.plans.climate.seasons import correlation
 from tests.building import at, frame, sorted_tuples, tuples
 
 
-@pytest.mark.parametrize("precounted", [False, True])
-def test_metrics_agree_with_numpy(spark, precounted):
+@pytest.mark.parametrize(("precounted", "few_values"), [(False, False), (False, True), (True, False), (True, True)])
+def test_metrics_agree_with_numpy(spark, precounted, few_values):
     dice = random.Random(4)
     rows = [(dice.choice([None, 1, 1, 2]), dice.choice([None, 3.0, -0.0, dice.gauss(0, 9)])) for _ in range(400)]
-    rows += [(3, 7.0), (4, 1.0), (4, 2.0)]
+    rows += [(3, 7.0), (4, 1.0), (4, 2.0)] + [(5, round(dice.gauss(-20, 0.02), 4)) for _ in range(400)]
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
@@ -35,7 +35,7 @@ def test_metrics_agree_with_numpy(spark, precounted):
         total=metrics.total("value"),
         mean=metrics.mean("value"),
         different=metrics.distinct("value"),
-        **{f"p{rank}": metrics.Percentile("value", rank / 100) for rank in (0, 50, 95, 100)},
+        **{f"p{rank}": metrics.Percentile("value", rank / 100, few_values) for rank in (0, 50, 95, 100)},
     )
     found = {key: figures for key, *figures in tuples(result)}
     assert found.keys() == groups.keys()

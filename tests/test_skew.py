@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.catalog import QUERIES
-from dewline.operators import joins
+from dewline.operators import joins, metrics, running_counts
 from dewline.operators.blocks import BLOCK, TimeBlocks
 from dewline.schemas import SENSOR, TIME
 from dewline.sources.archive import load_usable
@@ -74,6 +74,14 @@ def test_results_do_not_depend_on_where_time_is_cut(spark, awkward_archive, monk
     assert_same_rows(QUERIES[name](spark, awkward_archive), run_sql(awkward_archive, statement(name)))
 
 
+def test_the_median_of_values_that_never_repeat_is_exact_and_sorted_in_many_places(spark):
+    values = spark.range(ROWS).selectExpr("0 AS key", f"20 + id / {ROWS} AS _value", "1L AS _count")
+    running = running_counts.in_ranges(values, ["key"])
+    assert max(largest_share(running, "_range"), largest_share(running, "_lane")) < 0.01
+    ((median,),) = tuples(metrics.aggregate(values.selectExpr("_value AS x"), [], median=metrics.median("x")))
+    assert median == pytest.approx(20 + (ROWS - 1) / 2 / ROWS, abs=1e-12)
+
+
 def test_entries_are_measured_with_their_text(spark):
     entries = frame(spark, [(1, "é" * 1_000), (2, None)], "key bigint, note string")
     assert 2_000 < joins.size_in_bytes(entries) < 2_100

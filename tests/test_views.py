@@ -72,6 +72,17 @@ def test_a_late_breach_joins_two_alerts_that_were_stored_under_different_days(sp
     assert alerts_after(reading(1, late, 17.9)) == [(1, "cold", first, last, 3, 16.0)]
 
 
+def test_late_and_fresh_breaches_in_one_batch_leave_the_months_between_alone(spark, tmp_path, target):
+    sensors = frame(spark, [(1, 1, "home", None)], "sensors")
+    limits = frame(spark, [("home", 25.0, None, None, None)], "room_limits")
+    inbox = Inbox(spark, tmp_path / "inbox", "readings")
+    inbox.deliver(*[[reading(1, f"2024-0{month}-10") for month in months] for months in ([1, 2, 3], [1, 4])])
+    view = limit_alerts(inbox.stream(), sensors, limits, *target)
+    assert view.final().count() == 4
+    last_write = view.table.read_load(view.table.commits()[-1].load)
+    assert sorted_tuples(last_write, "first_at", "breach_count") == [(at("2024-01-10"), 2), (at("2024-04-10"), 1)]
+
+
 def test_a_late_reading_rewrites_only_its_own_period(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "inbox", "readings")
     inbox.deliver([reading(1, "2023-05-01"), reading(1, "2024-05-01")], [reading(1, "2023-05-01T00:59")])
