@@ -93,7 +93,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 @command("backfill", options.HISTORY, options.TABLE, options.ENRICHMENT)
 def backfill_history(spark: SparkSession, args: Namespace) -> None:
-    """Load history files straight into the enriched table."""
+    """Load the history files that it lacks straight into the enriched table."""
     table = EnrichedTable(spark, args.table)
     backfill(spark, options.history_of(args), table, args.bin_size, args.time_zone, options.location_of(args))
 

@@ -3,8 +3,9 @@
 Time bounds are constants by the time a query is planned, so they reach the Parquet scan.
 """
 
+import operator
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,17 @@ from dewline.schemas import DAY_NIGHT_LABELS, SEASONS, TIME
 
 TODAY = "today"
 
+_RECENT = timedelta(days=2)
+
 
 def resolve_anchor(readings: DataFrame, anchor: datetime | None = None) -> Column:
     """The instant at which relative ranges end: ``anchor``, or else the latest reading's time."""
     if anchor is not None:
         return instant(anchor)
-    latest = readings.agg(F.unix_micros(F.max(TIME))).first()[0]
+    # While sensors report, the latest reading is found among the recent files without reading the rest.
+    for candidates in (between_times(readings, instant(datetime.now(UTC) - _RECENT)), readings):
+        if (latest := candidates.agg(F.unix_micros(F.max(TIME))).first()[0]) is not None:
+            break
     return F.timestamp_micros(F.lit(latest).cast("bigint"))
 
 
@@ -35,16 +41,17 @@ def in_range(name: str, anchor: Column) -> Column:
     return (moment >= start if name == TODAY else moment > start) & (moment <= anchor)
 
 
-def between_times(readings: DataFrame, first: Column, last: Column) -> DataFrame:
-    """The readings from ``first`` to ``last`` inclusive.
+def between_times(readings: DataFrame, first: Column, last: Column | None = None) -> DataFrame:
+    """The readings from ``first`` on, up to and including any ``last``.
 
     The range is restated on ``year`` and ``month`` where present, so a stored table skips whole folders.
     """
-    kept = readings.where(F.col(TIME).between(first, last))
-    if not {"year", "month"} <= set(readings.columns):
-        return kept
-    low, high = (F.year(utc_date(end)) * 12 + F.month(utc_date(end)) for end in (first, last))
-    return kept.where((F.col("year") * 12 + F.col("month")).between(low, high))
+    for holds, end in [(operator.ge, first)] + ([] if last is None else [(operator.le, last)]):
+        readings = readings.where(holds(F.col(TIME), end))
+        if {"year", "month"} <= set(readings.columns):
+            end_month = F.year(utc_date(end)) * 12 + F.month(utc_date(end))
+            readings = readings.where(holds(F.col("year") * 12 + F.col("month"), end_month))
+    return readings
 
 
 @dataclass(frozen=True)

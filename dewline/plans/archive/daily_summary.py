@@ -84,7 +84,8 @@ def catch_up(table: Table, readings: DataFrame, load_length: str = "1y") -> list
     loads = loads_of(readings, load_length)
     if not loads:
         table.create(daily_figures(readings).schema)
-    return [load.name for load in loads if apply_load(table, readings, load)]
+    done = {commit.load for commit in table.commits()}
+    return [load.name for load in loads if load.name not in done and apply_load(table, readings, load)]
 
 
 def _with_days_replaced(stored: DataFrame, days: DataFrame) -> DataFrame:

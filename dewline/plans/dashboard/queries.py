@@ -18,7 +18,7 @@ EXAMPLE_EXPORT = resources.files(__package__) / "fleet_overview.ndjson"
 
 
 def _binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with every label but day or night, the only one that costs a join."""
+    """Readings with every label but day or night, the only one that costs time even where it isn't used."""
     return with_calendar(with_temp_bin(load_usable(spark, data_dir)))
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import json
+import logging
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from dewline.schemas import (
 from dewline.storage.enriched import RECORD_ID
 from dewline.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 _RENAMED = {TIME: TIME_MEMBER, TEMPERATURE: TEMPERATURE_MEMBER, HUMIDITY: HUMIDITY_MEMBER}
 
 FIELD_OF_COLUMN = {column: _RENAMED.get(column, column) for column in ENRICHED_TYPES}
@@ -81,6 +84,7 @@ class ElasticsearchIndex:
     password: str = field(default="", repr=False)
     shards: int = 5
     replicas: int = 1
+    connector: str = "es"
 
     def prepare(self, bin_size: int) -> None:
         """Create the index with its mapping if it is missing."""
@@ -94,7 +98,9 @@ class ElasticsearchIndex:
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Index enriched readings. A repeated load overwrites its own documents."""
-        self.documents(rows, load).write.format("es").options(**self.writer_options()).mode("append").save()
+        self.documents(rows, load).write.format(self.connector).options(**self.writer_options()).mode("append").save()
+        if left_out := rows.where(~has_finite_values()).count():
+            log.warning("%d readings of load %s have no finite values and were not indexed", left_out, load)
         return True
 
     def documents(self, rows: DataFrame, load: str) -> DataFrame:

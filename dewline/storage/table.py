@@ -70,6 +70,8 @@ class Table:
         compression: str | None = None,
         retention: timedelta = timedelta(hours=1),
     ) -> None:
+        if set(path) & set("*?[]{}"):
+            raise ValueError(f"Spark would take this table's path for a pattern: {path}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = Files(spark, self.path)

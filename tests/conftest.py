@@ -33,6 +33,11 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tiny_archive(sample_tables) -> str:
+    return str(sample_tables / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_archive(sample_tables) -> str:
     return str(sample_tables / "sf0.01")

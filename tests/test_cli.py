@@ -10,6 +10,14 @@ from dewline.storage.table import Table
 from tests.building import reading, sorted_tuples, write_archive, write_file
 
 
+@pytest.fixture(scope="module", autouse=True)
+def in_the_tests_session(spark):
+    """The commands would otherwise apply their own defaults, such as UTC, to the session of all tests."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("dewline.cli.build_session", lambda master: spark)
+        yield
+
+
 @pytest.fixture(scope="module")
 def home(tmp_path_factory):
     """A folder with one sensor's feeds and a tiny archive."""

@@ -1,6 +1,6 @@
 """The filter bar, the panels' settings and the refresh of all panels."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,6 +44,12 @@ def test_filters(stored, selection, kept):
     assert [sensor for (sensor,) in sorted_tuples(selection.apply(stored), "sensor_id")] == kept
 
 
+def test_the_range_of_a_live_table_ends_at_its_latest_reading_even_if_that_clock_runs_fast(spark):
+    rows = [reading(hours, datetime.now(UTC) + timedelta(hours=hours)) for hours in (-500, -100, 0, 30)]
+    kept = ReadingFilter(last="7d").apply(with_labels(frame(spark, rows, "readings")))
+    assert sorted_tuples(kept, "sensor_id") == [(-100,), (0,), (30,)]
+
+
 @pytest.mark.parametrize("settings", [{"last": "lately"}, {"seasons": ("Winter",)}, {"day_night": "dusk"}])
 def test_a_filter_that_could_never_match_is_refused(settings):
     with pytest.raises(ValueError):

@@ -22,6 +22,11 @@ READINGS_WITH_ROOMS = completed("""-- uses: labelled_readings
     FROM labelled_readings LEFT JOIN sensors USING (sensor_id)""")
 
 
+@pytest.fixture(params=["awkward_archive", "large_archive"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def readings_of(data_dir: str) -> pd.DataFrame:
     return run_sql(data_dir, READINGS_WITH_ROOMS).to_pandas()
 
@@ -41,9 +46,7 @@ def clipped(values: np.ndarray) -> tuple:
     return passes, len(kept), len(values) - len(kept), kept.min(), kept.mean(), kept.max()
 
 
-@pytest.mark.parametrize("archive", ["awkward_archive", "small_archive"])
-def test_clipping(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def test_clipping(spark, data_dir):
     groups = readings_of(data_dir).groupby(["sensor_id", "season"]).temperature
     found = by_key(QUERIES["clipped_sensor_baseline"](spark, data_dir), 2)
     assert {key: clipped(values.to_numpy()) for key, values in groups} == found
@@ -56,15 +59,15 @@ def test_groups_with_too_many_values_for_a_row_are_clipped_alike(spark):
     assert {(sensor, "Inverno"): clipped(values) for sensor, values in groups.items()} == found
 
 
-def test_fleet_levels_minimise_the_squared_errors(spark, large_archive):
-    outdoor = readings_of(large_archive).query("room_kind == 'outdoor'")
+def test_fleet_levels_minimise_the_squared_errors(spark, data_dir):
+    outdoor = readings_of(data_dir).query("room_kind == 'outdoor'")
     cells = outdoor.groupby(["month_start", "sensor_id"], as_index=False).temperature.mean()
     months, sensors = (pd.get_dummies(cells[name]).to_numpy(float) for name in ("month_start", "sensor_id"))
     offsets_sum_to_zero = np.r_[np.zeros(months.shape[1]), np.ones(sensors.shape[1])]
     solution = np.linalg.lstsq(np.vstack([np.c_[months, sensors], offsets_sum_to_zero]), np.r_[cells.temperature, 0])[0]
     by_month = zip(cells.groupby("month_start").temperature, solution)
     expected = {(month,): (len(means), means.mean(), level) for (month, means), level in by_month}
-    assert expected == by_key(QUERIES["fleet_monthly_level"](spark, large_archive), 1)
+    assert expected == by_key(QUERIES["fleet_monthly_level"](spark, data_dir), 1)
 
 
 def test_offsets_average_zero_within_each_group_of_linked_sensors(spark):
@@ -80,16 +83,16 @@ def test_offsets_average_zero_within_each_group_of_linked_sensors(spark):
     assert dict(tuples(found, F.month("month_start"), "adjusted_level")) == pytest.approx(levels)
 
 
-def test_cycles_and_trend(spark, large_archive):
+def test_cycles_and_trend(spark, data_dir):
     expected = {}
-    for sensor, rows in readings_of(large_archive).groupby("sensor_id"):
+    for sensor, rows in readings_of(data_dir).groupby("sensor_id"):
         days = ((rows.measured_at - pd.Timestamp("2023-01-01")) / pd.Timedelta(days=1)).to_numpy()
         if np.ptp(days) >= 365 and rows.measured_at.dt.month.nunique() >= 6 and rows.hour.nunique() >= 12:
             waves = [wave(2 * np.pi * days / period) for period in (365.25, 1) for wave in (np.sin, np.cos)]
             fit, (squares,), *_ = np.linalg.lstsq(np.column_stack([days**0, days / 365.25, *waves]), rows.temperature)
             amplitudes = np.hypot(*fit[2:4]), np.hypot(*fit[4:])
             expected[(sensor,)] = (len(rows), *fit[:2], *amplitudes, np.sqrt(squares / len(rows)))
-    assert expected == by_key(QUERIES["seasonal_model_fit"](spark, large_archive), 1)
+    assert expected == by_key(QUERIES["seasonal_model_fit"](spark, data_dir), 1)
 
 
 def test_a_sensor_that_always_reports_at_the_same_hour_has_no_daily_cycle_to_fit(spark):
@@ -97,9 +100,11 @@ def test_a_sensor_that_always_reports_at_the_same_hour_has_no_daily_cycle_to_fit
     assert cycles.cycles_and_trend(frame(spark, rows, "readings"), min_hours=1).isEmpty()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_clusters_are_tight_and_settled(spark, sample_tables, tmp_path, scale):
-    data_dir, centres = str(sample_tables / scale), Table(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    "data_dir", ["awkward_archive", "tiny_archive", "small_archive", "large_archive"], indirect=True
+)
+def test_clusters_are_tight_and_settled(spark, data_dir, tmp_path):
+    centres = Table(spark, str(tmp_path))
     found = day_shapes.cluster_days(load_usable(spark, data_dir), centres).toArrow().to_pandas()
     found = found.set_index(["sensor_id", "reading_date"]).sort_index()
     days = complete_days_of(data_dir)
@@ -127,16 +132,21 @@ def test_there_are_as_many_clusters_as_the_shapes_allow(spark, tmp_path, slopes,
     assert set(tuples(found, "cluster_no", F.round("distance", 6))) == {(number, 0) for number in range(clusters)}
 
 
-def test_the_forecast_beats_repeating_the_previous_day(spark, large_archive):
-    result = forecast.forecast_next_day(load_usable(spark, large_archive))
-    means = complete_days_of(large_archive).mean(axis=1).to_dict()
+def test_every_held_out_day_after_a_complete_one_has_a_forecast(spark, data_dir):
+    predictions = QUERIES["next_day_forecast"](spark, data_dir)
+    means = complete_days_of(data_dir).mean(axis=1).to_dict()
     expected = {
         (sensor, day): (mean, means[sensor, day - timedelta(days=1)])
         for (sensor, day), mean in means.items()
         if day.year >= 2024 and (sensor, day - timedelta(days=1)) in means
     }
-    assert expected == by_key(result.predictions.drop("predicted_mean"), 2)
+    assert expected == by_key(predictions.drop("predicted_mean"), 2)
+    assert np.isfinite(tuples(predictions, "predicted_mean")).all()
 
+
+@pytest.mark.parametrize("data_dir", ["small_archive", "large_archive"], indirect=True)
+def test_the_forecast_beats_repeating_the_previous_day(spark, data_dir):
+    result = forecast.forecast_next_day(load_usable(spark, data_dir))
     actual, previous, predicted = np.array([row[2:] for row in tuples(result.predictions)]).T
     assert result.error == pytest.approx(abs(predicted - actual).mean())
     assert result.error < result.persistence_error == pytest.approx(abs(previous - actual).mean())
@@ -153,11 +163,8 @@ def test_a_forecast_ignores_everything_from_its_own_date_on(spark, small_archive
     assert_same_rows(after.drop("actual_mean").where(until_cut), before.where(until_cut))
 
 
-@pytest.mark.parametrize("archive", ["small_archive", "large_archive"])
-def test_rain_is_recognised_on_held_out_days(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
-    tables = [load(spark, data_dir, name) for name in ("sensors", "rain_notes")]
-    result = rain.estimate_rain(load_usable(spark, data_dir), *tables)
+def test_every_held_out_site_day_is_scored_beside_its_last_note(spark, data_dir):
+    predictions = QUERIES["rain_day_classifier"](spark, data_dir)
     site_days = completed("""-- uses: usable_readings
         SELECT site_id, reading_date, count(*) AS reading_count,
                (SELECT arg_max(rained, note_id) FROM rain_notes AS note
@@ -165,8 +172,13 @@ def test_rain_is_recognised_on_held_out_days(spark, request, archive):
         FROM usable_readings JOIN sensors USING (sensor_id)
         WHERE room_kind = 'outdoor' AND site_id IS NOT NULL AND year(reading_date) >= 2024
         GROUP BY site_id, reading_date""")
-    assert_same_rows(result.predictions.drop("rain_probability"), run_sql(data_dir, site_days))
+    assert_same_rows(predictions.drop("rain_probability"), run_sql(data_dir, site_days))
+
 
+@pytest.mark.parametrize("data_dir", ["small_archive", "large_archive"], indirect=True)
+def test_rain_is_recognised_on_held_out_days(spark, data_dir):
+    tables = [load(spark, data_dir, name) for name in ("sensors", "rain_notes")]
+    result = rain.estimate_rain(load_usable(spark, data_dir), *tables)
     scored = tuples(result.predictions, "noted_rain", "rain_probability")
     wet, dry = (np.array([chance for noted, chance in scored if noted is label]) for label in (True, False))
     area = (np.sign(wet[:, None] - dry).mean() + 1) / 2

@@ -147,6 +147,8 @@ def test_another_layout_or_an_unfit_name_is_refused(spark, monthly, rows):
         Table(spark, monthly().path).append(rows(), "flat")
     with pytest.raises(ValueError, match="name"):
         monthly().append(rows(), "../outside")
+    with pytest.raises(ValueError, match="pattern"):
+        Table(spark, monthly().path + "[1]")
     with pytest.raises(FileNotFoundError):
         Table.open(spark, monthly().path + "-missing")
 

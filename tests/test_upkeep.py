@@ -49,13 +49,33 @@ def test_a_backfill_gives_the_same_readings_as_the_way_through_the_topic(spark,
     loaded, streamed = (EnrichedTable(spark, str(tmp_path / name)) for name in ("loaded", "streamed"))
 
     skipped = len(lines) - run_sql(awkward_archive, statement("parse_history")).num_rows
-    assert backfill(spark, history, loaded) == BackfillReport(len(lines), skipped, stored_now=True)
-    assert backfill(spark, history, loaded) == BackfillReport(len(lines), skipped, stored_now=False)
+    assert backfill(spark, history, loaded) == BackfillReport(1, len(lines), skipped)
+    assert backfill(spark, history, loaded) == BackfillReport(0, 0, 0)
 
     run_all_stages(spark, Feeds(history), FolderTopic(str(tmp_path / "topic")), streamed, str(tmp_path / "progress"))
     assert_same_rows(loaded.read().drop(RECORD_ID), streamed.read().drop(RECORD_ID))
 
 
+def test_a_backfill_loads_each_file_once_although_it_stops_and_files_are_added(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise SystemExit
+
+    history, table = HistoryFeed(str(tmp_path / "csv")), EnrichedTable(spark, str(tmp_path / "table"))
+    paths = [tmp_path / f"csv/meter-{sensor}/log.csv" for sensor in (1, 2, 3)]
+    text = "2024-01-10 19:20,1,2\n" * 2
+    write_file(paths[0], text)
+    backfill(spark, history, table)
+
+    write_file(paths[1], text)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(table, "append", stop)
+        backfill(spark, history, table)
+
+    write_file(paths[2], text)
+    assert backfill(spark, history, table) == BackfillReport(files=2, lines=4, skipped=0)
+    assert sorted_tuples(table.read().groupBy("sensor_id").count()) == [(1, 2), (2, 2), (3, 2)]
+
+
 def test_reloading_history_adds_and_corrects_but_never_doubles(spark, tmp_path, next_write_fails):
     archive = reload.keyed_archive(spark, str(tmp_path))
     stored = [reading(1, f"2024-01-10T18:2{minute}") for minute in range(3)]
@@ -167,10 +187,12 @@ def test_a_search_index_is_created_only_if_it_is_missing(monkeypatch):
     assert "made-up" not in repr(index)
 
 
-def test_a_repeated_load_sends_documents_under_the_same_ids(spark):
+def test_documents_have_repeatable_ids_and_rows_left_out_are_reported(spark, caplog):
     readings = frame(spark, [reading(7, "2024-01-10"), reading(8, "2024-01-10", math.nan)], "readings")
     enriched = enrich(readings.withColumn(RECORD_ID, readings["sensor_id"]), keep=[RECORD_ID])
-    index = ElasticsearchIndex("readings")
+    index = ElasticsearchIndex("readings", connector="noop")
     documents = index.documents(enriched, "stream@3")
     assert tuples(documents, index.writer_options()["es.mapping.id"]) == [("stream@3:7",)]
     assert not {TEMPERATURE, HUMIDITY} & set(documents.columns)
+    index.append(enriched, "stream@3")
+    assert caplog.records[-1].args == (1, "stream@3")
