@@ -34,7 +34,7 @@ def cluster_days(
     if not days.isEmpty():
         features = VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features").transform(days)
         # The default solver fails where there are fewer different shapes than clusters.
-        model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.05, solver="row").fit(features)
+        model = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.01, solver="row").fit(features)
         centres, means = _settle(days, [c.tolist() for c in model.clusterCenters()], clusters, unsettled_share)
 
     members = _with_nearest(days, centres, "cluster_no")
