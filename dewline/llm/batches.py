@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 import dewline
@@ -30,6 +31,16 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function of this package, which may be a ``partial``. Groups must be of bounded size."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    expose_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Batches:
     """Slices that hold at most ``limit`` bytes of a text or binary column, apart from their last row."""
     for batch in batches:
@@ -86,3 +97,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     coded = flat.filter(filled).dictionary_encode()
     counts = np.diff(offsets_of(filled)[pieces.offsets.to_numpy()])
     return coded.dictionary, coded.indices.to_numpy(), counts
+
+
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_bounds(values)[:-1]]

@@ -3,13 +3,19 @@
 Each query runs an operator over a whole table and reports on its output in counts and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.llm import settings
+from dewline.llm.identifiers import KINDS
+from dewline.llm.lines import deduplicate_lines
 from dewline.llm.mixing import mix_sources
+from dewline.llm.near_duplicates import group_near_duplicates
+from dewline.llm.neighbours.descent import build_graph
+from dewline.llm.neighbours.search import nearest_neighbours
 from dewline.llm.packing import pack
 from dewline.llm.quality import judge_documents
+from dewline.llm.sanitise import sanitise
 from dewline.llm.token_files import read_tokens, write_tokens
 from dewline.llm.tokens import ID, tokenise
 from dewline.llm.urls import judge_urls
@@ -32,6 +38,30 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many identifiers of each kind it has, and the spans of those and of revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.length("text").cast("bigint").alias("sanitised_chars"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest of every row whose id is divisible by 20."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences, and give every piece's place and the checksum of its ids there."""
     examples = tokenise(load(spark, data_dir, "documents"), settings.vocabulary(settings.PACKED_END_ID))
@@ -47,6 +77,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("document.page_id", "host", "path", "rule", "verdict", "score", "probability")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that come earlier in the corpus, exactly or nearly."""
+    result = deduplicate_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return result.select("document.doc_id", "text", "n_lines", n_removed)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals and verdict. Its source stands for its host."""
     judged = judge_documents(load(spark, data_dir, "documents"), carry=["doc_id"])
@@ -54,6 +91,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("document.doc_id", *signals, "base_failed", "kept", "failed", "host_failure_rate")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    groups = group_near_duplicates(load(spark, data_dir, "documents"), settings.CLOSE_COPIES)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept", "group_size")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     usage = mix_sources(load(spark, data_dir, "documents"), settings.MIX, carry=["doc_id", "source"]).usage()

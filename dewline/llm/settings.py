@@ -2,6 +2,7 @@
 
 import os
 
+from dewline.llm.chosen_path import Similarity
 from dewline.llm.mixing import Recipe
 from dewline.llm.packing import Limits
 from dewline.llm.tokens import Vocabulary
@@ -14,6 +15,8 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+CLOSE_COPIES = Similarity(words=3, threshold=0.85)
+
 MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 # Plain documents bear loss on every token and may be cut anywhere.

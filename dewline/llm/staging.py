@@ -3,11 +3,11 @@
 from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from dewline.operators.joins import look_up, size_in_bytes
+from dewline.operators.joins import look_up
 from dewline.session import work_folder
 from dewline.storage.files import Files
 
@@ -20,7 +20,7 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1000",
 }
 
-_FIELD_BYTES = 8
+_SLOT_BYTES = 8
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -57,17 +57,19 @@ class Scratch:
 
 
 def attach(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join stored ``entries``, unique by ``key``: broadcast if they measure small enough, else salted.
-
-    Besides flat columns, the entries may have arrays of numbers or of structs of numbers.
-    """
-    arrays = [field for field in entries.schema if isinstance(field.dataType, ArrayType)]
-    size = size_in_bytes(entries.drop(*[field.name for field in arrays]))
-    for field in arrays:
-        element = field.dataType.elementType
-        fields = len(element) + 2 if isinstance(element, StructType) else 1
-        size += _FIELD_BYTES * (entries.agg(F.sum(F.array_size(field.name) * fields + 3)).first()[0] or 0)
-    return look_up(rows, entries, key, how, size)
+    """Join stored ``entries``, unique by ``key``: broadcast if they measure small enough, else with hot keys salted."""
+    size = entries.agg(F.sum(_bytes(F.struct("*"), entries.schema))).first()[0]
+    return look_up(rows, entries, key, how, size or 0)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a join's table."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, 3 * slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+    return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else slot
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
