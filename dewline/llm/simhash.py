@@ -8,28 +8,32 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 64
+BITS = 60
 
 # A key has this many more bits than it takes to number the fingerprints, so that few share one by chance.
-_SPARE_KEY_BITS = 4
+_SPARE_KEY_BITS = 6
 
 
-def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
+def fingerprints(rows: DataFrame, keys: Sequence[str], features: Column, most_features: int) -> DataFrame:
     """``keys``, which identify a row, and its ``fingerprint``. Rows with no features are left out.
 
-    Each bit is the majority of that bit in the hashes of the row's distinct features. One 64-bit
-    sum counts two bit positions, in its two halves.
+    Each bit is the majority of that bit in the hashes of the row's distinct features. One sum holds
+    several such counters side by side, each just wide enough for ``most_features``. That bound
+    changes the cost and not the fingerprint.
     """
-    half = BITS // 2
+    width = next(width for width in range(most_features.bit_length(), BITS + 1) if not BITS % width)
+    counters = range(0, BITS, width)
     each = rows.select(*keys, F.explode_outer(F.array_distinct(features)).alias("feature"))
     hashed = each.where(F.col("feature").isNotNull()).select(*keys, F.xxhash64("feature").alias("hash"))
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 + (1 << half))) for bit in range(half)]
+    ones = sum(1 << counter for counter in counters)
+    sums = [F.sum(F.shiftright("hash", shift).bitwiseAND(ones)) for shift in reversed(range(width))]
     counted = hashed.groupBy(*keys).agg(F.count("*").alias("features"), F.array(*sums).alias("sums"))
 
+    # Adding this to every counter sets the top bit of exactly those that are above half.
+    head_start = ((1 << (width - 1)) - 1 - F.shiftright("features", 1)) * ones
+
     def shift_in(fingerprint: Column, counts: Column) -> Column:
-        halves = counts.bitwiseAND((1 << half) - 1), F.shiftrightunsigned(counts, half)
-        low, high = ((2 * count > F.col("features")).cast("bigint") for count in halves)
-        return F.shiftleft(fingerprint, 2).bitwiseOR(2 * high + low)
+        return F.shiftleft(fingerprint, 1).bitwiseOR(F.shiftright(counts + head_start, width - 1).bitwiseAND(ones))
 
     return counted.select(*keys, F.aggregate("sums", F.lit(0).cast("bigint"), shift_in).alias("fingerprint"))
 
@@ -55,8 +59,4 @@ def block_masks(max_distance: int, count: int) -> list[int]:
 
 def block_keys(fingerprint: Column, masks: Sequence[int]) -> Column:
     """A key per mask. The bits outside it are set, so that different masks rarely give the same key."""
-    return F.array(*[fingerprint.bitwiseOR(_signed(~mask)) for mask in masks])
-
-
-def _signed(bits: int) -> int:
-    return (bits + 2 ** (BITS - 1)) % 2**BITS - 2 ** (BITS - 1)
+    return F.array(*[fingerprint.bitwiseOR(~mask) for mask in masks])

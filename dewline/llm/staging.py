@@ -20,7 +20,9 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "1000",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLOT_BYTES = 8
+_HASH_TABLE_FACTOR = 2
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -59,11 +61,11 @@ class Scratch:
 def attach(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join stored ``entries``, unique by ``key``: broadcast if they measure small enough, else with hot keys salted."""
     size = entries.agg(F.sum(_bytes(F.struct("*"), entries.schema))).first()[0]
-    return look_up(rows, entries, key, how, size or 0)
+    return look_up(rows, entries, key, how, _HASH_TABLE_FACTOR * (size or 0))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
-    """About how much memory a value takes in a join's table."""
+    """About how much memory a value takes in a row."""
     slot = F.lit(_SLOT_BYTES).cast("bigint")
     if isinstance(kind, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
@@ -73,5 +75,12 @@ def _bytes(value: Column, kind: DataType) -> Column:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Once a table is written, the shuffles behind it are of no more use, so Spark is told to free their disk."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
