@@ -92,7 +92,8 @@ class Crowds:
             F.ceil("weight").alias("tile_columns"),
         )
         buckets = scratch.write(buckets)
-        return cls(buckets, attach(rooted, buckets, "bucket").withColumn("outside", F.col("root") != F.col("main_root")))
+        placed = attach(rooted, buckets, "bucket")
+        return cls(buckets, placed.withColumn("outside", F.col("root") != F.col("main_root")))
 
     @property
     def outsiders(self) -> DataFrame:
@@ -102,7 +103,7 @@ class Crowds:
         return self.buckets.agg(F.sum("open_pairs")).first()[0] or 0
 
     def tiles(self) -> tuple[DataFrame, DataFrame]:
-        """The outsiders, and all members, repeated so that each of the first meets each of the second in one ``tile``."""
+        """The outsiders and all members, repeated so that every outsider meets every member in one ``tile``."""
 
         def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
             repeated = rows.withColumn(own, F.pmod(F.xxhash64("node"), own) + 1)

@@ -92,7 +92,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     )
     parted = _with_part(rows, template, part_bytes).withColumn("unit", F.concat_ws(":", "conversation", "part"))
     ordered = parted.repartition("unit").sortWithinPartitions("unit", *_TURN_ORDER)
-    return map_batches(ordered.select("unit", "conv_id", "part", "role", "text"), partial(_format, template), _FORMATTED)
+    slim = ordered.select("unit", "conv_id", "part", "role", "text")
+    return map_batches(slim, partial(_format, template), _FORMATTED)
 
 
 def _with_part(rows: DataFrame, template: Template, part_bytes: int) -> DataFrame:
@@ -126,7 +127,8 @@ def _format(template: Template, batches: Batches) -> Batches:
 
 def _assemble(template: Template, turns: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
     """Format the units whose turns lie between consecutive ``bounds``."""
-    start, role_end, end = (pa.repeat(mark, len(turns)) for mark in (template.turn_start, template.role_end, template.turn_end))
+    marks = template.turn_start, template.role_end, template.turn_end
+    start, role_end, end = (pa.repeat(mark, len(turns)) for mark in marks)
     segments = [start, template.escaped(turns["role"]), role_end, template.escaped(turns["text"]), end]
     sources, lengths = zip(*map(bytes_of, segments))
     offsets = offsets_of(np.column_stack(lengths).ravel())

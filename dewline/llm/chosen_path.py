@@ -88,7 +88,8 @@ def leaves(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFra
         if depth == len(_STRIDES) or crowded.isEmpty():
             break
         found.append(members.where(F.col("bucket_size") <= SMALL_BUCKET))
-        growing = attach(sets, scratch.write(crowded.groupBy("node").agg(F.collect_list("bucket").alias("paths"))), "node")
+        open_paths = scratch.write(crowded.groupBy("node").agg(F.collect_list("bucket").alias("paths")))
+        growing = attach(sets, open_paths, "node")
     return reduce(DataFrame.unionByName, found, members)
 
 

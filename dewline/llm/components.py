@@ -18,10 +18,11 @@ def find_roots(links: DataFrame, scratch: Scratch, known: DataFrame | None = Non
     """
     roots, edges = known, scratch.write(_contracted(links, known))
     while not edges.isEmpty():
-        trees = _flattened(scratch.write(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))), scratch)
+        parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        trees = _flattened(scratch.write(parents), scratch)
         roots = trees if roots is None else scratch.write(with_root(roots, trees, "root").unionByName(trees))
         edges = scratch.write(_contracted(edges, trees))
-    return edges.toDF("node", "root") if roots is None else roots
+    return edges.toDF("node", "root") if roots is None else roots.select("node", "root")
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str = "node", name: str = "root") -> DataFrame:

@@ -62,7 +62,7 @@ class Mix:
         return served.orderBy("end").select("document.*")
 
     def usage(self) -> DataFrame:
-        """Per input row: ``document``, ``size``, its source's ``source_size`` and ``target``, and the size ``taken``."""
+        """Per input row: ``document``, ``size``, its source's ``source_size`` and ``target``, and what is ``taken``."""
         targets = self.targets.select("queue", "source_size", "target")
         joined = attach(self.rows, targets, "queue").join(self._served(), "row", "left")
         taken = F.col("size") * F.zeroifnull(F.array_size("ends"))

@@ -37,7 +37,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     result. Other columns are ignored.
     """
     texts = docs.select(documents.doc_id(), documents.document_key(), documents.text())
-    sketched = map_batches(texts, partial(sketch_texts, similarity.words), f"doc_id bigint, key string, {SKETCH_COLUMNS}")
+    columns = f"doc_id bigint, key string, {SKETCH_COLUMNS}"
+    sketched = map_batches(texts, partial(sketch_texts, similarity.words), columns)
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         rows = scratch.write(sketched.withColumn("node", F.monotonically_increasing_id()))
         copies = _copies(rows, scratch)

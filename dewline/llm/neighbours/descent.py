@@ -39,7 +39,7 @@ _PAIRS_PER_STEP = 2**20
 
 @dataclass(frozen=True)
 class Graph:
-    """A stored index: ``rows`` (vec_id, vector), their distinct ``nodes`` (node, vector) and ``links`` (node, members)."""
+    """A stored index: ``rows`` (vec_id, vector), distinct ``nodes`` (node, vector) and ``links`` (node, members)."""
 
     rows: DataFrame
     nodes: DataFrame
@@ -107,7 +107,8 @@ def _random_circles(nodes: DataFrame, count: int, blocks: int) -> DataFrame:
     """The start: every node is in two random circles, which ties all of them together."""
     circles = max(1, math.ceil(count / _FIRST_CIRCLE))
     drawn = F.array(*[F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(circles)) + draw * circles for draw in range(2)])
-    members = nodes.select("node", F.explode(drawn).alias("circle")).groupBy("circle").agg(F.collect_list("node").alias("members"))
+    places = nodes.select("node", F.explode(drawn).alias("circle"))
+    members = places.groupBy("circle").agg(F.collect_list("node").alias("members"))
     all_fresh = F.array_repeat(F.lit(True), F.size("members"))
     return members.select((F.col("circle") % blocks).alias("block"), "members", all_fresh.alias("fresh"))
 
@@ -146,7 +147,8 @@ def _improved(known: DataFrame, circles: DataFrame, compact: DataFrame, degree:
 def _compare_members(degree: int, circles: pa.Table, vectors: pa.Table) -> pa.Table:
     """For one block's circles: each member's best offers from the other members."""
     vectors = vectors.sort_by("node").combine_chunks().to_batches()[0]
-    nodes, norms, bars = vectors["node"].to_numpy(), vectors["norm"].to_numpy(), vectors["bar"].fill_null(-np.inf).to_numpy()
+    nodes, norms = vectors["node"].to_numpy(), vectors["norm"].to_numpy()
+    bars = vectors["bar"].fill_null(-np.inf).to_numpy()
     directions = bytes_of(vectors["direction"])[0].view(np.float16).reshape(len(nodes), -1).astype(np.float32)
 
     listed, sizes = flat(circles["members"])
@@ -182,7 +184,8 @@ def _keep_best(degree: int, rows: pa.Table) -> pa.Table:
     (neighbours, sizes), (scores, _), (fresh, _) = (flat(rows[name]) for name in ("neighbours", "scores", "fresh"))
     nodes = np.repeat(rows["node"].to_numpy(), sizes)
     stale_first = np.argsort(fresh, kind="stable")
-    best = stale_first[best_per_owner(nodes[stale_first] - nodes.min(), neighbours[stale_first], scores[stale_first], degree)]
+    entries = (values[stale_first] for values in (nodes - nodes.min(), neighbours, scores))
+    best = stale_first[best_per_owner(*entries, degree)]
     return _as_lists(nodes[best], neighbours[best], scores[best], fresh[best])
 
 

@@ -78,7 +78,8 @@ def nearest_neighbours(graph: Graph, queries: DataFrame, k: int, effort: Effort
             if recall >= effort.target_recall or 2 * width > effort.max_beam:
                 break
             width *= 2
-        _LOG.log(logging.INFO if recall >= effort.target_recall else logging.WARNING, "beam %d: recall %.3f", width, recall)
+        level = logging.INFO if recall >= effort.target_recall else logging.WARNING
+        _LOG.log(level, "beams of %d nodes reached a recall of %.3f", width, recall)
         return store(_ranked_rows(graph, asked, beams, k), "neighbours")
 
 

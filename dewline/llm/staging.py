@@ -70,7 +70,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, 3 * slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+        items = F.aggregate(value, 3 * slot, lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
     return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else slot
 
 

@@ -17,7 +17,7 @@ from tests.building import frame
 COLUMNS = "doc_id bigint, text string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING = "document key row node root size host lines words kept failed form part ids start end rank bucket a.b".split()
+CLASHING = "document key row node root size host lines words kept failed form part ids end rank bucket a.b".split()
 
 
 def prose(seed: int, words: int = 80) -> str:
@@ -28,7 +28,8 @@ def prose(seed: int, words: int = 80) -> str:
 def edited(text: str, changes: int, seed: int) -> str:
     """The text with some of its words replaced."""
     words = text.split(" ")
-    for place, word in zip(random.Random(seed).sample(range(len(words)), changes), prose(-seed - 10**6, changes).split()):
+    places = random.Random(seed).sample(range(len(words)), changes)
+    for place, word in zip(places, prose(-seed - 10**6, changes).split()):
         words[place] = word
     return " ".join(words)
 

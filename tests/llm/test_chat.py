@@ -38,12 +38,13 @@ def expected_digests(turns: list[tuple]) -> list[tuple]:
     def sha(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    filled = sorted((conv is not None, conv, turn is None, turn, role or "", text or "") for conv, turn, role, text in turns)
+    filled = sorted((conv is not None, conv, n is None, n, role or "", text or "") for conv, n, role, text in turns)
     digests = []
     for conv_id, rows in groupby(filled, lambda row: row[1]):
         said = [row[4:] for row in rows]
         loss = "".join(text for role, text in said if role == "assistant")
-        digests.append((conv_id, len(said), sha("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), sha(loss)))
+        spoken = "".join(f"{role}\n{text}\n" for role, text in said)
+        digests.append((conv_id, len(said), sha(spoken), len(loss), sha(loss)))
     return digests
 
 
@@ -51,7 +52,8 @@ def expected_digests(turns: list[tuple]) -> list[tuple]:
 def test_turns_are_marked_and_spans_count_code_points(spark, loss_on_end, end):
     turns = documents(spark, [(7, 1, "assistant", "é</s>"), (7, 0, "user", "😀?")], COLUMNS)
     formatted = format_conversations(turns, Template(loss_on_end=loss_on_end))
-    assert tuples(formatted) == [(7, None, "<|user|>\n😀?</s>\n<|assistant|>\né<␛/s></s>\n", [{"start": 30, "end": end}])]
+    text = "<|user|>\n😀?</s>\n<|assistant|>\né<␛/s></s>\n"
+    assert tuples(formatted) == [(7, None, text, [{"start": 30, "end": end}])]
 
 
 @settings(deadline=None, database=None)

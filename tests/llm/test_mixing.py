@@ -28,7 +28,8 @@ def corpus(counts: dict) -> list[tuple]:
 def test_running_totals_continue_across_the_ranges_of_a_large_group(spark, many_ranges):
     rows = spark.range(900).withColumn("group", F.greatest(F.floor(F.col("id") / 100), F.lit(6)))
     with Scratch(spark, "test") as scratch:
-        totals = sorted_tuples(with_running_total(rows, "total", F.col("id"), ["id"], scratch, by=["group"]), "id", "total")
+        summed = with_running_total(rows, "total", F.col("id"), ["id"], scratch, by=["group"])
+        totals = sorted_tuples(summed, "id", "total")
     assert totals == [(n, sum(range(0 if n < 700 else n // 100 * 100, n + 1))) for n in range(900)]
 
 
@@ -49,7 +50,8 @@ def test_an_exhausted_source_passes_its_share_on_and_every_stretch_is_fair(spark
         assert all(abs(served[source] - end * target / 6_000) <= 2 for source, target in targets.items())
     first_epoch = [doc_id for source, doc_id in order if source is None][:150]
     assert sorted(first_epoch) == list(range(250, 400)) != first_epoch
-    assert tuples(mix_sources(documents(spark, rows[::-1]).repartition(5), MIX).documents(), "source", "doc_id") == order
+    rerun = mix_sources(documents(spark, rows[::-1]).repartition(5), MIX)
+    assert tuples(rerun.documents(), "source", "doc_id") == order
 
 
 def test_named_weights_and_sizes_of_the_callers_own(spark):

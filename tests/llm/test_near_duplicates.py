@@ -28,7 +28,8 @@ def test_groups_are_those_of_all_pairs_even_in_a_family_too_large_for_one_tile(s
 
     sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
-    first = smallest_reachable(range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 85 * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 85 * len(a | b)]
+    first = smallest_reachable(range(len(sets)), links)
     sizes = Counter(first.values())
     groups = group_near_duplicates(documents(spark, numbered(texts)), CLOSE_COPIES).drop("key", "first_key")
     assert sorted_tuples(groups) == [(n, len(sets[n]), first[n], n == first[n], sizes[first[n]]) for n in first]

@@ -15,7 +15,8 @@ from tests.building import sorted_tuples, tuples
 
 
 def embeddings(spark, rows):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(pa.float32()))
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float32()))
     clashing = dict.fromkeys(["vector", "node", "query", "block", "score", "rank"], F.lit("own"))
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors})).withColumns(clashing)
 
@@ -23,7 +24,7 @@ def embeddings(spark, rows):
 def brute_force(vectors: dict, queries, k: int) -> list[tuple]:
     found = []
     for query in queries:
-        scores = [(-float(np.dot(np.float64(vectors[query]), vector)), n) for n, vector in vectors.items() if n != query]
+        scores = [(-float(np.float64(vectors[query]) @ vector), n) for n, vector in vectors.items() if n != query]
         found += [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -44,7 +45,8 @@ def test_recall_over_many_blocks_with_a_hub_and_a_third_of_equal_vectors(spark,
     assert (graph.rows.count(), graph.nodes.count()) == (3_000, 2_001)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.9 * len(exact)
-    assert [row[3] for row in found] == pytest.approx([np.float64(values[q]) @ values[n] for q, _, n, _ in found], rel=1e-12)
+    products = [np.float64(values[query]) @ values[neighbour] for query, _, neighbour, _ in found]
+    assert [row[3] for row in found] == pytest.approx(products, rel=1e-12)
     assert caplog.records[-1].args[1] >= Effort.target_recall
 
 

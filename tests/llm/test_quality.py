@@ -44,7 +44,8 @@ def test_a_bad_host_loses_its_passing_documents_but_a_small_unlucky_one_does_not
     docs = documents(spark, rows)
     kept = keep_good_documents(docs)
     assert kept.dtypes == docs.dtypes
-    assert dict(tuples(kept.groupBy("source").count())) == {host: good for host, (_, good) in hosts.items() if host != "farm"}
+    expected = {host: good for host, (_, good) in hosts.items() if host != "farm"}
+    assert dict(tuples(kept.groupBy("source").count())) == expected
 
 
 def test_shrunk_rates_are_closer_to_the_truth_than_raw_ones(spark):

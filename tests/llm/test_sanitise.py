@@ -50,7 +50,7 @@ def around(seed: int, middle: str) -> str:
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, monkeypatch):
     monkeypatch.setattr(terms, "_MAX_FILTER_WORDS", 1)
-    close = [around(seed, f"Quillon {prose(seed, 1)} q@mail.example Marsh, {prose(-seed, 1)} the") for seed in range(1, 5)]
+    close = [around(n, f"Quillon {prose(n, 1)} q@mail.example Marsh, {prose(-n, 1)} the") for n in range(1, 5)]
     apart = ["«Quillon» wrote", "the Marsh", "a marsh", *[around(seed, "the") for seed in range(10, 20)]]
     docs = documents(spark, numbered(close + apart))
     policy = Policy(remove_bits=0.4, generalise_bits=1, min_passages=2)

@@ -25,7 +25,8 @@ def log_likelihood(form: str, examples: list[str], order: int) -> float:
         probability = 1 / 95
         for start in reversed(range(order)):
             if following := Counter(other[-1] for other in seen if other[start:-1] == gram[start:-1]):
-                probability = (following[gram[-1]] + len(following) * probability) / (following.total() + len(following))
+                kinds = len(following)
+                probability = (following[gram[-1]] + kinds * probability) / (following.total() + kinds)
         total += math.log(probability)
     return total / (len(form) + 1)
 
@@ -45,7 +46,8 @@ def test_the_models_judge_hosts_that_no_rule_names(spark):
 
     def url(number: int) -> str:
         ending = endings[bool(number % 2)] if number < 400 else "other"
-        return f"https://{draw.choice(themes[bool(number % 2)])}{prose(number, 1)}.{ending}/{draw.choice(themes[bool(number % 2)])}"
+        name, path = draw.choices(themes[bool(number % 2)], k=2)
+        return f"https://{name}{prose(number, 1)}.{ending}/{path}"
 
     pages = documents(spark, [(number, url(number)) for number in range(600)], COLUMNS)
     judged = judge_urls(pages, [Rule(BLOCK, "bad"), Rule(ALLOW, "good")]).where("rule IS NULL")
