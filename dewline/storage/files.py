@@ -23,8 +23,13 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of a path."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in order of name, fetched in a single call however many there are."""
@@ -34,6 +39,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def make_empty_file(self, path: str) -> bool:
+        """Returns False if the file exists already."""
+        return self._system.createNewFile(self._path(path))
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 

@@ -6,12 +6,16 @@ stops midway. So each write goes into a hidden folder, which is then renamed to
 renames, and one writing job per table at a time.
 """
 
+import logging
+import math
 import time
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,9 @@ from dewline.storage.commits import (
     APPEND,
     MERGE,
     REPLACE,
+    REWRITE_LOAD,
     Commit,
+    CommitLog,
     Part,
     checked_load_name,
     current_parts,
@@ -30,8 +36,15 @@ from dewline.storage.commits import (
     superseded,
 )
 from dewline.storage.files import Files
+from dewline.storage.folding import Folding
+
+log = logging.getLogger(__name__)
 
 PERIODS = ("day", "month", "year")
+DEFAULT_FILE_BYTES = 128 * 2**20
+
+# A stream compacts its table after every so many batches, where a partition has had so many writes.
+COMPACTION_BATCHES, _COMPACTION_PARTS = 256, 4
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONLY_PARTITION = "partition=all"
@@ -59,6 +72,7 @@ class Table:
         compression: their codec, if not the format's default.
         retention: how long readers may go on using superseded folders that this object has
             written, before it removes them. It never removes others; see ``superseded_folders``.
+        folding: makes appends upserts: rows of the same key are combined on reading and compacting.
     """
 
     def __init__(
@@ -69,6 +83,7 @@ class Table:
         file_format: str = "parquet",
         compression: str | None = None,
         retention: timedelta = timedelta(hours=1),
+        folding: Folding | None = None,
     ) -> None:
         if set(path) & set("*?[]{}"):
             raise ValueError(f"Spark would take this table's path for a pattern: {path}")
@@ -79,6 +94,8 @@ class Table:
         self._format = file_format
         self._write_options = {"compression": compression} if compression else {}
         self._retention = retention
+        self._folding = folding
+        self._log = CommitLog(self.files, self.path)
         self._schema: StructType | None = None
         self._own_commits: set[str] = set()
         self._doomed: list[str] = []
@@ -87,13 +104,15 @@ class Table:
     @staticmethod
     def open(spark: SparkSession, path: str) -> "Table":
         """Any Parquet table that a job has written, for reading and compacting."""
-        levels = Table(spark, path)._description()["partition_by"]
-        return Table(spark, path, {name: F.col(name) for name in levels})
+        description = Table(spark, path)._description()
+        folding = Folding(**description["folding"]) if description.get("folding") else None
+        return Table(spark, path, {name: F.col(name) for name in description["partition_by"]}, folding=folding)
 
     def create(self, schema: StructType, **properties: object) -> None:
         """Create the table if it is missing; refuse an existing one with another layout."""
         if self._schema is None:
             layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(self._levels)}
+            layout["folding"] = self._folding and asdict(self._folding)
             self.files.write_json_once(f"{self.path}/_table.json", {**layout, "properties": properties})
         if self.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
@@ -109,24 +128,25 @@ class Table:
 
     def properties(self) -> dict:
         """The properties given to ``create``, as updated by any ``rewrite``."""
-        changed = self.files.glob(f"{self.path}/commit=*-{REPLACE}-*/_properties.json")
-        return self.files.read_json(changed[-1]) if changed else self._description()["properties"]
+        rewrite = self._log.last(REWRITE_LOAD)
+        changed = rewrite and self.files.read_json(f"{self.path}/{rewrite.folder}/_properties.json")
+        return changed or self._description()["properties"]
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return [Commit.from_folder(path.rpartition("/")[2]) for path in self.files.glob(f"{self.path}/commit=*")]
+        return self._log.listed()
 
     def has_load(self, load: str) -> bool:
         """Whether a write of that name has finished."""
-        return checked_load_name(load) in {commit.load for commit in self.commits()}
+        return self._log.last(checked_load_name(load)) is not None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in ``partitions`` as named by ``partitions_of``."""
-        commits = since_last_replace(self.commits())
-        if partitions is None and all(commit.kind != MERGE for commit in commits[1:]):
-            return self._scan(commits)
-        parts = current_parts(commits, self._parts())
-        return self._scan(part for part in parts if partitions is None or part.partition in partitions)
+        places = commits = since_last_replace(self.commits())
+        if partitions is not None or any(commit.kind == MERGE for commit in commits[1:]):
+            parts = current_parts(commits, self._parts())
+            places = [part for part in parts if partitions is None or part.partition in partitions]
+        return self._folding.apply(self._scan(places)) if self._folding else self._scan(places)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one named write brought."""
@@ -149,6 +169,11 @@ class Table:
             return False
         with self._draft(self._gathered(rows.withColumns(self._levels))) as draft:
             self._publish(draft, APPEND, load)
+        if (batch := load.partition("@")[2]) and (int(batch) + 1) % COMPACTION_BATCHES == 0:
+            try:
+                self.compact(_COMPACTION_PARTS)
+            except OSError as error:
+                log.warning("%s was not compacted, perhaps because another job just did: %s", self.path, error)
         return True
 
     def replace(self, rows: DataFrame) -> None:
@@ -163,7 +188,7 @@ class Table:
         self.create(changed.schema)
         with self._draft(changed.withColumns(self._levels)) as draft:
             self.files.write_json_once(f"{draft}/_properties.json", {**self.properties(), **properties})
-            self._publish(draft, REPLACE, "rewrite", after=seen)
+            self._publish(draft, REPLACE, REWRITE_LOAD, after=seen)
 
     def merge(
         self,
@@ -191,27 +216,47 @@ class Table:
 
         if seen and self._levels:
             with cached(changes):
-                touched = self.partitions_of(changes.unionByName(also_affected(changes)) if also_affected else changes)
+                affected = changes.unionByName(also_affected(changes), True) if also_affected else changes
+                touched = self.partitions_of(affected)
                 write(self.read(touched), covering=touched)
         else:
             write(self.read())
         return True
 
-    def compact(self, min_parts: int = 2) -> int:
-        """Rewrite each partition that at least ``min_parts`` writes have added to. Returns their number.
+    def compact(self, min_parts: int = 2, file_bytes: int = DEFAULT_FILE_BYTES) -> int:
+        """Rewrite crowded partitions as files of about ``file_bytes``. Returns how many partitions those were.
 
-        A stream may go on appending meanwhile: other writes take even numbers, and this one slips
-        in right after the last write that it has read.
+        A partition is crowded if at least ``min_parts`` writes have added to it, and more than it needs
+        files. A stream may go on appending meanwhile: other writes take even numbers, and this one
+        slips in right after the last write that it has read.
         """
-        seen = self.commits()
-        parts = current_parts(seen, self._parts())
-        crowded = {name for name, count in Counter(part.partition for part in parts).items() if count >= min_parts}
-        if not crowded or seen[-1].number % 2:
+        seen, by_partition = self.commits(), defaultdict(list)
+        for part in current_parts(seen, self._parts()):
+            by_partition[part.partition].append(part)
+        file_counts = {}
+        for name, parts in by_partition.items():
+            if len(parts) >= min_parts:
+                needed = math.ceil(sum(self.files.size(f"{self.path}/{part.folder}") for part in parts) / file_bytes)
+                if needed < len(parts):
+                    file_counts[name] = max(needed, 1)
+        if not file_counts or seen[-1].number % 2:
             return 0
-        rows = self._scan((part for part in parts if part.partition in crowded), with_levels=True)
-        with self._draft(self._gathered(rows) if self._levels else rows) as draft:
-            self.files.rename(draft, f"{self.path}/{Commit(seen[-1].number + 1, MERGE, 'compaction').folder}")
-        return len(crowded)
+
+        rows = self._scan((part for name in file_counts for part in by_partition[name]), with_levels=True)
+        rows = self._folding.apply(rows, list(self._levels)) if self._folding else rows
+        commit = Commit(seen[-1].number + 1, MERGE, "compaction")
+        with self._draft(self._in_files(rows, file_counts)) as draft:
+            self._cover(draft, file_counts)
+            self.files.rename(draft, f"{self.path}/{commit.folder}")
+        self._own_commits.add(commit.folder)
+        before, after = len(rows.inputFiles()), len(self._scan([commit]).inputFiles())
+        log.info("compacted %d partitions of %s from %d files to %d", len(file_counts), self.path, before, after)
+        return len(file_counts)
+
+    def remove_own_superseded(self) -> None:
+        """Remove at once the superseded folders that this object has written, where no reader can still need them."""
+        self._doomed = self._own_superseded()
+        self._sweep()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader or writer needs. They can be deleted once older readers are done."""
@@ -244,6 +289,19 @@ class Table:
         """Bring each partition's rows together. Unlike a repartition, a rebalance splits a large one again."""
         return rows.hint("rebalance", *self._levels) if self._levels else rows
 
+    def _in_files(self, rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
+        """Deal each partition's rows to as many tasks as it should have files."""
+        values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self._levels}
+        folders = [F.concat(F.lit(f"{name}="), value) for name, value in values.items()] or [F.lit(_ONLY_PARTITION)]
+
+        def of_partition(numbers: Iterable[int]) -> Column:
+            entries = ",".join(f"{name}:{number}" for name, number in zip(file_counts, numbers))
+            return F.str_to_map(F.lit(entries))[F.concat_ws("/", *folders)].cast("int")
+
+        counts = file_counts.values()
+        task = of_partition(accumulate(counts, initial=0)) + F.pmod(F.hash(*self.schema.names), of_partition(counts))
+        return rows.repartitionById(sum(counts), task)
+
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[str]:
         """Write rows into a new hidden folder, which is removed again if the write or the block fails."""
@@ -266,12 +324,10 @@ class Table:
             self.files.make_folder(f"{draft}/{partition}")
 
     def _publish(self, draft: str, kind: str, load: str, after: list[Commit] | None = None) -> None:
-        last = self.commits()[-1:]
-        if after is not None and last != after[-1:]:
+        last = self._log.last()
+        if after is not None and last != max(after, default=None):
             raise ConcurrentWriteError(f"{self.path} was changed during the rewrite; run it again")
-        commit = Commit(last[0].number // 2 * 2 + 2 if last else 0, kind, load)
-        self.files.rename(draft, f"{self.path}/{commit.folder}")
-        self._own_commits.add(commit.folder)
+        self._own_commits.add(self._log.publish(draft, kind, load).folder)
         if time.monotonic() - self._last_sweep >= self._retention.total_seconds():
             self._sweep()
 
@@ -280,6 +336,9 @@ class Table:
         for folder in self._doomed:
             self.files.remove(f"{self.path}/{folder}")
         self._own_commits -= set(self._doomed)
-        unneeded = superseded(self.commits(), self._parts())
-        self._doomed = [folder for folder in unneeded if folder.partition("/")[0] in self._own_commits]
+        self._doomed = self._own_superseded()
         self._last_sweep = time.monotonic()
+
+    def _own_superseded(self) -> list[str]:
+        unneeded = superseded(self.commits(), self._parts())
+        return [folder for folder in unneeded if folder.partition("/")[0] in self._own_commits]

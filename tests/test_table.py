@@ -138,6 +138,47 @@ def test_a_long_running_job_clears_away_its_own_old_writes_only(monthly, rows):
     assert table.files.exists(earlier_file)
 
 
+def test_appends_do_not_list_the_commits_unless_another_writer_came_between(monthly, rows, monkeypatch):
+    table, listings = monthly(), []
+    table.append(rows((JANUARY, 0)), "stream@0")
+    glob = table.files.glob
+    monkeypatch.setattr(table.files, "glob", lambda pattern: listings.append(pattern) or glob(pattern))
+    assert table.append(rows((JANUARY, 1)), "stream@1") and not table.append(rows((JANUARY, 1)), "stream@1")
+    assert (table.properties(), listings) == ({}, [])
+
+    monthly().append(rows((JANUARY, 2)), "other")
+    assert not table.append(rows((JANUARY, 2)), "other") and table.append(rows((JANUARY, 3)), "stream@2")
+    assert len(listings) == 1 and values(table) == [0, 1, 2, 3]
+
+
+def test_a_stream_compacts_its_own_table(monthly, rows, monkeypatch):
+    monkeypatch.setattr("dewline.storage.table.COMPACTION_BATCHES", 4)
+    table = monthly()
+    for batch in range(5):
+        table.append(rows((JANUARY, batch)), f"stream@{batch}")
+    table.remove_own_superseded()
+    assert values(table) == [0, 1, 2, 3, 4]
+    assert len(list(Path(table.path).glob("commit=*/*/part-*"))) == 2
+
+
+def test_compaction_aims_at_a_file_size_and_can_be_interrupted(spark, monthly, monkeypatch):
+    def die(*_):
+        raise SystemExit
+
+    table = monthly()
+    many = spark.range(20_000).select(F.lit(None).cast("date").alias("day"), F.hash("id").alias("value"))
+    for batch in range(4):
+        table.append(many, f"stream@{batch}")
+    part_bytes = max(path.stat().st_size for path in Path(table.path).glob("commit=*/*/part-*"))
+    assert table.compact(file_bytes=part_bytes) == 0
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Files, "rename", die)
+        table.compact()
+    assert table.read().count() == 80_000
+    assert table.compact(file_bytes=3 * part_bytes) == 1
+    assert table.read().count() == 80_000 and len(table.read().inputFiles()) == 2
+
+
 def test_another_layout_or_an_unfit_name_is_refused(spark, monthly, rows):
     monthly().create(rows().schema)
     assert values(monthly()) == []
