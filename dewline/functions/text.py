@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?)\s*+\z"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NOT_A_NUMBER = r"(?i)\A\s*+[+-]?nan\s*+\z"
 
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -37,15 +38,23 @@ def to_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double")).when(text.rlike(_NOT_A_NUMBER), float("nan"))
 
 
-def member_to_number(member: Column) -> Column:
+def member_to_number(member: Column, as_variant: Column) -> Column:
     """Read a JSON number or numeric string that ``json_object`` delivered as text.
 
-    Spark spells a JSON number beyond the range of doubles as ``"Infinity"``, quotes included.
+    Spark spells a JSON number beyond the range of doubles as ``"Infinity"``, quotes included. Only
+    then is the member read again ``as_variant``, to tell it from a string that has those quotes.
     """
-    overflow = F.when(member == '"Infinity"', float("inf")).when(member == '"-Infinity"', float("-inf"))
+    was_number = F.schema_of_variant(as_variant) != "STRING"
+    overflow = F.when(member.isin('"Infinity"', '"-Infinity"') & was_number, F.btrim(member, F.lit('"')).cast("double"))
     return F.coalesce(to_number(member), overflow)
 
 
+def with_numbers_quoted(text: Column, *names: str) -> Column:
+    """JSON text in which members of these names hold their numbers as strings, so that no reader respells them."""
+    member = rf'((?<!\\)"(?:{"|".join(names)})"\s*+:\s*+)'
+    return F.regexp_replace(text, rf"{member}({_JSON_NUMBER})(?=\s*+[,}}])", '$1"$2"')
+
+
 def to_instant(text: Column) -> Column:
     """Read an ISO date, with optional time to the minute or finer. Without a zone it is UTC."""
     complete = (
@@ -80,10 +89,11 @@ def json_candidates(text: Column, members: str) -> Column:
     """Parse text that should be one JSON object; ``json_object`` picks the result.
 
     The text is read as the first item of a list that closes with a marker. Anything after the
-    object then breaks the list or displaces the marker instead of being ignored.
+    object then breaks the list or displaces the marker instead of being ignored. The marker holds
+    a digest of the text, so the text cannot bring its own.
     """
     fields = ", ".join(filter(None, [members, f"{_END_MARK} string"]))
-    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    listed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"'), F.md5(text), F.lit('"}]}'))
     parsed = F.from_json(listed, f"items array<struct<{fields}>>, damage string", _STRICT_JSON)
     return F.when(text.rlike(r"\A\s*+\{"), parsed)
 
@@ -95,6 +105,6 @@ def json_object(text: Column, candidates: Column) -> Column:
     damaged text gets a second reading that skips all members and fails on syntax alone.
     """
     items = candidates["items"]
-    closed = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+    closed = (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == F.md5(text))
     sound = F.when(candidates["damage"].isNull(), True).otherwise(json_candidates(text, "")["damage"].isNull())
     return F.when(closed & sound, F.get(items, 0))

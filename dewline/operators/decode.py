@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions import text, zones
 from dewline.operators.columns import with_computed_once
-from dewline.schemas import HUMIDITY, MESSAGE_MEMBERS, TEMPERATURE, TIME
+from dewline.schemas import HUMIDITY, HUMIDITY_MEMBER, MESSAGE_MEMBERS, TEMPERATURE, TEMPERATURE_MEMBER, TIME
 
 TEXT_COLUMNS = ("timestamp_text", "temperature_text", "humidity_text")
 SKIP_REASONS = ("empty", "not_json_object", "missing_value", "bad_number")
@@ -48,10 +48,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The reason is null for a message with two readable numbers; a bad time is never a reason.
     """
     time, temperature, humidity = map(F.col, TEXT_COLUMNS)
+    variants = {name: F.from_json("message_value", f"{name} variant")[name] for name in MESSAGE_MEMBERS}
     typed = {
         TIME: text.to_instant(time),
-        TEMPERATURE: text.member_to_number(temperature),
-        HUMIDITY: text.member_to_number(humidity),
+        TEMPERATURE: text.member_to_number(temperature, variants[TEMPERATURE_MEMBER]),
+        HUMIDITY: text.member_to_number(humidity, variants[HUMIDITY_MEMBER]),
     }
     empty, not_json_object, missing_value, bad_number = SKIP_REASONS
     reason = (
@@ -97,18 +98,23 @@ def decode_lines(lines: DataFrame, time_zone: str = zones.DEFAULT_ZONE) -> DataF
     return timed.withColumn("time_rule", rule).drop(*TEXT_COLUMNS, "_local")
 
 
-def with_envelope(polls: DataFrame, value_type: str = "string") -> DataFrame:
-    """Add the ``envelope`` of ``response_text``, with the values in its body as text or as ``variant``."""
+def with_envelope(polls: DataFrame, value_type: str = "string", source: str = "response_text") -> DataFrame:
+    """Add the ``envelope`` of the reply, with the values in its body as text or as ``variant``."""
     members = f"statusCode double, body struct<temperature {value_type}, humidity {value_type}>"
-    return with_json_object(polls, "envelope", "response_text", members)
+    return with_json_object(polls, "envelope", source, members)
+
+
+def body_member(name: str, value_type: str) -> Column:
+    """One value of a reply's body, read once more. This is for rare cases in replies known to be valid."""
+    return F.from_json("response_text", f"body struct<{name} {value_type}>")["body"][name]
 
 
 def decode_polls(polls: DataFrame) -> DataFrame:
     """Add a reply's values, its arrival as their time, and the poll's ``outcome``."""
     envelope = F.col("envelope")
     typed = {
-        TEMPERATURE: text.member_to_number(envelope["body"]["temperature"]),
-        HUMIDITY: text.member_to_number(envelope["body"]["humidity"]),
+        TEMPERATURE: text.member_to_number(envelope["body"]["temperature"], body_member("temperature", "variant")),
+        HUMIDITY: text.member_to_number(envelope["body"]["humidity"], body_member("humidity", "variant")),
     }
     no_reply, unreadable, succeeded, refused, no_values = POLL_OUTCOMES
     outcome = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions import text
 from dewline.operators.decode import TEXT_COLUMNS, decode_lines, decode_messages, decode_polls, with_line_texts
+from dewline.operators.encode import hub_messages
 from dewline.schemas import HUMIDITY, TIME
 from tests.building import at, evaluate, frame, tuples
 
@@ -162,3 +163,18 @@ def test_poll_outcomes(spark):
     }
     polls = frame(spark, [(1, 1, at("2024-01-01"), reply) for reply in cases], "api_polls")
     assert dict(tuples(decode_polls(polls), "response_text", "outcome")) == cases
+
+
+def test_a_message_cannot_bring_its_own_end_mark_or_pass_quotes_off_as_a_number(spark):
+    forged = f'{{{VALUES}}},{{"__end_of_text__":""}}]}} junk'
+    quoted, overflowing = (f'{{{VALUES}, "Relative_Humidity": {last}}}' for last in (r'"\"Infinity\""', "-1e999"))
+    expected = [(None, "not_json_object"), (None, "bad_number"), (-math.inf, None)]
+    assert decoded(spark, [forged, quoted, overflowing], HUMIDITY, "reason") == expected
+
+
+def test_a_hubs_bare_values_keep_their_spelling(spark):
+    tokens = ["20.50", "12345678.9", "1e999", "-0", "true", '{"temperature":1}', '"\\"humidity\\": 1.50,"']
+    replies = [f'{{"body": {{"temperature" : {token} , "humidity": {token}}}}}' for token in [*tokens, "01"]]
+    messages = hub_messages(frame(spark, [(1, 1, at("2024-01-10"), reply) for reply in replies], "hub_polls"))
+    texts = [json.loads(value).get("Temperature_Celsius") for (value,) in tuples(messages, "message_value")]
+    assert texts == [*tokens[:-1], '"humidity": 1.50,', None]
