@@ -36,11 +36,13 @@ class Percentile:
 
     Say ``few_values`` where no group can have many different ones: whole degrees, or the readings
     of a short period. That saves three shuffles of the counts and never changes the result.
+    For a column that is clamped to a ``median_bracket``, name the key that holds the ``bracket``.
     """
 
     column: str
     fraction: float
     few_values: bool = False
+    bracket: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.fraction <= 1:
@@ -183,7 +185,7 @@ def _aggregate_value_counts(rows: DataFrame, keys: Sequence[str], metrics: Mappi
         # One shuffle by the keys alone serves both the window and the last aggregation.
         running = running_counts.in_one_task(counts.repartition(*keys), [*keys, "_slot"])
     else:
-        running = running_counts.in_ranges(counts, [*keys, "_slot"])
+        running = running_counts.in_ranges(counts, [*keys, "_slot"], percentiles[0].bracket)
     return running.groupBy(*keys).agg(*results)
 
 

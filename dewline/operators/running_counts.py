@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Ranges widen with the size of their values: 0.005 wide around 20, and 170,000 in all within ±1e9.
-_RANGES_PER_LOG_UNIT = 4_096
+_RANGES_PER_UNIT = 4_096
 
 
 def in_one_task(counts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -19,17 +19,23 @@ def in_one_task(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return counts.withColumns({"_reached": _sum_so_far("_count", order), "_size": _sum_of_all("_count", order)})
 
 
-def in_ranges(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def in_ranges(counts: DataFrame, group: Sequence[str], bracket: str | None = None) -> DataFrame:
     """Sort each narrow range of values on its own, so that a group may have any number of values.
 
     The last rows of a group's ranges meet in the null lane to add up the ranges' totals, and take
     the result back to their range. All other rows wait in a lane per range meanwhile.
+
+    Where all values of a group lie close together, between the two in array ``bracket``, the ranges divide that.
     """
+    place = F.signum("_value") * F.log1p(F.abs("_value"))
+    if bracket:
+        low, high = F.get(bracket, 0), F.get(bracket, 1)
+        place = F.zeroifnull(F.try_divide(F.col("_value") - low, high - low))
     in_range, in_lane = _by_value(*group, "_range"), _by_value(*group, "_lane")
     lane = F.when(F.lead("_value").over(in_range).isNotNull(), F.col("_range"))
     totals = {"_before": _sum_so_far("_inside", in_lane) - F.col("_inside"), "_size": _sum_of_all("_inside", in_lane)}
     return (
-        counts.withColumn("_range", F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _RANGES_PER_LOG_UNIT))
+        counts.withColumn("_range", F.floor(place * _RANGES_PER_UNIT))
         .withColumns({"_inside": _sum_so_far("_count", in_range), "_lane": lane})
         .withColumns({name: F.when(F.col("_lane").isNull(), total) for name, total in totals.items()})
         .withColumns({name: _sum_of_all(name, in_range) for name in totals})

@@ -25,20 +25,21 @@ def fill_linear(
     ``series`` has one row per key and bucket, so the calendar bounds each key's window. Gaps of
     more than ``max_missing`` buckets stay empty. Column ``interpolated`` marks the added rows.
     """
-    following = F.lead(F.struct(time, *values)).over(Window.partitionBy(*keys).orderBy(time))
-    missing = width.number(f"_next.{time}") - width.number(time) - 1
+    order = Window.partitionBy(*keys).orderBy(time)
+    following = {f"_next_{name}": F.lead(name).over(order) for name in (time, *values)}
+    missing = width.number(f"_next_{time}") - width.number(time) - 1
     bridged = missing if max_missing is None else F.when(missing <= max_missing, missing)
     steps = (
-        series.withColumn("_next", following)
+        series.withColumns(following)
         .withColumn("_missing", F.coalesce(bridged, F.lit(0)))
         .selectExpr("*", f"explode(sequence(0L, _missing, {_STRETCH})) AS _from")
         .selectExpr("*", f"explode(sequence(_from, least(_from + {_STRETCH - 1}, _missing))) AS _step")
     )
     added = F.col("_step") > 0
     start = width.start(width.number(time) + F.col("_step"))
-    progress = F.try_divide(micros_between(time, start), micros_between(time, f"_next.{time}"))
+    progress = F.try_divide(micros_between(time, start), micros_between(time, f"_next_{time}"))
     on_line = {
-        name: F.when(added, F.col(name) + (F.col(f"_next.{name}") - F.col(name)) * progress).otherwise(F.col(name))
+        name: F.when(added, F.col(name) + (F.col(f"_next_{name}") - F.col(name)) * progress).otherwise(F.col(name))
         for name in values
     }
     return steps.withColumns({time: start, **on_line, "interpolated": added}).select(*series.columns, "interpolated")

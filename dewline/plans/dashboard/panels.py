@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.intervals import Interval
-from dewline.functions.times import DAY_SECONDS, HOUR_SECONDS, utc_date
+from dewline.functions.times import DAY_SECONDS, utc_date
 from dewline.functions.values import gauge_band, whole_bin
 from dewline.operators import metrics
 from dewline.operators.cleaning import latest_reading
@@ -21,7 +21,7 @@ def trend(readings: DataFrame, width: str = "1h", fill_gaps: bool = True) -> Dat
     """Median temperature and humidity over time, by day and by night; the damper series ranks first."""
     interval = Interval.of(width)
     bucketed = readings.withColumn("bucket_start", interval.floor(TIME))
-    medians = metrics.both_medians(few_values=0 < interval.seconds <= HOUR_SECONDS)
+    medians = metrics.both_medians()
     series = metrics.aggregate(bucketed, ["bucket_start", "day_night"], **medians)
     if fill_gaps:
         series = fill_linear(series, ["day_night"], "bucket_start", list(medians), interval)
@@ -41,14 +41,15 @@ def latest(readings: DataFrame) -> DataFrame:
     return gauges.select("measure", TIME, "latest_value", gauge_band(F.col("latest_value")).alias("band"))
 
 
-def day_night(readings: DataFrame, width: str = "1d") -> DataFrame:
+def day_night(readings: DataFrame, width: str = "1d", as_dates: bool = True) -> DataFrame:
     """The median temperature bin over time, by day and by night.
 
-    Buckets of whole days are named by ``reading_date``, shorter ones by ``bucket_start``.
+    With ``as_dates``, buckets of whole days are named by ``reading_date``; all others by ``bucket_start``.
     """
     interval = Interval.of(width)
     start = interval.floor(TIME)
-    name, bucket = ("bucket_start", start) if interval.seconds % DAY_SECONDS else ("reading_date", utc_date(start))
+    dated = as_dates and not interval.seconds % DAY_SECONDS
+    name, bucket = ("reading_date", utc_date(start)) if dated else ("bucket_start", start)
     bucketed = readings.withColumn(name, bucket)
     medians = metrics.aggregate(bucketed, [name, "day_night"], median_bin=metrics.median("temp_bin", few_values=True))
     return with_rank(medians, [name], "day_night", "median_bin")

@@ -62,7 +62,8 @@ def arrivals(readings: DataFrame, late_after: timedelta = timedelta(hours=1)) ->
     """Per UTC date of arrival: rows, rows that had arrived before, and the delay in seconds.
 
     Delays hardly ever repeat, and a day of backfilling may bring a third of all rows. They are
-    therefore clamped to a narrow bracket around the median before it is computed exactly.
+    therefore clamped to a narrow bracket around the median before it is computed exactly, and the
+    delays inside the bracket are sorted in thousands of separate ranges.
     """
     lag = F.col("lag")
     lags = readings.select(
@@ -73,12 +74,12 @@ def arrivals(readings: DataFrame, late_after: timedelta = timedelta(hours=1)) ->
     central = clamp(lag, F.get("bracket", 0), F.get("bracket", 1))
     days = metrics.aggregate(
         lags.join(brackets, "ingested_on").withColumn("central_lag", central),
-        ["ingested_on"],
+        ["ingested_on", "bracket"],
         row_count=metrics.count(),
         untimed=metrics.count(lag.isNull()),
         late=metrics.count(lag > late_after.total_seconds()),
         early=metrics.count(lag < 0),
-        median_lag=metrics.median("central_lag", few_values=True),
+        median_lag=metrics.Percentile("central_lag", 0.5, bracket="bracket"),
         max_lag=metrics.maximum("lag"),
     )
     originals = (

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from dewline.catalog import QUERIES
 from dewline.operators import joins, metrics, running_counts
 from dewline.operators.blocks import BLOCK, TimeBlocks
+from dewline.plans.dashboard.panels import trend
+from dewline.plans.quality.feeds import arrivals
 from dewline.schemas import SENSOR, TIME
 from dewline.sources.archive import load_usable
 from dewline.statements import statement
@@ -108,3 +110,24 @@ def test_a_large_register_is_joined_without_sending_identical_hot_rows_to_one_ta
 )
 def test_results_do_not_depend_on_broadcasting_the_register(spark, awkward_archive, name):
     assert_same_rows(QUERIES[name](spark, awkward_archive), run_sql(awkward_archive, statement(name)))
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [(arrivals, {"median_lag": 1e7 + (ROWS - 1) / 2e6}), (trend, {"median_temperature": 15 + (ROWS - 1) / 2e4})],
+    ids=["a day of backfilling", "an hour of the fleet"],
+)
+def test_values_that_never_repeat_are_not_sorted_in_one_place(spark, monkeypatch, report, expected):
+    sorted_rows, in_ranges = [], running_counts.in_ranges
+    monkeypatch.setattr(running_counts, "in_one_task", None)
+    monkeypatch.setattr(running_counts, "in_ranges", lambda *a: sorted_rows.append(in_ranges(*a)) or sorted_rows[-1])
+    readings = spark.range(ROWS).selectExpr(
+        "id AS sensor_id",
+        "timestamp_micros(0) AS measured_at",
+        "15 + id / 1e4 AS temperature_celsius",
+        "50 + id / 1e4 AS relative_humidity",
+        "timestamp_micros(10000000000000 + id) AS ingested_at",
+        "'notte' AS day_night",
+    )
+    assert tuples(report(readings), *expected) == [pytest.approx(tuple(expected.values()), rel=1e-14)]
+    assert largest_share(sorted_rows[0], "_slot", "_range") < 0.05
