@@ -7,6 +7,7 @@ aggregating them per sensor and period, when no sensor is hot any more.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.operators.joins import look_up
 from dewline.schemas import HUMIDITY, OUTDOOR, SENSOR, SITE, TEMPERATURE
 
 # Each way of leaving a room's limits: the measured column, its limit, and whether that is a ceiling.
@@ -48,3 +49,8 @@ def is_breach(kind: str) -> Column:
     """Whether a reading joined with its limits lies strictly beyond one. A null limit gives null."""
     measure, limit, ceiling = BREACHES[kind]
     return F.col(measure) > F.col(limit) if ceiling else F.col(measure) < F.col(limit)
+
+
+def readings_of(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Only the readings of these sensors, so that no work is spent on the others."""
+    return look_up(readings, sensors.select(SENSOR), SENSOR, "left_semi")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dewline.functions.times import utc_date
 from dewline.operators.columns import with_each_match
-from dewline.operators.register import outdoor_sensors, placed_sensors
+from dewline.operators.joins import look_up
+from dewline.operators.register import outdoor_sensors, placed_sensors, readings_of
 from dewline.schemas import SENSOR, SITE, TEMPERATURE, TIME
 
 _FLAT_DEVIATION = 0.001
@@ -65,7 +66,7 @@ def spells(
     readings: DataFrame, sensors: DataFrame, hot_from: float = 30, frost_below: float = 0, min_days: int = 3
 ) -> DataFrame:
     """Runs of at least ``min_days`` consecutive hot days, and of frost days, at outdoor sensors."""
-    days = daily_temperatures(readings).join(outdoor_sensors(sensors), SENSOR)
+    days = daily_temperatures(readings_of(readings, outdoor_sensors(sensors)))
     kinds = [(F.col("highest") >= hot_from, F.lit("hot")), (F.col("lowest") < frost_below, F.lit("frost"))]
     # Along a run, date and position rise in step, so their difference names the run.
     position = F.row_number().over(Window.partitionBy(SENSOR, "spell_kind").orderBy("reading_date"))
@@ -88,10 +89,9 @@ def monthly_degree_days(
 ) -> DataFrame:
     """Heating, cooling and growing degree days per site and month, from each day's outdoor midpoint."""
     midpoints = (
-        daily_temperatures(readings)
-        .join(placed_sensors(outdoor_sensors(sensors)), SENSOR)
-        .groupBy(SITE, "reading_date")
-        .agg(((F.min("lowest") + F.max("highest")) / 2).alias("midpoint"))
+        look_up(readings, placed_sensors(outdoor_sensors(sensors)), SENSOR)
+        .groupBy(SITE, utc_date(TIME).alias("reading_date"))
+        .agg(((F.min(TEMPERATURE) + F.max(TEMPERATURE)) / 2).alias("midpoint"))
     )
 
     def summed(excess: Column) -> Column:

@@ -1,23 +1,31 @@
 """One monthly outdoor temperature series for a fleet whose sensors come and go.
 
-Each sensor's monthly mean is modelled as a level per month plus an offset per sensor. Spark
-eliminates the offsets, of which there are as many as sensors. What remains is one equation per
-month, whatever the size of the fleet, and NumPy solves those directly.
+Each sensor's monthly mean is modelled as a level per month plus an offset per sensor. A sensor's
+offset is its mean cell minus the mean level of its months. Substituting that leaves one equation per
+month, which conjugate gradients solve. Every step is one Spark pass over the cells, and only vectors
+with an entry per month are collected.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.times import utc_month
-from dewline.operators.register import outdoor_sensors
+from dewline.operators.joins import look_up
+from dewline.operators.register import outdoor_sensors, readings_of
 from dewline.schemas import SENSOR, TEMPERATURE, TIME
 from dewline.session import materialise
 
-# Three centuries of months keep the equations under 100 MB.
-_MAX_MONTHS = 3_600
+# The equations of this many busiest months are inverted outright, to guide the steps. That changes
+# only how many steps it takes: one, unless broken clocks scatter readings over further months.
+_GUIDING_MONTHS = 256
+_TOLERANCE = 1e-11
+
+_ENTRY_BYTES = 24
 
 
 def monthly_levels(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -26,56 +34,104 @@ def monthly_levels(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     Offsets average zero within each group of sensors that shared months link, which makes the
     levels unique.
     """
+    outdoor = readings_of(readings, outdoor_sensors(sensors))
     month = F.unix_date(utc_month(TIME)).alias("month")
-    monthly = readings.groupBy(SENSOR, month).agg(F.avg(TEMPERATURE).alias("cell"))
-    cells = materialise(monthly.join(outdoor_sensors(sensors).select(SENSOR), SENSOR), "monthly-cells")
-    months = cells.agg(F.sort_array(F.collect_set("month"))).first()[0]
-    if len(months) > _MAX_MONTHS:
-        raise ValueError(f"the readings fall in {len(months)} different months; remove those with broken clocks")
-
-    levels = _solve(cells, months) if months else []
-    level_of_month = F.map_from_arrays(F.lit(months).cast("array<int>"), F.lit(levels).cast("array<double>"))
-    summary = cells.groupBy("month").agg(F.count("*").alias("sensor_count"), F.avg("cell").alias("plain_mean"))
-    return summary.select(
-        F.date_from_unix_date("month").alias("month_start"),
-        "sensor_count",
-        "plain_mean",
-        level_of_month[F.col("month")].alias("adjusted_level"),
-    )
+    cells = materialise(outdoor.groupBy(SENSOR, month).agg(F.avg(TEMPERATURE).alias("cell")), "monthly-cells")
 
-
-def _solve(cells: DataFrame, months: list[int]) -> list[float]:
-    """A sensor's offset is its mean cell minus the mean level of its months; substitute that and solve."""
-    sensor = Window.partitionBy(SENSOR)
-    weight = 1 / F.size("own_months")
-    averaging = F.transform(F.lit(months), lambda month: F.array_contains("own_months", month).cast("int") * weight)
-    equations = (
-        cells.withColumns({"own_months": F.collect_list("month").over(sensor), "own_mean": F.avg("cell").over(sensor)})
+    own = {"weight": 1 / _of_sensor(F.count("*")), "deviation": F.col("cell") - _of_sensor(F.avg("cell"))}
+    summary = (
+        cells.withColumns(own)
         .groupBy("month")
         .agg(
-            F.count("*"),
-            Summarizer.sum(array_to_vector(averaging)),
-            F.sum(F.col("cell") - F.col("own_mean")),
-            F.sum(weight),
-            F.sum(weight * F.col("cell")),
+            F.count("*").alias("sensor_count"),
+            F.avg("cell").alias("plain_mean"),
+            F.sum("deviation").alias("deviation"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * F.col("cell")).alias("weighted_cells"),
         )
+        .toArrow()
+        .sort_by("month")
     )
-    _, counts, overlaps, deviations, weights, weighted_cells = zip(*sorted(equations.collect()))
-    overlap = np.array([row.toArray() for row in overlaps])
-    system = np.diag(counts) - overlap
-
-    levels = np.empty(len(months))
-    for group in _linked_groups(overlap > 0):
-        # Within a group, one equation follows from the others; the zero mean offset takes its place.
-        left, right = system[np.ix_(group, group)], np.take(deviations, group)
-        left[0], right[0] = np.take(weights, group), np.take(weighted_cells, group).sum()
-        levels[group] = np.linalg.solve(left, right)
-    return levels.tolist()
-
-
-def _linked_groups(linked: np.ndarray) -> list[np.ndarray]:
-    """The connected components of a symmetric adjacency matrix with a true diagonal."""
-    labels, previous = np.arange(len(linked)), None
-    while not np.array_equal(labels, previous):
-        labels, previous = np.where(linked, labels[labels], len(linked)).min(axis=1), labels
-    return [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    levels = _levels(cells, summary) if len(summary) else np.empty(0)
+    result = readings.sparkSession.createDataFrame(summary.append_column("adjusted_level", pa.array(levels)))
+    month_start = F.date_from_unix_date("month").alias("month_start")
+    return result.select(month_start, "sensor_count", "plain_mean", "adjusted_level")
+
+
+def _levels(cells: DataFrame, summary: pa.Table) -> np.ndarray:
+    column = {name: summary[name].to_numpy() for name in summary.column_names}
+    equations = _Equations(cells, column["month"], column["sensor_count"])
+    levels, groups = equations.solve(column["deviation"]), equations.linked_groups()
+    offsets = np.bincount(groups, column["weighted_cells"] - column["weight"] * levels)
+    return levels + offsets[groups] / np.bincount(groups, column["weight"])[groups]
+
+
+@dataclass(frozen=True)
+class _Equations:
+    """The equations for the levels of the sorted ``months``. They fix those up to a constant per linked group."""
+
+    cells: DataFrame
+    months: np.ndarray
+    sensor_counts: np.ndarray
+
+    def solve(self, deviations: np.ndarray) -> np.ndarray:
+        guide, levels, residual = self._guide(), np.zeros(len(self.months)), deviations
+        direction = guide(residual)
+        error = first_error = residual @ direction
+        while error > _TOLERANCE**2 * first_error:
+            effect = self.sensor_counts * direction - self._through_sensors(direction, F.avg, F.sum)
+            # Only rounding can point a step along the constants, which the equations leave open.
+            if (curvature := direction @ effect) <= _TOLERANCE * (self.sensor_counts @ direction**2):
+                break
+            levels, residual = levels + error / curvature * direction, residual - error / curvature * effect
+            error, error_before = residual @ guide(residual), error
+            direction = guide(residual) + error / error_before * direction
+        return levels
+
+    def linked_groups(self) -> np.ndarray:
+        """For each month, the position of the first month that sensors link it with."""
+        groups = np.arange(len(self.months))
+        while ((lowest := self._through_sensors(groups, F.min, F.min)) < groups).any():
+            np.minimum.at(groups, groups.copy(), lowest)
+            while (groups[groups] < groups).any():
+                groups = groups[groups]
+        return groups
+
+    def _through_sensors(self, values: np.ndarray, per_sensor: Callable, per_month: Callable) -> np.ndarray:
+        """Aggregate the values of each sensor's months, and those results over each month's sensors."""
+        spread = self._cells_with(self.months, values).withColumn("value", _of_sensor(per_sensor("value")))
+        by_month = spread.groupBy("month").agg(per_month("value").alias("value"))
+        return by_month.toArrow().sort_by("month")["value"].to_numpy()
+
+    def _guide(self) -> Callable[[np.ndarray], np.ndarray]:
+        """An approximate inverse of the equations: exact for the busiest months, a plain average for the rest."""
+        busiest = np.argsort(-self.sensor_counts, kind="stable")[:_GUIDING_MONTHS]
+        placed = self._cells_with(self.months[busiest], np.arange(len(busiest)))
+        by_sensor = placed.groupBy(SENSOR).agg(F.sort_array(F.collect_list("value")), 1 / F.count("*"))
+        patterns = by_sensor.toDF(SENSOR, "places", "weight").groupBy("places").agg(_summed_weight())
+        pairs = patterns.withColumn("row", F.explode("places")).withColumn("column", F.explode("places"))
+        overlaps = pairs.groupBy("row", "column").agg(_summed_weight()).toArrow()
+        row, column, overlap = (values.to_numpy() for values in overlaps.columns)
+
+        block = np.diag(self.sensor_counts[busiest].astype(float))
+        block[row, column] -= overlap
+        inverse = np.linalg.pinv(block, _TOLERANCE, hermitian=True)
+
+        def apply(residual: np.ndarray) -> np.ndarray:
+            guess = residual / self.sensor_counts
+            guess[busiest] = inverse @ residual[busiest]
+            return guess
+
+        return apply
+
+    def _cells_with(self, months: np.ndarray, values: np.ndarray) -> DataFrame:
+        entries = self.cells.sparkSession.createDataFrame(pa.table({"month": months, "value": values}))
+        return look_up(self.cells, entries, "month", "left", size=_ENTRY_BYTES * len(months))
+
+
+def _of_sensor(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy(SENSOR))
+
+
+def _summed_weight() -> Column:
+    return F.sum("weight").alias("weight")

@@ -20,7 +20,7 @@ from dewline.session import materialise
 
 log = logging.getLogger(__name__)
 
-# "No change" weighs as much as this many examples, and is the forecast while there are fewer.
+# "No change" weighs as much as this many examples, so a model of few stays close to it.
 _PRIOR_DAYS = 50
 # Changes are clamped to this many degrees, so a spiking sensor cannot steer the fleet's model.
 _MAX_CHANGE = 10.0
@@ -41,10 +41,11 @@ def forecast_next_day(readings: DataFrame, test_from: date = date(2024, 1, 1)) -
     past = F.col("reading_date") < test_from
     training, held_out = examples.where(past), examples.where(~past)
 
-    if (training_days := training.count()) >= _PRIOR_DAYS:
+    if training_days := training.count():
         ridge = LinearRegression(labelCol="change", regParam=_PRIOR_DAYS / training_days, solver="normal")
         scored = ridge.fit(training).transform(held_out)
     else:
+        log.warning("no two complete days in a row before %s to learn from; repeating the previous day", test_from)
         scored = held_out.withColumn("prediction", F.lit(0.0))
     predicted = (F.col("previous_mean") + F.col("prediction")).alias("predicted_mean")
     predictions = scored.select(SENSOR, "reading_date", "actual_mean", "previous_mean", predicted)

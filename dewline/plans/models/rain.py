@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.times import utc_date
 from dewline.functions.values import clamp
+from dewline.operators.joins import look_up
 from dewline.operators.register import outdoor_sensors, placed_sensors
 from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
 from dewline.session import materialise
@@ -80,9 +81,9 @@ def _site_days(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     recent = Window.partitionBy(SENSOR).orderBy("reading_date").rowsBetween(1 - _USUAL_DAYS, 0)
     departures = {f"unusual_{name}": F.col(name) - F.avg(name).over(recent) for name in figures}
     sensor_days = (
-        readings.groupBy(SENSOR, utc_date(TIME).alias("reading_date"))
+        look_up(readings, placed_sensors(outdoor_sensors(sensors)), SENSOR)
+        .groupBy(SENSOR, SITE, utc_date(TIME).alias("reading_date"))
         .agg(F.count("*").alias("weight"), *[figure.alias(name) for name, figure in figures.items()])
-        .join(placed_sensors(outdoor_sensors(sensors)), SENSOR)
         .withColumns(departures)
     )
     signals = [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in (*figures, *departures)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewline.functions.times import SECOND_MICROS, micros, micros_between, utc_month
 from dewline.operators.blocks import TimeBlocks
 from dewline.operators.joins import look_up
-from dewline.operators.register import BREACHES, indoor_sensors, is_breach, sensor_limits
+from dewline.operators.register import BREACHES, indoor_sensors, is_breach, readings_of, sensor_limits
 from dewline.operators.timelines import runs_where, time_held
 from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
 
@@ -47,9 +47,11 @@ def time_outside_limits(
 
     A reading holds until the sensor's next one, for ``max_hold`` at most; the last holds for no time.
     """
-    timelines = TimeBlocks.balancing(readings).timelines(readings)
+    limits = sensor_limits(sensors, room_limits)
+    limited = readings_of(readings, limits)
+    timelines = TimeBlocks.balancing(limited).timelines(limited)
     states = {"month_start": utc_month(TIME), **{kind: is_breach(kind) for kind in BREACHES}}
-    held = time_held(look_up(timelines, sensor_limits(sensors, room_limits), SENSOR), states, max_hold)
+    held = time_held(look_up(timelines, limits, SENSOR), states, max_hold)
 
     def seconds(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("held_micros")).otherwise(0)) / SECOND_MICROS

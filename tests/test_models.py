@@ -152,6 +152,28 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, data_dir):
     assert result.error < result.persistence_error == pytest.approx(abs(previous - actual).mean())
 
 
+def test_twenty_days_are_enough_to_fit_a_forecast(spark):
+    hours = [at("2023-12-11") + timedelta(hours=hour) for hour in range(24 * 24)]
+    warming = frame(spark, [reading(1, time, hour / 24) for hour, time in enumerate(hours)], "readings")
+    result = forecast.forecast_next_day(warming)
+    assert (result.error, result.persistence_error) == pytest.approx((0, 1), abs=1e-6)
+
+
+def test_fleet_levels_for_thousands_of_months(spark):
+    def level(month: int) -> float:
+        return 15 + 10 * np.sin(month)
+
+    fleet = [(2.0, range(0, 3_000)), (-5.0, range(2_990, 5_000)), (3.0, range(0, 5_000, 7))]
+    rows = [
+        reading(sensor, f"{1700 + month // 12}-{month % 12 + 1:02}-10", level(month) + offset)
+        for sensor, (offset, months) in enumerate(fleet)
+        for month in months
+    ]
+    sensors = frame(spark, [(sensor, None, "outdoor", None) for sensor in range(len(fleet))], "sensors")
+    found = sorted_tuples(fleet_level.monthly_levels(frame(spark, rows, "readings"), sensors))
+    assert [row[-1] for row in found] == pytest.approx(list(map(level, range(5_000))), abs=1e-7)
+
+
 def test_a_forecast_ignores_everything_from_its_own_date_on(spark, small_archive):
     readings = load_usable(spark, small_archive)
     before = forecast.forecast_next_day(readings).predictions.drop("actual_mean")
