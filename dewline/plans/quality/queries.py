@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.plans.ingest.parsing import history_readings, poll_readings
-from dewline.plans.quality import feeds, sensors
+from dewline.plans.quality import feeds, peers, sensors
 from dewline.sources.archive import load, load_polls, load_raw, load_usable
 
 
@@ -19,7 +19,12 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outdoor_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each outdoor sensor reads above the others at its site."""
-    return sensors.drift(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
+    return peers.drift(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
+
+
+def rebuild_outages_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly temperatures that silent sensors missed, estimated from the best correlated one at their site."""
+    return peers.estimates_from_peers(load_usable(spark, data_dir), load(spark, data_dir, "sensors"))
 
 
 def hourly_linear_fill(spark: SparkSession, data_dir: str) -> DataFrame:
