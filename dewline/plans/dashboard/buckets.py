@@ -116,23 +116,46 @@ class Terms:
     def most(self) -> float:
         return self.size + 1
 
+    @property
+    def keeps_all(self) -> bool:
+        return self.size >= _VALUE_COUNTS.get(self.column, math.inf)
+
+    @property
+    def score(self) -> Metric:
+        return self.by or minimum(self.column)
+
     def assign(self, rows: DataFrame, key: str, parents: Parents) -> DataFrame:
+        """Unless it ``keeps_all`` values, this has to rank them, and leaves the rank in the rows."""
         present = rows if self.missing else rows.where(F.col(self.column).isNotNull())
-        termed = present.withColumn(key, F.col(self.column))
+        termed = present.drop(RANK).withColumn(key, F.col(self.column))
         name = F.coalesce(F.col(key).cast("string"), F.lit(MISSING))
-        if self.size >= _VALUE_COUNTS.get(self.column, math.inf):
+        if self.keeps_all:
             return termed.withColumn(key, name)
 
-        leaders = top_terms(termed, list(parents), key, self.size, self.by or minimum(self.column), self.descending)
+        leaders = top_terms(termed, list(parents), key, self.size, self.score, self.descending)
         if self.size * math.prod(parent.most for parent in parents.values()) <= _MAX_BROADCAST_TERMS:
             leaders = F.broadcast(leaders)
         leading = F.col(RANK) <= self.size
         folded = fold_other_terms(termed, leaders, key, self.size).where(leading | F.lit(self.other))
-        return folded.withColumn(key, F.when(leading, name).otherwise(OTHER)).drop(RANK)
+        return folded.withColumn(key, F.when(leading, name).otherwise(OTHER))
+
+    def label(self, key: str) -> Column:
+        return F.col(key)
+
+
+@dataclass(frozen=True)
+class Given:
+    """Buckets that the rows already name in a column, which stays their key."""
+
+    column: str
+    most: float
+
+    def assign(self, rows: DataFrame, key: str, parents: Parents) -> DataFrame:
+        return rows
 
     def label(self, key: str) -> Column:
         return F.col(key)
 
 
 Axis = TimeBuckets | Histogram
-Bucket = Axis | Ranges | Terms
+Bucket = Axis | Ranges | Terms | Given

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.values import gauge_band
-from dewline.operators.metrics import Metric, aggregate
-from dewline.operators.ranking import with_share
+from dewline.operators.joins import join_groups
+from dewline.operators.metrics import Metric, aggregate, precount
+from dewline.operators.ranking import RANK, top_terms, with_rank, with_share
 from dewline.operators.series import fill_linear
-from dewline.plans.dashboard.buckets import Axis, Bucket, TimeBuckets
+from dewline.plans.dashboard.buckets import Axis, Bucket, Given, Terms, TimeBuckets
+from dewline.session import materialise
+
+# However many readings there are, these columns have few combinations.
+LABELS = frozenset({"temp_bin", "year", "month", "day", "season", "day_night"})
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,6 +30,8 @@ class Panel:
         fill_gaps: bridge missing time buckets with straight lines.
         share_within: positions of the buckets within which to give shares; empty for the grand total.
         bands: colour bands to look the values up in.
+        time_range: a saved range that replaces the dashboard's for this panel.
+        columns: all columns that it may read, if known.
     """
 
     title: str
@@ -34,10 +41,12 @@ class Panel:
     fill_gaps: bool = False
     share_within: Sequence[int] | None = None
     bands: Sequence[tuple[float, float]] = ()
+    time_range: tuple[str, str] | None = None
+    columns: frozenset[str] | None = None
 
     @property
     def key_columns(self) -> list[str]:
-        return [f"_bucket_{depth}" for depth in range(len(self.buckets))]
+        return [b.column if isinstance(b, Given) else f"_bucket_{depth}" for depth, b in enumerate(self.buckets)]
 
     @property
     def value_columns(self) -> list[str]:
@@ -47,12 +56,23 @@ class Panel:
 def compute_panels(readings: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """One row per panel, innermost bucket and metric, from usable, labelled readings.
 
-    ``bucket`` names the nested buckets from the outside in, as in ``2024 > Estate``.
+    ``bucket`` names the nested buckets from the outside in, as in ``2024 > Estate``. ``series_rank``
+    is the place of the innermost term in its saved order, with the rest last; null without terms.
     """
     if not panels:
         raise ValueError("there are no panels to compute")
-    numbered = enumerate(_fitted(readings, panels), 1)
-    return reduce(DataFrame.unionByName, [_stacked(_cells(readings, panel), panel, no) for no, panel in numbered])
+    numbered = enumerate(zip(inputs_of(readings, panels), _fitted(readings, panels)), 1)
+    return reduce(DataFrame.unionByName, [_stacked(cells_of(rows, panel), panel, no) for no, (rows, panel) in numbered])
+
+
+def inputs_of(readings: DataFrame, panels: Sequence[Panel], *keys: str) -> list[DataFrame]:
+    """What each panel reads. Those that need nothing but labels and ``keys`` share one scan that counts them."""
+    coarse = [panel for panel in panels if panel.columns is not None and panel.columns <= LABELS]
+    if not coarse:
+        return [readings] * len(panels)
+    columns = sorted({"season"}.union(*[panel.columns for panel in coarse]))
+    counts = materialise(precount(readings, *keys, *columns), "label-counts")
+    return [counts if panel in coarse else readings for panel in panels]
 
 
 def _fitted(readings: DataFrame, panels: Sequence[Panel]) -> list[Panel]:
@@ -73,36 +93,57 @@ def _fitted(readings: DataFrame, panels: Sequence[Panel]) -> list[Panel]:
     return [replace(panel, buckets=[fit(bucket) for bucket in panel.buckets]) for panel in panels]
 
 
-def _cells(readings: DataFrame, panel: Panel) -> DataFrame:
-    """One row per innermost bucket, with the panel's key and value columns and ``interpolated``."""
+def cells_of(readings: DataFrame, panel: Panel) -> DataFrame:
+    """One row per innermost bucket of a fitted panel.
+
+    It has the key and value columns, any ``<value>_share``, ``series_rank`` and ``interpolated``.
+    """
     rows, parents = readings.where(panel.condition), {}
     for key, bucket in zip(panel.key_columns, panel.buckets):
         rows = bucket.assign(rows, key, parents)
         parents[key] = bucket
-    cells = aggregate(rows, panel.key_columns, **dict(zip(panel.value_columns, panel.metrics.values())))
-    cells = cells.withColumns({name: F.col(name).cast("double") for name in panel.value_columns})
+    cells = _ranked_cells(rows, panel).withColumns({name: F.col(name).cast("double") for name in panel.value_columns})
 
     time_keys = [key for key, bucket in parents.items() if isinstance(bucket, TimeBuckets)]
-    if not (panel.fill_gaps and time_keys):
-        return cells.withColumn("interpolated", F.lit(False))
-    axis = parents.pop(time_keys[-1])
-    return fill_linear(cells, list(parents), time_keys[-1], panel.value_columns, axis.width)
+    if panel.fill_gaps and time_keys:
+        axis = parents.pop(time_keys[-1])
+        cells = fill_linear(cells, list(parents), time_keys[-1], panel.value_columns, axis.width)
+    else:
+        cells = cells.withColumn("interpolated", F.lit(False))
+    for value in panel.value_columns if panel.share_within is not None else ():
+        cells = with_share(cells, value, [panel.key_columns[depth] for depth in panel.share_within], f"{value}_share")
+    return cells
+
+
+def _ranked_cells(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Aggregate bucketed rows. Terms that needed no ranking to be chosen are ranked now, from the cells if possible."""
+    keys, figures = panel.key_columns, dict(zip(panel.value_columns, panel.metrics.values()))
+    depths = [depth for depth, bucket in enumerate(panel.buckets) if isinstance(bucket, Terms)]
+    if not depths:
+        return aggregate(rows, keys, **figures).withColumn(RANK, F.lit(None).cast("int"))
+
+    terms, parents, key = panel.buckets[depths[-1]], keys[: depths[-1]], keys[depths[-1]]
+    if not terms.keeps_all:
+        return aggregate(rows, [*keys, RANK], **figures)
+    if key == keys[-1]:
+        scored = aggregate(rows, keys, **figures, _score=terms.score)
+        return with_rank(scored, parents, key, "_score", terms.descending).drop("_score")
+    ranks = top_terms(rows, parents, key, terms.size, terms.score, terms.descending)
+    return join_groups(aggregate(rows, keys, **figures), ranks, [*parents, key], "left")
 
 
 def _stacked(cells: DataFrame, panel: Panel, number: int) -> DataFrame:
     """The cells in the shape that all panels share."""
     keys, figures = panel.key_columns, []
     for label, value in zip(panel.metrics, panel.value_columns):
-        share = F.lit(None).cast("double")
-        if panel.share_within is not None:
-            cells = with_share(cells, value, [keys[depth] for depth in panel.share_within], f"{value}_share")
-            share = F.col(f"{value}_share")
+        share = F.lit(None).cast("double") if panel.share_within is None else F.col(f"{value}_share")
         figures.append(F.struct(F.lit(label).alias("metric"), F.col(value).alias("metric_value"), share.alias("share")))
     stacked = cells.select(
         F.lit(number).alias("panel_no"),
         F.lit(panel.title).alias("panel"),
         F.concat_ws(" > ", *[bucket.label(key) for key, bucket in zip(keys, panel.buckets)]).alias("bucket"),
         F.inline(F.array(*figures)),
+        RANK,
         "interpolated",
     )
     return stacked.withColumn("band", gauge_band(F.col("metric_value"), panel.bands))

@@ -1,6 +1,6 @@
 """The dashboard over a folder of archive tables, from the readings with a time and finite values."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,14 @@ from dewline.operators.enrich import with_calendar, with_labels, with_temp_bin
 from dewline.operators.filters import ReadingFilter
 from dewline.plans.dashboard import panels, refresh, zoom
 from dewline.plans.dashboard.saved import import_dashboard
+from dewline.plans.dashboard.zoomed import run_zoomed
 from dewline.schemas import AUTUMN, NIGHT, READING_COLUMNS, SPRING, SUMMER, WINTER
 from dewline.session import work_folder
 from dewline.sources.archive import load_usable
 from dewline.storage.enriched import MonthlyTable
 
 EXAMPLE_EXPORT = resources.files(__package__) / "fleet_overview.ndjson"
+TEN_PANELS_EXPORT = resources.files(__package__) / "ten_panels.ndjson"
 
 
 def _binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,16 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the example dashboard export."""
-    return import_dashboard(EXAMPLE_EXPORT.read_text(encoding="utf-8")).run(_labelled(spark, data_dir))
+    dashboard = import_dashboard(EXAMPLE_EXPORT.read_text(encoding="utf-8"))
+    return dashboard.run(load_usable(spark, data_dir), label=with_labels)
+
+
+def imported_dashboard_zoom(
+    spark: SparkSession, data_dir: str, now: datetime | None = datetime(2024, 9, 10, 17, 20, tzinfo=UTC)
+) -> DataFrame:
+    """The exported ten panels on every quick range that ends ``now``, with widths that follow the zoom."""
+    dashboard = import_dashboard(TEN_PANELS_EXPORT.read_text(encoding="utf-8"))
+    return run_zoomed(dashboard, load_usable(spark, data_dir), now=now, label=with_labels)
 
 
 def last_ranges_summary(spark: SparkSession, data_dir: str) -> DataFrame:

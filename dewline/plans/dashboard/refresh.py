@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from dewline.functions.times import midnight, utc_date, utc_text
+from dewline.functions.intervals import Interval
+from dewline.functions.times import micros_between, utc_text
+from dewline.functions.values import fitting_bar_width
 from dewline.operators.cleaning import usable
 from dewline.operators.filters import ReadingFilter
 from dewline.operators.metrics import precount
@@ -18,44 +21,77 @@ from dewline.schemas import TIME
 from dewline.session import materialise
 from dewline.storage.table import Table
 
-PANELS_OF_READINGS = {
-    "panel_trend": panels.trend,
-    "panel_latest": panels.latest,
-    "panel_treemap": panels.treemap,
-    "panel_heatmap": panels.heatmap,
-}
-PANELS_OF_DAILY_BINS = {
-    "panel_day_night": panels.day_night,
-    "panel_season_counts": panels.season_counts,
-    "panel_season_shares": panels.season_shares,
-    "panel_year_max": panels.year_max,
-    "panel_year_median": panels.year_median,
-    "panel_year_min": panels.year_min,
-}
-
-
-def refresh(stored: DataFrame, folder: str, selection: ReadingFilter = ReadingFilter()) -> dict[str, Table]:
+Panels = Mapping[str, Callable[[DataFrame], DataFrame]]
+
+
+@dataclass(frozen=True)
+class Widths:
+    """The buckets of the two time axes and of the heatmap. ``as_dates`` is that of ``panels.day_night``."""
+
+    trend: str = "1h"
+    day_night: str = "1d"
+    degrees: int = 2
+    humidity_points: int = 5
+    as_dates: bool = True
+
+    @classmethod
+    def fitting(cls, readings: DataFrame) -> "Widths":
+        """The narrowest usual widths that give each axis about fifty buckets."""
+        values = [F.max(name).cast("double") - F.min(name) for name in (TEMPERATURE, HUMIDITY)]
+        span, *value_spans = readings.agg(micros_between(F.min(TIME), F.max(TIME)), *values).first()
+        time = Interval.fitting(span or 0).name
+        return cls(time, time, *[int(fitting_bar_width(each or 0, whole=True)) for each in value_spans], as_dates=False)
+
+
+def panels_of_readings(widths: Widths = Widths()) -> Panels:
+    return {
+        "panel_trend": partial(panels.trend, width=widths.trend),
+        "panel_latest": panels.latest,
+        "panel_treemap": panels.treemap,
+        "panel_heatmap": partial(panels.heatmap, degrees=widths.degrees, humidity_points=widths.humidity_points),
+    }
+
+
+def panels_of_counted_bins(widths: Widths = Widths()) -> Panels:
+    return {
+        "panel_day_night": partial(panels.day_night, width=widths.day_night, as_dates=widths.as_dates),
+        "panel_season_counts": panels.season_counts,
+        "panel_season_shares": panels.season_shares,
+        "panel_year_max": panels.year_max,
+        "panel_year_median": panels.year_median,
+        "panel_year_min": panels.year_min,
+    }
+
+
+def refresh(
+    stored: DataFrame, folder: str, selection: ReadingFilter = ReadingFilter(), widths: Widths | None = Widths()
+) -> dict[str, Table]:
     """Write every panel to a table of its own under ``folder``, replacing the previous refresh.
 
-    The panels run side by side. Six share one scan that counts the readings per date and bin. The
-    others read just the few columns that they need, which is cheaper than caching years of readings.
+    Without ``widths``, they follow the zoom: each axis is fitted to the selected readings.
+
+    The panels run side by side. Six share one scan that counts the readings per time bucket and bin.
+    The others read just the few columns that they need, which is cheaper than caching years of readings.
     """
     spark = stored.sparkSession
     shown = selection.apply(usable(stored))
+    widths = widths or Widths.fitting(shown)
+    direct, counted = panels_of_readings(widths), panels_of_counted_bins(widths)
 
     def write(name: str, panel: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[str, Table]:
         table = Table(spark, f"{folder}/{name}")
         table.replace(panel(rows))
         return name, table
 
-    with ThreadPoolExecutor(len(PANELS_OF_READINGS) + len(PANELS_OF_DAILY_BINS)) as pool:
+    with ThreadPoolExecutor(len(direct) + len(counted)) as pool:
 
-        def start(group: Mapping[str, Callable[[DataFrame], DataFrame]], rows: DataFrame) -> list:
+        def start(group: Panels, rows: DataFrame) -> list:
             return [pool.submit(inheritable_thread_target(spark)(write), *panel, rows) for panel in group.items()]
 
-        writes = start(PANELS_OF_READINGS, shown)
-        bins = precount(shown, midnight(utc_date(TIME)).alias(TIME), "year", "season", "day_night", "temp_bin")
-        writes += start(PANELS_OF_DAILY_BINS, materialise(bins, "daily-bins"))
+        writes = start(direct, shown)
+        bucket = Interval.of(widths.day_night).floor(TIME).alias(TIME)
+        bins = precount(shown, bucket, "year", "season", "day_night", "temp_bin")
+        writes += start(counted, materialise(bins, "counted-bins"))
     return dict(finished.result() for finished in writes)
 
 

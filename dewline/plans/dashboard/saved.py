@@ -9,7 +9,7 @@ import json
 import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -23,11 +23,15 @@ from dewline.operators.cleaning import usable
 from dewline.operators.filters import between_times, resolve_anchor
 from dewline.plans.dashboard.buckets import Bucket, Histogram, Ranges, Terms, TimeBuckets
 from dewline.plans.dashboard.custom import Panel, compute_panels
-from dewline.schemas import HUMIDITY, TEMPERATURE, TIME
+from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
+from dewline.session import materialise
 from dewline.storage.search_index import FIELD_OF_COLUMN
 
+Labeller = Callable[[DataFrame], DataFrame]
+
 _COLUMN_OF_FIELD = {name: column for column, name in FIELD_OF_COLUMN.items()}
 _COMPARISONS = {"gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
+_BOOL_PARTS = ("must", "filter", "must_not", "should")
 _PLAIN_METRICS = {
     "sum": metrics.total,
     "avg": metrics.mean,
@@ -51,14 +55,33 @@ class Dashboard:
     condition: Column
     time_range: tuple[str, str] | None
 
-    def run(self, labelled: DataFrame, anchor: datetime | None = None) -> DataFrame:
-        """Compute all panels. In the time range, "now" is ``anchor``, or else the latest reading."""
-        readings = usable(labelled)
-        if self.time_range:
+    def run(self, readings: DataFrame, anchor: datetime | None = None, label: Labeller | None = None) -> DataFrame:
+        """Compute all panels. In time ranges, "now" is ``anchor``, or else the latest reading.
+
+        Readings that have no labels yet come with a function to ``label`` them.
+        """
+        readings, panels = usable(readings), list(self.panels)
+        saved = [panel.time_range or self.time_range for panel in panels]
+        if any(saved):
             now = resolve_anchor(readings, anchor)
-            start, end = self.time_range
-            readings = between_times(readings, _moment(start, now), _moment(end, now, round_up=True))
-        return compute_panels(readings.where(self.condition), self.panels)
+            ends = {each: (_moment(each[0], now), _moment(each[1], now, round_up=True)) for each in saved if each}
+            if all(saved):
+                firsts, lasts = zip(*ends.values())
+                readings = between_times(readings, F.array_min(F.array(*firsts)), F.array_max(F.array(*lasts)))
+            if len(set(saved)) > 1:
+                panels = [_limited(panel, *ends[each]) if each else panel for panel, each in zip(panels, saved)]
+        return compute_panels(self.shown(readings, label), panels)
+
+    def shown(self, readings: DataFrame, label: Labeller | None) -> DataFrame:
+        """The readings that pass the dashboard's filter. Any labelling is done once, for all panels."""
+        if label is None:
+            return readings.where(self.condition)
+        read = {SENSOR, TIME, TEMPERATURE, HUMIDITY, "season"}.union(*[panel.columns for panel in self.panels])
+        return materialise(label(readings).where(self.condition).select(*sorted(read)), "shown-readings")
+
+
+def _limited(panel: Panel, first: Column, last: Column) -> Panel:
+    return replace(panel, condition=panel.condition & F.col(TIME).between(first, last), columns=panel.columns | {TIME})
 
 
 def import_dashboard(export: str, title: str | None = None) -> Dashboard:
@@ -73,18 +96,41 @@ def import_dashboard(export: str, title: str | None = None) -> Dashboard:
 
     panels = []
     for slot in json.loads(attributes["panelsJSON"]):
-        kind, chart = slot.get("type"), slot.get("embeddableConfig", {}).get("attributes")
+        embedded = slot.get("embeddableConfig", {})
+        kind, chart = slot.get("type"), embedded.get("attributes")
         if "panelRefName" in slot:
             kind, chart = links[slot["panelRefName"]][0], library.get(links[slot["panelRefName"]])
+        elif "savedVis" in embedded:
+            kind, chart = "visualization", _as_saved(embedded["savedVis"])
         if chart is None or kind not in ("lens", "visualization"):
             raise UnsupportedDashboard(f"the export holds no usable definition of a {kind} panel")
+
+        own_range = (embedded["timeRange"]["from"], embedded["timeRange"]["to"]) if embedded.get("timeRange") else None
         read = _lens_panels if kind == "lens" else _visualization_panels
-        panels.extend(read(chart, slot.get("title") or chart.get("title", "")))
+        for panel in read(chart, slot.get("title") or chart.get("title", "")):
+            panels.append(replace(panel, time_range=own_range, columns=_columns_named(chart)))
 
     time_range = (attributes["timeFrom"], attributes["timeTo"]) if attributes.get("timeRestore") else None
     return Dashboard(attributes["title"], panels, _search_condition(_search_of(attributes)), time_range)
 
 
+def _columns_named(chart: Mapping) -> frozenset[str]:
+    """The columns whose fields appear anywhere in a chart. Latest values also read the two that settle ties."""
+    words = set(re.findall(r"\w+", json.dumps(chart)))
+    ties = {TEMPERATURE, HUMIDITY} if words & {"last_value", "top_hits"} else set()
+    return frozenset(column for name, column in _COLUMN_OF_FIELD.items() if name in words) | ties
+
+
+def _as_saved(embedded: Mapping) -> dict:
+    """A visualisation that is embedded in its dashboard, in the form of one that was saved by itself."""
+    data = embedded.get("data", {})
+    return {
+        "title": embedded.get("title", ""),
+        "visState": json.dumps({"aggs": data.get("aggs", []), "params": embedded.get("params", {}), **embedded}),
+        "kibanaSavedObjectMeta": {"searchSourceJSON": json.dumps(data.get("searchSource", {}))},
+    }
+
+
 def _lens_panels(chart: Mapping, title: str) -> Iterator[Panel]:
     """One panel per data layer of a Lens chart."""
     state = chart["state"]
@@ -147,6 +193,8 @@ def _visualization_panels(chart: Mapping, title: str) -> Iterator[Panel]:
     bands = [(band["from"], band["to"]) for band in state.get("params", {}).get("gauge", {}).get("colorsRange", [])]
     if figures:
         yield Panel(title, buckets, _by_label(labelled), _search_condition(_search_of(chart)), bands=bands)
+    elif state.get("type") != "markdown":
+        raise UnsupportedDashboard(f"a {state.get('type')} visualisation has no aggregations to compute")
 
 
 def _by_label(labelled: Sequence[tuple[str, metrics.Metric]]) -> dict[str, metrics.Metric]:
@@ -223,8 +271,8 @@ def _filter_condition(clause: Mapping) -> Column:
     match clause:
         case {"exists": {"field": name}}:
             return F.col(_column(name)).isNotNull()
-        case {"bool": {"should": choices}}:
-            return reduce(operator.or_, map(_filter_condition, choices))
+        case {"bool": parts} if set(parts) <= {*_BOOL_PARTS, "minimum_should_match"}:
+            return _bool_condition(parts)
         case {"match_phrase": phrase}:
             ((name, value),) = phrase.items()
             return _compared(name, operator.eq, value["query"] if isinstance(value, Mapping) else value)
@@ -235,6 +283,25 @@ def _filter_condition(clause: Mapping) -> Column:
     raise UnsupportedDashboard(f"unsupported filter: {sorted(clause)}")
 
 
+def _bool_condition(parts: Mapping) -> Column:
+    """All of ``must`` and ``filter``, none of ``must_not``, and enough of ``should``."""
+
+    def conditions(name: str) -> list[Column]:
+        clauses = parts.get(name, [])
+        listed = clauses if isinstance(clauses, list) else [clauses]
+        return [_filter_condition(clause).eqNullSafe(True) for clause in listed]
+
+    must, also, must_not, should = map(conditions, _BOOL_PARTS)
+    stated = str(parts.get("minimum_should_match", 0))
+    if not (minimum := re.fullmatch(r"(-?)([0-9]+)(%?)", stated)):
+        raise UnsupportedDashboard(f"unsupported minimum_should_match: {stated!r}")
+    count = int(minimum[2]) * len(should) // 100 if minimum[3] else int(minimum[2])
+    # Alternatives are optional beside a required clause; on their own, one of them has to hold.
+    needed = max(len(should) - count if minimum[1] else count, int(bool(should and not must and not also)))
+    enough = sum((holds.cast("int") for holds in should), F.lit(0)) >= needed
+    return reduce(operator.and_, [*must, *also, *[~holds for holds in must_not]], enough)
+
+
 def _compared(name: str, compare: Callable[[Column, Column], Column], value: object) -> Column:
     """Compare a field as the index would: measured values as floats."""
     column = _column(name)

@@ -10,8 +10,8 @@ from dewline.catalog import QUERIES
 from dewline.operators.enrich import with_labels
 from dewline.plans.dashboard.saved import UnsupportedDashboard, import_dashboard
 from dewline.statements import statement
-from tests.building import frame, reading, sorted_tuples
-from tests.comparing import run_sql
+from tests.building import frame, reading, sorted_tuples, tuples
+from tests.comparing import physical_plan, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -79,9 +79,16 @@ def test_named_ranges_as_shares_of_the_total(example, shown):
 
 def export_of(columns: dict, time_range: tuple | None = None, **state) -> str:
     """An export whose one chart is embedded in the dashboard, followed by the usual summary line."""
+    return board_of([lens_slot(columns, **state)], time_range)
+
+
+def lens_slot(columns: dict, **state) -> dict:
     layers = {"main": {"columnOrder": list(columns), "columns": columns}}
     chart = {"state": {"datasourceStates": {"indexpattern": {"layers": layers}}, "visualization": {}, **state}}
-    slots = [{"type": "lens", "title": "Chart", "embeddableConfig": {"attributes": chart}}]
+    return {"type": "lens", "title": "Chart", "embeddableConfig": {"attributes": chart}}
+
+
+def board_of(slots: list[dict], time_range: tuple | None = None) -> str:
     attributes = {"title": "Board", "panelsJSON": json.dumps(slots), "timeRestore": bool(time_range)}
     attributes.update(zip(["timeFrom", "timeTo"], time_range or ()))
     return json.dumps({"type": "dashboard", "id": "board", "attributes": attributes}) + '\n{"exportedCount": 1}\n'
@@ -104,6 +111,67 @@ def test_an_embedded_chart_with_fixed_buckets_filled_gaps_and_a_rounded_time_ran
     ]
 
 
+@pytest.fixture(scope="module")
+def fifteen_readings(spark):
+    """1 on a winter day, 2 on a winter night, 4 on a summer day and 8 on a summer night, which is the latest."""
+    times = ["2024-01-10T12:00", "2024-01-10T23:00", "2024-07-01T12:00", "2024-07-10T23:00"]
+    rows = [reading(1, time, 40.0 - power) for power, time in enumerate(times) for _ in range(2**power)]
+    return with_labels(frame(spark, rows, "readings"))
+
+
+def test_a_panels_own_time_range_replaces_the_dashboards(fifteen_readings):
+    slots = [lens_slot({"y": column("count", "Records")}) for _ in range(3)]
+    for slot, start in zip(slots, ["now-7d", "now-1y"]):
+        slot["embeddableConfig"]["timeRange"] = {"from": start, "to": "now"}
+    result = import_dashboard(board_of(slots, ("now-30d", "now"))).run(fifteen_readings)
+    assert sorted_tuples(result, "panel_no", "metric_value") == [(1, 8), (2, 15), (3, 12)]
+
+
+def test_all_parts_of_a_bool_filter_count(fifteen_readings):
+    summer, night = {"match_phrase": {"season": "Estate"}}, {"match_phrase": {"day_night": "notte"}}
+    cases = [
+        ({"should": [summer], "must_not": [night]}, 4),
+        ({"must": summer, "filter": [night]}, 8),
+        ({"must": [summer], "should": [night]}, 12),
+        ({"should": [summer, night]}, 14),
+        ({"should": [summer, night], "minimum_should_match": 2}, 8),
+        ({"filter": [night], "should": [summer], "minimum_should_match": "100%"}, 8),
+        ({"must_not": {"bool": {"should": [summer, night]}}}, 1),
+    ]
+    slots = [lens_slot({"y": column("count", "Records")}, filters=[{"query": {"bool": parts}}]) for parts, _ in cases]
+    result = import_dashboard(board_of(slots)).run(fifteen_readings)
+    assert [value for _, value in sorted_tuples(result, "panel_no", "metric_value")] == [count for _, count in cases]
+
+
+def test_embedded_text_is_skipped_and_embedded_charts_are_computed(fifteen_readings):
+    nights = {"filter": [{"query": {"match_phrase": {"day_night": "notte"}}}]}
+    counter = {"aggs": [{"id": "1", "schema": "metric", "type": "count", "params": {}}], "searchSource": nights}
+    note = {"type": "markdown", "params": {"markdown": "Hello"}, "data": {"aggs": []}}
+    embedded = [note, {"type": "metric", "data": counter}]
+    export = board_of([{"type": "visualization", "embeddableConfig": {"savedVis": each}} for each in embedded])
+    assert tuples(import_dashboard(export).run(fifteen_readings), "metric_value") == [(10,)]
+
+
+def test_series_are_ranked_in_their_saved_order(fifteen_readings):
+    def seasons(size: int, by: str, **more: dict) -> dict:
+        terms = column("terms", "season", True, size=size, otherBucket=True, orderBy={"type": "column", "columnId": by})
+        return lens_slot({"x": terms, **more, "count": column("count", "Records"), "max": column("max", "temp_bin")})
+
+    slots = [seasons(4, "count"), seasons(1, "max"), seasons(4, "max", year=column("histogram", "year", True))]
+    result = import_dashboard(board_of(slots)).run(fifteen_readings).where("metric = 'count'")
+    assert [row[1:] for row in sorted_tuples(result, "panel_no", "series_rank", "bucket")] == [
+        *[(1, "Estate"), (2, "Inverno")],
+        *[(1, "Inverno"), (2, "__other__")],
+        *[(1, "Inverno > 2024"), (2, "Estate > 2024")],
+    ]
+
+
+def test_the_example_labels_its_readings_once_and_shares_their_counts(spark, awkward_archive):
+    plan = physical_plan(QUERIES["saved_dashboard_run"](spark, awkward_archive))
+    assert "readings.parquet" not in plan and "ACOS" not in plan
+    assert plan.count("/shown-readings-") <= 9 and plan.count("/label-counts-") == 2
+
+
 @pytest.mark.parametrize(
     "export",
     [
