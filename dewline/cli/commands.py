@@ -10,15 +10,18 @@ from dewline.catalog import QUERIES
 from dewline.cli import options
 from dewline.cli.options import Options, optional, required
 from dewline.plans.archive import daily_summary, upkeep
-from dewline.plans.dashboard.refresh import refresh
+from dewline.plans.dashboard.refresh import Widths, refresh
 from dewline.plans.dashboard.saved import import_dashboard
+from dewline.plans.dashboard.zoom import QUICK_RANGES
+from dewline.plans.dashboard.zoomed import run_zoomed
 from dewline.plans.ingest.backfill import backfill
 from dewline.plans.ingest.parsing import message_readings
+from dewline.plans.ingest.recovery import Repairs, recover
 from dewline.plans.ingest.reload import keyed_archive, merge_history
 from dewline.sources.archive import load
 from dewline.storage.enriched import EnrichedTable
 from dewline.storage.files import Files
-from dewline.storage.table import Table
+from dewline.storage.table import DEFAULT_FILE_BYTES, Table
 from dewline.streaming import views
 from dewline.streaming.alerts import limit_alerts
 from dewline.streaming.collector import start_collector
@@ -32,6 +35,10 @@ Action = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Action, Options]] = {}
 
 _RESULT = optional("--out", "a table to replace with the result; without it, the first rows are printed")
+_EXPORT = {
+    **required("--export", "the dashboard's saved objects, as NDJSON"),
+    **optional("--title", "which dashboard to run, if the export holds several"),
+}
 _VIEW = (options.TOPIC, options.TABLE, options.STREAM, options.BATCH_LIMIT)
 
 
@@ -93,7 +100,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 @command("backfill", options.HISTORY, options.TABLE, options.ENRICHMENT)
 def backfill_history(spark: SparkSession, args: Namespace) -> None:
-    """Load the history files that it lacks straight into the enriched table."""
+    """Load new, grown and recalibrated history files straight into the enriched table."""
     table = EnrichedTable(spark, args.table)
     backfill(spark, options.history_of(args), table, args.bin_size, args.time_zone, options.location_of(args))
 
@@ -105,26 +112,56 @@ def reload_history(spark: SparkSession, args: Namespace) -> None:
     merge_history(keyed_archive(spark, args.table, args.period), lines, args.load, args.time_zone)
 
 
-@command("refresh", options.TABLE, options.OUT, options.FILTER)
-def refresh_panels(spark: SparkSession, args: Namespace) -> None:
-    """Compute the ten dashboard panels from the enriched table, each into a table of its own."""
-    refresh(Table.open(spark, args.table).read(), args.out, options.filter_of(args))
+@command(
+    "recover",
+    options.TABLE,
+    required("--quarantine", "the folder of the table of skipped messages"),
+    optional("--temperature-unit", "text to drop from the end of a temperature", Repairs.temperature_unit),
+    {"--humidity-unit": {"default": Repairs.humidity_unit, "help": "the same for a humidity (default: %(default)s)"}},
+    optional("--exact-names", "do not accept member names in another case", action="store_true"),
+    optional("--no-decimal-comma", "do not read commas as points", action="store_true"),
+    options.LOCATION,
+)
+def recover_messages(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined messages that are in another device's format, and move them to the enriched table."""
+    repairs = Repairs(not args.exact_names, args.temperature_unit, args.humidity_unit, not args.no_decimal_comma)
+    recover(Table(spark, args.quarantine), EnrichedTable(spark, args.table), repairs, options.location_of(args))
 
 
 @command(
-    "saved-dashboard",
-    required("--export", "the dashboard's saved objects, as NDJSON"),
-    optional("--title", "which dashboard to run, if the export holds several"),
+    "refresh",
     options.TABLE,
-    options.ANCHOR,
-    _RESULT,
+    options.OUT,
+    options.FILTER,
+    optional("--widths", "fit the buckets to the selection, or keep hours and days", "auto", choices=["auto", "fixed"]),
 )
+def refresh_panels(spark: SparkSession, args: Namespace) -> None:
+    """Compute the ten dashboard panels from the enriched table, each into a table of its own."""
+    widths = Widths() if args.widths == "fixed" else None
+    refresh(Table.open(spark, args.table).read(), args.out, options.filter_of(args), widths)
+
+
+@command("saved-dashboard", _EXPORT, options.TABLE, options.ANCHOR, _RESULT)
 def saved_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute the panels of an exported dashboard from the enriched table."""
     dashboard = import_dashboard(Files(spark, args.export).read_text(args.export), args.title)
     _deliver(dashboard.run(Table.open(spark, args.table).read(), args.anchor), args.out)
 
 
+@command(
+    "zoom",
+    _EXPORT,
+    options.TABLE,
+    optional("--ranges", "the relative time ranges to compute", QUICK_RANGES, nargs="+"),
+    optional("--anchor", "when they end: now or an ISO time", "now", type=options.moment),
+    _RESULT,
+)
+def zoom(spark: SparkSession, args: Namespace) -> None:
+    """Compute an exported dashboard on several time ranges at once, each with buckets that fit it."""
+    dashboard = import_dashboard(Files(spark, args.export).read_text(args.export), args.title)
+    _deliver(run_zoomed(dashboard, Table.open(spark, args.table).read(), args.ranges, args.anchor), args.out)
+
+
 @command("watch-gauges", *_VIEW)
 def watch_gauges(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of every sensor's current values."""
@@ -206,11 +243,16 @@ def rebin(spark: SparkSession, args: Namespace) -> None:
     upkeep.rebin(EnrichedTable(spark, args.table), args.bin_size)
 
 
-@command("compact", options.TABLE, optional("--min-parts", "the writes that make a partition due", 2, type=int))
+@command(
+    "compact",
+    options.TABLE,
+    optional("--min-parts", "the writes that make a partition due", 2, type=int),
+    optional("--file-bytes", "the size of file to aim for", DEFAULT_FILE_BYTES, type=int),
+)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Join a table's many small writes, and list the folders that may then be deleted."""
     table = Table.open(spark, args.table)
-    table.compact(args.min_parts)
+    table.compact(args.min_parts, args.file_bytes)
     print(*table.superseded_folders(), sep="\n")
 
 

@@ -5,7 +5,7 @@ Secrets come from the environment, so that they stay out of process lists and sh
 
 import os
 from argparse import Namespace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ from dewline.operators.enrich import DEFAULT_BIN_SIZE
 from dewline.operators.filters import ReadingFilter
 from dewline.operators.solar import DEFAULT_LOCATION, Location
 from dewline.schemas import DAY_NIGHT_LABELS, SEASONS
-from dewline.sources.feeds import HistoryFeed, PollFeed
+from dewline.sources.feeds import DEFAULT_BYTES_PER_BATCH, HistoryFeed, PollFeed
 from dewline.sources.topic import DEFAULT_BATCH_LIMIT, DEFAULT_SEGMENT_SIZE, FolderTopic, KafkaTopic, Topic
 from dewline.storage.retry import Retry
 from dewline.storage.search_index import ElasticsearchIndex, FolderIndex
@@ -39,12 +39,16 @@ def optional(flag: str, meaning: str, default: object = None, **settings: object
     return {flag: {"default": default, "help": shown, **settings}}
 
 
+def moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
 ARCHIVE = required("--archive", "the folder of archive tables")
 TABLE = required("--table", "the folder of the table")
 OUT = required("--out", "the folder for the result")
 LOAD = required("--load", "a name for this load; one that is stored already is skipped")
 CHECKPOINT = required("--checkpoint", "a shared folder for the job's progress; use it again to resume")
-PERIOD = optional("--period", "the stretch of time that an update rewrites at least", "day", choices=PERIODS)
+PERIOD = optional("--period", "the stretch of time in one folder of the table", "day", choices=PERIODS)
 INDEX_HELP = f"a folder or http(s)://host:port/name, with any login in {INDEX_USER} and {INDEX_PASSWORD}"
 
 STREAM = {
@@ -64,23 +68,27 @@ FEEDS = {
     **optional("--hub", "the folder of the home hubs' replies"),
     **optional("--reply-layout", "how the replies are laid out", "files", choices=PollFeed.LAYOUTS),
     **optional("--files-per-batch", "the most files that a batch takes from each feed", type=int),
+    **optional("--bytes-per-batch", "the most bytes instead", DEFAULT_BYTES_PER_BATCH, type=int),
 }
 TOPIC = {
     **required("--topic", "a folder or kafka://host:port/name"),
-    **optional("--partitions", "the number of topic partitions to spread messages over", 1, type=int),
+    **optional("--partitions", "the topic partitions to use; by default all of Kafka's, one of a folder's", type=int),
     **optional("--segment-size", "the most messages in one file of a folder topic", DEFAULT_SEGMENT_SIZE, type=int),
     **optional("--fetch-max-bytes", "the most bytes in one fetch from Kafka", KafkaTopic.fetch_max_bytes, type=int),
     **optional("--fetch-max-wait-ms", "how long a fetch from Kafka may wait", KafkaTopic.fetch_max_wait_ms, type=int),
 }
 BATCH_LIMIT = optional("--batch-limit", "the most messages in a batch, or 0 for all", DEFAULT_BATCH_LIMIT, type=int)
-ENRICHMENT = {
-    **optional("--bin-size", "the width of the temperature bins, in whole degrees", DEFAULT_BIN_SIZE, type=int),
+LOCATION = {
     **optional("--latitude", "degrees north of the place whose sun defines day", DEFAULT_LOCATION.latitude, type=float),
     **optional("--longitude", "degrees east of that place", DEFAULT_LOCATION.longitude, type=float),
 }
+ENRICHMENT = {
+    **optional("--bin-size", "the width of the temperature bins, in whole degrees", DEFAULT_BIN_SIZE, type=int),
+    **LOCATION,
+}
 RETRY = optional("--write-attempts", "how often to try a write, two seconds apart", Retry.attempts, type=int)
 CONSUMER = {**BATCH_LIMIT, **ENRICHMENT, **RETRY}
-ANCHOR = optional("--anchor", "when relative ranges end, else at the latest reading", type=datetime.fromisoformat)
+ANCHOR = optional("--anchor", "when relative ranges end: now or an ISO time; else at the latest reading", type=moment)
 FILTER = {
     **optional("--last", "a relative time range, such as 2h, 90d, 3y or today"),
     **ANCHOR,
@@ -99,7 +107,7 @@ def history_of(args: Namespace) -> HistoryFeed:
 
 
 def feeds_of(args: Namespace) -> Feeds:
-    bounded = {"files_per_batch": args.files_per_batch}
+    bounded = {"files_per_batch": args.files_per_batch, "bytes_per_batch": args.bytes_per_batch}
     history = HistoryFeed(args.history, args.history_layout, **bounded) if args.history else None
     api, hub = (PollFeed(path, args.reply_layout, **bounded) if path else None for path in (args.api, args.hub))
     return Feeds(history, api, hub, args.time_zone)
@@ -108,7 +116,7 @@ def feeds_of(args: Namespace) -> Feeds:
 def topic_of(args: Namespace) -> Topic:
     address = urlsplit(args.topic)
     if address.scheme != "kafka":
-        return FolderTopic(args.topic, args.segment_size, args.partitions)
+        return FolderTopic(args.topic, args.segment_size, args.partitions or 1)
     fetching = {"fetch_max_bytes": args.fetch_max_bytes, "fetch_max_wait_ms": args.fetch_max_wait_ms}
     return KafkaTopic(address.netloc, address.path.strip("/"), args.partitions, **fetching)
 

@@ -45,35 +45,41 @@ def daily_figures(readings: DataFrame) -> DataFrame:
     )
 
 
-def loads_of(readings: DataFrame, length: str) -> list[Load]:
-    """The loads of ``length`` in which usable readings arrived, oldest first.
+def loads_of(readings: DataFrame, length: str, done: Collection[str] = ()) -> list[Load]:
+    """The loads of ``length`` in which usable readings arrived, oldest first, except those ``done``.
 
-    A load's name includes the number of readings up to its end, so one that has grown since it
-    was applied counts as new.
+    A load's name includes its number of readings, so one that has grown since it was applied counts
+    as new. Only the last one done can have grown, so earlier arrivals are not read again.
     """
-    period = Interval.of(length)
-    days = F.collect_set(period_number(TIME, DAY_SECONDS))
-    arrivals = usable(readings).groupBy(period.number(INGESTED)).agg(F.count("*"), days)
-    loads, rows_so_far = [], 0
-    for number, row_count, days_of_load in sorted(arrivals.collect()):
-        rows_so_far += row_count
-        start, end = (period.start(F.lit(edge).cast("bigint")) for edge in (number, number + 1))
-        loads.append(Load(f"{length}.{number}.{rows_so_far}", start, end, days_of_load))
-    return loads
+    period, arrived = Interval.of(length), usable(readings)
+
+    def start_of(number: int) -> Column:
+        return period.start(F.lit(number).cast("bigint"))
+
+    if numbers_done := [int(name.split(".")[1]) for name in done if name.startswith(f"{length}.")]:
+        arrived = arrived.where(F.col(INGESTED) >= start_of(max(numbers_done)))
+    dates = F.collect_set(period_number(TIME, DAY_SECONDS))
+    arrivals = arrived.groupBy(period.number(INGESTED)).agg(F.count("*"), dates)
+    loads = [
+        Load(f"{length}.{number}.{row_count}", start_of(number), start_of(number + 1), days)
+        for number, row_count, days in sorted(arrivals.collect())
+    ]
+    return [load for load in loads if load.name not in done]
 
 
 def apply_load(table: Table, readings: DataFrame, load: Load) -> bool:
-    """Insert or replace the sensor days that a load touches. Returns False for a load seen before.
+    """Insert or replace the sensor days that a load touches. Returns False for a load seen before."""
+    return table.merge(daily_figures(readings_of_touched_days(readings, load)), load.name, _with_days_replaced)
 
-    A median cannot be updated from the old one, so the load's dates are computed afresh from all
-    ``readings`` that had arrived by its end. A day's last arrival then tells if the load touched it.
-    """
+
+def readings_of_touched_days(readings: DataFrame, load: Load) -> DataFrame:
+    """A load's readings, with the earlier ones of the same sensor days: a median cannot be updated from the old one."""
     # Constant bounds let the scan skip the files of other times.
     first, last = (F.timestamp_seconds(F.lit(day * DAY_SECONDS)) for day in (min(load.days), max(load.days) + 1))
-    arrived = usable(readings).where(F.col(TIME).between(first, last) & (F.col(INGESTED) < load.end))
-    dated = arrived.withColumn("epoch_day", period_number(TIME, DAY_SECONDS))
-    figures = daily_figures(dated.where(f"epoch_day IN ({', '.join(map(str, load.days))})"))
-    return table.merge(figures.where(F.col("last_ingested_at") >= load.start), load.name, _with_days_replaced)
+    dated = usable(readings).where(F.col(TIME).between(first, last)).withColumn("day", period_number(TIME, DAY_SECONDS))
+    new = dated.where((F.col(INGESTED) >= load.start) & (F.col(INGESTED) < load.end))
+    earlier = dated.where(F.col(INGESTED) < load.start).where(f"day IN ({', '.join(map(str, load.days))})")
+    return new.unionByName(earlier.join(new.select(SENSOR, "day").distinct(), [SENSOR, "day"], "left_semi"))
 
 
 def catch_up(table: Table, readings: DataFrame, load_length: str = "1y") -> list[str]:
@@ -81,11 +87,10 @@ def catch_up(table: Table, readings: DataFrame, load_length: str = "1y") -> list
 
     Returns the names of the loads applied.
     """
-    loads = loads_of(readings, load_length)
+    loads = loads_of(readings, load_length, {commit.load for commit in table.commits()})
     if not loads:
         table.create(daily_figures(readings).schema)
-    done = {commit.load for commit in table.commits()}
-    return [load.name for load in loads if load.name not in done and apply_load(table, readings, load)]
+    return [load.name for load in loads if apply_load(table, readings, load)]
 
 
 def _with_days_replaced(stored: DataFrame, days: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ def store_enriched(
     location: Location = DEFAULT_LOCATION,
     retry: Retry = Retry(),
 ) -> None:
-    """Enrich typed readings and append them as one named load, numbered by their place in the input."""
-    numbered = readings.withColumn(RECORD_ID, F.monotonically_increasing_id())
-    enriched = enrich(numbered, bin_size, location, keep=[RECORD_ID])
+    """Enrich typed readings and append them as one named load. They come from no record, so have no id."""
+    enriched = enrich(readings.withColumn(RECORD_ID, F.lit(None).cast("bigint")), bin_size, location, keep=[RECORD_ID])
     retry.run(lambda: target.prepare(bin_size))
     retry.run(lambda: target.append(enriched, load))
 

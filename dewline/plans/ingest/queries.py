@@ -1,11 +1,14 @@
 """The ingest jobs over a folder of archive tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dewline.plans.ingest import parsing, reload
-from dewline.schemas import READING_COLUMNS
+from dewline.operators.enrich import DEFAULT_BIN_SIZE, enrich
+from dewline.plans.ingest import parsing, recovery, reload
+from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, TEMPERATURE, TIME
 from dewline.session import work_folder
 from dewline.sources.archive import load, load_polls, load_raw
+from dewline.storage.enriched import RECORD_ID, EnrichedTable
 from dewline.storage.table import Table
 
 
@@ -32,6 +35,23 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that was quarantined: its reading if the repairs have recovered it, else just its reason."""
+    folder, messages = work_folder(spark, "recovery"), load_raw(spark, data_dir, "topic_messages")
+    table, quarantine = EnrichedTable(spark, f"{folder}/table"), Table(spark, f"{folder}/quarantine")
+    table.prepare(DEFAULT_BIN_SIZE)
+    accepted = parsing.message_readings(messages).withColumnRenamed("message_id", RECORD_ID)
+    table.append(enrich(accepted, keep=[RECORD_ID]), "archive")
+    parsing.quarantine(messages, quarantine, "archive")
+    recovery.recover(quarantine, table)
+
+    traced = ["message_id", SENSOR, "reason"]
+    values = [TIME, TEMPERATURE, HUMIDITY, "temp_bin", "season", "day_night"]
+    stored = table.read().select(F.col(RECORD_ID).alias("message_id"), F.lit(True).alias("recovered"), *values)
+    left = quarantine.read().select(*traced, F.lit(False).alias("recovered"))
+    return quarantine.read_load("archive").select(*traced).join(stored, "message_id").unionByName(left, True)
+
+
 def history_reload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after the history lines have been merged into it, with each reading's outcome."""
     archive = reload.keyed_archive(spark, work_folder(spark, "keyed-archive"))

@@ -1,6 +1,5 @@
 """A folder of archive tables, each stored as ``<name>.parquet``."""
 
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,8 @@ from dewline.schemas import ARCHIVE_SCHEMAS
 from dewline.session import work_folder
 from dewline.storage.files import Files
 
-REPLAY_BATCHES = 3
-
+# A batch that is cut from a table has this many files, for as many tasks.
+_SEGMENTS_PER_BATCH = 8
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
@@ -59,32 +58,34 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{folder or '.'}/{{{name}}}" if Files(spark, path).is_file(path) else path
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archive table as a stream of ``batches`` micro-batches, to rebuild a live view from."""
-    folder, files_per_batch = in_batches(spark, data_dir, name, batches)
-    return spark.readStream.schema(ARCHIVE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def replay(spark: SparkSession, data_dir: str, name: str, batch_rows: int) -> DataFrame:
+    """An archive table as a stream of micro-batches of at most ``batch_rows``, to rebuild a live view from."""
+    folder, segment_rows = in_segments(spark, data_dir, name, batch_rows)
+    reader = spark.readStream.schema(ARCHIVE_SCHEMAS[name]).option("maxFilesPerTrigger", batch_rows // segment_rows)
+    return reader.parquet(folder)
 
 
-def in_batches(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> tuple[str, int]:
-    """A folder with a table's rows, and how many of its files make up one of ``batches``.
+def in_segments(spark: SparkSession, data_dir: str, name: str, batch_rows: int) -> tuple[str, int]:
+    """A folder with a table's rows in files that fit a batch, and the most rows that any of them has.
 
-    A stream takes whole files. A table with enough of them is streamed where it lies; one with
-    fewer is first cut, without a shuffle, into a file per batch and core in the shared folder.
+    A stream takes whole files. A folder of small enough ones is streamed where it lies; any other
+    table is first cut up, without a shuffle, in the shared folder.
     """
-    table = load(spark, data_dir, name)
-    if (file_count := len(table.inputFiles())) >= batches:
-        return table_path(data_dir, name), file_count // batches
+    table, path = load(spark, data_dir, name), table_path(data_dir, name)
+    if not Files(spark, path).is_file(path):
+        largest = table.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] or 1
+        if largest <= batch_rows:
+            return path, largest
 
-    folder = work_folder(spark, f"replay-{name}")
-    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return folder, math.ceil(_date_in_name_order(Files(spark, folder), folder) / batches)
+    folder, segment_rows = work_folder(spark, f"replay-{name}"), max(1, batch_rows // _SEGMENTS_PER_BATCH)
+    table.write.option("maxRecordsPerFile", segment_rows).parquet(folder)
+    _date_in_name_order(Files(spark, folder), folder)
+    return folder, segment_rows
 
 
-def _date_in_name_order(files: Files, folder: str) -> int:
-    """Make a stream, which goes by modification time, read a folder's files in order. Returns their number."""
+def _date_in_name_order(files: Files, folder: str) -> None:
+    """Make a stream, which goes by modification time, read a folder's files in order."""
     parts = files.glob(f"{folder}/part-*")
-    first_second = int(time.time()) - len(parts)
+    first_milli = time.time_ns() // 1_000_000 - len(parts)
     for position, part in enumerate(parts):
-        files.set_modified(part, (first_second + position) * 1_000)
-    return len(parts)
+        files.set_modified(part, first_milli + position)

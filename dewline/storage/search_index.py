@@ -2,7 +2,6 @@
 
 import base64
 import json
-import logging
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import utc_text
-from dewline.operators.cleaning import has_finite_values
 from dewline.schemas import (
     ENRICHED_TYPES,
     HUMIDITY,
@@ -25,8 +23,6 @@ from dewline.schemas import (
 from dewline.storage.enriched import RECORD_ID
 from dewline.storage.table import Table
 
-log = logging.getLogger(__name__)
-
 _RENAMED = {TIME: TIME_MEMBER, TEMPERATURE: TEMPERATURE_MEMBER, HUMIDITY: HUMIDITY_MEMBER}
 
 FIELD_OF_COLUMN = {column: _RENAMED.get(column, column) for column in ENRICHED_TYPES}
@@ -47,6 +43,12 @@ def index_mapping(bin_size: int) -> dict:
     return {"_meta": {"bin_size": bin_size}, "properties": fields}
 
 
+def _check_bin_size(index: str, mapping: dict, bin_size: int) -> None:
+    """A mapping that was written by hand may name no bin size."""
+    if (stored := mapping.get("_meta", {}).get("bin_size", bin_size)) != bin_size:
+        raise ValueError(f"{index} has bin size {stored}, not {bin_size}; write to another index")
+
+
 def _document_fields() -> list[Column]:
     values = {column: utc_text(column) if column == TIME else F.col(column) for column in FIELD_OF_COLUMN}
     return [value.alias(FIELD_OF_COLUMN[column]) for column, value in values.items()]
@@ -55,12 +57,15 @@ def _document_fields() -> list[Column]:
 class FolderIndex:
     """A folder that stands in for an index: its mapping, and gzipped files with one JSON document per line."""
 
+    needs_finite_values = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._documents = Table(spark, path, file_format="text", compression="gzip")
 
     def prepare(self, bin_size: int) -> None:
-        """Write the mapping if it is missing."""
-        self._documents.files.write_json_once(f"{self._documents.path}/_mapping.json", index_mapping(bin_size))
+        """Write the mapping if it is missing; refuse to mix bin sizes."""
+        path, files = self._documents.path, self._documents.files
+        _check_bin_size(path, files.write_json_once(f"{path}/_mapping.json", index_mapping(bin_size)), bin_size)
 
     def append(self, rows: DataFrame, load: str) -> bool:
         """Add enriched readings, unless that load is stored already."""
@@ -86,10 +91,13 @@ class ElasticsearchIndex:
     replicas: int = 1
     connector: str = "es"
 
+    needs_finite_values = True
+
     def prepare(self, bin_size: int) -> None:
-        """Create the index with its mapping if it is missing."""
+        """Create the index with its mapping if it is missing; refuse to mix bin sizes."""
         try:
-            self._request("HEAD")
+            for name, existing in self._request("GET").items():
+                _check_bin_size(name, existing["mappings"], bin_size)
         except urllib.error.HTTPError as error:
             if error.code != HTTPStatus.NOT_FOUND:
                 raise
@@ -99,14 +107,18 @@ class ElasticsearchIndex:
     def append(self, rows: DataFrame, load: str) -> bool:
         """Index enriched readings. A repeated load overwrites its own documents."""
         self.documents(rows, load).write.format(self.connector).options(**self.writer_options()).mode("append").save()
-        if left_out := rows.where(~has_finite_values()).count():
-            log.warning("%d readings of load %s have no finite values and were not indexed", left_out, load)
         return True
 
     def documents(self, rows: DataFrame, load: str) -> DataFrame:
-        """The documents to send, each with a repeatable id. The index has no way to hold NaN or infinity."""
-        document_id = F.concat_ws(":", F.lit(load), RECORD_ID).alias("document_id")
-        return rows.where(has_finite_values()).select(document_id, *_document_fields())
+        """The documents to send, with ids that do not depend on how the rows are split or ordered.
+
+        An id is the load and the record's id, or else a digest of the reading. Further equal rows are numbered.
+        """
+        content = F.md5(F.to_json(F.struct(*_document_fields())))
+        copies = rows.groupBy(RECORD_ID, *ENRICHED_TYPES).count()
+        numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        parts = F.lit(load), F.coalesce(F.col(RECORD_ID).cast("string"), content), F.nullif("copy", F.lit(1))
+        return numbered.select(F.concat_ws(":", *parts).alias("document_id"), *_document_fields())
 
     def writer_options(self) -> dict[str, str]:
         """Settings for the connector. They include the password, so don't log them."""
@@ -119,10 +131,11 @@ class ElasticsearchIndex:
         login = {"es.net.http.auth.user": self.user, "es.net.http.auth.pass": self.password}
         return {**options, **login} if self.user else options
 
-    def _request(self, method: str, body: dict | None = None) -> None:
+    def _request(self, method: str, body: dict | None = None) -> dict:
         headers = {"Content-Type": "application/json"}
         if self.user:
             headers["Authorization"] = "Basic " + base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
         data = json.dumps(body).encode() if body else None
         request = urllib.request.Request(f"{self.url}/{self.name}", data, headers, method=method)
-        urllib.request.urlopen(request, timeout=60).close()
+        with urllib.request.urlopen(request, timeout=60) as reply:
+            return json.load(reply)

@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.functions.times import DAY_SECONDS, micros, period_number, utc_date
-from dewline.functions.values import whole_numbers
+from dewline.functions.times import utc_date
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
 from dewline.operators.joins import look_up, size_in_bytes
 from dewline.operators.register import BREACHES, is_breach, sensor_limits
-from dewline.operators.spans import merge_spans, short_spans
+from dewline.operators.spans import short_spans
 from dewline.schemas import READING_COLUMNS, SENSOR, TIME
+from dewline.storage.folding import Folding
 from dewline.storage.table import Table, by_period
 from dewline.streaming.runner import Batch, StreamSettings, for_each_batch
 from dewline.streaming.views import LiveView
@@ -36,9 +36,10 @@ def breaches(readings_with_limits: DataFrame) -> DataFrame:
     return with_each_match(readings_with_limits, "breach", cases).select(SENSOR, TIME, "breach.*")
 
 
-def _worst(value: Column | str) -> Column:
-    ceilings = [kind for kind, (_, _, ceiling) in BREACHES.items() if ceiling]
-    return F.when(F.col("alert_kind").isin(ceilings), F.max(value)).otherwise(F.min(value))
+def _worst(value: str) -> str:
+    """SQL for the value that lies furthest beyond the limit."""
+    ceilings = ", ".join(repr(kind) for kind, (_, _, ceiling) in BREACHES.items() if ceiling)
+    return f"if(alert_kind IN ({ceilings}), max({value}), min({value}))"
 
 
 def limit_alerts(
@@ -52,36 +53,21 @@ def limit_alerts(
 ) -> LiveView:
     """Keep a table of incidents: a sensor's breaches of one kind, at most ``max_gap`` apart.
 
-    The table is the job's only state, so no alert is ever closed for good: a late reading extends
-    the stored alerts that it touches, or joins two of them. Alerts are filed under the period of
-    their last breach, and only periods with an alert near the batch's dates are rewritten.
+    The table is the job's only state, so no alert is ever closed for good. A batch stores just the
+    spans of its own breaches. Reading and compacting join them with the stored ones that they touch,
+    so a late reading can extend an alert or join two of them.
     """
     limits = sensor_limits(sensors, room_limits)
     limits_size = size_in_bytes(limits)
-    table = Table(readings.sparkSession, path, by_period(utc_date("last_at"), period))
-
-    def joined(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(new), _KEYS, max_gap, breach_count=F.sum, worst_value=_worst)
+    folds = {"breach_count": "sum(breach_count)", "worst_value": _worst("worst_value")}
+    folding = Folding(_KEYS, folds, max_gap.total_seconds())
+    table = Table(readings.sparkSession, path, by_period(utc_date("last_at"), period), folding=folding)
 
     def upsert(batch: Batch) -> None:
         found = breaches(look_up(batch.rows, limits, SENSOR, size=limits_size))
-        spans = short_spans(found, _KEYS, max_gap, breach_count=(F.sum, F.lit(1)), worst_value=(_worst, F.col("value")))
-        table.merge(spans, batch.load, joined, lambda new: _within_reach(table.read(), new, max_gap))
+        figures = {"breach_count": (F.sum, F.lit(1)), "worst_value": (F.expr, _worst("value"))}
+        spans = short_spans(found, _KEYS, max_gap, **figures)
+        table.append(spans, batch.load)
 
     table.create(StructType.fromDDL(ALERT_COLUMNS))
     return LiveView(for_each_batch(usable(readings).select(*READING_COLUMNS), upsert, stream), table)
-
-
-def _within_reach(alerts: DataFrame, spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The alerts that come within ``max_gap`` of a date on which one of the short ``spans`` begins or ends."""
-
-    def day(time: str, shift: timedelta = timedelta(0)) -> Column:
-        return period_number(F.timestamp_micros(F.unix_micros(time) + micros(shift)), DAY_SECONDS)
-
-    days = spans.agg(F.array_union(F.collect_set(day("first_at")), F.collect_set(day("last_at")))).first()[0]
-    if not days:
-        return alerts.limit(0)
-    # This bound reaches the scan, so a batch of fresh readings skips all old alerts.
-    recent = F.col("last_at") >= F.timestamp_micros(F.lit(micros(timedelta(days=min(days)) - max_gap)))
-    reach = F.sequence(day("first_at", -max_gap), day("last_at", max_gap))
-    return alerts.where(recent & F.arrays_overlap(reach, whole_numbers(days)))

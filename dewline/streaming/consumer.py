@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.operators.cleaning import has_finite_values
 from dewline.operators.decode import decode_messages
 from dewline.operators.enrich import DEFAULT_BIN_SIZE, enrich
 from dewline.operators.solar import DEFAULT_LOCATION, Location
@@ -23,7 +24,7 @@ from dewline.streaming.runner import Batch, RunningTotals, StreamSettings, for_e
 
 log = logging.getLogger(__name__)
 
-ACCEPTED = "accepted"
+ACCEPTED, NOT_FINITE = "accepted", "not_finite"
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,14 @@ def start_consumer(
 
     Progress is saved after a batch is stored and reported. A batch that is repeated because the
     job stopped in between is recognised by its name and not stored again.
+
+    A search index cannot hold NaN or infinity. Such messages are then skipped too, as ``not_finite``,
+    and the quarantine defaults to the table ``set-aside`` in the checkpoint folder.
     """
     decoded = decode_messages(topic.stream(spark, settings.batch_limit))
+    if target.needs_finite_values:
+        decoded = decoded.withColumn("reason", F.coalesce("reason", F.when(~has_finite_values(), NOT_FINITE)))
+        quarantine = quarantine or Table(spark, f"{stream.checkpoint}/set-aside")
     # Only skipped messages need their text any further.
     slim = decoded.withColumn("message_value", F.when(F.col("reason").isNotNull(), F.col("message_value")))
     traced = [name for name in QUARANTINE_COLUMNS if name not in ENRICHED_TYPES]

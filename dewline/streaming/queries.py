@@ -10,20 +10,22 @@ from dewline.functions.text import to_instant
 from dewline.operators.decode import decode_messages, with_message_texts
 from dewline.schemas import HUMIDITY, SENSOR, SITE, TEMPERATURE, TIME
 from dewline.session import work_folder
-from dewline.sources.archive import in_batches, load, replay, table_path
+from dewline.sources.archive import in_segments, load, replay, table_path
 from dewline.sources.feeds import CAPTURE, HistoryFeed, PollFeed
-from dewline.sources.topic import BULK_SEGMENT_SIZE, DEFAULT_BATCH_LIMIT, FolderTopic
+from dewline.sources.topic import DEFAULT_BATCH_LIMIT, FolderTopic
 from dewline.storage.enriched import RECORD_ID, EnrichedTable
-from dewline.storage.retry import Retry
 from dewline.streaming import alerts, views
 from dewline.streaming.collector import Feeds, start_collector
-from dewline.streaming.consumer import ConsumerSettings, start_consumer
+from dewline.streaming.consumer import BatchReport, ConsumerSettings, log_report, start_consumer
 from dewline.streaming.drill import audit_by_month, run_drill
 from dewline.streaming.end_to_end import run_all_stages
 from dewline.streaming.runner import StreamSettings, run
 
+# Typed readings need no parsing, so a batch of them may be larger than one of messages.
+READINGS_PER_BATCH = 400_000
+
 _MESSAGE_COLUMNS = ("message_key", "message_value")
-_SEGMENTS_PER_CORE = 4
+_DRILL_BATCHES = 3
 
 
 def _polls(data_dir: str, name: str) -> PollFeed:
@@ -38,16 +40,18 @@ def _all_feeds(data_dir: str) -> Feeds:
 def _collected(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Publish the feeds to a new topic and read its messages back."""
     folder = work_folder(spark, "collector")
-    topic = FolderTopic(f"{folder}/topic", BULK_SEGMENT_SIZE)
+    topic = FolderTopic(f"{folder}/topic")
     run(start_collector(spark, feeds, topic, StreamSettings(f"{folder}/progress")))
     return topic.read(spark)
 
 
-def _archived_topic(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, int]:
-    """The archived messages as a topic, and a batch limit that clears this backlog in a few batches."""
-    folder, files_per_batch = in_batches(spark, data_dir, "topic_messages")
-    topic = FolderTopic.existing(spark, folder)
-    return topic, files_per_batch * topic.segment_size
+def _archived_topic(spark: SparkSession, data_dir: str, batch_limit: int) -> FolderTopic:
+    return FolderTopic(*in_segments(spark, data_dir, "topic_messages", batch_limit))
+
+
+def _limit_for_drills(spark: SparkSession, data_dir: str) -> int:
+    """The usual batch limit, or a lower one where the topic is too short to be interrupted otherwise."""
+    return min(DEFAULT_BATCH_LIMIT, max(1, load(spark, data_dir, "topic_messages").count() // _DRILL_BATCHES))
 
 
 def _view_target(spark: SparkSession, name: str) -> tuple[str, StreamSettings]:
@@ -74,74 +78,104 @@ def collect_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("source", "source_id", SENSOR, "message_key", TIME, TEMPERATURE, HUMIDITY)
 
 
-def stream_enrich_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_to_table(
+    spark: SparkSession, data_dir: str, settings: ConsumerSettings = ConsumerSettings()
+) -> DataFrame:
     """The enriched table after the consumer has worked through the topic."""
     folder = work_folder(spark, "consumer")
-    topic, limit = _archived_topic(spark, data_dir)
+    topic = _archived_topic(spark, data_dir, settings.batch_limit or DEFAULT_BATCH_LIMIT)
     table = EnrichedTable(spark, f"{folder}/table")
-    settings = ConsumerSettings(batch_limit=max(DEFAULT_BATCH_LIMIT, limit))
     run(start_consumer(spark, topic, table, StreamSettings(f"{folder}/progress"), settings))
     return table.read().withColumnRenamed(RECORD_ID, "message_id")
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the enriched table after the consumer has been through the recovery drill."""
-    folder = work_folder(spark, "drill")
-    topic, limit = _archived_topic(spark, data_dir)
-    table = EnrichedTable(spark, f"{folder}/table")
-    # The drill's failure is over at once, so there is nothing to wait for before retrying.
-    settings = ConsumerSettings(batch_limit=limit, retry=Retry(delay_seconds=0.1))
-    run_drill(spark, topic, table, f"{folder}/progress", settings)
+    folder, limit = work_folder(spark, "drill"), _limit_for_drills(spark, data_dir)
+    topic, table = _archived_topic(spark, data_dir, limit), EnrichedTable(spark, f"{folder}/table")
+    run_drill(spark, topic, table, f"{folder}/progress", ConsumerSettings(batch_limit=limit))
     return audit_by_month(table.read())
 
 
+def compact_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files per month of a table that was compacted while the consumer ran, and again when it was done."""
+    folder, limit = work_folder(spark, "compaction"), _limit_for_drills(spark, data_dir)
+    topic, table = _archived_topic(spark, data_dir, limit), EnrichedTable(spark, f"{folder}/table")
+
+    def compact() -> None:
+        table.compact()
+        table.remove_own_superseded()
+
+    def compact_after_second_batch(report: BatchReport) -> None:
+        log_report(report)
+        if report.number == 1:
+            compact()
+
+    stream, settings = StreamSettings(f"{folder}/progress"), ConsumerSettings(batch_limit=limit)
+    run(start_consumer(spark, topic, table, stream, settings, report=compact_after_second_batch))
+    compact()
+    return (
+        table.read()
+        .withColumn("file", F.input_file_name())
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(SENSOR).alias("sensor_count"),
+            F.min(TIME).alias("first_at"),
+            F.max(TIME).alias("last_at"),
+            F.count_distinct("file").alias("file_count"),
+        )
+    )
+
+
 def sources_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly season figures, from the raw feeds by way of the topic and the enriched table."""
     folder = work_folder(spark, "all-stages")
-    topic, table = FolderTopic(f"{folder}/topic", BULK_SEGMENT_SIZE), EnrichedTable(spark, f"{folder}/table")
-    segments_per_batch = _SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism
-    settings = ConsumerSettings(batch_limit=segments_per_batch * topic.segment_size)
-    return run_all_stages(spark, _all_feeds(data_dir), topic, table, f"{folder}/progress", settings)
+    topic, table = FolderTopic(f"{folder}/topic"), EnrichedTable(spark, f"{folder}/table")
+    return run_all_stages(spark, _all_feeds(data_dir), topic, table, f"{folder}/progress")
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages received, accepted and skipped per topic partition."""
-    messages = replay(spark, data_dir, "topic_messages")
+    """Messages received, accepted and skipped per topic partition, added up over several batches."""
+    messages = replay(spark, data_dir, "topic_messages", _limit_for_drills(spark, data_dir))
     return views.message_counts(messages, *_view_target(spark, "message-counts")).final()
 
 
-def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_gauges(spark: SparkSession, data_dir: str, batch_limit: int = READINGS_PER_BATCH) -> DataFrame:
     """Every sensor's current temperature and humidity, with gauge bands."""
-    return views.latest_gauges(replay(spark, data_dir, "readings"), *_view_target(spark, "gauges")).final()
+    readings = replay(spark, data_dir, "readings", batch_limit)
+    return views.latest_gauges(readings, *_view_target(spark, "gauges")).final()
 
 
-def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_summary(spark: SparkSession, data_dir: str, batch_limit: int = READINGS_PER_BATCH) -> DataFrame:
     """Hourly figures per sensor, late readings included."""
-    hours = views.hourly_summary(replay(spark, data_dir, "readings"), *_view_target(spark, "hours")).final()
+    readings = replay(spark, data_dir, "readings", batch_limit)
+    hours = views.hourly_summary(readings, *_view_target(spark, "hours")).final()
     figures = ["reading_count", "min_temperature", "mean_temperature", "max_temperature", "mean_humidity"]
     return hours.select(SENSOR, "hour_start", *figures)
 
 
-def stream_last_two_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_last_two_hours(spark: SparkSession, data_dir: str, batch_limit: int = READINGS_PER_BATCH) -> DataFrame:
     """Each site's two-hour figures, advanced every half hour."""
-    readings, sensors = replay(spark, data_dir, "readings"), load(spark, data_dir, "sensors")
+    readings, sensors = replay(spark, data_dir, "readings", batch_limit), load(spark, data_dir, "sensors")
     windows = views.sliding_site_summary(readings, sensors, *_view_target(spark, "site-windows")).final()
     return windows.select(SITE, "window_start", "reading_count", "min_temperature", "max_temperature", "mean_humidity")
 
 
-def stream_season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_season_distribution(spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
     """The temperature distribution by season, straight from the raw topic."""
-    messages = replay(spark, data_dir, "topic_messages")
+    messages = replay(spark, data_dir, "topic_messages", batch_limit)
     return views.season_distribution(messages, *_view_target(spark, "season-distribution")).final()
 
 
-def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_replays(spark: SparkSession, data_dir: str, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
     """Every reading of the topic once, although whole files were sent again."""
-    messages = replay(spark, data_dir, "topic_messages")
+    messages = replay(spark, data_dir, "topic_messages", batch_limit)
     return views.unique_readings(messages, *_view_target(spark, "unique-readings")).final()
 
 
-def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_limit_alerts(spark: SparkSession, data_dir: str, batch_limit: int = READINGS_PER_BATCH) -> DataFrame:
     """One alert per incident in which a room left its limits."""
+    readings = replay(spark, data_dir, "readings", batch_limit)
     register = load(spark, data_dir, "sensors"), load(spark, data_dir, "room_limits")
-    return alerts.limit_alerts(replay(spark, data_dir, "readings"), *register, *_view_target(spark, "alerts")).final()
+    return alerts.limit_alerts(readings, *register, *_view_target(spark, "alerts")).final()

@@ -1,14 +1,17 @@
 """Live views: small tables that a stream keeps current.
 
-History files arrive months late and still have to count, so no view has a watermark. Where the
-keys grow with time, Spark's state store would then grow for ever. Those views use their table as
-the state instead: a batch is aggregated and folded into just the periods that it touches.
+History files arrive months late and still have to count, so no view has a watermark, and Spark's
+state store would grow for ever. A view's table is its state instead. Where the keys grow with time
+or with the fleet, a batch stores just its own figures for the keys that it changes; reading and
+compacting fold them into the earlier ones.
 """
 
 import logging
+import operator
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +27,29 @@ from dewline.operators.joins import look_up, size_in_bytes
 from dewline.operators.ranking import with_share
 from dewline.operators.register import placed_sensors
 from dewline.schemas import HUMIDITY, READING_COLUMNS, SENSOR, SITE, TEMPERATURE, TIME
-from dewline.session import PARTITIONS_SETTING, cached, setting
+from dewline.session import cached
+from dewline.storage.folding import Folding
 from dewline.storage.table import Table, by_period
 from dewline.streaming.runner import Batch, RunningTotals, StreamSettings, for_each_batch, run
 
 log = logging.getLogger(__name__)
 
 _MESSAGE_COUNTS = ("received", "accepted", "skipped", "untimed")
-# Enough for a few hundred keys whose rows are counted before the shuffle.
-_STATE_PARTITIONS = 4
-
-# How the figures of two batches combine. Means are derived from the totals.
-_FIGURE_MERGES = {
-    "reading_count": F.sum,
-    "min_temperature": F.min,
-    "max_temperature": F.max,
-    "temperature_total": F.sum,
-    "humidity_total": F.sum,
+
+# How the figures of several batches combine.
+_FIGURE_FOLDS = {
+    "reading_count": "sum(reading_count)",
+    "min_temperature": "min(min_temperature)",
+    "max_temperature": "max(max_temperature)",
+    "temperature_total": "sum(temperature_total)",
+    "humidity_total": "sum(humidity_total)",
+    "mean_temperature": "sum(temperature_total) / sum(reading_count)",
+    "mean_humidity": "sum(humidity_total) / sum(reading_count)",
 }
 
+_GAUGE_COLUMNS = (TIME, TEMPERATURE, HUMIDITY, "temperature_band", "humidity_band")
+_MAX_SCANNED_STRETCHES = 32
+
 
 @dataclass(frozen=True)
 class LiveView:
@@ -61,20 +68,12 @@ def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[
     return rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
-def _fold_into(
-    table: Table,
-    rows: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    reduce: Callable[[DataFrame], DataFrame],
-    stream: StreamSettings,
+def _upsert_into(
+    table: Table, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], stream: StreamSettings
 ) -> LiveView:
-    """``summarise`` each batch, then ``reduce`` its summary and the stored rows to one row per key."""
-
-    def upsert(batch: Batch) -> None:
-        table.merge(summarise(batch.rows), batch.load, lambda stored, new: reduce(stored.unionByName(new)))
-
+    """``summarise`` each batch into a table that folds its rows by key."""
     table.create(summarise(rows.sparkSession.createDataFrame([], rows.schema)).schema)
-    return LiveView(for_each_batch(rows, upsert, stream), table)
+    return LiveView(for_each_batch(rows, lambda batch: table.append(summarise(batch.rows), batch.load), stream), table)
 
 
 def _figures(readings: DataFrame, *keys: Column | str) -> DataFrame:
@@ -84,14 +83,11 @@ def _figures(readings: DataFrame, *keys: Column | str) -> DataFrame:
         F.max(TEMPERATURE).alias("max_temperature"),
         F.sum(TEMPERATURE).alias("temperature_total"),
         F.sum(HUMIDITY).alias("humidity_total"),
+        F.avg(TEMPERATURE).alias("mean_temperature"),
+        F.avg(HUMIDITY).alias("mean_humidity"),
     )
 
 
-def _with_means(figures: DataFrame) -> DataFrame:
-    means = {f"mean_{name}": F.col(f"{name}_total") / F.col("reading_count") for name in ("temperature", "humidity")}
-    return figures.withColumns(means)
-
-
 def latest_gauges(readings: DataFrame, path: str, stream: StreamSettings) -> LiveView:
     """Every sensor's newest reading with its gauge bands. A late, older reading never replaces it."""
 
@@ -100,20 +96,18 @@ def latest_gauges(readings: DataFrame, path: str, stream: StreamSettings) -> Liv
         bands = {"temperature_band": gauge_band(F.col(TEMPERATURE)), "humidity_band": gauge_band(F.col(HUMIDITY))}
         return latest.withColumns(bands)
 
-    table = Table(readings.sparkSession, path)
-    return _fold_into(table, usable(readings).select(*READING_COLUMNS), newest, newest, stream)
+    folding = Folding([SENSOR], {name: f"max(struct({', '.join(_GAUGE_COLUMNS)})).{name}" for name in _GAUGE_COLUMNS})
+    table = Table(readings.sparkSession, path, folding=folding)
+    return _upsert_into(table, usable(readings).select(*READING_COLUMNS), newest, stream)
 
 
 def hourly_summary(readings: DataFrame, path: str, stream: StreamSettings, period: str = "month") -> LiveView:
     """Count, extremes and means per sensor and UTC hour, stored in a folder per ``period``."""
     hour = Interval.of("1h").floor(TIME).alias("hour_start")
-    return _fold_into(
-        Table(readings.sparkSession, path, by_period(utc_date("hour_start"), period)),
-        usable(readings).select(*READING_COLUMNS),
-        lambda rows: _with_means(_figures(rows, SENSOR, hour)),
-        lambda rows: _with_means(_merged(rows, [SENSOR, "hour_start"], _FIGURE_MERGES)),
-        stream,
-    )
+    folding = Folding([SENSOR, "hour_start"], _FIGURE_FOLDS)
+    table = Table(readings.sparkSession, path, by_period(utc_date("hour_start"), period), folding=folding)
+    rows = usable(readings).select(*READING_COLUMNS)
+    return _upsert_into(table, rows, lambda batch: _figures(batch, SENSOR, hour), stream)
 
 
 def sliding_site_summary(
@@ -135,13 +129,11 @@ def sliding_site_summary(
 
     def summarise(rows: DataFrame) -> DataFrame:
         windowed = look_up(rows, sites, SENSOR, size=sites_size).withColumn("window_start", window["start"])
-        return _with_means(_figures(windowed, *keys))
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        return _with_means(_merged(rows, keys, _FIGURE_MERGES))
+        return _figures(windowed, *keys)
 
-    table = Table(readings.sparkSession, path, by_period(utc_date("window_start"), period))
-    return _fold_into(table, usable(readings).select(*READING_COLUMNS), summarise, reduce, stream)
+    periods = by_period(utc_date("window_start"), period)
+    table = Table(readings.sparkSession, path, periods, folding=Folding(keys, _FIGURE_FOLDS))
+    return _upsert_into(table, usable(readings).select(*READING_COLUMNS), summarise, stream)
 
 
 def message_counts(messages: DataFrame, path: str, stream: StreamSettings) -> LiveView:
@@ -175,26 +167,26 @@ def season_distribution(
 ) -> LiveView:
     """Readings per temperature bin and season, with each season's share of the bin.
 
-    These keys don't grow with time or with the fleet, so Spark's own state holds the counts.
+    These keys don't grow with time or with the fleet, so every batch can rewrite the whole table.
     """
+    keys = ["temp_bin", "season"]
     labelled = with_calendar(with_temp_bin(usable(decode_messages(messages)), bin_size))
-    counts = labelled.groupBy("temp_bin", "season").agg(F.count("*").alias("reading_count"))
+    tallies = labelled.select(*keys, F.lit(1).cast("bigint").alias("reading_count"), F.lit(0.0).alias("share"))
+    table = Table(messages.sparkSession, path)
+    table.create(tallies.schema)
 
-    def shares(rows: DataFrame) -> DataFrame:
-        return with_share(rows, "reading_count", ["temp_bin"])
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        counts = _merged(stored.unionByName(new), keys, {"reading_count": F.sum})
+        return with_share(counts, "reading_count", ["temp_bin"])
 
-    table = Table(messages.sparkSession, path)
-    table.create(shares(counts).schema)
-    # A stream keeps the partition count that it starts with, and saves every partition in every batch.
-    with setting(messages.sparkSession, PARTITIONS_SETTING, _STATE_PARTITIONS):
-        query = for_each_batch(counts, lambda batch: table.replace(shares(batch.rows)), stream, "complete")
-    return LiveView(query, table)
+    return LiveView(for_each_batch(tallies, lambda batch: table.merge(batch.rows, batch.load, added), stream), table)
 
 
 def unique_readings(messages: DataFrame, path: str, stream: StreamSettings, period: str = "month") -> LiveView:
     """Every distinct reading of the topic once, to the second, however much later a copy arrives.
 
-    A batch is compared only with the stored periods that its own readings fall into.
+    A batch is compared only with the stored periods that its own readings fall into, and within
+    those only with the times that it covers.
     """
     readings = usable(decode_messages(messages)).withColumn(TIME, whole_seconds(TIME)).select(*READING_COLUMNS)
     table = Table(messages.sparkSession, path, by_period(utc_date(TIME), period))
@@ -203,7 +195,18 @@ def unique_readings(messages: DataFrame, path: str, stream: StreamSettings, peri
     def append_unseen(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as rows:
             # A small batch is broadcast for the first join, so the stored rows are never shuffled.
-            seen = table.read(table.partitions_of(rows)).join(rows, list(READING_COLUMNS), "left_semi")
+            stored = table.read(table.partitions_of(rows)).where(_within_times_of(rows, period))
+            seen = stored.join(rows, list(READING_COLUMNS), "left_semi")
             table.append(rows.join(seen, list(READING_COLUMNS), "left_anti"), batch.load)
 
     return LiveView(for_each_batch(readings, append_unseen, stream), table)
+
+
+def _within_times_of(readings: DataFrame, period: str) -> Column:
+    """Constant bounds, which reach the scan, from the first to the last of the readings in each period."""
+    times = F.min(F.unix_micros(TIME)).alias("first"), F.max(F.unix_micros(TIME)).alias("last")
+    bounds = sorted(readings.groupBy(*by_period(utc_date(TIME), period).values()).agg(*times).collect())
+    if len(bounds) > _MAX_SCANNED_STRETCHES:
+        bounds = [(None, bounds[0].first, bounds[-1].last)]
+    stretches = [F.col(TIME).between(*[F.timestamp_micros(F.lit(end)) for end in ends]) for _, *ends in bounds]
+    return reduce(operator.or_, stretches, F.lit(False))

@@ -1,13 +1,18 @@
 """The commands, chained as an operator would. Replies, logins and addresses are made up for the tests."""
 
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
+
 import pytest
 
 from dewline.cli import build_parser, main, options
+from dewline.plans.archive.upkeep import store_enriched
 from dewline.plans.dashboard.queries import EXAMPLE_EXPORT
 from dewline.sources.topic import KafkaTopic
+from dewline.storage.enriched import EnrichedTable
 from dewline.storage.search_index import ElasticsearchIndex, FolderIndex
 from dewline.storage.table import Table
-from tests.building import reading, sorted_tuples, write_archive, write_file
+from tests.building import frame, reading, sorted_tuples, write_archive, write_file
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -53,6 +58,23 @@ def test_from_the_topic_to_the_dashboard(topic, tmp_path, stored):
     main(f"saved-dashboard --export {EXAMPLE_EXPORT} {table} --out {tmp_path}/saved".split())
     assert stored("saved", "panel_no", "metric_value")[0] == (1, 40)
 
+    zoom = "--ranges 2h 1y --anchor 2024-01-10T12:00"
+    main(f"zoom --export {EXAMPLE_EXPORT} {table} {zoom} --out {tmp_path}/zoom".split())
+    assert {row for row in stored("zoom", "range_name", "metric_value") if row[1] == 61} == {("2h", 61), ("1y", 61)}
+    main(f"recover {table} --quarantine {tmp_path}/bad".split())
+    assert len(stored("bad")) == 2
+
+
+@pytest.mark.parametrize(("last", "step"), [("2h", timedelta(minutes=5)), ("3y", timedelta(days=31))])
+def test_a_refresh_follows_the_zoom_and_can_end_now(spark, tmp_path, stored, last, step):
+    ages = [timedelta(days=-9), *[timedelta(minutes=1 + 2 * n) for n in range(55)], timedelta(days=1_000, minutes=1)]
+    readings = frame(spark, [reading(1, datetime.now(UTC) - age) for age in ages], "readings")
+    store_enriched(readings, EnrichedTable(spark, f"{tmp_path}/table"), "all")
+    main(f"refresh --table {tmp_path}/table --out {tmp_path}/panels --last {last} --anchor now".split())
+    starts = sorted({start for (start,) in stored("panels/panel_trend", "bucket_start")})
+    assert max(later - earlier for earlier, later in pairwise(starts)) == step
+    assert 20 <= len(starts) <= 50 and starts[-1] < datetime.now(UTC)
+
 
 def test_all_stages_in_one_command(home, tmp_path, stored):
     places = f"--topic {tmp_path}/topic --table {tmp_path}/table --checkpoint {tmp_path}/progress --out {tmp_path}/out"

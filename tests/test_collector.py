@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import time
 import urllib.error
 from datetime import UTC, datetime
 
@@ -54,6 +55,48 @@ def test_all_feeds_reach_the_topic_once_across_restarts(spark, tmp_path):
     ]
 
 
+def test_lines_of_grown_and_replaced_files_are_published_once_each_under_ids_of_their_own(spark, tmp_path):
+    log, twice = tmp_path / "history/meter-7/log [1] 100%.csv", "2023-10-29 02:30,1,50\n" * 2
+    write_file(tmp_path / "hub/meter-9/1.json", "{}\r\n{}\r\n")
+    feeds = Feeds(HistoryFeed(str(tmp_path / "history")), hub=PollFeed(str(tmp_path / "hub"), "lines"))
+    topic, stream = FolderTopic(str(tmp_path / "topic")), StreamSettings(str(tmp_path / "progress"))
+
+    def temperatures_after(text: str) -> list[str]:
+        write_file(log, text)
+        run(start_collector(spark, feeds, topic, stream))
+        return sorted(row[3] for row in published(spark, topic) if row[0] == "history")
+
+    assert temperatures_after(twice) == ["1", "1"]
+    assert temperatures_after(twice + "2023-10-29 03:30,2,50") == ["1", "1", "2"]
+    assert temperatures_after(twice + "2023-10-29 03:30,3,50") == ["1", "1", "2", "3"]
+    assert len(set(tuples(topic.read(spark), "message_id"))) == 6
+
+
+def test_a_following_collector_notices_a_file_grow(spark, tmp_path):
+    log, topic = tmp_path / "history/meter-7/log.csv", FolderTopic(str(tmp_path / "topic"))
+    write_file(log, "first")
+    stream = StreamSettings(str(tmp_path / "progress"), follow=True)
+    queries = start_collector(spark, Feeds(HistoryFeed(str(tmp_path / "history"))), topic, stream)
+    try:
+        write_file(log, "first\nsecond")
+        deadline = time.monotonic() + 120
+        while topic.read(spark).count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+    assert [row[2] for row in published(spark, topic)] == ["first", "second"]
+
+
+def test_the_collector_works_through_a_backlog_in_bounded_batches(spark, tmp_path):
+    for number in range(3):
+        write_file(tmp_path / f"api/meter-8/{number}.json", "{}")
+    feeds, topic = Feeds(api=PollFeed(str(tmp_path / "api"), bytes_per_batch=4)), FolderTopic(str(tmp_path / "topic"))
+    (query,) = start_collector(spark, feeds, topic, StreamSettings(str(tmp_path / "progress")))
+    run(query)
+    assert [progress["numInputRows"] for progress in query.recentProgress] == [2, 1]
+
+
 @pytest.mark.parametrize("source", ["api", "hub"])
 def test_every_poll_becomes_a_message_without_its_envelope(spark, awkward_archive, source):
     messages = QUERIES[f"{source}_polls_to_topic"](spark, awkward_archive).toArrow()
@@ -82,6 +125,12 @@ def test_messages_survive_the_kafka_record_format(spark):
     assert len(set(tuples(messages, "message_id"))) == 4
 
 
+def test_by_default_kafka_spreads_messages_over_the_partitions_that_it_has(spark):
+    topic = KafkaTopic("broker.example:9092", "readings")
+    assert "partition" not in topic.to_records(api_messages(frame(spark, [], "api_polls"))).columns
+    assert topic.sink_options()["kafka.partitioner.ignore.keys"] == "true"
+
+
 def test_kafka_is_read_from_its_start_in_bounded_batches():
     topic = KafkaTopic("broker.example:9092", "readings")
     expected = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "30000", "minPartitions": "64"}

@@ -6,12 +6,13 @@ import math
 import urllib.error
 
 import pytest
+from pyspark.sql import functions as F
 
 from dewline.catalog import QUERIES
 from dewline.operators.enrich import enrich
 from dewline.plans.archive import daily_summary, upkeep
-from dewline.plans.ingest import parsing, reload
-from dewline.plans.ingest.backfill import BackfillReport, backfill
+from dewline.plans.ingest import parsing, recovery, reload
+from dewline.plans.ingest.backfill import BackfillReport, backfill, with_file
 from dewline.schemas import HUMIDITY, TEMPERATURE
 from dewline.sources.archive import load
 from dewline.sources.feeds import HistoryFeed
@@ -24,7 +25,7 @@ from dewline.storage.search_index import ElasticsearchIndex, FolderIndex
 from dewline.storage.table import Table
 from dewline.streaming.collector import Feeds
 from dewline.streaming.end_to_end import run_all_stages
-from tests.building import at, frame, message, reading, sorted_tuples, tuples, write_file
+from tests.building import at, frame, message, reading, sorted_tuples, tuples, write_archive, write_file
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -76,6 +77,82 @@ def test_a_backfill_loads_each_file_once_although_it_stops_and_files_are_added(s
     assert sorted_tuples(table.read().groupBy("sensor_id").count()) == [(1, 2), (2, 2), (3, 2)]
 
 
+def test_changed_files_replace_their_rows_and_unchanged_lines_keep_their_ids(spark, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise SystemExit
+
+    history = HistoryFeed(str(tmp_path / "csv"), files_per_batch=1)
+    table = EnrichedTable(spark, str(tmp_path / "table"))
+    log, same = tmp_path / "csv/meter-1/log.csv", "2024-01-10 19:20,1,2\n" * 2
+
+    def rows_after(text: str) -> list[tuple]:
+        write_file(log, text)
+        backfill(spark, history, table)
+        return sorted_tuples(with_file(table), TEMPERATURE, "file", RECORD_ID)
+
+    write_file(tmp_path / "csv/meter-1/copy.csv", same)
+    first = rows_after(same + "2024-02-10 19:20,3,2\nnever,4,2")
+    assert [row[0] for row in first] == [1, 1, 1, 1, 3, 4] and len({row[2] for row in first}) == 6
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(table, "merge", stop)
+        rows_after(same + "2024-04-10 19:20,9,2")
+    recalibrated = rows_after(same + "2024-03-10 19:20,5,2\nnever,6,2")
+    assert [row[0] for row in recalibrated[4:]] == [5, 6] and recalibrated[:4] == first[:4]
+    assert rows_after("junk") == first[:2] and table.read().count() == 2
+
+
+def test_repairs_recover_messages_once_although_the_replay_is_interrupted(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise SystemExit
+
+    values = [
+        '{"timestamp": "2024-01-10", "TEMPERATURE_CELSIUS": 1, "temperature_celsius": 2, "Relative_Humidity": "40 %"}',
+        '{"Timestamp":null,"timestamp":"2024-01-10","Temperature_Celsius":" 21,5 °C\\t","relative_humidity":1e999}',
+        '{"Temperature_Celsius": null, "temperature_celsius": 2, "Relative_Humidity": 40}',
+        '{"Temperature_Celsius": "2°C°C", "Relative_Humidity": 40}',
+        '{"Temperature_Celsius": "2%", "Relative_Humidity": 40}',
+        '{"body": {"Temperature_Celsius": 2, "Relative_Humidity": 40}}',
+        '{"Temperature_Celsius": "2,5", "Relative_Humidity": 40} junk',
+        None,
+    ]
+    table, quarantine = EnrichedTable(spark, str(tmp_path / "table")), Table(spark, str(tmp_path / "quarantine"))
+    table.prepare(5)
+    messages = frame(spark, [(*message(number)[:-1], value) for number, value in enumerate(values)], "topic_messages")
+    parsing.quarantine(messages, quarantine, "all")
+    held = sorted_tuples(quarantine.read())
+    assert recovery.recover(quarantine, table, recovery.Repairs(any_case=False)) == 0
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(quarantine, "merge", stop)
+        recovery.recover(quarantine, table)
+    assert [recovery.recover(quarantine, table) for _ in range(2)] == [2, 0]
+    stored = sorted_tuples(table.read(), RECORD_ID, "measured_at", TEMPERATURE, HUMIDITY, "temp_bin")
+    assert stored == [(0, at("2024-01-10"), 2, 40, 0), (1, None, 21.5, math.inf, 20)]
+    assert sorted_tuples(quarantine.read()) == held[2:]
+
+
+def test_every_quarantined_message_is_accounted_for_after_a_recovery(spark, small_archive):
+    result = QUERIES["recover_quarantined_messages"](spark, small_archive)
+    quarantined = run_sql(small_archive, statement("quarantine_messages")).select(["message_id", "sensor_id", "reason"])
+    assert_same_rows(result.select(*quarantined.column_names), quarantined)
+    assert set(tuples(result, "recovered", F.col(TEMPERATURE).isNotNull())) == {(True, True), (False, False)}
+
+
+def test_the_largest_finite_values_are_summarised_although_floats_round_them_up(spark, tmp_path):
+    texts = ["2024-01-10 12:00,999999999,-999999999", "2024-01-10 12:01,1000000001,50", "2024-01-10 12:02,5,50"]
+    archive = write_archive(tmp_path, history_lines=[(n, 1, "f", at("2024-03-01"), n, t) for n, t in enumerate(texts)])
+    assert tuples(QUERIES["sources_to_dashboard"](spark, archive), "reading_count", "max_bin") == [(2, 999_999_999)]
+
+
+def test_a_load_recomputes_only_the_sensor_days_that_it_touches(spark):
+    earlier = [reading(sensor, f"2023-05-0{day}") for sensor in range(50) for day in (1, 2)]
+    readings = frame(spark, [*earlier, reading(7, "2023-05-01T12:00", arrived=at("2024-01-01"))], "readings")
+    first, _ = daily_summary.loads_of(readings, "1y")
+    (late,) = daily_summary.loads_of(readings, "1y", done={first.name})
+    assert tuples(daily_summary.readings_of_touched_days(readings, late), "sensor_id") == [(7,), (7,)]
+
+
 def test_reloading_history_adds_and_corrects_but_never_doubles(spark, tmp_path, next_write_fails):
     archive = reload.keyed_archive(spark, str(tmp_path))
     stored = [reading(1, f"2024-01-10T18:2{minute}") for minute in range(3)]
@@ -176,23 +253,26 @@ def test_a_search_index_is_created_only_if_it_is_missing(monkeypatch):
             created.append(json.loads(request.data))
         elif not created:
             raise urllib.error.HTTPError(request.full_url, 404, "missing", {}, io.BytesIO())
-        return io.BytesIO()
+        return io.BytesIO(json.dumps({"readings": created[0]}).encode())
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
     index = ElasticsearchIndex("readings", "http://search.example:9200", "writer", "made-up")
     index.prepare(1)
     index.prepare(1)
+    with pytest.raises(ValueError, match="bin size 1"):
+        index.prepare(5)
     (body,) = created
     assert body["mappings"]["properties"]["Timestamp"] == {"type": "date", "format": "yyyy-MM-dd HH:mm:ss"}
     assert "made-up" not in repr(index)
 
 
-def test_documents_have_repeatable_ids_and_rows_left_out_are_reported(spark, caplog):
-    readings = frame(spark, [reading(7, "2024-01-10"), reading(8, "2024-01-10", math.nan)], "readings")
-    enriched = enrich(readings.withColumn(RECORD_ID, readings["sensor_id"]), keep=[RECORD_ID])
+def test_document_ids_are_unique_and_the_same_however_the_rows_are_split(spark):
+    readings = frame(spark, [reading(sensor, "2024-01-10") for sensor in (7, 8, 8, 9)], "readings")
+    enriched = enrich(readings.withColumn(RECORD_ID, F.when(F.col("sensor_id") == 7, 7)), keep=[RECORD_ID])
     index = ElasticsearchIndex("readings", connector="noop")
-    documents = index.documents(enriched, "stream@3")
-    assert tuples(documents, index.writer_options()["es.mapping.id"]) == [("stream@3:7",)]
+    documents, id_column = index.documents(enriched, "stream@3"), index.writer_options()["es.mapping.id"]
+    ids = sorted_tuples(documents, id_column)
+    assert ("stream@3:7",) in ids and len(set(ids)) == 4
+    assert sorted_tuples(index.documents(enriched.repartition(3), "stream@3"), id_column) == ids
     assert not {TEMPERATURE, HUMIDITY} & set(documents.columns)
-    index.append(enriched, "stream@3")
-    assert caplog.records[-1].args == (1, "stream@3")
+    assert index.append(enriched, "stream@3")

@@ -7,14 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from dewline.sources.archive import in_batches, load, replay
-from dewline.sources.topic import FolderTopic
+from dewline.sources.archive import in_segments, load, replay
 from dewline.statements import statement
+from dewline.storage.table import Table
 from dewline.streaming import views
 from dewline.streaming.alerts import limit_alerts
 from dewline.streaming.runner import StreamSettings, for_each_batch, run
 from tests.building import Inbox, at, frame, message, reading, sorted_tuples, tuples
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, physical_plan, run_sql
 
 # Each view by the name of its SQL, with the table that it streams and those that it looks up.
 VIEWS = {
@@ -56,6 +56,10 @@ def test_shuffled_input_and_a_replayed_batch_change_nothing(spark, awkward_archi
     expected = run_sql(awkward_archive, statement(name))
     assert_same_rows(result.select(*expected.column_names), expected)
 
+    reopened = Table.open(spark, target[0])
+    reopened.compact()
+    assert_same_rows(reopened.read().select(*expected.column_names), expected)
+
 
 def test_a_late_breach_joins_two_alerts_that_were_stored_under_different_days(spark, tmp_path, target):
     sensors = frame(spark, [(1, 1, "home", None)], "sensors")
@@ -78,18 +82,32 @@ def test_late_and_fresh_breaches_in_one_batch_leave_the_months_between_alone(spa
     inbox = Inbox(spark, tmp_path / "inbox", "readings")
     inbox.deliver(*[[reading(1, f"2024-0{month}-10") for month in months] for months in ([1, 2, 3], [1, 4])])
     view = limit_alerts(inbox.stream(), sensors, limits, *target)
-    assert view.final().count() == 4
+    assert [count for _, count in sorted_tuples(view.final(), "first_at", "breach_count")] == [2, 1, 1, 1]
     last_write = view.table.read_load(view.table.commits()[-1].load)
-    assert sorted_tuples(last_write, "first_at", "breach_count") == [(at("2024-01-10"), 2), (at("2024-04-10"), 1)]
+    assert sorted_tuples(last_write, "first_at", "breach_count") == [(at("2024-01-10"), 1), (at("2024-04-10"), 1)]
 
 
-def test_a_late_reading_rewrites_only_its_own_period(spark, tmp_path, target):
-    inbox = Inbox(spark, tmp_path / "inbox", "readings")
-    inbox.deliver([reading(1, "2023-05-01"), reading(1, "2024-05-01")], [reading(1, "2023-05-01T00:59")])
-    view = views.hourly_summary(inbox.stream(), *target)
-    view.final()
-    last_write = view.table.read_load(view.table.commits()[-1].load)
-    assert tuples(last_write, "hour_start", "reading_count") == [(at("2023-05-01"), 2)]
+@pytest.mark.parametrize(
+    ("name", "rows_per_sensor"),
+    dict(stream_latest_gauges=1, stream_hourly_summary=1, stream_last_two_hours=4, stream_limit_alerts=1).items(),
+)
+def test_one_reading_writes_only_its_own_rows_of_a_large_fleets_period(spark, tmp_path, target, name, rows_per_sensor):
+    view, _, *standing = VIEWS[name]
+    fleet, inbox = range(5_000), Inbox(spark, tmp_path / "inbox", "readings")
+    tables = {"sensors": [(n, n, "home", None) for n in fleet], "room_limits": [("home", 25.0, None, None, None)]}
+    inbox.deliver([reading(sensor, "2024-05-01") for sensor in fleet], [reading(7, "2024-05-01T00:10")])
+    live = view(inbox.stream(), *[frame(spark, tables[table], table) for table in standing], *target)
+    assert live.final().count() == rows_per_sensor * len(fleet)
+    assert live.table.read_load(live.table.commits()[-1].load).count() == rows_per_sensor
+
+
+def test_a_batch_is_compared_only_with_stored_readings_of_its_own_times(spark, awkward_archive):
+    batch = frame(spark, [reading(1, time) for time in ("2023-05-02", "2023-05-03", "2024-05-01")], "readings")
+    bounds = views._within_times_of(batch, "month")
+    stored = frame(spark, [reading(n, f"2023-05-0{n}") for n in range(1, 5)], "readings")
+    assert sorted_tuples(stored.where(bounds), "sensor_id") == [(2,), (3,)]
+    plan = physical_plan(load(spark, awkward_archive, "readings").where(bounds))
+    assert "Or(And(GreaterThanOrEqual(measured_at" in plan.partition("PushedFilters: ")[2]
 
 
 def test_message_counts_are_logged_per_batch_and_in_total(spark, tmp_path, target, caplog):
@@ -102,19 +120,19 @@ def test_message_counts_are_logged_per_batch_and_in_total(spark, tmp_path, targe
     assert totals == {"received": 3, "accepted": 2, "skipped": 1, "untimed": 1}
 
 
-def test_a_replay_delivers_every_row_once_in_order_and_in_several_batches(spark, awkward_archive, target):
+def test_a_replay_delivers_every_row_once_in_order_and_in_bounded_batches(spark, awkward_archive, target):
     batches = []
-    stream = replay(spark, awkward_archive, "topic_messages")
+    stream = replay(spark, awkward_archive, "topic_messages", limit := 48)
     run(for_each_batch(stream, lambda batch: batches.append(sorted_tuples(batch.rows, "message_id")), target[1]))
-    assert len(batches) == 3
+    assert max(map(len, batches)) == limit
     assert sum(batches, []) == tuples(load(spark, awkward_archive, "topic_messages"), "message_id")
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+def test_a_table_of_small_files_is_streamed_where_it_lies(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "topic_messages.parquet", "topic_messages")
     inbox.deliver([message(0), message(1)], *[[message(number)] for number in range(2, 7)])
-    assert in_batches(spark, str(tmp_path), "topic_messages") == (inbox.path, 2)
-    assert FolderTopic.existing(spark, inbox.path).segment_size == 2
+    assert in_segments(spark, str(tmp_path), "topic_messages", 5) == (inbox.path, 2)
+    assert in_segments(spark, str(tmp_path), "topic_messages", 1)[1] == 1
 
 
 def test_windows_must_be_whole_steps(spark, target):
