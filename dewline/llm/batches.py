@@ -47,6 +47,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_B
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit)):
             yield batch[start:end]
+            # Arrow would hold on to what the work on this slice has freed, even while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
