@@ -1,10 +1,10 @@
 """A corpus as Huffman-coded token ids.
 
-The folder holds ``code.json`` and Parquet files under ``frames``. The ids of all documents form one
-stream, cut into *shards* (a range of ``doc_id`` each) and those into *frames* of a few megabytes
-of text. A frame is one row:
+The folder holds ``code.json`` and Parquet files under ``frames/shard=<number>``. The ids of all
+documents form one stream, cut into *shards* (ascending ranges of ``doc_id``) and those into *frames*
+of a few megabytes of text. A frame is one row:
 
-- ``shard`` and ``offset``: its shard, and the number of that shard's ids before it;
+- ``offset``: the number of its shard's ids before it;
 - ``doc_ids`` and ``lengths``: its documents, and how many ids each has;
 - ``payload``: the codes of those ids, highest bit first;
 - ``checkpoints``: the bit offset of every block of ids. Decoding can start at any of them.
@@ -51,7 +51,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, max_bits:
         ids, counts = _global_counts(frames)
         lengths = code_lengths(counts, max_bits)
         coded = map_batches(frames, partial(_encode, Code(ids, lengths), block), _CODED_FRAME)
-        coded.write.options(**{**PARQUET_OPTIONS, "compression": "none"}).parquet(f"{folder}/frames")
+        writer = coded.sortWithinPartitions("shard", "offset").write.partitionBy("shard")
+        writer.options(**{**PARQUET_OPTIONS, "compression": "none"}).parquet(f"{folder}/frames")
         shard_sizes = dict(sorted(frames.groupBy("shard").sum("n_tokens").collect()))
 
     description = {
