@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from dewline.llm import terms
 from dewline.llm.identifiers import KINDS, find_identifiers
 from dewline.llm.sanitise import Policy, revealing_terms, sanitise
+from dewline.operators import joins
 from tests.building import sorted_tuples, tuples
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 
@@ -70,7 +71,8 @@ def test_a_much_copied_page_does_not_make_its_ordinary_words_suspect(spark):
     assert sorted_tuples(revealing_terms(docs), "term") == [("orrin",)]
 
 
-def test_named_terms_are_protected_like_identifiers(spark):
+def test_named_terms_are_protected_like_identifiers_also_where_nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     docs = documents(spark, numbered(["Pox needs zorvex", "sleep needs quiet"]))
     result = sanitise(docs, Policy(protected=frozenset({"pox"})))
     assert sorted_tuples(result, "doc_id", "text") == [(0, "[PROTECTED] needs "), (1, "sleep needs quiet")]
