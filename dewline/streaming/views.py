@@ -9,7 +9,7 @@ compacting fold them into the earlier ones.
 import logging
 import operator
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,10 +64,6 @@ class LiveView:
         return self.table.read()
 
 
-def _merged(rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in merges.items()])
-
-
 def _upsert_into(
     table: Table, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], stream: StreamSettings
 ) -> LiveView:
@@ -146,17 +142,17 @@ def message_counts(messages: DataFrame, path: str, stream: StreamSettings) -> Li
     tallies = decode_messages(messages).select(
         "topic_partition", *[flag.cast("bigint").alias(name) for name, flag in zip(_MESSAGE_COUNTS, flags)]
     )
-    table = Table(messages.sparkSession, path)
+    sums = {name: f"sum({name})" for name in _MESSAGE_COUNTS}
+    by_partition = Folding(["topic_partition"], sums)
+    table = Table(messages.sparkSession, path, folding=by_partition)
     table.create(tallies.schema)
     totals = RunningTotals(messages.sparkSession, stream)
 
-    def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        return _merged(rows, keys, dict.fromkeys(_MESSAGE_COUNTS, F.sum))
-
     def count(batch: Batch) -> None:
-        with cached(summed(batch.rows, "topic_partition")) as counts:
-            overall = Counter({name: value or 0 for name, value in summed(counts).first().asDict().items()})
-            table.merge(counts, batch.load, lambda stored, new: summed(stored.unionByName(new), "topic_partition"))
+        with cached(by_partition.apply(batch.rows)) as counts:
+            summed = counts.selectExpr(*sums.values()).first()
+            overall = Counter({name: value or 0 for name, value in zip(sums, summed)})
+            table.append(counts, batch.load)
         log.info("batch %d: %s; in total: %s", batch.number, dict(overall), dict(totals.add(batch.number, overall)))
 
     return LiveView(for_each_batch(tallies, count, stream), table)
@@ -176,7 +172,7 @@ def season_distribution(
     table.create(tallies.schema)
 
     def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counts = _merged(stored.unionByName(new), keys, {"reading_count": F.sum})
+        counts = stored.unionByName(new).groupBy(*keys).agg(F.sum("reading_count").alias("reading_count"))
         return with_share(counts, "reading_count", ["temp_bin"])
 
     return LiveView(for_each_batch(tallies, lambda batch: table.merge(batch.rows, batch.load, added), stream), table)
