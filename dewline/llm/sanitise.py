@@ -22,7 +22,7 @@ from dewline.llm import documents
 from dewline.llm.batches import Batches, bounded, map_batches
 from dewline.llm.identifiers import Span, find_identifiers
 from dewline.llm.staging import Scratch, attach, store
-from dewline.llm.terms import Term, TermFilter, find_terms
+from dewline.llm.terms import Term, TermFilter, find_terms, postings
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
@@ -57,8 +57,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     with Scratch(docs.sparkSession, "disclosure") as scratch:
         pairs = scratch.write(evidence.where(F.col("passages") >= policy.min_passages).drop("entity"))
-        counts = map_batches(texts, partial(_count_documents, TermFilter.of(pairs)), "term string, documents bigint")
-        frequencies = scratch.write(counts.groupBy("term").agg(F.sum("documents").alias("documents")))
+        counts = map_batches(texts, _count_documents, "term string, documents bigint")
+        totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
+        frequencies = scratch.write(totals.join(pairs.select("term").distinct(), "term"))
 
         residual = F.log2(1 + (F.col("documents") - F.col("close")) / F.col("passages"))
         least = attach(pairs, frequencies, "term").groupBy("term").agg(F.min(residual).alias("residual_bits"))
@@ -81,9 +82,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     """
     terms = (revealing_terms(docs, policy) if terms is None else terms).select("term", "action")
     texts = docs.select(documents.document_key(), documents.doc_id(), documents.text())
-    postings = map_batches(texts.drop("doc_id"), partial(_postings, TermFilter.of(terms)), "key string, term string")
+    found = map_batches(texts.drop("doc_id"), partial(_postings, TermFilter.of(terms)), "key string, term string")
     actions = F.collect_set(F.struct("term", "action")).alias("terms")
-    by_document = attach(postings, terms, "term").groupBy("key").agg(actions)
+    by_document = attach(found, terms, "term").groupBy("key").agg(actions)
     marked = attach(texts, store(by_document, "document-terms"), "key", "left")
     return map_batches(marked.drop("key"), partial(_sanitise, policy), _SANITISED)
 
@@ -126,15 +127,20 @@ def _entity_name(text: str, span: Span) -> str:
     return f"{span.kind}:{''.join(filter(str.isdigit, value)) if span.kind in ('card', 'phone') else value}"
 
 
-def _count_documents(wanted: TermFilter, batches: Batches) -> Batches:
+def _count_documents(batches: Batches) -> Batches:
+    """One count per term and task. The terms of one input split bound their number."""
+    counts = pa.schema({"term": pa.string(), "documents": pa.int64()}).empty_table()
     for batch in bounded(batches, "text"):
-        _, terms = wanted.postings(batch["text"])
-        yield pa.record_batch(pc.value_counts(terms).flatten(), ["term", "documents"])
+        _, terms = postings(batch["text"])
+        both = pa.concat_tables([counts, pa.table(pc.value_counts(terms).flatten(), schema=counts.schema)])
+        counts = both.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+        counts = counts.rename_columns({"documents_sum": "documents"})
+    yield from counts.to_batches()
 
 
 def _postings(wanted: TermFilter, batches: Batches) -> Batches:
     for batch in bounded(batches, "text"):
-        rows, terms = wanted.postings(batch["text"])
+        rows, terms = postings(batch["text"], wanted)
         yield pa.record_batch({"key": batch["key"].take(rows), "term": terms})
 
 

@@ -66,16 +66,19 @@ class TermFilter:
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         return cls(terms.sparkSession.sparkContext.broadcast(words))
 
-    def postings(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """Each text's position with each of its distinct terms that pass."""
-        distinct, positions, counts = split_words(texts)
-        forms = term_forms(distinct).dictionary_encode()
-        word, bit = _probes(forms.dictionary, len(self.words.value))
-        passes = (self.words.value[word] & bit != 0).all(axis=1)
-
-        rows, terms = np.repeat(np.arange(len(texts)), counts), forms.indices.to_numpy()[positions]
-        pairs = sorted_distinct((rows << 32 | terms)[passes[terms]])
-        return pairs >> 32, forms.dictionary.take(pairs & (2**32 - 1))
+    def passes(self, terms: pa.Array) -> np.ndarray:
+        word, bit = _probes(terms, len(self.words.value))
+        return (self.words.value[word] & bit != 0).all(axis=1)
+
+
+def postings(texts: pa.Array, wanted: TermFilter | None = None) -> tuple[np.ndarray, pa.Array]:
+    """Each text's position with each of its distinct terms, or only with those that pass a filter."""
+    distinct, positions, counts = split_words(texts)
+    forms = term_forms(distinct).dictionary_encode()
+    terms = forms.indices.to_numpy()[positions]
+    pairs = np.repeat(np.arange(len(texts)), counts) << 32 | terms
+    pairs = sorted_distinct(pairs[wanted.passes(forms.dictionary)[terms]] if wanted else pairs)
+    return pairs >> 32, forms.dictionary.take(pairs & (2**32 - 1))
 
 
 def _probes(terms: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
