@@ -8,17 +8,20 @@ since the last pass, have met before and are skipped.
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.llm.batches import Batches, binaries, bytes_of, map_batches, map_groups
+from dewline.llm.batches import Batches, binaries, bytes_of, lists, map_batches, map_groups, sorted_distinct
 from dewline.llm.neighbours.layout import (
     SLOT_BITS,
+    SLOT_MASK,
     best_per_owner,
     block_of,
     flat,
@@ -31,6 +34,10 @@ from dewline.llm.staging import Scratch, store
 _LOG = logging.getLogger(__name__)
 
 _LISTS = "node bigint, neighbours array<bigint>, scores array<float>, fresh array<boolean>"
+_REQUESTS = "to bigint, wanted array<bigint>, sender bigint"
+_PARCELS = "to bigint, nodes array<bigint>, directions binary, norms array<float>, bars array<float>"
+_OFFERS = "to bigint, owners array<bigint>, offered array<bigint>, worth array<float>"
+
 _BLOCK_NODES = 4_096
 _BLOCK_VALUES = 2**18
 _FIRST_CIRCLE = 128
@@ -66,9 +73,10 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled_share: float =
 
     with Scratch(embeddings.sparkSession, "descent") as scratch:
         compact = scratch.write(map_batches(nodes, _compact, "node bigint, direction binary, norm float"))
-        circles, known = _random_circles(nodes, count, blocks), embeddings.sparkSession.createDataFrame([], _LISTS)
+        circles = _random_circles(nodes, count, blocks)
+        known = embeddings.sparkSession.createDataFrame([], _LISTS).limit(0)
         for number in range(max_passes):
-            circles = scratch.write(circles.repartition("block"))
+            circles = scratch.write(circles)
             before, known = known, scratch.write(_improved(known, circles, compact, degree))
             scratch.discard(circles, *([before] if number else []))
             circles = _circles(known, degree, number)
@@ -132,24 +140,53 @@ def _circles(known: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _improved(known: DataFrame, circles: DataFrame, compact: DataFrame, degree: int) -> DataFrame:
-    """One pass. A vector goes once to each block that needs it, with the score that a new neighbour has to beat."""
-    bars = known.select("node", F.get("scores", degree - 1).alias("bar"))
-    needed = circles.select(F.col("block").alias("for_block"), F.explode("members").alias("node")).distinct()
-    vectors = needed.join(compact.join(bars, "node", "left"), "node")
-    meetings = circles.select("block", "members", "fresh").groupBy("block").cogroup(vectors.groupBy("for_block"))
-    offers = meetings.applyInArrow(partial(_compare_members, degree), _LISTS)
+    """One pass, as three joins by block: fetch the members' vectors, compare them, and merge the offers.
 
-    stale = known.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
-    by_block = stale.unionByName(offers).withColumn("block", block_of("node"))
-    return map_groups(by_block, "block", partial(_keep_best, degree), _LISTS)
+    All that one block has for another travels as a single row, and holds each vector once.
+    """
+    bars = known.select("node", F.get("scores", degree - 1).alias("bar"))
+    residents = compact.join(bars, "node", "left").withColumn("block", block_of("node"))
+    requests = map_groups(circles.select("block", "members"), "block", _request_members, _REQUESTS)
+    parcels = _joined_by_block(residents, requests, _send_vectors, _PARCELS)
+    meetings = circles.select("block", "members", "fresh")
+    offers = _joined_by_block(meetings, parcels, partial(_compare_members, degree), _OFFERS)
+    present = known.select(block_of("node"), "node", "neighbours", "scores")
+    return _joined_by_block(present, offers, partial(_keep_best, degree), _LISTS)
+
+
+def _joined_by_block(own: DataFrame, sent: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Apply a function to each block's own rows and those sent ``to`` it."""
+    return own.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(function, schema)
+
+
+def _request_members(circles: pa.Table) -> pa.Table:
+    nodes = sorted_distinct(flat(circles["members"])[0])
+    requests = lists_by_owner("to", nodes >> SLOT_BITS, wanted=nodes)
+    return requests.append_column("sender", pa.repeat(circles["block"][0], len(requests)))
+
+
+def _send_vectors(residents: pa.Table, requests: pa.Table) -> pa.Table:
+    """With each vector goes its node's ``bar``: the score that a new neighbour has to beat."""
+    nodes, sizes = flat(requests["wanted"])
+    wanted = residents.sort_by("node").take(nodes & SLOT_MASK)
+    directions, widths = bytes_of(wanted["direction"].combine_chunks())
+    return pa.table(
+        {
+            "to": requests["sender"],
+            "nodes": lists(nodes, sizes),
+            "directions": binaries(directions, sizes * widths.max(initial=0)),
+            "norms": lists(wanted["norm"].to_numpy(), sizes),
+            "bars": lists(wanted["bar"].fill_null(-np.inf).to_numpy(), sizes),
+        }
+    )
 
 
-def _compare_members(degree: int, circles: pa.Table, vectors: pa.Table) -> pa.Table:
+def _compare_members(degree: int, circles: pa.Table, parcels: pa.Table) -> pa.Table:
     """For one block's circles: each member's best offers from the other members."""
-    vectors = vectors.sort_by("node").combine_chunks().to_batches()[0]
-    nodes, norms = vectors["node"].to_numpy(), vectors["norm"].to_numpy()
-    bars = vectors["bar"].fill_null(-np.inf).to_numpy()
-    directions = bytes_of(vectors["direction"])[0].view(np.float16).reshape(len(nodes), -1).astype(np.float32)
+    parcels = parcels.take(pc.sort_indices(pc.list_element(parcels["nodes"], 0)))
+    nodes, norms, bars = (flat(parcels[name])[0] for name in ("nodes", "norms", "bars"))
+    directions = bytes_of(parcels["directions"].combine_chunks())[0].view(np.float16)
+    directions = directions.reshape(len(nodes), -1).astype(np.float32)
 
     listed, sizes = flat(circles["members"])
     filled = np.arange(sizes.max()) < sizes[:, None]
@@ -170,7 +207,7 @@ def _compare_members(degree: int, circles: pa.Table, vectors: pa.Table) -> pa.Ta
         if sum(len(owners) for owners, _, _ in offers[1:]) > _PAIRS_PER_STEP:
             offers = [_best_offers(offers, degree)]
     owners, others, scores = _best_offers(offers, degree)
-    return _as_lists(nodes[owners], nodes[others], scores, np.ones(len(scores), bool))
+    return lists_by_owner("to", nodes[owners] >> SLOT_BITS, owners=nodes[owners], offered=nodes[others], worth=scores)
 
 
 def _best_offers(offers: list[list[np.ndarray]], degree: int) -> list[np.ndarray]:
@@ -179,15 +216,12 @@ def _best_offers(offers: list[list[np.ndarray]], degree: int) -> list[np.ndarray
     return [values[best] for values in columns]
 
 
-def _keep_best(degree: int, rows: pa.Table) -> pa.Table:
+def _keep_best(degree: int, present: pa.Table, offers: pa.Table) -> pa.Table:
     """Merge one block's lists with their offers. A neighbour that is offered again does not become fresh."""
-    (neighbours, sizes), (scores, _), (fresh, _) = (flat(rows[name]) for name in ("neighbours", "scores", "fresh"))
-    nodes = np.repeat(rows["node"].to_numpy(), sizes)
-    stale_first = np.argsort(fresh, kind="stable")
-    entries = (values[stale_first] for values in (nodes - nodes.min(), neighbours, scores))
-    best = stale_first[best_per_owner(*entries, degree)]
-    return _as_lists(nodes[best], neighbours[best], scores[best], fresh[best])
-
-
-def _as_lists(nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, fresh: np.ndarray) -> pa.Table:
-    return lists_by_owner("node", nodes, neighbours=neighbours, scores=scores, fresh=fresh)
+    (known, sizes), (known_scores, _) = flat(present["neighbours"]), flat(present["scores"])
+    nodes = np.concatenate([np.repeat(present["node"].to_numpy(), sizes), flat(offers["owners"])[0]])
+    neighbours = np.concatenate([known, flat(offers["offered"])[0]])
+    scores = np.concatenate([known_scores, flat(offers["worth"])[0]])
+    best = best_per_owner(nodes & SLOT_MASK, neighbours, scores, degree)
+    columns = {"neighbours": neighbours[best], "scores": scores[best], "fresh": best >= len(known)}
+    return lists_by_owner("node", nodes[best], **columns)

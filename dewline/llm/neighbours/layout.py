@@ -48,7 +48,7 @@ def best_per_owner(owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray, mo
     return np.concatenate([group[np.argsort(-scores[group], kind="stable")[:most]] for group in groups])
 
 
-def lists_by_owner(name: str, owners: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def lists_by_owner(name: str, owners: np.ndarray, /, **columns: np.ndarray) -> pa.Table:
     """A row for each run of equal owners, with the owner in ``name`` and its values of each column as a list."""
     bounds = run_bounds(owners)
     listed = {column: lists(values, np.diff(bounds)) for column, values in columns.items()}

@@ -71,7 +71,7 @@ def nearest_neighbours(graph: Graph, queries: DataFrame, k: int, effort: Effort
             return spark.createDataFrame([], _RESULT)
 
         bars = scratch.write(score_bars(graph.nodes, asked, k + 1, effort.recall_sample))
-        beams, width = spark.createDataFrame([], _BEAMS), max(effort.beam, k + 1)
+        beams, width = spark.createDataFrame([], _BEAMS).limit(0), max(effort.beam, k + 1)
         while True:
             beams = _Search(graph, asked, count, width, scratch).run(beams, effort.open_share)
             recall = measured_recall(beams, bars)
