@@ -3,8 +3,9 @@
 Masking an address achieves little if a rare name beside it leads back to it. To single out an entity
 c takes IC(c) = -log2 p(c) bits, and a term t supplies PMI(c; t) = log2 p(c | t) / p(c) of them. What
 stays hidden from a reader of t is the *residual*, IC(c) - PMI(c; t) = -log2 p(c | t). The corpus
-gives p(c | t): of the documents with t, the share that have it close to c. Copies of a passage are
-one piece of evidence, so that a much-copied page does not make its ordinary words suspect.
+gives p(c | t): of the documents with t, the share that have it close to c or, if the two recur together
+in different texts, anywhere with c. Copies of a passage or text are one piece of evidence, so that a
+much-copied page does not make its ordinary words suspect.
 """
 
 import zlib
@@ -13,13 +14,14 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm import documents
-from dewline.llm.batches import Batches, bounded, map_batches
+from dewline.llm.batches import Batches, bounded, hashes_of, map_batches
 from dewline.llm.identifiers import Span, find_identifiers
 from dewline.llm.staging import Scratch, attach, store
 from dewline.llm.terms import Term, TermFilter, find_terms, postings
@@ -29,6 +31,17 @@ PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SANITISED = "doc_id bigint, text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 _MENTION = pa.struct({"term": pa.string(), "entity": pa.string(), "passage": pa.int64()})
+_NAMES = pa.list_(pa.string())
+_READING = pa.struct(
+    {"mentions": pa.list_(_MENTION), "entities": _NAMES, "terms": _NAMES, "sketch": pa.list_(pa.int64())}
+)
+_READINGS = (
+    "mentions array<struct<term: string, entity: string, passage: bigint>>, "
+    "entities array<string>, terms array<string>, sketch array<bigint>"
+)
+
+# Each odd factor puts the shingle hashes of a text in another order, and so gives another MinHash.
+_MINHASH_FACTORS = np.array([pow(0x9E3779B97F4A7C15, n, 2**64) for n in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -38,7 +51,8 @@ class Policy:
     Entities are the identifiers that ``find_identifiers`` finds, and any ``protected`` terms, in
     lower case. A term is close to one within ``window`` terms on either side. It is removed if it leaves
     at most ``remove_bits`` of some entity hidden, and generalised to its class at up to
-    ``generalise_bits``, given at least ``min_passages`` different passages as evidence.
+    ``generalise_bits``, given at least ``min_passages`` different passages as evidence. A term
+    at any distance counts too, if it is with the entity in that many different texts, and in two at least.
     """
 
     protected: frozenset[str] = frozenset()
@@ -51,17 +65,18 @@ class Policy:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """From all documents, each ``term`` beyond a threshold, with its ``residual_bits`` and the ``action`` due."""
     texts = docs.select(documents.text())
-    mentions = map_batches(texts, partial(_mentions, policy), "term string, entity string, passage bigint")
-    evidence = mentions.groupBy("term", "entity").agg(
-        F.count("*").alias("close"), F.count_distinct("passage").alias("passages")
-    )
     with Scratch(docs.sparkSession, "disclosure") as scratch:
+        readings = map_batches(texts, partial(_readings, policy), _READINGS)
+        readings = scratch.write(readings.withColumn("row", F.monotonically_increasing_id()))
+        by_pair = readings.select(F.inline("mentions")).groupBy("term", "entity")
+        close = by_pair.agg(F.count("*").alias("together"), F.count_distinct("passage").alias("passages"))
+        evidence = close.unionByName(_recurring_pairs(readings, scratch))
         pairs = scratch.write(evidence.where(F.col("passages") >= policy.min_passages).drop("entity"))
         counts = map_batches(texts, _count_documents, "term string, documents bigint")
         totals = counts.groupBy("term").agg(F.sum("documents").alias("documents"))
         frequencies = scratch.write(totals.join(pairs.select("term").distinct(), "term"))
 
-        residual = F.log2(1 + (F.col("documents") - F.col("close")) / F.col("passages"))
+        residual = F.log2(1 + (F.col("documents") - F.col("together")) / F.col("passages"))
         least = attach(pairs, frequencies, "term").groupBy("term").agg(F.min(residual).alias("residual_bits"))
         bits = F.col("residual_bits")
         action = F.when(bits <= policy.remove_bits, REMOVED).when(bits <= policy.generalise_bits, GENERALISED)
@@ -89,6 +104,26 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     return map_batches(marked.drop("key"), partial(_sanitise, policy), _SANITISED)
 
 
+def _recurring_pairs(readings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each term and entity that share different texts. Only an entity that recurs itself is paired with terms."""
+    held = readings.select("row", "sketch", F.explode("entities").alias("entity"))
+    recurring = scratch.write(_recurring(held, "entity").select("entity"))
+    by_row = attach(held, recurring, "entity").groupBy("row").agg(F.collect_list("entity").alias("entities"))
+    texts = attach(readings.select("row", "sketch", "terms"), scratch.write(by_row), "row")
+    pairs = texts.withColumn("entity", F.explode("entities")).withColumn("term", F.explode("terms"))
+    return _recurring(pairs, "term", "entity")
+
+
+def _recurring(rows: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` found in different texts: ``together`` counts the documents, and ``passages`` those that differ.
+
+    Near copies agree in most MinHashes, so the median number of distinct values counts them once.
+    """
+    distinct = F.array(*[F.count_distinct(F.col("sketch")[at]) for at in range(len(_MINHASH_FACTORS))])
+    different = F.sort_array(distinct)[len(_MINHASH_FACTORS) // 2].alias("passages")
+    return rows.groupBy(*keys).agg(F.count("*").alias("together"), different).where(F.col("passages") > 1)
+
+
 def _read(text: str, identifiers: list[Span], policy: Policy) -> tuple[list[Span], list[Term]]:
     """A text's entities, and its terms that overlap none of them."""
     covered = bytearray(len(text))
@@ -99,18 +134,28 @@ def _read(text: str, identifiers: list[Span], policy: Policy) -> tuple[list[Span
     return identifiers + named, [term for term in terms if term.form not in policy.protected]
 
 
-def _mentions(policy: Policy, batches: Batches) -> Batches:
+def _readings(policy: Policy, batches: Batches) -> Batches:
     for batch in bounded(batches, "text"):
-        found = [mention for text in batch["text"].to_pylist() for mention in _mentions_in(text, policy)]
-        yield pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
+        found = [reading for text in batch["text"].to_pylist() if (reading := _reading(text, policy))]
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _READING))
 
 
-def _mentions_in(text: str, policy: Policy) -> Iterator[tuple[str, str, int]]:
-    """Each term and entity that are close in this text, once, with a MinHash that near copies of the passage share."""
+def _reading(text: str, policy: Policy) -> tuple[list, list, list, list] | None:
+    """Of a text with an entity: its close pairs, its distinct entities and terms, and MinHashes of its shingles."""
     identifiers = find_identifiers(text)
     if not identifiers and not policy.protected:
-        return
+        return None
     entities, terms = _read(text, identifiers, policy)
+    if not entities:
+        return None
+    forms, names = [term.form for term in terms], {_entity_name(text, entity) for entity in entities}
+    shingles = hashes_of(pa.array([" ".join(forms[i : i + 3]) for i in range(max(1, len(forms) - 2))], pa.string()))
+    sketch = np.outer(_MINHASH_FACTORS, shingles.view(np.uint64)).view(np.int64).min(axis=1)
+    return list(_mentions_in(text, entities, terms, policy)), sorted(names), sorted(set(forms)), sketch.tolist()
+
+
+def _mentions_in(text: str, entities: list[Span], terms: list[Term], policy: Policy) -> Iterator[tuple[str, str, int]]:
+    """Each term and entity that are close in this text, once, with a MinHash that near copies of the passage share."""
     starts, passages = [term.start for term in terms], {}
     for entity in entities:
         at, name = bisect_left(starts, entity.start), _entity_name(text, entity)

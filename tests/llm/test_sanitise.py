@@ -13,7 +13,7 @@ from dewline.llm.identifiers import KINDS, find_identifiers
 from dewline.llm.sanitise import Policy, revealing_terms, sanitise
 from dewline.operators import joins
 from tests.building import sorted_tuples, tuples
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose
 
 # The plain definitions of the identifiers, before their checks.
 PATTERNS = {
@@ -66,6 +66,19 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, monke
     assert texts[4:] == ["«» wrote", "the [NAME]", "a [WORD]", *apart[3:]]
 
 
+def test_a_name_far_from_its_address_is_found_in_different_texts_but_not_in_near_copies(spark):
+    far = [f"Quillon {around(seed, 'q@mail.example')} the Marsh" for seed in range(1, 4)]
+    close = around(4, "q@mail.example Marsh")
+    copies = [f"Orrin {edited(prose(5, 300), 1, seed)} o@mail.example" for seed in range(3)]
+    docs = documents(spark, numbered([*far, close, *copies, *["the end"] * 5]))
+
+    learnt = revealing_terms(docs)
+    bits = dict(tuples(learnt, "term", "residual_bits"))
+    assert [bits.get(term) for term in ("quillon", "marsh", "the", "orrin")] == [0, 0, None, None]
+    first = dict(tuples(sanitise(docs, terms=learnt), "doc_id", "text"))[0]
+    assert "Quillon" not in first and first.endswith(" the ")
+
+
 def test_a_much_copied_page_does_not_make_its_ordinary_words_suspect(spark):
     docs = documents(spark, numbered(["please call Orrin +1 (555) 010-0199"] * 200 + ["please call soon"]))
     assert sorted_tuples(revealing_terms(docs), "term") == [("orrin",)]
