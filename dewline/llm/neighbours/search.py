@@ -37,6 +37,8 @@ _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _SLOT = np.dtype("<u2")
 _BEAM_NODES_PER_TASK = 2**16
 _VISITS_PER_TASK = 20_000
+_BLOCKS_PER_SCAN = 16
+_ALL_SLOTS = b""
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,8 @@ class Effort:
 
     Steps go on until no more than ``open_share`` of all beam nodes are open. Recall is then measured
     against brute force on ``recall_sample`` queries. While it is below ``target_recall``, the
-    beams double in width, up to ``max_beam``; a target that is still missed is logged as a warning.
+    beams double in width, up to ``max_beam``. If the target is still missed, every query is scored
+    against every node.
     """
 
     beam: int = 160
@@ -73,13 +76,17 @@ def nearest_neighbours(graph: Graph, queries: DataFrame, k: int, effort: Effort
         bars = scratch.write(score_bars(graph.nodes, asked, k + 1, effort.recall_sample))
         beams, width = spark.createDataFrame([], _BEAMS).limit(0), max(effort.beam, k + 1)
         while True:
-            beams = _Search(graph, asked, count, width, scratch).run(beams, effort.open_share)
+            search = _Search(graph, asked, count, width, scratch)
+            beams = search.run(beams, effort.open_share)
             recall = measured_recall(beams, bars)
             if recall >= effort.target_recall or 2 * width > effort.max_beam:
                 break
             width *= 2
-        level = logging.INFO if recall >= effort.target_recall else logging.WARNING
-        _LOG.log(level, "beams of %d nodes reached a recall of %.3f", width, recall)
+        if recall < effort.target_recall:
+            _LOG.warning("beams of %d nodes reached a recall of only %.3f, so all nodes are scored", width, recall)
+            beams = search.scan(beams)
+        else:
+            _LOG.info("beams of %d nodes reached a recall of %.3f", width, recall)
         return store(_ranked_rows(graph, asked, beams, k), "neighbours")
 
 
@@ -105,6 +112,16 @@ class _Search:
                 return beams
             visits = self._follow(self._open_nodes(beams))
 
+    def scan(self, beams: DataFrame) -> DataFrame:
+        """Make stored beams exact: every query visits all slots of all blocks, a few blocks at a time."""
+        for first in range(0, self.graph.blocks, _BLOCKS_PER_SCAN):
+            blocks = F.lit(list(range(first, min(first + _BLOCKS_PER_SCAN, self.graph.blocks)))).cast("array<bigint>")
+            visits = self.queries.select("query", F.explode(blocks).alias("block"), F.lit(_ALL_SLOTS).alias("slots"))
+            visits = self.scratch.write(visits)
+            before, beams = beams, self.scratch.write(self._merged(beams, self._scored(visits, beams)))
+            self.scratch.discard(before, visits)
+        return beams
+
     def _own_nodes(self) -> DataFrame:
         return self.queries.join(self.graph.nodes, "vector").select("query", "node")
 
@@ -168,6 +185,8 @@ def _score_visits(width: int, visits: pa.Table, block: pa.Table) -> pa.Table:
     for vector, query, wanted, bar in zip(matrix(visits["vector"]), *columns):
         if wanted is None:
             slots = (query * width % len(nodes) + np.arange(min(width, len(nodes)))) % len(nodes)
+        elif wanted == _ALL_SLOTS:
+            slots = np.arange(len(nodes))
         else:
             slots = np.frombuffer(wanted, _SLOT)
         scores = vectors.take(slots, axis=0) @ vector

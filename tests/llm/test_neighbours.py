@@ -52,6 +52,19 @@ def test_recall_over_many_blocks_with_a_hub_and_a_third_of_equal_vectors(spark,
     assert caplog.records[-1].args[1] >= Effort.target_recall
 
 
+def test_a_target_that_the_widest_beam_misses_is_met_by_scoring_all_nodes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(descent, "_BLOCK_NODES", 100)
+    monkeypatch.setattr(search, "_BLOCKS_PER_SCAN", 2, raising=False)
+    values = np.random.default_rng(5).normal(size=(300, 32)).astype(np.float32)
+    rows = embeddings(spark, list(enumerate(values)))
+
+    effort = Effort(beam=6, open_share=1, max_beam=6)
+    found = sorted_tuples(nearest_neighbours(build_graph(rows, degree=2), rows.where("vec_id % 10 = 0"), 5, effort))
+    exact = brute_force(dict(enumerate(values)), range(0, 300, 10), 5)
+    assert [row[:3] for row in found] == [row[:3] for row in exact]
+    assert "all nodes are scored" in caplog.text
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {-4: [1, 0], 1: [1, 0], 2: [1, 5], 3: [1, -5], 4: [-2, 0], 5: [0, 2.0**100]}
     odd = [None, [], [0, -0.0], [1, None], [math.nan, 1], [1, -math.inf], [1, 2, 3]]
