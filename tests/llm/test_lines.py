@@ -1,5 +1,6 @@
 """Fuzzy line deduplication, against a comparison of all pairs of lines."""
 
+import operator
 import random
 import unicodedata
 from collections import Counter
@@ -11,9 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.llm.grams import SAMPLE, gram_sizes
+from dewline.llm import buckets
+from dewline.llm import lines as line_dedup
+from dewline.llm.grams import SAMPLE, gram_keys, gram_sizes
 from dewline.llm.lines import Likeness, deduplicate_lines, drop_repeated_lines, normal_words
+from dewline.llm.signatures import Signatures
 from dewline.llm.simhash import BITS, block_masks
+from dewline.llm.staging import Scratch
 from tests.building import frame, sorted_tuples, tuples
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, smallest_reachable
 
@@ -93,6 +98,24 @@ def test_lines_go_by_edit_similarity_however_far_apart_their_fingerprints_are(sp
     assert sorted_tuples(result, "document.doc_id", "removed_lines") == [(0, []), (1, alike)]
 
 
+def test_lines_that_share_only_a_phrase_are_told_apart_without_their_texts(spark, monkeypatch):
+    compared, confirm = [], line_dedup._confirm
+    monkeypatch.setattr(line_dedup, "_confirm", lambda *a: compared.extend(tuples(a[-1])) or confirm(*a))
+    texts = [f"{prose(seed, 30)} {prose(-1 - seed // 10 - 10**4, 6)} {prose(seed + 500, 30)}" for seed in range(200)]
+    result = deduplicate_lines(documents(spark, numbered(["\n".join([*texts, edited(texts[0], 5, 1)])])))
+    assert tuples(result, "removed_lines") == [([200],)]
+    assert len(set(compared)) < 50
+
+
+def test_pairing_in_passes_loses_no_link_of_small_or_crowded_buckets(spark):
+    columns = "id AS node", "if(id < 80, id % 2, id % 10 + 2) AS bucket", "id % 20 AS sketch"
+    members = spark.range(120).selectExpr(*columns)
+    with Scratch(spark, "passes") as scratch:
+        roots = buckets.connect_members(buckets.shared_buckets(members, scratch), operator.eq, scratch, passes=3)
+        firsts = {node: node % 20 + (80 if node >= 80 else 0) for node in range(120)}
+        assert sorted_tuples(roots) == [(node, first) for node, first in firsts.items() if node != first]
+
+
 def test_an_exhaustive_search_links_lines_that_share_no_long_run(spark):
     text = prose(1, 50)
     docs = documents(spark, numbered([f"{text}\n{prose(2, 50)}\n{mistyped(text, range(4, len(text), 5))}"]))
