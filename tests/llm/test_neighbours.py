@@ -65,6 +65,25 @@ def test_a_target_that_the_widest_beam_misses_is_met_by_scoring_all_nodes(spark,
     assert "all nodes are scored" in caplog.text
 
 
+def test_costly_beams_that_miss_the_target_are_made_exact_instead_of_wider(spark, monkeypatch, caplog):
+    monkeypatch.setattr(search, "_CHEAP_BEAM_NODES", 100, raising=False)
+    values = np.random.default_rng(6).normal(size=(300, 32)).astype(np.float32)
+    rows = embeddings(spark, list(enumerate(values)))
+    graph = build_graph(rows, degree=2, max_passes=1)
+    found = sorted_tuples(nearest_neighbours(graph, rows, 5, Effort(beam=6, open_share=1)))
+    assert [row[:3] for row in found] == [row[:3] for row in brute_force(dict(enumerate(values)), range(300), 5)]
+    assert "beams of 6 nodes reached a recall of only" in caplog.text
+
+
+def test_owners_are_ranked_in_bulk(monkeypatch):
+    sorts, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *args, **options: sorts.append(1) or argsort(*args, **options))
+    owners = np.repeat(np.arange(1_000), 4)
+    best = descent.best_per_owner(owners, np.tile([7, 5, 7, 6], 1_000), np.tile([2.0, 1.0, 9.0, 2.0], 1_000), 2)
+    assert best.tolist() == [4 * owner + place for owner in range(1_000) for place in (3, 0)]
+    assert len(sorts) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {-4: [1, 0], 1: [1, 0], 2: [1, 5], 3: [1, -5], 4: [-2, 0], 5: [0, 2.0**100]}
     odd = [None, [], [0, -0.0], [1, None], [math.nan, 1], [1, -math.inf], [1, 2, 3]]
