@@ -130,6 +130,19 @@ def test_every_length_has_one_gram_size_and_no_edits_spoil_all_grams_of_a_short_
         assert length > SAMPLE or length // size > int(length * (1 - similarity))
 
 
+@pytest.mark.parametrize("kind", [Signatures.coarse(0.8), Signatures.fine(0.8)], ids=["coarse", "fine"])
+def test_signatures_pass_near_copies_of_every_length_and_stop_unrelated_lines(spark, kind):
+    texts = [prose(words, words) for words in range(1, 200)]
+    copies = [mistyped(text, range(4, len(text), 5 if len(text) <= SAMPLE else 15)) for text in texts]
+    signed = kind.of(frame(spark, enumerate(texts + copies), "node bigint, text string")).select(F.struct("*"))
+    one, other = F.col("one"), F.col("other")
+    most = Likeness().max_edits(one["length"], other["length"])
+    pairs = signed.toDF("one").crossJoin(signed.toDF("other")).where(kind.may_match(one, other, most))
+    passed = set(tuples(pairs, one["node"].alias("a"), other["node"].alias("b")))
+    assert passed >= {(node, node + len(texts)) for node in range(len(texts))}
+    assert sum(pair in passed for pair in combinations(range(40, len(texts)), 2)) < 50
+
+
 def test_case_punctuation_and_dates_do_not_tell_lines_apart_but_tables_keep_their_numbers(spark):
     long = prose(3, 30_000)
     first = f"© 2021 Example Press. All rights reserved.\n\n}}\n10 20 30\n{long}"
