@@ -110,6 +110,15 @@ def test_a_batch_is_compared_only_with_stored_readings_of_its_own_times(spark, a
     assert "Or(And(GreaterThanOrEqual(measured_at" in plan.partition("PushedFilters: ")[2]
 
 
+def test_replays_are_found_among_few_files_however_many_batches_came_before(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(views, "_MAX_PARTS_PER_PERIOD", 3, raising=False)
+    inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
+    inbox.deliver(*[[message(2 * n, sensor=n), message(2 * n + 1, sensor=0)] for n in range(6)])
+    stored = views.unique_readings(inbox.stream(), *target).final()
+    assert sorted_tuples(stored, "sensor_id") == [(n,) for n in range(6)]
+    assert len(stored.inputFiles()) < 3
+
+
 def test_message_counts_are_logged_per_batch_and_in_total(spark, tmp_path, target, caplog):
     inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
     inbox.deliver([message(1), message(2, temperature=None)], [message(3, time=None)])
