@@ -107,6 +107,21 @@ def test_lines_that_share_only_a_phrase_are_told_apart_without_their_texts(spark
     assert len(set(compared)) < 50
 
 
+def test_similar_lines_are_linked_although_all_that_they_share_is_crowded(spark):
+    first, second = prose(1, 4)[:18], prose(2, 4)[:18]
+    # Typing errors break every other run of 16 characters, and the crowd is too long to be like either line.
+    pairs = [(f"{first} {prose(seed, 20)[:60].strip()} {second}", range(19, 100, 12)) for seed in range(10, 40)]
+    pairs = [(text, mistyped(text, places)) for text, places in pairs]
+    keys = [gram_keys(F.col(name), F.length(name), Fraction(4, 5)) for name in "ab"]
+    meeting = tuples(frame(spark, pairs, "a string, b string").where(F.arrays_overlap(*keys)))
+    assert len(meeting) > 10
+
+    crowd = [f"{first} {prose(seed, 30)[:110]}" for seed in range(100, 200)]
+    texts = ["\n".join(crowd), *map("\n".join, zip(*meeting))]
+    result = deduplicate_lines(documents(spark, numbered(texts)))
+    assert sorted_tuples(result, "document.doc_id", F.size("removed_lines")) == [(0, 0), (1, 0), (2, len(meeting))]
+
+
 def test_pairing_in_passes_loses_no_link_of_small_or_crowded_buckets(spark):
     columns = "id AS node", "if(id < 80, id % 2, id % 10 + 2) AS bucket", "id % 20 AS sketch"
     members = spark.range(120).selectExpr(*columns)
