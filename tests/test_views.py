@@ -144,6 +144,14 @@ def test_a_table_of_small_files_is_streamed_where_it_lies(spark, tmp_path):
     assert in_segments(spark, str(tmp_path), "topic_messages", 1)[1] == 1
 
 
+def test_files_that_would_leave_batches_half_empty_are_cut_up(spark, tmp_path, target):
+    inbox, sizes = Inbox(spark, tmp_path / "topic_messages.parquet", "topic_messages"), []
+    inbox.deliver(*[map(message, range(first, first + 10)) for first in range(0, 40, 10)])
+    stream = replay(spark, str(tmp_path), "topic_messages", 16)
+    run(for_each_batch(stream, lambda batch: sizes.append(batch.rows.count()), target[1]))
+    assert sizes == [16, 16, 8]
+
+
 def test_windows_must_be_whole_steps(spark, target):
     with pytest.raises(ValueError, match="steps"):
         views.sliding_site_summary(frame(spark, [], "readings"), frame(spark, [], "sensors"), *target, "1h", "25m")
