@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from dewline.functions.times import utc_date
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
-from dewline.operators.joins import look_up, size_in_bytes
+from dewline.operators.joins import look_up_in_batch, size_in_bytes
 from dewline.operators.register import BREACHES, is_breach, sensor_limits
 from dewline.operators.spans import short_spans
 from dewline.schemas import READING_COLUMNS, SENSOR, TIME
@@ -64,7 +64,7 @@ def limit_alerts(
     table = Table(readings.sparkSession, path, by_period(utc_date("last_at"), period), folding=folding)
 
     def upsert(batch: Batch) -> None:
-        found = breaches(look_up(batch.rows, limits, SENSOR, size=limits_size))
+        found = breaches(look_up_in_batch(batch.rows, limits, SENSOR, limits_size))
         figures = {"breach_count": (F.sum, F.lit(1)), "worst_value": (F.expr, _worst("value"))}
         spans = short_spans(found, _KEYS, max_gap, **figures)
         table.append(spans, batch.load)

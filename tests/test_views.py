@@ -76,6 +76,17 @@ def test_a_late_breach_joins_two_alerts_that_were_stored_under_different_days(sp
     assert alerts_after(reading(1, late, 17.9)) == [(1, "cold", first, last, 3, 16.0)]
 
 
+def test_a_large_register_is_not_broadcast_again_for_every_batch(spark, tmp_path, target, monkeypatch):
+    plans, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda *args: plans.append(physical_plan(args[1])) or append(*args))
+    sensors = frame(spark, [(n, n, "home", None) for n in range(5_000)], "sensors")
+    limits = frame(spark, [("home", 25.0, None, None, None)], "room_limits")
+    inbox = Inbox(spark, tmp_path / "inbox", "readings")
+    inbox.deliver([reading(7, "2024-05-01")])
+    assert tuples(limit_alerts(inbox.stream(), sensors, limits, *target).final(), "sensor_id") == [(7,)]
+    assert "ShuffledHashJoin [sensor_id" in plans[0]
+
+
 def test_late_and_fresh_breaches_in_one_batch_leave_the_months_between_alone(spark, tmp_path, target):
     sensors = frame(spark, [(1, 1, "home", None)], "sensors")
     limits = frame(spark, [("home", 25.0, None, None, None)], "room_limits")
