@@ -21,6 +21,7 @@ BLOCK = "time_block"
 _BLOCKS_PER_PARTITION = 4
 # This bounds the quantile sketch from which the cuts come. Every row lies in a block regardless.
 _MAX_BLOCKS = 16_384
+_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -30,20 +31,28 @@ class TimeBlocks:
     Attributes:
         cuts: where each block but the first begins, in microseconds since 1970, ascending.
         crowded: whether a single instant may hold more rows than a block should.
+        tasks: how many share the rows, where Spark by itself might give each task too many.
     """
 
     cuts: tuple[float, ...]
     crowded: bool = True
+    tasks: int | None = None
 
     @classmethod
     def balancing(cls, readings: DataFrame) -> "TimeBlocks":
-        """Blocks that are each well below an average shuffle partition. Scans the times once."""
+        """Blocks that are each well below an average shuffle partition. Scans the times twice."""
         partitions = int(readings.sparkSession.conf.get(PARTITIONS_SETTING))
-        count = min(_MAX_BLOCKS, _BLOCKS_PER_PARTITION * partitions)
+        tasks = math.ceil(readings.count() / _ROWS_PER_TASK)
+        count = min(_MAX_BLOCKS, max(_BLOCKS_PER_PARTITION * partitions, tasks))
         moments = readings.select(F.unix_micros(TIME).alias("moment"))
         quantiles = moments.approxQuantile("moment", [step / count for step in range(1, count)], 0.25 / count)
         cuts = tuple(sorted(set(quantiles)))
-        return cls(cuts, crowded=len(cuts) < len(quantiles))
+        fewest = min(partitions, readings.sparkSession.sparkContext.defaultParallelism)
+        return cls(cuts, crowded=len(cuts) < len(quantiles), tasks=tasks if tasks > fewest else None)
+
+    def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle rows by ``keys``, to more tasks the more readings there are."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
 
     def number(self, rows: DataFrame, name: str, moment: Column) -> DataFrame:
         """Add the number of the block that holds ``moment``, in microseconds since 1970."""
@@ -59,4 +68,4 @@ class TimeBlocks:
         instant is crowded do they get a shuffle of their own, which combines them before it.
         """
         numbered = self.number(readings, BLOCK, F.unix_micros(TIME))
-        return one_per_instant(numbered if self.crowded else numbered.repartition(key, BLOCK), [key, BLOCK], carry)
+        return one_per_instant(numbered if self.crowded else self.spread(numbered, key, BLOCK), [key, BLOCK], carry)

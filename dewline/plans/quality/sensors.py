@@ -67,6 +67,10 @@ def regular_hours(readings: DataFrame, max_missing_hours: int = 24) -> DataFrame
     """Each sensor's hourly medians, with gaps of up to ``max_missing_hours`` bridged by straight lines."""
     hour = Interval.of("1h")
     hours = readings.withColumn("hour_start", hour.floor(TIME))
+    blocks = TimeBlocks.balancing(hours.select(F.col("hour_start").alias(TIME)))
+    if not blocks.crowded:
+        # Few of an hour's values are equal. Counting them before the shuffle would hold a whole input split in memory.
+        hours = blocks.spread(hours, SENSOR, "hour_start")
     medians = metrics.both_medians(few_values=True)
     observed = metrics.aggregate(hours, [SENSOR, "hour_start"], **medians)
     return fill_linear(observed, [SENSOR], "hour_start", list(medians), hour, max_missing_hours)

@@ -8,6 +8,7 @@ from dewline.operators import joins, metrics, running_counts
 from dewline.operators.blocks import BLOCK, TimeBlocks
 from dewline.plans.dashboard.panels import trend
 from dewline.plans.quality.feeds import arrivals
+from dewline.plans.quality.sensors import regular_hours
 from dewline.schemas import SENSOR, TIME
 from dewline.sources.archive import load_usable
 from dewline.statements import statement
@@ -57,6 +58,13 @@ def test_no_block_of_a_hot_sensor_is_large(spark, time):
     assert largest_share(timelines, SENSOR, BLOCK) < 0.06
 
 
+def test_more_readings_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("dewline.operators.blocks._ROWS_PER_TASK", ROWS // 20, raising=False)
+    readings = readings_where_a_third(spark, "id * 1000000000")
+    tasks = TimeBlocks.balancing(readings).timelines(readings).select(F.spark_partition_id())
+    assert tasks.distinct().count() == 20
+
+
 def test_copies_of_one_reading_are_combined_before_any_shuffle(spark):
     readings = readings_where_a_third(spark, "5")
     blocks = TimeBlocks.balancing(readings)
@@ -84,6 +92,12 @@ def test_the_median_of_values_that_never_repeat_is_exact_and_sorted_in_many_plac
     assert median == pytest.approx(20 + (ROWS - 1) / 2 / ROWS, abs=1e-12)
 
 
+@pytest.mark.parametrize(("time", "combined_first"), [("id * 1000000000", False), ("5", True)])
+def test_hourly_values_are_counted_before_the_shuffle_only_if_an_hour_is_crowded(spark, time, combined_first):
+    plan = physical_plan(regular_hours(readings_where_a_third(spark, time)))
+    assert (plan.rindex("HashAggregate") > plan.rindex("Exchange")) == combined_first
+
+
 def test_entries_are_measured_with_their_text(spark):
     entries = frame(spark, [(1, "é" * 1_000), (2, None)], "key bigint, note string")
     assert 2_000 < joins.size_in_bytes(entries) < 2_100
