@@ -161,6 +161,20 @@ def test_a_stream_compacts_its_own_table(monthly, rows, monkeypatch):
     assert len(list(Path(table.path).glob("commit=*/*/part-*"))) == 2
 
 
+def test_a_stream_rewrites_a_large_month_only_once_it_has_doubled(spark, monthly, rows, monkeypatch):
+    monkeypatch.setattr("dewline.storage.table.COMPACTION_BATCHES", 4)
+    table = monthly()
+    many = spark.range(20_000).select(F.lit(JANUARY).alias("day"), F.hash("id").alias("value"))
+    table.append(many, "backfill")
+    for batch in range(6):
+        table.append(rows((JANUARY, batch), (FEBRUARY, batch)), f"stream@{batch}")
+    assert sorted_tuples(table.read_load("compaction")) == [(FEBRUARY, batch) for batch in range(4)]
+    for batch in (6, 7):
+        table.append(many, f"stream@{batch}")
+    assert table.read().count() == 60_012
+    assert len(table.read(table.partitions_of(many)).inputFiles()) == 1
+
+
 def test_compaction_aims_at_a_file_size_and_can_be_interrupted(spark, monthly, monkeypatch):
     def die(*_):
         raise SystemExit
