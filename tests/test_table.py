@@ -193,6 +193,17 @@ def test_compaction_aims_at_a_file_size_and_can_be_interrupted(spark, monthly, m
     assert table.read().count() == 80_000 and len(table.read().inputFiles()) == 2
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, monthly, rows):
+    context, table = spark.sparkContext, monthly()
+    years = range(1900, 1940 + context.defaultParallelism)
+    table.append(rows(*[(date(year, 1, 1), year) for year in years]), "first")
+    tracker = context.statusTracker()
+    table.read()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+    assert values(table) == list(years)
+
+
 def test_another_layout_or_an_unfit_name_is_refused(spark, monthly, rows):
     monthly().create(rows().schema)
     assert values(monthly()) == []
