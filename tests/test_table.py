@@ -151,6 +151,20 @@ def test_appends_do_not_list_the_commits_unless_another_writer_came_between(mont
     assert len(listings) == 1 and values(table) == [0, 1, 2, 3]
 
 
+def test_merges_of_a_whole_table_list_nothing_unless_another_writer_came_between(spark, tmp_path, rows, monkeypatch):
+    table, listings = Table(spark, str(tmp_path)), []
+    table.merge(rows((JANUARY, 0)), "stream@0", together)
+    glob = table.files.glob
+    monkeypatch.setattr(table.files, "glob", lambda pattern: listings.append(pattern) or glob(pattern))
+    assert table.merge(rows((JANUARY, 1)), "stream@1", together)
+    assert not table.merge(rows((JANUARY, 1)), "stream@1", together)
+    assert (values(table), listings) == ([0, 1], [])
+
+    Table(spark, table.path).append(rows((JANUARY, 2)), "other")
+    table.merge(rows((JANUARY, 3)), "stream@2", together)
+    assert values(table) == [0, 1, 2, 3]
+
+
 def test_a_stream_compacts_its_own_table(monthly, rows, monkeypatch):
     monkeypatch.setattr("dewline.storage.table.COMPACTION_BATCHES", 4)
     table = monthly()
