@@ -140,6 +140,18 @@ def test_message_counts_are_logged_per_batch_and_in_total(spark, tmp_path, targe
     assert totals == {"received": 3, "accepted": 2, "skipped": 1, "untimed": 1}
 
 
+def test_logging_a_batchs_counts_takes_no_shuffle_of_its_own(spark, tmp_path, target, monkeypatch, caplog):
+    kind, plans = type(spark.range(0)), []
+    collect = kind.collect
+    inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
+    inbox.deliver([(number, number, *message(number)[2:]) for number in range(3)])
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    with caplog.at_level(logging.INFO, "dewline"):
+        views.message_counts(inbox.stream(), *target).final()
+    assert caplog.records[-1].args[1] == {"received": 3, "accepted": 3, "skipped": 0, "untimed": 0}
+    assert len(plans) == 1 and "SinglePartition" not in plans[0]
+
+
 def test_a_replay_delivers_every_row_once_in_order_and_in_bounded_batches(spark, awkward_archive, target):
     batches = []
     stream = replay(spark, awkward_archive, "topic_messages", limit := 48)
