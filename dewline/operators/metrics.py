@@ -36,6 +36,7 @@ class Percentile:
 
     Say ``few_values`` where no group can have many different ones: whole degrees, or the readings
     of a short period. That saves three shuffles of the counts and never changes the result.
+    Where such groups are very many, say how many ``tasks`` share them.
     For a column that is clamped to a ``median_bracket``, name the key that holds the ``bracket``.
     """
 
@@ -43,6 +44,7 @@ class Percentile:
     fraction: float
     few_values: bool = False
     bracket: str | None = None
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.fraction <= 1:
@@ -92,14 +94,15 @@ def edge_value(column: str, order: Sequence[str], last: bool = True) -> Metric:
     return Mergeable(((F.max if last else F.min, row),), lambda edge: edge["_edge"])
 
 
-def median(column: str, few_values: bool = False) -> Metric:
+def median(column: str, few_values: bool = False, tasks: int | None = None) -> Metric:
     """The exact median of a column: the middle value, or the average of the middle two."""
-    return Percentile(column, 0.5, few_values)
+    return Percentile(column, 0.5, few_values, tasks=tasks)
 
 
-def both_medians(few_values: bool = False) -> dict[str, Metric]:
+def both_medians(few_values: bool = False, tasks: int | None = None) -> dict[str, Metric]:
     """``median_temperature`` and ``median_humidity``."""
-    return {"median_temperature": median(TEMPERATURE, few_values), "median_humidity": median(HUMIDITY, few_values)}
+    columns = {"median_temperature": TEMPERATURE, "median_humidity": HUMIDITY}
+    return {name: median(column, few_values, tasks) for name, column in columns.items()}
 
 
 def distinct(*columns: Column | str) -> Metric:
@@ -183,7 +186,9 @@ def _aggregate_value_counts(rows: DataFrame, keys: Sequence[str], metrics: Mappi
     )
     if all(percentile.few_values for percentile in percentiles):
         # One shuffle by the keys alone serves both the window and the last aggregation.
-        running = running_counts.in_one_task(counts.repartition(*keys), [*keys, "_slot"])
+        tasks = percentiles[0].tasks
+        gathered = counts.repartition(tasks, *keys) if tasks else counts.repartition(*keys)
+        running = running_counts.in_one_task(gathered, [*keys, "_slot"])
     else:
         running = running_counts.in_ranges(counts, [*keys, "_slot"], percentiles[0].bracket)
     return running.groupBy(*keys).agg(*results)

@@ -71,6 +71,6 @@ def regular_hours(readings: DataFrame, max_missing_hours: int = 24) -> DataFrame
     if not blocks.crowded:
         # Few of an hour's values are equal. Counting them before the shuffle would hold a whole input split in memory.
         hours = blocks.spread(hours, SENSOR, "hour_start")
-    medians = metrics.both_medians(few_values=True)
-    observed = metrics.aggregate(hours, [SENSOR, "hour_start"], **medians)
+    medians = metrics.both_medians(few_values=True, tasks=blocks.tasks)
+    observed = blocks.spread(metrics.aggregate(hours, [SENSOR, "hour_start"], **medians), SENSOR)
     return fill_linear(observed, [SENSOR], "hour_start", list(medians), hour, max_missing_hours)

@@ -1,5 +1,7 @@
 """Hot sensors, hours and instants are spread over tasks, and spreading them changes no result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,17 @@ def test_hourly_values_are_counted_before_the_shuffle_only_if_an_hour_is_crowded
     assert (plan.rindex("HashAggregate") > plan.rindex("Exchange")) == combined_first
 
 
+def shuffle_widths(rows) -> list[int]:
+    """The number of partitions of each shuffle, from the last to the first."""
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", physical_plan(rows))]
+
+
+def test_every_step_of_the_hourly_series_has_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr("dewline.operators.blocks._ROWS_PER_TASK", ROWS // 20)
+    assert shuffle_widths(regular_hours(readings_where_a_third(spark, "id * 1000000000"))) == [20, 20]
+    assert shuffle_widths(regular_hours(readings_where_a_third(spark, "5")))[:2] == [20, 20]
+
+
 def test_entries_are_measured_with_their_text(spark):
     entries = frame(spark, [(1, "é" * 1_000), (2, None)], "key bigint, note string")
     assert 2_000 < joins.size_in_bytes(entries) < 2_100
