@@ -23,7 +23,11 @@ def in_time_order(*partition: str) -> WindowSpec:
 
 
 def find_by_neighbours(
-    rows: DataFrame, reach: int, compute: Callable[[DataFrame, list[str]], DataFrame], wanted: Column
+    rows: DataFrame,
+    blocks: TimeBlocks,
+    reach: int,
+    compute: Callable[[DataFrame, list[str]], DataFrame],
+    wanted: Column,
 ) -> DataFrame:
     """The rows that are ``wanted`` after a calculation over ``reach`` rows of their sensor on each side.
 
@@ -31,7 +35,7 @@ def find_by_neighbours(
     Rows deep inside a block find all their neighbours there. Rows near its edges are computed a
     second time, among the ``2 * reach`` outermost rows of all the sensor's blocks.
     """
-    order = in_time_order(SENSOR, BLOCK)
+    rows, order = blocks.spread(rows, SENSOR, BLOCK), in_time_order(SENSOR, BLOCK)
 
     def deeper_than(depth: int) -> Column:
         return F.lag(TIME, depth).over(order).isNotNull() & F.lead(TIME, depth).over(order).isNotNull()
@@ -41,7 +45,7 @@ def find_by_neighbours(
     results = [name for name in in_blocks.columns if name not in placed.columns]
 
     # The outermost rows of all blocks share the null lane; findings deeper in stay in their block's.
-    needed = in_blocks.where(wanted | F.col("_lane").isNull())
+    needed = blocks.spread(in_blocks.where(wanted | F.col("_lane").isNull()), SENSOR, "_lane")
     in_lanes = compute(needed.select(*placed.columns, F.struct(*results).alias("_first")), [SENSOR, "_lane"])
     final = [F.when(F.col("_settled"), F.col("_first")[name]).otherwise(F.col(name)).alias(name) for name in results]
     return in_lanes.select(*rows.columns, *final).where(wanted)

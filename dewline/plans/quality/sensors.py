@@ -46,8 +46,9 @@ def suspects(
         )
 
     impossible = (F.col(HUMIDITY) <= 0) | (F.col(HUMIDITY) > 100)
-    timelines = TimeBlocks.balancing(readings).timelines(readings).withColumn("bad_humidity", impossible)
-    found = find_by_neighbours(timelines, max(1, frozen_count - 1), with_flags, F.expr(" OR ".join(FLAGS)))
+    blocks = TimeBlocks.balancing(readings)
+    timelines = blocks.timelines(readings).withColumn("bad_humidity", impossible)
+    found = find_by_neighbours(timelines, blocks, max(1, frozen_count - 1), with_flags, F.expr(" OR ".join(FLAGS)))
     return found.select(*READING_COLUMNS, *FLAGS)
 
 

@@ -10,7 +10,7 @@ from dewline.operators import joins, metrics, running_counts
 from dewline.operators.blocks import BLOCK, TimeBlocks
 from dewline.plans.dashboard.panels import trend
 from dewline.plans.quality.feeds import arrivals
-from dewline.plans.quality.sensors import regular_hours
+from dewline.plans.quality.sensors import regular_hours, suspects
 from dewline.schemas import SENSOR, TIME
 from dewline.sources.archive import load_usable
 from dewline.statements import statement
@@ -111,6 +111,12 @@ def test_every_step_of_the_hourly_series_has_more_tasks_for_more_readings(spark,
     assert shuffle_widths(regular_hours(readings_where_a_third(spark, "5")))[:2] == [20, 20]
 
 
+def test_block_edges_are_stitched_by_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr("dewline.operators.blocks._ROWS_PER_TASK", ROWS // 20)
+    assert shuffle_widths(suspects(readings_where_a_third(spark, "id * 1000000000"))) == [20, 20]
+    assert shuffle_widths(suspects(readings_where_a_third(spark, "5")))[:2] == [20, 20]
+
+
 def test_entries_are_measured_with_their_text(spark):
     entries = frame(spark, [(1, "é" * 1_000), (2, None)], "key bigint, note string")
     assert 2_000 < joins.size_in_bytes(entries) < 2_100
