@@ -4,6 +4,7 @@ import heapq
 import itertools
 import os
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,16 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert [part.tobytes() for part in np.split(ids, lengths.cumsum()[:-1])] == [ids_of(text, 2) for text in texts]
 
 
+def test_new_words_reach_the_tokenizer_as_one_text_and_keep_their_own_ids():
+    # Made up for the test: words whose length changes when they are normalised.
+    words = ["\u0130\u0130x", "\u0344a", "e\u0301e\u0301", "\xa0\xa0", "<|endoftext|>'s", "\U0001f600", "plain"]
+    encoder = tokens._WordEncoder(vocabulary(2).file)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    ids, lengths = encoder.encode(pa.array(words))
+    assert [call.args for call in encoder._tokenizer.encode.call_args_list] == [(" ".join(words),)]
+    assert [part.tobytes() for part in np.split(ids, lengths.cumsum()[:-1])] == [ids_of(word, 2)[:-4] for word in words]
+
+
 def test_words_beyond_those_remembered_are_encoded_all_the_same(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 10)
     for text in (prose(1), prose(1) + " " + prose(2)):
