@@ -178,3 +178,13 @@ def test_files_that_would_leave_batches_half_empty_are_cut_up(spark, tmp_path, t
 def test_windows_must_be_whole_steps(spark, target):
     with pytest.raises(ValueError, match="steps"):
         views.sliding_site_summary(frame(spark, [], "readings"), frame(spark, [], "sensors"), *target, "1h", "25m")
+
+
+def test_several_tasks_write_a_large_fleets_hour_and_means_come_from_the_totals(spark, tmp_path, target):
+    values = "rand(1) * 30 AS temperature_celsius", "rand(2) * 100 AS relative_humidity"
+    fleet = spark.range(0, 200_000, 1, 8).selectExpr("id sensor_id", "timestamp_seconds(1e9) measured_at", *values)
+    fleet.write.parquet(folder := str(tmp_path / "readings"))
+    live = views.hourly_summary(spark.readStream.schema(fleet.schema).parquet(folder), *target)
+    hours = live.final()
+    assert len(hours.inputFiles()) > 1
+    assert hours.where("mean_temperature = min_temperature AND mean_humidity = humidity_total").count() == 200_000
