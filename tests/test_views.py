@@ -188,3 +188,13 @@ def test_several_tasks_write_a_large_fleets_hour_and_means_come_from_the_totals(
     hours = live.final()
     assert len(hours.inputFiles()) > 1
     assert hours.where("mean_temperature = min_temperature AND mean_humidity = humidity_total").count() == 200_000
+
+
+def test_gauge_bands_are_not_built_anew_for_every_batch(spark, tmp_path, target, monkeypatch):
+    built, gauge_band = [], views.gauge_band
+    monkeypatch.setattr(views, "gauge_band", lambda value: built.append(value) or gauge_band(value))
+    inbox = Inbox(spark, tmp_path / "inbox", "readings")
+    inbox.deliver([reading(1, "2024-05-02", 31.0)], [reading(1, "2024-05-01", 5.0)])
+    gauges = views.latest_gauges(inbox.stream(), *target).final()
+    assert tuples(gauges) == [(1, at("2024-05-02"), 31.0, 50.0, "30-35", "40-100")]
+    assert len(built) == 2
