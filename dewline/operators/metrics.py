@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from dewline.operators import running_counts
 from dewline.operators.joins import join_groups
 from dewline.schemas import HUMIDITY, SENSOR, TEMPERATURE, TIME
+from dewline.session import materialise
 
 # Where rows have this column, each stands for that many readings. See ``precount``.
 WEIGHT = "row_weight"
 
+# Where rows have this column, it marks those that ``with_repeats`` has listed a second time.
+_REPEAT = "_repeat"
+
 Fold = tuple[Callable[[Column], Column], Column]
 """An aggregate function that can merge its own results (sum, min or max), with its argument."""
 
@@ -58,6 +62,10 @@ class Distinct:
     columns: tuple[Column | str, ...]
 
 
+class Instants(Distinct):
+    """Distinct sensors and seconds, nearly all of which occur only once. See ``with_repeats``."""
+
+
 Metric = Mergeable | Percentile | Distinct
 
 
@@ -112,7 +120,7 @@ def distinct(*columns: Column | str) -> Metric:
 
 def instants() -> Metric:
     """The number of distinct sensors and seconds measured, which copies of a reading don't inflate."""
-    return distinct(SENSOR, F.unix_seconds(TIME))
+    return Instants((F.col(SENSOR), F.unix_seconds(TIME)))
 
 
 def median_bracket(column: str, accuracy: int = 10_000) -> Column:
@@ -133,6 +141,20 @@ def precount(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return _weighted(rows).groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
+def with_repeats(readings: DataFrame) -> DataFrame:
+    """The readings, and once more, without weight, those that may share their instant with another.
+
+    Metrics give the same results over these as over the readings. However many groupings then count
+    ``instants``, they shuffle only the repeated ones; the others are added up where they lie.
+    """
+    rows = _weighted(readings)
+    keyed = rows.withColumn("_instant", F.xxhash64(*instants().columns))
+    repeated = keyed.groupBy("_instant").count().where(F.col("count") > 1).select("_instant")
+    repeats = materialise(keyed.join(repeated, "_instant", "left_semi").drop("_instant"), "repeated-instants")
+    marked = repeats.withColumns({_REPEAT: F.lit(True), WEIGHT: F.lit(0)})
+    return rows.withColumn(_REPEAT, F.lit(False)).unionByName(marked)
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **metrics: Metric) -> DataFrame:
     """One row per combination of ``keys``, with a column for each named metric."""
     if not keys:
@@ -155,6 +177,10 @@ def _weighted(rows: DataFrame) -> DataFrame:
 
 def _aggregate_rows(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     def column(metric: Metric) -> Column:
+        if isinstance(metric, Instants) and _REPEAT in rows.columns:
+            repeats = [F.when(F.col(_REPEAT), part) for part in metric.columns]
+            singles = F.call_function("count", *metric.columns) - 2 * F.call_function("count", *repeats)
+            return singles + F.count_distinct(*repeats)
         if isinstance(metric, Distinct):
             return F.count_distinct(*metric.columns)
         return metric.finish(*[fold(value) for fold, value in metric.parts])

@@ -16,6 +16,7 @@ from dewline.functions.times import instant
 from dewline.operators.cleaning import usable
 from dewline.operators.columns import with_each_match
 from dewline.operators.filters import between_times, in_range, range_start
+from dewline.operators.metrics import Instants, with_repeats
 from dewline.operators.ranking import RANK
 from dewline.plans.dashboard.buckets import Axis, Bucket, Given, Histogram, Terms, TimeBuckets
 from dewline.plans.dashboard.custom import Panel, cells_of, inputs_of
@@ -42,7 +43,8 @@ def run_zoomed(
     end = instant(now or datetime.now(UTC))
     earliest = F.array_min(F.array(*[range_start(name, end) for name in ranges]))
     shown = dashboard.shown(between_times(usable(readings), earliest, end), label)
-    zoomed = with_each_match(shown, RANGE, [(in_range(name, end), F.lit(name)) for name in ranges])
+    cases = [(in_range(name, end), F.lit(name)) for name in ranges]
+    zoomed = with_each_match(shown, RANGE, cases)
 
     fitted = _fitted_axes(zoomed, dashboard.panels)
     panels = [
@@ -54,6 +56,9 @@ def run_zoomed(
         for panel in dashboard.panels
     ]
     inputs = inputs_of(zoomed, panels, RANGE)
+    if counting := [panel for panel in panels if any(isinstance(m, Instants) for m in panel.metrics.values())]:
+        marked = with_each_match(with_repeats(shown), RANGE, cases)
+        inputs = [marked if panel in counting else rows for rows, panel in zip(inputs, panels)]
     stacks = [_stacked(cells_of(rows, panel), panel) for rows, panel in zip(inputs, panels)]
     return reduce(DataFrame.unionByName, stacks)
 
