@@ -122,6 +122,14 @@ def test_similar_lines_are_linked_although_all_that_they_share_is_crowded(spark)
     assert sorted_tuples(result, "document.doc_id", F.size("removed_lines")) == [(0, 0), (1, 0), (2, len(meeting))]
 
 
+def test_keys_are_the_smallest_distinct_hashes_however_often_a_line_repeats_itself(spark):
+    texts = [(prose(words, words) + " ") * (1 + 200 // words) for words in (1, 2, 5, 6, 10, 50, 150, 300)]
+    hashes = "transform(sequence(1, length(text) - 15), at -> xxhash64(encode(substring(text, at, 16), 'UTF-32')))"
+    keys = gram_keys(F.col("text"), F.length("text"), Fraction(4, 5))
+    for found, every in tuples(frame(spark, [(text,) for text in texts], "text string"), keys, F.expr(hashes)):
+        assert found == sorted(set(every))[:SAMPLE]
+
+
 def test_pairing_in_passes_loses_no_link_of_small_or_crowded_buckets(spark):
     columns = "id AS node", "if(id < 80, id % 2, id % 10 + 2) AS bucket", "id % 20 AS sketch"
     members = spark.range(120).selectExpr(*columns)
@@ -177,6 +185,44 @@ def test_similarity_is_exact_where_the_chunked_bounds_are_not(spark):
     assert tuples(frame(spark, pairs, "a string, b string"), similar) == [(True,), (False,), (True,), (False,)]
 
 
+def test_long_runs_of_a_few_words_are_told_apart_without_their_texts(spark, monkeypatch):
+    compared, confirm = [], line_dedup._confirm
+    monkeypatch.setattr(line_dedup, "_confirm", lambda *a: compared.extend(tuples(a[-1], "a", "b")) or confirm(*a))
+    # Junk that is made up for the test: all lines start with the same run, and only the last is like the first.
+    texts = ["the " * 100 + f"{word} " * 250 for word in ("abc", "dfg", "ijk", "lmn", "opq")]
+    result = deduplicate_lines(documents(spark, numbered(["\n".join([*texts, "the " * 130 + "abc " * 220])])))
+    assert tuples(result, "removed_lines") == [([5],)]
+    assert len(set(compared)) == 1
+
+
+def test_their_ends_tell_apart_lines_that_share_a_passage_and_never_similar_ones(spark):
+    passage, draw = prose(0, 30), random.Random(3)
+    quoting = [f"{prose(seed, 40)} {passage} {prose(seed + 100, 20)}" for seed in range(1, 9)]
+    unlike = [*combinations(quoting, 2), (f"{passage} {prose(20, 50)}", f"{passage} {prose(21, 50)}")]
+    texts = [prose(words, words) for words in range(1, 60)]
+    alike = [(text, mistyped(text, range(len(text) // 5))) for text in texts]
+    alike += [(text, text[len(text) // 5 :]) for text in texts]
+    alike += [(text, text[len(text) // 10 :] + "ж" * (len(text) // 10)) for text in texts]
+    alike += [(text, mistyped(text, draw.sample(range(len(text)), len(text) // 5))) for text in texts]
+    alike += [(other[::-1], one[::-1]) for one, other in alike]
+
+    one, other = F.col("a"), F.col("b")
+    apart = line_dedup._apart_at_an_end(one, other, Likeness().max_edits(F.length(one), F.length(other)))
+    verdicts = tuples(frame(spark, unlike + alike, "a string, b string"), apart, Likeness().similar(one, other))
+    assert verdicts == [(True, False)] * len(unlike) + [(False, True)] * len(alike)
+
+
+def test_a_value_travels_once_to_a_tile_however_many_pairs_need_it(spark):
+    nodes = spark.range(600)
+    met = nodes.toDF("a").crossJoin(nodes.toDF("b")).where("a != b").selectExpr("*", "7L bucket", "600L bucket_size")
+    with Scratch(spark, "tiles") as scratch:
+        pairs = scratch.write(line_dedup.in_tiles(met))
+        values = line_dedup.tiles_by_node(pairs).withColumn("value", F.col("node") % 300)
+        assert set(tuples(values, F.size("tiles"))) == {(3,)}
+        equal = line_dedup.passing(pairs, values, operator.eq, scratch)
+        assert sorted_tuples(equal, "a", "b") == [(node, node + 300) for node in range(300)]
+
+
 def test_of_odd_rows_only_the_repeated_one_goes(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_repeated_lines(docs)
